@@ -79,3 +79,8 @@ def in_parallel(
             item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
         }
         return {item: future.result() for item, future in running.items()}
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps side by side and wait for all of them."""
+    in_parallel(spark, lambda step: step(), steps)

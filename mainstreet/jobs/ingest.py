@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainstreet.frames import in_parallel, small_table, union_labelled
+from mainstreet.frames import run_together, small_table, union_labelled
 from mainstreet.jobs import audit, load, publish
 from mainstreet.operators.feeds import FEEDS
 from mainstreet.schema import BIGINT, FOREIGN_KEYS, PRIMARY_KEYS, TABLES, TEXT, columns
@@ -33,7 +33,7 @@ def ingest(spark: SparkSession, input_folder: str, output_folder: str, delivery:
         publish.publish(spark, exports, collections)
 
     load.load_delivery(read_feed_files(spark, input_folder), tables, delivery)
-    in_parallel(spark, lambda step: step(), [check_keys, write_documents])
+    run_together(spark, check_keys, write_documents)
     return _summary(tables, reports, collections)
 
 

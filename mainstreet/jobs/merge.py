@@ -7,7 +7,8 @@ also completes an interrupted run; under another name it leads to the same rows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.frames import cached, in_parallel
+from mainstreet.frames import cached, in_parallel, run_together
+from mainstreet.jobs.load import validate_delivery
 from mainstreet.operators import feeds
 from mainstreet.operators.constraints import orphans_per_batch
 from mainstreet.operators.feeds import Feed
@@ -87,6 +88,23 @@ def merge_checkins(lines: DataFrame, store: Store, delivery: str) -> DataFrame:
     return table.read_batch(batch)
 
 
+def merge_delivery(lines: DataFrame, store: Store, delivery: str) -> None:
+    """Apply all five feeds and quarantine their bad lines.
+
+    Tips have no id, so they are appended: only the delivery's name keeps them from doubling.
+    """
+    tips = feeds.table_rows(feeds.parse_feed(lines, feeds.TIP), feeds.TIP, "tip")
+    run_together(
+        store.spark,
+        lambda: validate_delivery(lines, store, delivery),
+        lambda: upsert(lines, feeds.BUSINESS, store, delivery),
+        lambda: upsert(lines, feeds.USER, store, delivery),
+        lambda: merge_reviews(lines, store, delivery),
+        lambda: merge_checkins(lines, store, delivery),
+        lambda: store.copy_from_base("tip").append(tips, f"merge.{delivery}"),
+    )
+
+
 def append_checked(
     lines: DataFrame, feed: Feed, foreign_key: ForeignKey, store: Store, delivery: str
 ) -> DataFrame:

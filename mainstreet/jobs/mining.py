@@ -15,7 +15,7 @@ import hashlib
 
 from pyspark.sql import DataFrame
 
-from mainstreet.frames import in_parallel
+from mainstreet.frames import run_together
 from mainstreet.operators import cohort, itemsets, rules
 from mainstreet.operators.cohort import STANDARD_STUDY, Study
 from mainstreet.operators.constraints import require_parents
@@ -72,5 +72,5 @@ def mine(
         scored = rules.score_rules(store_itemsets(members, output), itemsets.basket_counts(members))
         output.table("strong_rules").create(rules.strong_rules(scored, thresholds))
 
-    in_parallel(tables.spark, lambda step: step(), [report_suspect_rows, report_rules])
+    run_together(tables.spark, report_suspect_rows, report_rules)
     return output.read("strong_rules")

@@ -34,14 +34,14 @@ def _with_features(profiles: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RhythmModel:
-    """Without any profile to learn from there are no centres, and all are in cluster 0."""
+    """Without two different profiles there are no centres, and all are in cluster 0."""
 
     centres: KMeansModel | None
 
     @classmethod
     def fit(cls, profiles: DataFrame, clusters: int = 6, starts: int = 3) -> "RhythmModel":
         """Keep the tightest of several ``starts``, as one can settle in a poor local optimum."""
-        if profiles.isEmpty():
+        if not profiles.selectExpr("min(shares) != max(shares)").first()[0]:
             return cls(None)
         features = _with_features(profiles).select("features")
 

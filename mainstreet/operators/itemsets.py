@@ -232,4 +232,4 @@ def contained_sets(baskets: DataFrame, sets: DataFrame) -> DataFrame:
         levels.append(reached)
     whole_sets = sets.selectExpr("segment", "items AS prefix").distinct()
     contained = skew_join(union_all(levels), whole_sets, ["segment", "prefix"], "left_semi")
-    return contained.withColumnRenamed("prefix", "subset")
+    return contained.selectExpr(*baskets.columns, "prefix AS subset")

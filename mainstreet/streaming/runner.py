@@ -85,6 +85,7 @@ def backfill(job: StreamJob, rows: DataFrame, store: Store, batches: int = 3) ->
     batch = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.lit(batches))
     rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
     files.make_folder(spark, inbox)
-    for name in files.subfolders(spark, waiting):
-        files.rename(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+    for number in range(batches):
+        if files.exists(spark, f"{waiting}/batch={number}"):
+            files.rename(spark, f"{waiting}/batch={number}", f"{inbox}/{number}")
         catch_up(job, inbox, rows.schema, store)

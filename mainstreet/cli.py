@@ -66,9 +66,10 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 
 
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Write the primary key violations and the orphans."""
-    output = Store(spark, _output(spark, args))
-    audit.audit(Store(spark, args.tables), output)
+    """Write what breaks the primary keys, the foreign keys and the value rules."""
+    store, output = Store(spark, args.tables), Store(spark, _output(spark, args))
+    audit.audit_keys(store, output)
+    output.table("value_rules").create(audit.value_report(store))
     return output.read("key_violations").groupBy("table_name", "problem").count()
 
 
@@ -94,8 +95,8 @@ def _dependencies(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _normalize(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the tables in third normal form."""
-    output = Store(spark, _output(spark, args))
-    return dependencies.normalize(Store(spark, args.tables), args.names, output)
+    store, output = Store(spark, args.tables), Store(spark, _output(spark, args))
+    return dependencies.normalize(store, args.names, output, args.max_lhs or None)
 
 
 def _mine(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -140,6 +141,7 @@ _SHARED = {
     "--delivery": {"required": True, "help": "name under which these files are applied once"},
     "--base": {"help": "folder of tables that the store starts from; it is only read"},
     "--names": {"nargs": "+", "default": list(TABLES), "help": "tables (default: all eight)"},
+    "--max-lhs": {"type": int, "default": 2, "help": "most determinant columns; 0 for any number"},
 }
 
 
@@ -164,9 +166,8 @@ def _parser() -> argparse.ArgumentParser:
     add("audit", _audit, *report)
     add("publish", _publish, *report)
     add("analyze", _analyze, *report)
-    option = add("dependencies", _dependencies, *report, "--names")
-    option("--max-lhs", type=int, default=2, help="most determinant columns; 0 for any number")
-    add("normalize", _normalize, *report, "--names")
+    add("dependencies", _dependencies, *report, "--names", "--max-lhs")
+    add("normalize", _normalize, *report, "--names", "--max-lhs")
 
     option = add("mine", _mine, *report)
     option("--anchor", default=cohort.ANCHOR, help="category that a business must have")

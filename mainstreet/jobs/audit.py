@@ -1,13 +1,39 @@
-"""Check the declared keys of a store, and repair the one that real data breaks most."""
+"""Check the keys and values of a store, and repair the key that real data breaks most."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.frames import in_parallel, union_all, union_labelled
 from mainstreet.operators import constraints
+from mainstreet.operators.cohort import ID_LENGTH
+from mainstreet.operators.skew import skew_join
 from mainstreet.schema import FOREIGN_KEYS, PRIMARY_KEYS, TABLES, ForeignKey
 from mainstreet.sources.store import Store
 
+# What a plausible row of each table meets. Rows that name a user can see their member_since.
+VALUE_RULES = {
+    "business": {
+        "id_length": f"length(business_id) = {ID_LENGTH}",
+        "city_filled": "trim(city) != ''",
+        "on_the_globe": "abs(latitude) <= 90 AND abs(longitude) <= 180",
+        "stars_in_halves": "stars BETWEEN 1 AND 5 AND stars % 0.5 = 0",
+    },
+    "business_category": {"category_tidy": "category = trim(category) AND category != ''"},
+    "user_table": {
+        "id_length": f"length(user_id) = {ID_LENGTH}",
+        "counts_not_negative": "least(review_count, useful, funny, cool, fans) >= 0",
+        "stars_on_scale": "average_stars BETWEEN 1 AND 5",
+    },
+    "user_friend": {"not_self": "user_id != friend"},
+    "user_elite": {"after_sign_up": "elite >= year(member_since)"},
+    "review": {
+        "counts_not_negative": "least(useful, funny, cool) >= 0",
+        "stars_on_scale": "stars BETWEEN 1 AND 5",
+        "after_sign_up": "review_date >= member_since",
+    },
+    "tip": {"after_sign_up": "tip_date >= member_since"},
+}
+
 
 def key_report(store: Store) -> DataFrame:
     """The values that break a primary key, as text in ``key_1`` and ``key_2``, by table."""
@@ -33,8 +59,21 @@ def orphan_report(store: Store) -> DataFrame:
     return union_all(map(orphans, FOREIGN_KEYS))
 
 
-def audit(store: Store, reports: Store) -> None:
-    """Write both reports, as the tables ``key_violations`` and ``orphans``. No row is removed."""
+def value_report(store: Store) -> DataFrame:
+    """How many rows were checked against each of the ``VALUE_RULES``, and how many failed."""
+    sign_ups = store.read("user_table").select("user_id", "member_since")
+
+    def tallies(table: str) -> DataFrame:
+        rows, rules = store.read(table), VALUE_RULES[table]
+        if "after_sign_up" in rules:
+            rows = skew_join(rows.drop("review_text", "tip_text"), sign_ups, ["user_id"], "left")
+        return constraints.rule_tallies(rows, rules)
+
+    return union_labelled({table: tallies(table) for table in VALUE_RULES}, "table_name")
+
+
+def audit_keys(store: Store, reports: Store) -> None:
+    """Write the tables ``key_violations`` and ``orphans``. No row is removed."""
     checks = {"key_violations": key_report, "orphans": orphan_report}
     in_parallel(store.spark, lambda name: reports.table(name).create(checks[name](store)), checks)
 

@@ -25,15 +25,12 @@ def ingest(spark: SparkSession, input_folder: str, output_folder: str, delivery:
     exports = f"{output_folder}/exports/{delivery}"
     collections = f"{output_folder}/collections/{delivery}"
 
-    def check_keys() -> None:
-        audit.audit(tables, reports)
-
     def write_documents() -> None:
         publish.export(tables, exports)
         publish.publish(spark, exports, collections)
 
     load.load_delivery(read_feed_files(spark, input_folder), tables, delivery)
-    run_together(spark, check_keys, write_documents)
+    run_together(spark, lambda: audit.audit_keys(tables, reports), write_documents)
     return _summary(tables, reports, collections)
 
 

@@ -52,6 +52,14 @@ class Collection:
         """The documents, from an export or publication."""
         return json_lines.read_documents(spark, f"{folder}/{self.name}", self.schema)
 
+    def tables(self, documents: DataFrame) -> dict[str, DataFrame]:
+        """The inverse of ``build``: the rows of each table that the documents hold."""
+        tables = {self.table: documents.drop(*self.arrays)}
+        for name, (child, column) in self.arrays.items():
+            elements = F.explode(name).alias(column)
+            tables[child] = documents.select(*PRIMARY_KEYS[self.table], elements)
+        return tables
+
 
 BUSINESS = Collection("Business", "business", {"categories": ("business_category", "category")})
 USERS = Collection(
@@ -95,6 +103,17 @@ def publish(
     in_parallel(spark, write, COLLECTIONS)
 
 
+def restore(folder: str, store: Store) -> None:
+    """Create the eight tables in ``store`` from an export or publication.
+
+    Documents cannot hold child rows without a parent, nor published ones a null in an array.
+    """
+    tables: dict[str, DataFrame] = {}
+    for collection in COLLECTIONS:
+        tables |= collection.tables(collection.read(store.spark, folder))
+    in_parallel(store.spark, lambda name: store.table(name).create(tables[name]), tables)
+
+
 def field_counts(spark: SparkSession, folder: str) -> DataFrame:
     """What the files of an export or publication hold, per collection and field.
 

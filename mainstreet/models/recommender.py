@@ -1,8 +1,9 @@
 """Which businesses a user may review next, learned from who reviewed what.
 
-From a business, users go on to one of its *neighbours*, or else to any business in proportion to
-its popularity. Neighbours are businesses that users reviewed close to it in their own history. A
-user's score for a business is that probability, averaged over the businesses they have reviewed.
+From a business, users go on to one of its *neighbours*, or else to any business that is new to
+them, in proportion to its popularity. Neighbours are businesses that users reviewed close to it in
+their own history. A user's score for a business is that probability, averaged over the businesses
+that they have reviewed.
 
 Outside the neighbours of their history, a user's scores are in the order of popularity. So the
 best ones are found exactly from those neighbours and the head of the popularity ranking, and the
@@ -89,10 +90,11 @@ class Recommender:
 
     def recommend(self, count: int = 10) -> DataFrame:
         """Each user's ``count`` best unreviewed businesses, with ``position`` and ``score``."""
+        elsewhere = F.expr("try_divide(avg(elsewhere), 1 - sum(popularity)) AS elsewhere")
         users = materialize(
             skew_join(self.history, self.businesses, ["business_id"])
             .groupBy("user_id")
-            .agg(F.count("*").alias("reviewed"), F.avg("elsewhere").alias("elsewhere")),
+            .agg(F.count("*").alias("reviewed"), elsewhere),
             "users",
         )
         # This far down the ranking lie at least ``count`` businesses that are new to the user.

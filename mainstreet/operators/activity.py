@@ -7,7 +7,7 @@ from mainstreet.frames import union_all
 from mainstreet.functions.aggregates import exact_mean, sum_or_zero
 from mainstreet.operators.holidays import STANDARD_CALENDAR, Calendar, checkin_day
 from mainstreet.operators.listings import distinct_categories
-from mainstreet.operators.skew import skew_join
+from mainstreet.operators.skew import grid_join, skew_join
 from mainstreet.sources.scratch import materialize
 
 
@@ -118,7 +118,7 @@ def word_of_mouth(review: DataFrame, user_friend: DataFrame) -> DataFrame:
         ).distinct(),
         "friend-walks",
     )
-    shared = skew_join(walks, firsts.toDF("walker", "business_id", "walker_time"), ["walker"])
+    shared = grid_join(walks, firsts.toDF("walker", "business_id", "walker_time"), ["walker"])
     shared = skew_join(
         shared, firsts.toDF("other", "business_id", "other_time"), ["other", "business_id"]
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.frames import union_labelled
@@ -27,6 +27,34 @@ def row_differences(left: DataFrame, right: DataFrame) -> DataFrame:
     return surplus.where("surplus != 0")
 
 
+def difference_totals(differences: DataFrame) -> DataFrame:
+    """One row that sums up a ``surplus``: ``lost_rows`` above zero and ``invented_rows`` below."""
+    return differences.selectExpr(
+        "zeroifnull(sum(greatest(surplus, 0))) AS lost_rows",
+        "zeroifnull(sum(greatest(-surplus, 0))) AS invented_rows",
+    )
+
+
+def column_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """What replacing rows by those with the same unique ``key`` would do to each other column.
+
+    Per ``column_name``, the values that are ``kept``, ``filled``, ``cleared`` or ``changed``.
+    """
+
+    def outcomes(name: str) -> Column:
+        before, after = f"old.{quoted(name)}", f"new.{quoted(name)}"
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.expr(f"count_if({before} <=> {after}) AS kept"),
+            F.expr(f"count_if({before} IS NULL AND {after} IS NOT NULL) AS filled"),
+            F.expr(f"count_if({before} IS NOT NULL AND {after} IS NULL) AS cleared"),
+            F.expr(f"count_if({before} != {after}) AS changed"),
+        )
+
+    per_column = F.array(*map(outcomes, old.drop(key).columns)).alias("outcomes")
+    return old.alias("old").join(new.alias("new"), key).agg(per_column).select(F.inline("outcomes"))
+
+
 def verify_copy(original: DataFrame, copy: DataFrame) -> None:
     """Raise ``MismatchError`` unless ``copy`` has the original's row count and checksum.
 

@@ -1,6 +1,6 @@
 """Key and value rules. Parquet enforces none, so each rule is a query for what breaks it."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +75,22 @@ def not_allowed(rows: DataFrame, column: str, allowed: Iterable[str]) -> DataFra
     return rows.where(F.isnull(column) | ~F.col(column).isin(list(allowed)))
 
 
+def rule_tallies(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Test named SQL conditions in one scan: per ``rule``, ``checked_rows`` and ``failed_rows``.
+
+    As with a check constraint, a row on which a condition is null neither passes nor fails.
+    """
+    tallies = [
+        F.struct(
+            F.lit(name).alias("rule"),
+            F.expr(f"count({condition}) AS checked_rows"),
+            F.expr(f"count_if(NOT ({condition})) AS failed_rows"),
+        )
+        for name, condition in rules.items()
+    ]
+    return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+
+
 def enforce_key(
     rows: DataFrame, key: Sequence[str], prefer: Sequence[Column]
 ) -> tuple[DataFrame, DataFrame]:

@@ -9,12 +9,14 @@ column that did not vary, so no set of those determines a column that did. The n
 the smallest sets not yet refuted, as in Papenbrock and Naumann (2016).
 
 A refutation from part of a table holds for all of it, so cheap parts are tried first. A dependency
-is reported only after a pass over all rows and their real values. Only verdicts are collected,
-and their number depends on the columns, not on the rows.
+is reported only after a pass over the whole table. Hashes only sort rows into buckets; what rows
+agree on is always decided by their real values. Only verdicts are collected, and their number
+depends on the columns, not on the rows.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
 
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.frames import spread
+from mainstreet.operators.skew import skew_join
 from mainstreet.sources.scratch import materialize
 
 Columns = frozenset[str]
@@ -33,7 +36,8 @@ SCREEN_ROWS = 2_000
 # The second screen, for large tables, takes one in this many groups, but each of them whole. It
 # refutes candidates that only rare pairs of rows break, which a sample of rows would miss.
 SCREEN_GROUPS_ONE_IN = 32
-LARGE_TABLE_ROWS = 200_000
+# Beyond this size the second screen, and setting lone rows aside, save more than they cost.
+LARGE_TABLE_ROWS = 100_000
 # The most refutations that one pass collects per candidate. More of them save later passes.
 REFUTATIONS_PER_CANDIDATE = 16
 
@@ -62,41 +66,82 @@ def only(bits: str, width: int, prefix: str) -> list[str]:
     return [f"IF(getbit({bits}, {i}) = 1, c{i}, NULL) AS {prefix}{i}" for i in range(width)]
 
 
-def group_variation(
-    rows: DataFrame, probes: Mapping[Columns, Columns], one_in: int = 1
-) -> DataFrame:
-    """Group ``rows`` by each key of ``probes`` and watch the columns that it maps to.
+@dataclass(frozen=True)
+class ProbedRows:
+    """A table whose rows each list the groupings that they take part in.
 
-    Gives one row per group in which a watched column is not constant, with three sets of bits:
-    ``lhs`` is the key, ``clashing`` has the columns with two different non-null values, and
-    ``varying`` has those and the columns with both a null and a value.
+    ``rows`` has the columns c0, c1, ..., which stand for ``names``, and the array ``probes``. A
+    probe groups by the columns ``lhs`` and watches the columns ``watched``, both given as bits.
     """
-    names = rows.columns
-    places = range(len(names))
-    keys = [f"k{i}" for i in places]
-    listed = ", ".join(
-        f"struct({bits_of(lhs, names)}L, {bits_of(watched, names)}L)"
-        for lhs, watched in probes.items()
-    )
 
-    def bits_where(condition: str) -> str:
-        return " | ".join(f"IF({condition.format(v=f'v{i}')}, {1 << i}L, 0L)" for i in places)
-
-    # min and max combine before the shuffle, so a group of any size is one row per task.
-    clashing = bits_where("min({v}) != max({v})")
-    partly_null = bits_where("count({v}) > 0 AND count({v}) < count(*)")
-    return (
-        by_position(rows)
-        .selectExpr("*", f"inline(array({listed})) AS (lhs, watched)")
-        .selectExpr("lhs", *only("lhs", len(names), "k"), *only("watched", len(names), "v"))
-        # Leading with a hash lets the sort tell most groups apart without comparing values.
-        .selectExpr(f"hash(lhs, {', '.join(keys)}) AS bucket", "*")
-        .where(f"pmod(bucket, {one_in}) = 0" if one_in > 1 else "true")
-        .groupBy("bucket", "lhs", *keys)
-        .agg(F.expr(f"{clashing} AS clashing"), F.expr(f"{partly_null} AS partly_null"))
-        .selectExpr("lhs", "clashing", "clashing | partly_null AS varying")
-        .where("varying != 0")
-    )
+    rows: DataFrame
+    names: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, probes: Mapping[Columns, Columns]) -> "ProbedRows":
+        """Every row with every probe."""
+        names = rows.columns
+        listed = ", ".join(
+            f"struct({bits_of(lhs, names)}L AS lhs, {bits_of(watched, names)}L AS watched)"
+            for lhs, watched in probes.items()
+        )
+        return cls(by_position(rows).selectExpr("*", f"array({listed}) AS probes"), names)
+
+    def table(self) -> DataFrame:
+        """The rows under their own column names."""
+        return self.rows.drop("probes").toDF(*self.names)
+
+    def _hashed(self) -> DataFrame:
+        hashes = ", ".join(f"xxhash64(c{i}) AS h{i}" for i in range(len(self.names)))
+        hashed = self.rows.selectExpr("*", f"struct({hashes}) AS hashes")
+        return hashed.selectExpr("*", "xxhash64(hashes) AS row_hash")
+
+    def _in_buckets(self) -> DataFrame:
+        """One row per row and probe. Rows of the same group are in the same ``bucket``."""
+        key = ", ".join(f"IF(lhs & {1 << i} > 0, hashes.h{i}, NULL)" for i in range(len(self.names)))
+        each_probe = self._hashed().selectExpr("*", "inline(probes)")
+        return each_probe.selectExpr("*", f"xxhash64(lhs, {key}) AS bucket")
+
+    def without_lone_rows(self) -> "ProbedRows":
+        """Take each row out of the groupings in which it is alone, as it can refute nothing there.
+
+        These are the stripped partitions of Huhtala et al. (1999). They are found by shuffling
+        only hashes, and of a near-key they leave very little.
+        """
+        buckets = self._in_buckets().select("bucket", "row_hash", "lhs", "watched")
+        shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
+        in_company = skew_join(buckets, materialize(shared, "buckets"), ["bucket"], "left_semi")
+        probes = F.expr("collect_set(struct(lhs, watched)) AS probes")
+        needed = materialize(in_company.groupBy("row_hash").agg(probes), "needed-probes")
+        kept = skew_join(self._hashed().drop("probes", "hashes"), needed, ["row_hash"])
+        return ProbedRows(materialize(kept.select(*self.rows.columns), "stripped"), self.names)
+
+    def variation(self, one_in: int = 1) -> DataFrame:
+        """One row per group in which a watched column is not constant, with three sets of bits.
+
+        ``lhs`` is the key, ``clashing`` has the columns with two different non-null values, and
+        ``varying`` has those and the columns with both a null and a value. A screen looks only at
+        one in ``one_in`` groups.
+        """
+        width = len(self.names)
+
+        def bits_where(condition: str) -> str:
+            bits = (f"IF({condition.format(v=f'v{i}')}, {1 << i}L, 0L)" for i in range(width))
+            return " | ".join(bits)
+
+        # min and max combine before the shuffle, so a group of any size is one row per task.
+        clashing = bits_where("min({v}) != max({v})")
+        partly_null = bits_where("count({v}) > 0 AND count({v}) < count(*)")
+        return (
+            self._in_buckets()
+            .where(f"pmod(bucket, {one_in}) = 0" if one_in > 1 else "true")
+            .selectExpr("bucket", "lhs", *only("lhs", width, "k"), *only("watched", width, "v"))
+            # Leading with the bucket lets a sort tell most groups apart without reading values.
+            .groupBy("bucket", "lhs", *(f"k{i}" for i in range(width)))
+            .agg(F.expr(f"{clashing} AS clashing"), F.expr(f"{partly_null} AS partly_null"))
+            .selectExpr("lhs", "clashing", "clashing | partly_null AS varying")
+            .where("varying != 0")
+        )
 
 
 class _Refutation(NamedTuple):
@@ -107,15 +152,15 @@ class _Refutation(NamedTuple):
 
 
 def _refutations(
-    rows: DataFrame, probes: Mapping[Columns, Columns], one_in: int, ignore_nulls: bool
+    probed: ProbedRows, probes: Mapping[Columns, Columns], one_in: int, ignore_nulls: bool
 ) -> set[_Refutation]:
     """At least one refutation for every probe and watched column that has any."""
-    names = rows.columns
+    names = probed.names
     differing = "clashing" if ignore_nulls else "varying"
     # The fewer columns vary in a group, the more it refutes.
     sharpest = f"min_by(struct(varying, {differing} AS differing), bit_count(varying)) AS found"
     found = (
-        group_variation(rows, probes, one_in)
+        probed.variation(one_in)
         .distinct()
         .selectExpr("*", f"explode(sequence(0, {len(names) - 1})) AS place")
         .where(f"getbit({differing}, place) = 1")
@@ -170,18 +215,27 @@ class _Candidates:
             sets |= {lhs for lhs in extended if not any(smaller <= lhs for smaller in sets)}
 
 
+class _Pass(NamedTuple):
+    rows: DataFrame
+    row_count: int
+    one_in: int = 1
+
+
 class DependencySearch:
     """Searches over one table, which is read several times. An empty table yields nothing."""
 
     def __init__(self, rows: DataFrame):
         self._columns = frozenset(rows.columns)
         self.row_count = rows.count()
-        self._passes = [(spread(rows), 1)]
-        if self.row_count > LARGE_TABLE_ROWS:
-            self._passes.insert(0, (spread(rows), SCREEN_GROUPS_ONE_IN))
+        self._passes = []
         if self.row_count > 2 * SCREEN_ROWS:
             sample = rows.sample(fraction=SCREEN_ROWS / self.row_count, seed=0)
-            self._passes.insert(0, (materialize(sample.hint("rebalance"), "screen"), 1))
+            self._passes.append(_Pass(materialize(sample.hint("rebalance"), "screen"), SCREEN_ROWS))
+        if self.row_count > LARGE_TABLE_ROWS:
+            self._passes.append(_Pass(rows, self.row_count, SCREEN_GROUPS_ONE_IN))
+            self._passes.append(_Pass(rows, self.row_count))
+        else:
+            self._passes.append(_Pass(spread(rows), self.row_count))
 
     def _singles(self, without: Iterable[str] = ()) -> set[Columns]:
         return {frozenset([column]) for column in self._columns.difference(without)}
@@ -192,11 +246,16 @@ class DependencySearch:
         if not self.row_count:
             return set()
         candidates = _Candidates(self._columns, sets, max_size or len(self._columns))
-        for rows, one_in in self._passes:
+        for rows, row_count, one_in in self._passes:
             tested: set[tuple[Columns, Columns]] = set()
             while untested := candidates.pairs() - tested:
                 probes = candidates.probes(untested)
-                for refutation in _refutations(rows, probes, one_in, ignore_nulls):
+                probed = ProbedRows.of(rows, probes)
+                if one_in == 1 and row_count > LARGE_TABLE_ROWS:
+                    # Later candidates extend these, so a row that is alone now stays alone.
+                    probed = probed.without_lone_rows()
+                    rows, row_count = spread(probed.table()), probed.rows.count()
+                for refutation in _refutations(probed, probes, one_in, ignore_nulls):
                     candidates.apply(refutation)
                 tested |= untested
         return candidates.pairs()

@@ -17,6 +17,8 @@ from mainstreet.sources.scratch import LoopState, materialize
 
 # Steps of a loop that run as one plan before its state is written and tested.
 STEPS_PER_SAVE = 5
+# How far a vertex looks for a leader. At 3, a pass cuts a long path to about a quarter.
+MERGE_RADIUS = 3
 
 _BOTH_DIRECTIONS = "stack(2, src, dst, dst, src) AS (src, dst)"
 
@@ -80,19 +82,27 @@ class FriendGraph:
         return skew_join(labelled, groups, ["label"]).drop("label")
 
 
+def _nearby_leaders(arcs: DataFrame, seed: int) -> DataFrame:
+    """Label each vertex with the vertex of smallest hash within ``MERGE_RADIUS`` links."""
+    smallest = F.expr(f"min_by(label, xxhash64(label, {seed})) AS label")
+    offers = arcs.selectExpr("src AS vertex", "explode(array(src, dst)) AS label")
+    outgoing = SkewedSide(arcs, ["src"])
+    for _ in range(MERGE_RADIUS - 1):
+        passed_on = outgoing.join(offers.groupBy("vertex").agg(smallest).toDF("src", "label"))
+        offers = passed_on.selectExpr("explode(array(src, dst)) AS vertex", "label")
+    return offers.groupBy("vertex").agg(smallest)
+
+
 def components(graph: FriendGraph) -> DataFrame:
     """Each user's connected group: ``(user_id, component_id, component_size)``.
 
-    Each pass merges every vertex into its neighbour, or itself, with the smallest hash. That
-    shrinks any graph by a constant share, so the number of passes grows with the logarithm of its
-    size and not with the length of its paths (Boegeholz, Brand and Todor, 2020).
+    Each pass merges the vertices that choose the same nearby leader. That shrinks any graph by a
+    constant share, so the number of passes grows with the logarithm of its size and not with the
+    length of its paths (Lacki, Mirrokni and Wlodarczyk, 2018).
     """
     arcs, contracted, merges = graph.arcs, LoopState("contracted-arcs"), []
     while not merges or not arcs.isEmpty():
-        rank = f"xxhash64({{}}, {len(merges)})".format
-        label = f"IF(min({rank('dst')}) < {rank('src')}, min_by(dst, {rank('dst')}), src)"
-        merged = arcs.groupBy("src").agg(F.expr(label)).toDF("vertex", "label")
-        merges.append(materialize(merged, "merges"))
+        merges.append(materialize(_nearby_leaders(arcs, seed=len(merges)), "merges"))
         arcs = contracted.save(_symmetric(relabel(arcs.where("src < dst"), merges[-1])))
     return graph.named_groups(follow_merges(merges), "component")
 

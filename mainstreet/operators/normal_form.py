@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.functions.text import quoted
+from mainstreet.operators.comparing import difference_totals
 from mainstreet.operators.dependencies import Columns, Dependency
 from mainstreet.operators.skew import skew_join
 
@@ -60,17 +61,36 @@ def all_keys(columns: Columns, dependencies: Sequence[Dependency]) -> list[Colum
     return sorted(keys, key=lambda key: (len(key), sorted(key)))
 
 
+def projected(dependencies: Sequence[Dependency], columns: Columns) -> list[Dependency]:
+    """What ``dependencies`` imply among ``columns``: chains through other columns are bridged."""
+    found = set(dependencies)
+    for gone in sorted({name for lhs, rhs in found for name in (*lhs, rhs)} - columns):
+        into = {dependency for dependency in found if dependency.rhs == gone}
+        out_of = {dependency for dependency in found if gone in dependency.lhs}
+        found = found - into - out_of | {
+            Dependency(tuple(sorted({*first.lhs, *second.lhs} - {gone})), second.rhs)
+            for first in into
+            for second in out_of
+            if second.rhs not in first.lhs
+        }
+    return sorted(found)
+
+
 def decompose(columns: Columns, dependencies: Sequence[Dependency]) -> Part:
-    """Plan the split of a table, given all its minimal dependencies of any size."""
-    within = [found for found in dependencies if columns >= {*found.lhs, found.rhs}]
+    """Plan a split in which no part breaks the form by ``dependencies`` or by what they imply."""
+    within = projected(dependencies, columns)
     keys = all_keys(columns, within)
-    in_a_key = frozenset().union(*keys)
-    breaking = [d for d in within if d.rhs not in in_a_key and frozenset(d.lhs) not in keys]
+    movable = columns.difference(*keys)
+    breaking = [
+        frozenset(lhs)
+        for lhs, rhs in within
+        if rhs in movable and not any(key.issubset(lhs) for key in keys)
+    ]
     if not breaking:
         return Part(columns, keys[0])
-    lhs = min((found.lhs for found in breaking), key=lambda lhs: (len(lhs), lhs))
-    moved = frozenset(found.rhs for found in breaking if found.lhs == lhs)
-    lookup = replace(decompose(moved.union(lhs), within), key=frozenset(lhs))
+    lhs = min(breaking, key=len)
+    moved = (closure(lhs, within) & movable) - lhs
+    lookup = replace(decompose(lhs | moved, within), key=lhs)
     main = decompose(columns - moved, within)
     return replace(main, lookups=(*main.lookups, lookup))
 
@@ -96,14 +116,8 @@ def join_back(part: Part, read: Callable[[Part], DataFrame]) -> DataFrame:
 
 def join_errors(original: DataFrame, joined: DataFrame) -> DataFrame:
     """One row with the exact numbers of ``lost_rows`` and ``invented_rows`` in ``joined``."""
-    names = [quoted(name) for name in original.columns]
-    return (
-        original.withColumn(COPIES, F.lit(-1))
-        .unionByName(joined)
-        .groupBy(*names)
-        .agg(F.sum(COPIES).alias("_surplus"))
-        .selectExpr(
-            "zeroifnull(sum(greatest(-_surplus, 0))) AS lost_rows",
-            "zeroifnull(sum(greatest(_surplus, 0))) AS invented_rows",
-        )
+    signed = original.withColumn(COPIES, F.lit(1)).unionByName(
+        joined.withColumn(COPIES, -F.col(COPIES))
     )
+    by_row = signed.groupBy(*map(quoted, original.columns))
+    return difference_totals(by_row.agg(F.sum(COPIES).alias("surplus")))

@@ -71,10 +71,14 @@ def rank_categories(listings: DataFrame) -> DataFrame:
 
 
 def category_state_rating(
-    business: DataFrame, business_category: DataFrame, above: int = POPULAR_ABOVE
+    business: DataFrame, business_category: DataFrame, above: int = POPULAR_ABOVE, trim: bool = True
 ) -> DataFrame:
-    """The mean rating of popular businesses per trimmed category and state, highest first."""
-    categories = business_category.groupBy("business_id", F.trim("category").alias("category"))
+    """The mean rating of popular businesses per category and state, highest first.
+
+    Unless ``trim`` is off, spaces around a category make no difference.
+    """
+    category = F.trim("category").alias("category") if trim else "category"
+    categories = business_category.groupBy("business_id", category)
     counted = categories.agg(F.count("*").alias("copies"))
     return rank_categories(counted.join(popular(business, above), "business_id"))
 

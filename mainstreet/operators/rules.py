@@ -70,6 +70,28 @@ def strong_rules(rules: DataFrame, thresholds: Thresholds = STANDARD_THRESHOLDS)
     return rules.where(f"{confident} AND {lifted}")
 
 
+def without_redundant(rules: DataFrame) -> DataFrame:
+    """The rules that are more confident than every given rule from a part of their antecedent.
+
+    This drops, among others, the twin that each rule has with an item of all baskets added. Being
+    more confident for one consequent means having more lift, so strong rules are enough as input.
+    """
+    rules = materialize(rules, "rules")
+    sides = rules.selectExpr(
+        "struct(segment, consequent) AS segment",
+        "antecedent AS items",
+        "CAST(support_count AS decimal(19, 0)) AS hits",
+        "antecedent_count AS cases",
+    )
+    simpler = sides.toDF("segment", "subset", "simpler_hits", "simpler_cases")
+    beaten = (
+        skew_join(contained_sets(sides, sides), simpler, ["segment", "subset"])
+        .where("subset != items AND simpler_hits * cases >= hits * simpler_cases")
+        .selectExpr("segment.*", "items AS antecedent")
+    )
+    return rules.join(beaten.distinct(), ["segment", "antecedent", "consequent"], "left_anti")
+
+
 def suggest_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """The items that a basket lacks although it contains the antecedent of a rule for them.
 

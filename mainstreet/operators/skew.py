@@ -37,11 +37,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 class HotKeys:
     """The keys of ``rows`` with more than ``shard_rows`` rows, and their split into shards.
 
-    Sizes are estimated from a sample. They decide where a row goes, never whether it is kept.
+    Sizes are estimated from a sample. They decide where a row goes, never whether it is kept. A
+    row's shard is put in the column ``shard``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], shard_rows: int):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], shard_rows: int, shard: str = SHARD):
         self._keys = keys
+        self._shard = shard
         fraction = min(1.0, SAMPLED_ROWS_PER_TASK / shard_rows)
         # Struct keys match on nulls too, so a flood of null keys is spread like any other.
         hottest = (
@@ -70,12 +72,12 @@ class HotKeys:
         # The input partition takes part so that exact copies of a row are spread as well.
         salt = F.xxhash64(F.spark_partition_id(), "*")
         counted = self._with_shard_count(rows)
-        return counted.withColumn(SHARD, F.pmod(salt, F.col("_shards"))).drop("_shards")
+        return counted.withColumn(self._shard, F.pmod(salt, F.col("_shards"))).drop("_shards")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every shard of its key."""
         shards = F.explode(F.expr("sequence(0, _shards - 1)"))
-        return self._with_shard_count(rows).withColumn(SHARD, shards).drop("_shards")
+        return self._with_shard_count(rows).withColumn(self._shard, shards).drop("_shards")
 
 
 class SkewedSide:
@@ -132,3 +134,19 @@ def skew_join(
     Finding them takes one more pass over the key columns, so ``rows`` should be cheap to reread.
     """
     return SkewedSide(rows, keys).join(lookup, how)
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which either side may have hot keys.
+
+    Each side is split along its own axis and copied along the other's, so two matching rows meet
+    in exactly one cell of the grid.
+    """
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, list(keys))
+    shard_rows, axes = rows_per_task(left.sparkSession), ("_left_shard", "_right_shard")
+    hot_left = HotKeys(left, keys, shard_rows, axes[0])
+    hot_right = HotKeys(right, keys, shard_rows, axes[1])
+    left_cells = hot_right.replicate(hot_left.scatter(left))
+    right_cells = hot_left.replicate(hot_right.scatter(right))
+    return left_cells.join(right_cells, [*keys, *axes]).drop(*axes)

@@ -25,6 +25,12 @@ def category_state_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.category_state_rating(*tables)
 
 
+def category_state_rating_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category ranking with names taken exactly as stored, stray spaces and all."""
+    tables = read_tables(spark, data_dir, "business", "business_category")
+    return questions.category_state_rating(*tables, trim=False)
+
+
 def years_to_elite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean number of years from sign-up to a user's first elite year."""
     return questions.years_to_elite(*read_tables(spark, data_dir, "user_table", "user_elite"))
@@ -60,6 +66,13 @@ def review_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_index.vocabulary(analysis.build_word_index(review, scratch_path(spark, "words")))
 
 
+def keyword_businesses_from_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the word index and answer the keyword question from it instead of from the texts."""
+    business, review = read_tables(spark, data_dir, "business", "review")
+    index = analysis.build_word_index(review, scratch_path(spark, "words"))
+    return questions.businesses_by_city(business, word_index.search(index))
+
+
 def business_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per business with its reviews, tips, check-ins and latest activity."""
     tables = read_tables(spark, data_dir, "business", "review", "tip", "checkin")

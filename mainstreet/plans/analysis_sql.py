@@ -45,6 +45,14 @@ GROUP BY ALL
 ORDER BY avg_stars DESC NULLS FIRST
 """
 
+CATEGORY_STATE_RATING_AS_STORED = """
+SELECT category, state, avg(stars) AS avg_stars
+FROM business_category JOIN business USING (business_id)
+WHERE review_count > 500
+GROUP BY ALL
+ORDER BY avg_stars DESC NULLS FIRST
+"""
+
 YEARS_TO_ELITE = """
 SELECT avg(gap) AS avg_years FROM (
     SELECT min(elite - year(member_since)) AS gap
@@ -90,6 +98,8 @@ FROM (
 GROUP BY word
 """
 
+KEYWORD_BUSINESSES_FROM_INDEX = KEYWORD_BUSINESSES_BY_CITY
+
 BUSINESS_ACTIVITY_SUMMARY = """
 WITH activity AS (
     SELECT business_id, 'review' AS kind, review_date AS happened, user_id, stars FROM review

@@ -7,7 +7,8 @@ from mainstreet.frames import union_labelled
 from mainstreet.functions.arrays import joined
 from mainstreet.jobs import publish
 from mainstreet.operators import pruning
-from mainstreet.plans._workspace import feed_lines
+from mainstreet.operators.comparing import difference_totals, row_differences
+from mainstreet.plans._workspace import empty_store, feed_lines
 from mainstreet.schema import INTEGER, RATING, TABLES, TEXT, TIME, columns
 from mainstreet.sources.scratch import materialize, scratch_path
 from mainstreet.sources.store import Store
@@ -39,6 +40,12 @@ def _export(spark: SparkSession, data_dir: str, *collections: publish.Collection
     return folder
 
 
+def _publication(spark: SparkSession, data_dir: str) -> str:
+    folder = scratch_path(spark, "collections")
+    publish.publish(spark, _export(spark, data_dir, *publish.COLLECTIONS), folder)
+    return folder
+
+
 def business_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business with its nested categories, as read back from the written documents."""
     documents = publish.BUSINESS.read(spark, _export(spark, data_dir, publish.BUSINESS))
@@ -80,9 +87,18 @@ def export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five collections without nulls and count, per field, what is left."""
-    folder = scratch_path(spark, "collections")
-    publish.publish(spark, _export(spark, data_dir, *publish.COLLECTIONS), folder)
-    return publish.field_counts(spark, folder).drop("null_count")
+    return publish.field_counts(spark, _publication(spark, data_dir)).drop("null_count")
+
+
+def restore_from_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the tables from the published documents; count the rows that do not come back."""
+    stored, restored = Store(spark, data_dir), empty_store(spark)
+    publish.restore(_publication(spark, data_dir), restored)
+    losses = {
+        name: difference_totals(row_differences(stored.read(name), restored.read(name)))
+        for name in TABLES
+    }
+    return union_labelled(losses, "table_name")
 
 
 def prune_nested_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,19 @@ SELECT collection, field, count(*) AS document_count, sum(non_null_values)::BIGI
 FROM fields WHERE non_null_values > 0 GROUP BY ALL
 """
 
+_LOST_CHILDREN = " UNION ALL ".join(
+    f"""SELECT '{child}', count(*), 0 FROM {child} c
+        LEFT JOIN {_COLLECTIONS[name]} p ON p.{key} = c.{key}
+    WHERE p.{key} IS NULL OR c.{column} IS NULL"""
+    for name, _, key, child, column in _ARRAYS
+)
+
+RESTORE_FROM_COLLECTIONS = f"""
+SELECT unnest({list(_COLLECTIONS.values())}) AS table_name, 0::BIGINT AS lost_rows,
+    0::BIGINT AS invented_rows
+UNION ALL {_LOST_CHILDREN}
+"""
+
 PRUNE_NESTED_DOCUMENTS = f"""
 WITH RECURSIVE {DELIVERY},
 fields(line_id, keys, value) AS (

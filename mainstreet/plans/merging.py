@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mainstreet.frames import union_labelled
 from mainstreet.jobs import load, merge
 from mainstreet.operators import feeds
-from mainstreet.operators.comparing import rows_per_key
+from mainstreet.operators.comparing import column_changes, rows_per_key
 from mainstreet.plans._workspace import DELIVERY, empty_store, feed_lines, read_table, working_copy
 from mainstreet.schema import CHECKIN_BUSINESS, PRIMARY_KEYS, TABLES
 
@@ -73,3 +74,30 @@ def merge_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("checkin_date").alias("last_checkin"),
         )
     )
+
+
+def merge_whole_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole merge job and count each table's rows before and after."""
+    store = working_copy(spark, data_dir)
+
+    def every_row() -> DataFrame:
+        return union_labelled({name: store.read(name).select() for name in TABLES}, "table_name")
+
+    before = every_row()
+    merge.merge_delivery(feed_lines(spark, data_dir), store, DELIVERY)
+    return rows_per_key({"rows_before": before, "rows_after": every_row()}, "table_name")
+
+
+def preview_delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before merging: per column, how many stored businesses and users the delivery would alter.
+
+    A merge replaces whole rows, so a key that the feed has dropped shows here as cleared values.
+    """
+
+    def changes(feed: feeds.Feed) -> DataFrame:
+        (key,) = PRIMARY_KEYS[feed.tables[0]]
+        latest = feeds.latest_lines(feeds.parse_feed(feed_lines(spark, data_dir), feed), key)
+        return column_changes(read_table(spark, data_dir, feed.tables[0]), latest, key)
+
+    previews = {feed.tables[0]: changes(feed) for feed in (feeds.BUSINESS, feeds.USER)}
+    return union_labelled(previews, "table_name")

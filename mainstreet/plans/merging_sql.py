@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of ``plans.merging``."""
 
 from mainstreet.plans.loading_sql import DELIVERY
+from mainstreet.schema import TABLES
 
 APPEND_TIPS = f"""
 WITH {DELIVERY}
@@ -78,3 +79,40 @@ SELECT business_id, count(*) AS checkin_count, count(*) FILTER (WHERE is_new) AS
     min(checkin_date) AS first_checkin, max(checkin_date) AS last_checkin
 FROM pairs GROUP BY business_id
 """
+
+
+def _rows_after_upsert(table: str, parent: str) -> str:
+    key = TABLES[parent].names[0]
+    return f"""
+        SELECT 1 FROM {table} ANTI JOIN (FROM new_{parent} JOIN latest USING (line_id)) USING ({key})
+        UNION ALL SELECT 1 FROM new_{table} JOIN latest USING (line_id)
+    """
+
+
+_ROWS_AFTER = {
+    **{t: _rows_after_upsert(t, "business") for t in ("business", "business_category")},
+    **{t: _rows_after_upsert(t, "user_table") for t in ("user_table", "user_elite", "user_friend")},
+    "tip": "SELECT 1 FROM tip UNION ALL SELECT 1 FROM new_tip",
+    "review": """FROM (SELECT review_id FROM review UNION SELECT review_id FROM new_review)
+        WHERE review_id IS NOT NULL""",
+    "checkin": """FROM (FROM checkin UNION SELECT business_id, checkin_date FROM new_checkin)
+        WHERE business_id IS NOT NULL AND checkin_date IS NOT NULL""",
+}
+_ROW_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_before,
+        (SELECT count(*) FROM ({after})) AS rows_after"""
+    for table, after in _ROWS_AFTER.items()
+)
+
+MERGE_WHOLE_DELIVERY = f"WITH {DELIVERY} FROM ({_ROW_COUNTS}) WHERE rows_before + rows_after > 0"
+
+PREVIEW_DELIVERY_CHANGES = f"WITH {DELIVERY} " + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{name}' AS column_name,
+        count(*) FILTER (WHERE o.{name} IS NOT DISTINCT FROM n.{name}) AS kept,
+        count(n.{name}) FILTER (WHERE o.{name} IS NULL) AS filled,
+        count(o.{name}) FILTER (WHERE n.{name} IS NULL) AS cleared,
+        count(*) FILTER (WHERE o.{name} != n.{name}) AS changed
+    FROM {table} o JOIN new_{table} n USING ({TABLES[table].names[0]}) JOIN latest USING (line_id)"""
+    for table in ("business", "user_table")
+    for name in TABLES[table].names[1:]
+)

@@ -100,6 +100,12 @@ def mine_city_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _readable_rules(mining.mine(Store(spark, data_dir), scratch_path(spark, "mining")))
 
 
+def nonredundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strong rules that no rule with fewer conditions matches in confidence."""
+    strong = rules.strong_rules(_scored_rules(_stored_members(spark, data_dir)))
+    return _readable_rules(rules.without_redundant(strong))
+
+
 def all_city_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strong restaurant rules of every city, with a support that grows with the city."""
     members = cohort.city_members(*read_tables(spark, data_dir, "business", "business_category"))

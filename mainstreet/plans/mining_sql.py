@@ -136,6 +136,14 @@ SELECT segment, {_RULE_COLUMNS} FROM rules
 
 MINE_CITY_RULES = f"{SCORED_RULES} WHERE is_strong"
 
+NONREDUNDANT_RULES = f"""
+{MINE_CITY_RULES} AND NOT EXISTS (
+    FROM rules simpler
+    WHERE simpler.segment = rules.segment AND simpler.y = rules.y AND simpler.x != rules.x
+        AND list_has_all(rules.x, simpler.x) AND simpler.confidence >= rules.confidence
+)
+"""
+
 ALL_CITY_RULES = f"""
 WITH RECURSIVE {_CITY_MEMBERS}, {_SETS}, {_RULES}
 SELECT segment AS city, {_RULE_COLUMNS} FROM rules WHERE is_strong

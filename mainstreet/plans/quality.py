@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstreet.jobs import audit
-from mainstreet.operators import cohort, listings
+from mainstreet.operators import cohort, listings, repairs
 from mainstreet.plans._workspace import read_table, read_tables, working_copy
 from mainstreet.schema import PRIMARY_KEYS, TABLES
 from mainstreet.sources.store import Store
@@ -43,3 +43,20 @@ def enforce_tip_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_business_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The businesses that are listed under more than one id."""
     return listings.duplicate_listings(read_table(spark, data_dir, "business"))
+
+
+def value_rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table and plausibility rule, such as no review before sign-up, the rows that fail it."""
+    return audit.value_report(Store(spark, data_dir))
+
+
+def city_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City names that differ from their state's usual spelling in case, accents or spacing."""
+    return repairs.spelling_variants(read_table(spark, data_dir, "business"), "city", ["state"])
+
+
+def postal_code_city_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses whose city is missing or not the one that most others in the postal code give."""
+    business = read_table(spark, data_dir, "business").where("postal_code != ''")
+    addresses = business.select("postal_code", "business_id", "city")
+    return repairs.outvoted(addresses, ["postal_code"], "city")

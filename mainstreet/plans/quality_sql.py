@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of ``plans.quality``."""
 
+from mainstreet.jobs.audit import VALUE_RULES
 from mainstreet.plans.mining_sql import RESTAURANT_COHORT
 
 PRIMARY_KEY_VIOLATIONS = """
@@ -69,3 +70,37 @@ WINDOW listing AS (
 )
 QUALIFY listing_size > 1
 """
+
+_SIGN_UPS = "LEFT JOIN (SELECT user_id, member_since FROM user_table) USING (user_id)"
+
+VALUE_RULE_FAILURES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{rule}' AS rule, count({condition}) AS checked_rows,
+        count(*) FILTER (WHERE NOT ({condition})) AS failed_rows
+    FROM {table} {_SIGN_UPS if "member_since" in condition else ""}"""
+    for table, rules in VALUE_RULES.items()
+    for rule, condition in rules.items()
+)
+
+CITY_SPELLING_REPAIRS = r"""
+SELECT state, city, row_count,
+    first(city) OVER (PARTITION BY state, letters ORDER BY row_count DESC, city) AS usual_spelling
+FROM (
+    SELECT state, city, count(*) AS row_count,
+        lower(strip_accents(regexp_replace(city, '[^\p{L}\p{N}]', '', 'g'))) AS letters
+    FROM business GROUP BY state, city
+)
+WHERE letters != ''
+QUALIFY city != usual_spelling
+"""
+
+POSTAL_CODE_CITY_REPAIRS = """
+WITH majorities AS (
+    SELECT postal_code, city AS usual_value, count(*) AS votes FROM business
+    WHERE postal_code != '' AND city IS NOT NULL
+    GROUP BY postal_code, city
+    QUALIFY votes >= 3 AND votes > sum(votes) OVER (PARTITION BY postal_code) / 2
+)
+SELECT postal_code, business_id, city, usual_value, votes
+FROM business JOIN majorities USING (postal_code)
+WHERE city IS DISTINCT FROM usual_value
+"""

@@ -1,13 +1,14 @@
 """Starting streams, and feeding them from stored tables."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from mainstreet.frames import estimated_bytes
 from mainstreet.sources import files
 from mainstreet.sources.scratch import scratch_path
 from mainstreet.sources.store import Store
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The input that one state partition of a backfill is meant to cover.
+STATE_SHARE_BYTES = 1 << 30
 
 _start_lock = threading.Lock()
 
@@ -45,12 +48,15 @@ def advance_state(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a stream with ``STATE_SETTINGS``, except those that the session sets itself."""
+def start(
+    spark: SparkSession, writer: DataStreamWriter, defaults: Mapping[str, str] = STATE_SETTINGS
+) -> StreamingQuery:
+    """Start a stream with the settings ``defaults``, except those that the session has itself."""
+    # A stream copies the session's settings when it starts, so they need to hold only until then.
     with _start_lock:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, defaults[name])
         try:
             return writer.start()
         finally:
@@ -67,10 +73,16 @@ def read_inbox(
     return spark.readStream.schema(schema).options(maxFileAge="36500d", **options).parquet(folder)
 
 
-def catch_up(job: StreamJob, inbox: str, schema: StructType, store: Store) -> None:
+def catch_up(
+    job: StreamJob,
+    inbox: str,
+    schema: StructType,
+    store: Store,
+    defaults: Mapping[str, str] = STATE_SETTINGS,
+) -> None:
     """Start or restart ``job``, let it process all that is in ``inbox``, and stop."""
     writer = job(read_inbox(store.spark, inbox, schema), store)
-    start(store.spark, writer.trigger(availableNow=True)).awaitTermination()
+    start(store.spark, writer.trigger(availableNow=True), defaults).awaitTermination()
 
 
 def backfill(job: StreamJob, rows: DataFrame, store: Store, batches: int = 3) -> None:
@@ -85,7 +97,10 @@ def backfill(job: StreamJob, rows: DataFrame, store: Store, batches: int = 3) ->
     batch = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.lit(batches))
     rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
     files.make_folder(spark, inbox)
+    # Adaptive execution cannot resize a stateful stage, so its width is taken from the table.
+    width = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // STATE_SHARE_BYTES)
+    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(width)}
     for number in range(batches):
         if files.exists(spark, f"{waiting}/batch={number}"):
             files.rename(spark, f"{waiting}/batch={number}", f"{inbox}/{number}")
-        catch_up(job, inbox, rows.schema, store)
+        catch_up(job, inbox, rows.schema, store, defaults)

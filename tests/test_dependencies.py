@@ -128,6 +128,34 @@ def test_every_planned_part_is_in_third_normal_form_and_joins_back(rows):
     assert sorted(restored) == sorted(set(rows))
 
 
+DEPENDENCY = st.lists(st.sampled_from(NAMES), min_size=2, max_size=3, unique=True).map(
+    lambda names: Dependency(tuple(sorted(names[1:])), names[0])
+)
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(DEPENDENCY, max_size=7))
+def test_no_part_breaks_the_form_by_an_implied_dependency(given_ones):
+    def reach(columns):
+        return normal_form.closure(frozenset(columns), given_ones)
+
+    def joined_columns(part):
+        columns = part.columns
+        for lookup in part.lookups:
+            assert lookup.key <= columns and joined_columns(lookup) <= reach(lookup.key)
+            columns |= joined_columns(lookup)
+        return columns
+
+    main = normal_form.decompose(frozenset(NAMES), given_ones)
+    assert joined_columns(main) == set(NAMES)
+    for part in main.walk():
+        assert part.key <= part.columns <= reach(part.key)
+        keys = minimal_sets(part.columns, lambda lhs: part.columns <= reach(lhs))
+        for rhs in part.columns.difference(*keys):
+            determinants = minimal_sets(part.columns - {rhs}, lambda lhs: rhs in reach(lhs))
+            assert set(determinants) <= set(keys)
+
+
 @pytest.fixture
 def addresses(spark, tmp_path):
     places = [("1", "Mesa", "AZ"), ("2", "Mesa", "AZ"), ("3", "Tempe", "AZ"), (None, None, "NV")]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mainstreet.operators import ranking
-from mainstreet.operators.skew import SkewedSide, skew_join
+from mainstreet.operators.skew import SkewedSide, grid_join, skew_join
 from tests.support import bag, frame, plan_of, session_settings
 
 
@@ -49,6 +49,11 @@ def test_a_reused_side_is_shuffled_once(hot_key_paths, skewed, lookup):
             assert bag(side.join(part)) == bag(skewed.join(part, "key"))
 
 
+def test_a_key_may_be_hot_on_either_side_of_a_grid_join(spark, hot_key_paths, skewed):
+    other = spark.range(100).selectExpr("CASE WHEN id < 90 THEN id % 2 * 2 ELSE id END AS key", "id")
+    assert bag(grid_join(skewed, other, ["key"])) == bag(skewed.join(other, "key"))
+
+
 def test_a_join_that_cannot_be_salted_is_refused(skewed, lookup):
     with pytest.raises(ValueError, match="full"):
         skew_join(skewed, lookup, ["key"], "full")

@@ -101,7 +101,9 @@ def _normalize(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _mine(spark: SparkSession, args: Arguments) -> DataFrame:
     """Mine frequent category sets and strong rules per city."""
-    study = cohort.Study(args.anchor, tuple(args.cities), dict(args.supports), tuple(args.spellings))
+    study = cohort.Study(
+        args.anchor, tuple(args.cities), dict(args.supports), tuple(args.spellings)
+    )
     thresholds = Thresholds(args.confidence, args.lift)
     found = mining.mine(Store(spark, args.tables), _output(spark, args), study, thresholds)
     ranked = found.orderBy("segment", F.desc("lift"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.frames import in_parallel, union_labelled
+from mainstreet.frames import estimated_bytes, in_parallel, union_labelled
 from mainstreet.operators import questions, word_index
 from mainstreet.operators.comparing import MismatchError, row_differences, verify_copy
 from mainstreet.operators.holidays import DAY_COLUMN
@@ -20,6 +20,8 @@ QUESTIONS = {
     questions.years_to_elite: (("user_table", "user_elite"), "avg_years"),
     questions.votes_by_stars: (("review",), "review_count"),
 }
+# The word index repeats two ids for every word, and takes about this many times the reviews' bytes.
+WORD_INDEX_GROWTH = 4
 
 
 def lay_out_checkins(checkin: DataFrame, path: str) -> DataFrame:
@@ -39,7 +41,8 @@ def lay_out_businesses(business: DataFrame, path: str) -> DataFrame:
 
 def build_word_index(review: DataFrame, path: str) -> DataFrame:
     """Write the word index in word order and return it."""
-    return write_clustered(word_index.index_entries(review), path, ["word"])
+    expected_bytes = WORD_INDEX_GROWTH * estimated_bytes(review)
+    return write_clustered(word_index.index_entries(review), path, ["word"], expected_bytes)
 
 
 def answer_questions(tables: Mapping[str, DataFrame], output: Store) -> DataFrame:

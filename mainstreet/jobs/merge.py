@@ -5,7 +5,6 @@ also completes an interrupted run; under another name it leads to the same rows.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mainstreet.frames import cached, in_parallel, run_together
 from mainstreet.jobs.load import validate_delivery

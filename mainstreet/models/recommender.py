@@ -52,12 +52,13 @@ class Recommender:
 
     @classmethod
     def fit(
-        cls, reviews: DataFrame, reach: int = 5, neighbours: int = 20, smoothing: float = 100.0
+        cls, reviews: DataFrame, reach: int = 5, min_pull: float = 0.002, smoothing: float = 100.0
     ) -> "Recommender":
-        """Learn a sparse model with up to ``neighbours`` neighbours per business.
+        """Learn the model from the reviews.
 
         A pair seen once is taken for chance, and ``smoothing`` keeps a rarely reviewed business
-        close to plain popularity.
+        close to plain popularity. A pull below ``min_pull`` counts as going elsewhere, so that no
+        business has more than ``1 / min_pull`` neighbours.
         """
         history = materialize(
             reviews.dropna(subset=["user_id", "business_id"])
@@ -66,12 +67,11 @@ class Recommender:
             "history",
         )
         audience = history.groupBy("business_id").agg(F.count("*").alias("users"))
-        repeated = _close_pairs(history, reach).where("count > 1")
-        order = [F.desc("count"), F.asc("neighbour")]
+        repeated = materialize(_close_pairs(history, reach).where("count > 1"), "close-pairs")
         # A business is in at most 2 * reach pairs per user, so its pulls sum to less than 1.
         pull = f"(count - 1) / ({2 * reach} * users + {smoothing}D) AS pull"
-        closest = top_per_group(repeated, ["business_id"], order, neighbours)
-        pulls = closest.join(audience, "business_id").selectExpr("business_id", "neighbour", pull)
+        pulls = skew_join(repeated, audience, ["business_id"])
+        pulls = pulls.selectExpr("business_id", "neighbour", pull).where(F.col("pull") >= min_pull)
         pulls = materialize(pulls, "neighbours")
 
         by_popularity = [F.desc("users"), F.asc("business_id")]

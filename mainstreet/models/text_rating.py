@@ -34,7 +34,7 @@ class TextRatingModel:
     regression: LinearRegressionModel | None
 
     @classmethod
-    def fit(cls, reviews: DataFrame, ridge: float = 0.5, iterations: int = 15) -> "TextRatingModel":
+    def fit(cls, reviews: DataFrame, ridge: float = 2.0, iterations: int = 10) -> "TextRatingModel":
         """Learn from ``review_text`` and ``stars``. Without examples it predicts mid-scale."""
         examples = reviews.selectExpr("review_text", "double(stars) AS label").dropna()
         if examples.isEmpty():

@@ -98,7 +98,8 @@ class ProbedRows:
 
     def _in_buckets(self) -> DataFrame:
         """One row per row and probe. Rows of the same group are in the same ``bucket``."""
-        key = ", ".join(f"IF(lhs & {1 << i} > 0, hashes.h{i}, NULL)" for i in range(len(self.names)))
+        places = range(len(self.names))
+        key = ", ".join(f"IF(lhs & {1 << i} > 0, hashes.h{i}, NULL)" for i in places)
         each_probe = self._hashed().selectExpr("*", "inline(probes)")
         return each_probe.selectExpr("*", f"xxhash64(lhs, {key}) AS bucket")
 
@@ -158,24 +159,24 @@ def _refutations(
     names = probed.names
     differing = "clashing" if ignore_nulls else "varying"
     # The fewer columns vary in a group, the more it refutes.
-    sharpest = f"min_by(struct(varying, {differing} AS differing), bit_count(varying)) AS found"
-    found = (
-        probed.variation(one_in)
-        .distinct()
-        .selectExpr("*", f"explode(sequence(0, {len(names) - 1})) AS place")
-        .where(f"getbit({differing}, place) = 1")
-        .groupBy("lhs", "place", F.expr(f"pmod(hash(varying), {REFUTATIONS_PER_CANDIDATE})"))
-        .agg(F.expr(sharpest))
-        .select("lhs", "found.*")
-        .collect()
-    )
+    sharpest = [
+        F.expr(f"min_by(varying, IF({differing} & {1 << place} > 0, bit_count(varying), NULL))")
+        for place in range(len(names))
+    ]
+    slot = F.expr(f"pmod(hash(varying), {REFUTATIONS_PER_CANDIDATE})")
+    found = probed.variation(one_in).groupBy("lhs", slot).agg(*sharpest).collect()
 
     def named(bits: int) -> Columns:
         return frozenset(name for place, name in enumerate(names) if bits >> place & 1)
 
     return {
-        _Refutation((named(lhs) | probes[named(lhs)]) - named(varying), named(differing))
-        for lhs, varying, differing in found
+        _Refutation(
+            agreeing=(named(lhs) | probes[named(lhs)]) - named(varying),
+            differing=frozenset([name]) if ignore_nulls else named(varying),
+        )
+        for lhs, _, *per_column in found
+        for name, varying in zip(names, per_column)
+        if varying
     }
 
 

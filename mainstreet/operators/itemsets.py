@@ -29,6 +29,8 @@ FINAL_PASS_GROWTH = 16
 FINAL_PASS_ALLOWANCE = 50_000
 
 _SEGMENT = ("segment", "min_support")
+# An empty array of whatever type the items have.
+_EMPTY_PREFIX = "slice(items, 1, 0) AS prefix"
 
 
 class LevelFolder:
@@ -105,7 +107,7 @@ def _descend(frontier: DataFrame, totals: Sequence[str]) -> DataFrame:
 
 def _first_frontier(members: DataFrame, singles: DataFrame, totals: Sequence[str]) -> DataFrame:
     baskets = baskets_of(members, singles, totals)
-    return _descend(baskets.selectExpr("*", "slice(items, 1, 0) AS prefix", "items AS tail"), totals)
+    return _descend(baskets.selectExpr("*", _EMPTY_PREFIX, "items AS tail"), totals)
 
 
 def _next_frontier(frontier: DataFrame, level: DataFrame, totals: Sequence[str]) -> DataFrame:
@@ -222,7 +224,7 @@ def contained_sets(baskets: DataFrame, sets: DataFrame) -> DataFrame:
     steps = _last_items_by_prefix(sets.selectExpr("segment", beginnings).distinct())
     steps = materialize(steps, "set-prefixes")
     (depth,) = steps.selectExpr("zeroifnull(max(size(prefix))) + 1").first()
-    reached = baskets.selectExpr("*", "slice(items, 1, 0) AS prefix")
+    reached = baskets.selectExpr("*", _EMPTY_PREFIX)
     levels = []
     for _ in range(depth):
         matched = skew_join(reached, steps, ["segment", "prefix"])

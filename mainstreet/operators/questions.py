@@ -1,7 +1,7 @@
 """The five standard questions.
 
-Each reduces its large table to one row per join key before joining, so a business or user with a
-third of all rows weighs no more in the join than any other.
+Reviews, check-ins and elite years are counted or reduced before they are joined, so a business or
+user with a third of all rows weighs no more in the join than any other.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mainstreet.functions.aggregates import exact_mean
 from mainstreet.functions.text import contains_any
 from mainstreet.operators.holidays import STANDARD_CALENDAR, Calendar, holiday_counts
+from mainstreet.operators.skew import skew_join
 
 # Case-sensitive substrings that mark a review as fond.
 KEYWORDS = ("love", "like")
@@ -57,15 +58,10 @@ def popular(business: DataFrame, above: int = POPULAR_ABOVE) -> DataFrame:
 
 
 def rank_categories(listings: DataFrame) -> DataFrame:
-    """The mean ``stars`` per category and state, highest first and unknown before all.
-
-    Each row counts as often as its column ``copies`` says.
-    """
-    total = F.expr("double(sum(stars * copies))")
-    rated = F.expr("sum(copies) FILTER (WHERE stars IS NOT NULL)")
+    """The mean ``stars`` per category and state, highest first and unknown before all."""
     return (
         listings.groupBy("category", "state")
-        .agg((total / rated).alias("avg_stars"))
+        .agg(exact_mean("stars").alias("avg_stars"))
         .orderBy(F.desc_nulls_first("avg_stars"), "category", "state")
     )
 
@@ -77,10 +73,11 @@ def category_state_rating(
 
     Unless ``trim`` is off, spaces around a category make no difference.
     """
-    category = F.trim("category").alias("category") if trim else "category"
-    categories = business_category.groupBy("business_id", category)
-    counted = categories.agg(F.count("*").alias("copies"))
-    return rank_categories(counted.join(popular(business, above), "business_id"))
+    rated = popular(business, above).select("business_id", "state", "stars")
+    listings = skew_join(business_category, rated, ["business_id"])
+    if trim:
+        listings = listings.withColumn("category", F.trim("category"))
+    return rank_categories(listings)
 
 
 def years_to_elite(user_table: DataFrame, user_elite: DataFrame) -> DataFrame:

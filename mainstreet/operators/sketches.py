@@ -120,5 +120,6 @@ def common_itemsets(
     members = materialize(members.distinct(), "sampled-members")
     baskets = members.select("basket").distinct().count()
     support = max(min_count, math.floor(min_share * baskets))
-    frequent = frequent_itemsets(members.selectExpr("0 AS segment", f"{support} AS min_support", "*"))
+    one_segment = members.selectExpr("0 AS segment", f"{support} AS min_support", "*")
+    frequent = frequent_itemsets(one_segment)
     return frequent.selectExpr("items", "size", f"support_count / {baskets} AS share_estimate")

@@ -10,7 +10,7 @@ from mainstreet.schema import TABLES, TEXT
 
 
 def _group_counts(table: str, max_size: int) -> str:
-    """For each set of up to ``max_size`` columns, and for all columns, what grouping by it gives."""
+    """What grouping gives for each set of up to ``max_size`` columns, and for all columns."""
     names = sorted(TABLES[table].names)
     chosen = {name: f"bits & {1 << place} > 0" for place, name in enumerate(names)}
     listed = ", ".join(f"if({chosen[name]}, '{name}', NULL)" for name in names)

@@ -133,9 +133,7 @@ def feed_to_category_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parsed = feeds.parse_feed(feed_lines(spark, data_dir), feeds.BUSINESS)
     popular = questions.popular(feeds.latest_lines(parsed, "business_id"))
-    return questions.rank_categories(
-        popular.selectExpr("explode(category) AS category", "state", "stars", "1 AS copies")
-    )
+    return questions.rank_categories(popular.withColumn("category", F.explode("category")))
 
 
 def cap_checkins_to_line_count(spark: SparkSession, data_dir: str) -> DataFrame:

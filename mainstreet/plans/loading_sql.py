@@ -2,7 +2,7 @@
 
 from mainstreet.schema import PRIMARY_KEYS, TABLES
 
-# Common table expressions: ``lines`` judges every line, ``latest`` has the latest good line of each
+# Common table expressions: ``lines`` checks every line, ``latest`` has the latest good line of each
 # business, user and review, and ``new_TABLE`` has the rows that the delivery gives to each table.
 DELIVERY = """
 loaded_keys(feed, kind, is_list, keys) AS (VALUES

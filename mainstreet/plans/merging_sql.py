@@ -48,7 +48,9 @@ def _upserted(parent: str, key: str, **children: str) -> str:
 
 
 UPSERT_BUSINESS = _upserted("business", "business_id", category_count="business_category")
-UPSERT_USERS = _upserted("user_table", "user_id", friend_rows="user_friend", elite_rows="user_elite")
+UPSERT_USERS = _upserted(
+    "user_table", "user_id", friend_rows="user_friend", elite_rows="user_elite"
+)
 
 MERGE_REVIEWS = f"""
 WITH {DELIVERY},
@@ -84,7 +86,8 @@ FROM pairs GROUP BY business_id
 def _rows_after_upsert(table: str, parent: str) -> str:
     key = TABLES[parent].names[0]
     return f"""
-        SELECT 1 FROM {table} ANTI JOIN (FROM new_{parent} JOIN latest USING (line_id)) USING ({key})
+        SELECT 1 FROM {table}
+            ANTI JOIN (FROM new_{parent} JOIN latest USING (line_id)) USING ({key})
         UNION ALL SELECT 1 FROM new_{table} JOIN latest USING (line_id)
     """
 
@@ -112,7 +115,8 @@ PREVIEW_DELIVERY_CHANGES = f"WITH {DELIVERY} " + " UNION ALL ".join(
         count(n.{name}) FILTER (WHERE o.{name} IS NULL) AS filled,
         count(o.{name}) FILTER (WHERE n.{name} IS NULL) AS cleared,
         count(*) FILTER (WHERE o.{name} != n.{name}) AS changed
-    FROM {table} o JOIN new_{table} n USING ({TABLES[table].names[0]}) JOIN latest USING (line_id)"""
+    FROM {table} o JOIN new_{table} n USING ({TABLES[table].names[0]})
+        JOIN latest USING (line_id)"""
     for table in ("business", "user_table")
     for name in TABLES[table].names[1:]
 )

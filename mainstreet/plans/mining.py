@@ -1,7 +1,6 @@
 """Queries for frequent category sets and association rules."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mainstreet.functions.arrays import joined
 from mainstreet.jobs import mining

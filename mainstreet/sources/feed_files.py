@@ -17,11 +17,11 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     ``review-20190402.json``. The layout of ``write_feed_files`` is understood too. Reading one
     feed opens only that feed's files, and large files are split over tasks.
 
-    ``received_at`` is the file's modification time in UTC. ``line_id`` orders the lines of a file
-    without a shuffle: it is the line number within the first split, and has gaps after it.
+    ``received_at`` is the file's modification time in UTC. ``line_id`` rises within a file but is
+    not the line number, which only a shuffle or a second pass could give.
     """
     reader = spark.read.option("lineSep", "\n")
-    if any(name.startswith("feed=") for name in files.subfolders(spark, folder)):
+    if files.subfolders(spark, folder, "feed=*"):
         text = reader.schema("value string, feed string, file_name string").text(folder)
         feed, file_name = F.col("feed"), F.coalesce("file_name", F.lit(""))
     else:

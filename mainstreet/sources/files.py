@@ -17,12 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders directly in ``path``; none if it is missing or a file."""
+def subfolders(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The sorted names of the matching folders in ``path``; none if it is missing or a file."""
     system, location = _locate(spark, path)
     if not system.isDirectory(location):
         return []
-    entries = system.listStatus(location)
+    entries = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 

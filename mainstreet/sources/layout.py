@@ -16,10 +16,15 @@ TARGET_FILE_BYTES = 256 << 20
 MIN_FILES = 8
 
 
-def write_clustered(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
-    """Write ``rows`` in the order of the columns ``by``, unless ``path`` exists; read them back."""
+def write_clustered(
+    rows: DataFrame, path: str, by: Sequence[str], expected_bytes: int | None = None
+) -> DataFrame:
+    """Write ``rows`` in the order of the columns ``by``, unless ``path`` exists; read them back.
+
+    Give ``expected_bytes`` where the rows come from an explode, which Spark's estimate overlooks.
+    """
     spark = rows.sparkSession
-    file_count = max(MIN_FILES, estimated_bytes(rows) // TARGET_FILE_BYTES)
+    file_count = max(MIN_FILES, (expected_bytes or estimated_bytes(rows)) // TARGET_FILE_BYTES)
     # The tie-breaker lets one very common value, or one row's many copies, span several files.
     tie_breaker = F.xxhash64(F.spark_partition_id(), "*")
     ordered = (
@@ -28,5 +33,5 @@ def write_clustered(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
         .drop("_tie")
         .sortWithinPartitions(*by)
     )
-    write_once(spark, path, ordered.write.parquet)
+    write_once(spark, path, ordered.write.options(compression="zstd").parquet)
     return spark.read.schema(rows.schema).parquet(path)

@@ -41,7 +41,7 @@ class Table:
         self.schema = schema
 
     def _history(self) -> list[_Batch]:
-        matches = map(_BATCH_FOLDER.fullmatch, files.subfolders(self.spark, self.path))
+        matches = map(_BATCH_FOLDER.fullmatch, files.subfolders(self.spark, self.path, "[0-9]*"))
         return sorted(
             _Batch(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}")
             for match in matches

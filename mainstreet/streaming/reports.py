@@ -59,7 +59,9 @@ CATEGORY_SUPPORT = KeyedTable(
 # The version of each business that CATEGORY_SUPPORT counts at present.
 COUNTED_BUSINESSES = KeyedTable(
     "counted_businesses",
-    columns(business_id=TEXT, received_at=TIME, line_id=BIGINT, city=TEXT, category=ArrayType(TEXT)),
+    columns(
+        business_id=TEXT, received_at=TIME, line_id=BIGINT, city=TEXT, category=ArrayType(TEXT)
+    ),
     keys=["business_id"],
     version=feeds.LINE_ORDER,
 )
@@ -100,7 +102,7 @@ def _replacements(arrived: DataFrame, store: Store) -> DataFrame:
     return (
         latest.selectExpr("business_id", f"{version} AS new")
         .join(counted.selectExpr("business_id", f"{version} AS old"), "business_id", "left")
-        .where("old IS NULL OR new > old")
+        .where("old IS NULL OR (new.received_at, new.line_id) > (old.received_at, old.line_id)")
         .selectExpr("explode(map(1L, new, -1L, old)) AS (sign, version)")
         .where("version IS NOT NULL")
         .select("version.*", "sign")

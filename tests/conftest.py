@@ -13,7 +13,11 @@ from tests.support import HOT_KEY_SETTINGS, session_settings, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs run fastest with small buffers and little history.
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-Xms3g -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "OFF",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving, in which no wall-clock time may shift.

@@ -55,14 +55,15 @@ def test_category_ratings_count_repeats_and_put_unknown_first(spark, business):
 
 
 def test_years_to_elite_uses_each_users_first_year(spark):
-    since = {"a": at("2010-05-01"), "b": at("2014-12-31 23:59:59"), "c": None, "d": at("2016-01-01")}
+    since = dict(a=at("2010-05-01"), b=at("2014-12-31 23:59:59"), c=None, d=at("2016-01-01"))
     users = [row("user_table", user_id=key, member_since=time) for key, time in since.items()]
     elite = frame(spark, "user_elite", [("a", 2015), ("a", 2014), ("b", 2013), ("c", 2010)])
     assert questions.years_to_elite(frame(spark, "user_table", users), elite).first() == (1.5,)
 
 
 def test_word_of_mouth_follows_the_listed_direction_whoever_reviewed_more(spark):
-    days = [("busy", "x", 1), ("busy", "y", 3), ("busy", "z", 2), ("rare", "x", 2), ("rare", "y", 2)]
+    days = [("busy", "x", 1), ("busy", "y", 3), ("busy", "z", 2)]
+    days += [("rare", "x", 2), ("rare", "y", 2)]
     rows = [
         row("review", user_id=user, business_id=place, review_date=at(f"2018-01-0{day}"))
         for user, place, day in days

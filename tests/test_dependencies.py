@@ -50,7 +50,7 @@ def brute_keys(rows, names=NAMES):
 def random_rows(seed, count):
     """Column d follows from a and b, and e from d, except in one row."""
     pick = random.Random(seed).choice
-    free = [(pick([0, 1, 2]), pick([0, 1, 2]), pick([0, None]), pick(range(40))) for _ in range(count)]
+    free = [map(pick, (range(3), range(3), [0, None], range(40))) for _ in range(count)]
     rows = [(a, b, c, (a + b) % 3, (a + b) % 3 or None, f) for a, b, c, f in free]
     return rows + rows[:3] + [(*rows[0][:4], 7, 99)]
 
@@ -88,7 +88,7 @@ def test_values_compare_by_type_under_any_column_names(spark):
     both_ways = [(("count",), "lhs.a b"), (("lhs.a b",), "count")]
     assert DependencySearch(table).minimal() == both_ways
     assert all(verdict.holds for verdict in profiling.unary_verdicts(table).collect())
-    assert [error.rows_to_remove for error in profiling.dependency_errors(table).collect()] == [0, 0]
+    assert profiling.dependency_errors(table).select("rows_to_remove").collect() == [(0,), (0,)]
     repeated = {found.value for found in profiling.repeated_values(table).collect()}
     assert repeated == {None, "None", "0.0", "NaN"}
 
@@ -168,7 +168,11 @@ def addresses(spark, tmp_path):
 def test_normalizing_writes_the_parts_and_counts_copies(addresses, store):
     parts = normalize(addresses, ["shop"], store)
     assert bag(parts.select("part_columns", "key_columns", "row_count")) == bag(
-        [(["id", "zip"], ["id"], 8), (["city", "zip"], ["zip"], 4), (["city", "state"], ["city"], 3)]
+        [
+            (["id", "zip"], ["id"], 8),
+            (["city", "zip"], ["zip"], 4),
+            (["city", "state"], ["city"], 3),
+        ]
     )
     assert store.read("shop").where("id = 0").first().row_copies == 3
 

@@ -37,12 +37,14 @@ def test_distinct_users_per_city(spark, data_dir):
 
 def test_column_profile(spark, data_dir):
     counts = " UNION ALL ".join(
-        f"SELECT '{table}', '{c}', count(*), count(*) - count({c}), count(DISTINCT {c}) FROM {table}"
+        f"""SELECT '{table}', '{name}', count(*), count(*) - count({name}), count(DISTINCT {name})
+        FROM {table}"""
         for table, schema in TABLES.items()
-        for c in schema.names
+        for name in schema.names
     )
     expected = [(*exact, near(distinct)) for *exact, distinct in sorted(sql_rows(data_dir, counts))]
-    assert sorted(map(tuple, estimates.approx_column_profile(spark, data_dir).collect())) == expected
+    found = estimates.approx_column_profile(spark, data_dir).collect()
+    assert sorted(map(tuple, found)) == expected
 
 
 def test_quantiles_hold_a_rank_within_half_a_percent(spark, data_dir):

@@ -10,7 +10,8 @@ from tests.support import at, bag, lines, plan_of
 
 def loaded(spark, feed, table, *documents):
     parsed = feeds.parse_feed(lines(spark, feed.name, *documents), feed)
-    return feeds.table_rows(parsed, feed, table, keep=["line_id"]).orderBy("line_id").drop("line_id")
+    rows = feeds.table_rows(parsed, feed, table, keep=["line_id"])
+    return rows.orderBy("line_id").drop("line_id")
 
 
 def verdicts(spark, feed, documents):

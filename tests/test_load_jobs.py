@@ -9,7 +9,17 @@ from mainstreet.jobs.ingest import ingest
 from mainstreet.operators import feeds
 from mainstreet.schema import CHECKIN_BUSINESS, TABLES
 from mainstreet.sources.store import Store
-from tests.support import at, bag, documents_in, files_in, frame, line_rows, lines, row, write_tables
+from tests.support import (
+    at,
+    bag,
+    documents_in,
+    files_in,
+    frame,
+    line_rows,
+    lines,
+    row,
+    write_tables,
+)
 
 NOON, ONE = "2019-03-01 12:00:00", "2019-03-01 13:00:00"
 DOCUMENTS = {
@@ -102,7 +112,8 @@ def test_upsert_replaces_children_of_delivered_ids_only(spark, tmp_path):
     base = Store(spark, write_tables(tmp_path / "base", business_category=stored))
     store = Store(spark, str(tmp_path / "copy"), base)
     newer = line_rows("business", {"business_id": "a", "categories": "New"}, received="2019-04-02")
-    others = [{"business_id": "a", "categories": "Stale"}, {"business_id": "b"}, {"categories": "X"}]
+    others = [{"business_id": "a", "categories": "Stale"}, {"business_id": "b"}]
+    others.append({"categories": "No id"})
     delivered = frame(spark, "feed_lines", newer + line_rows("business", *others, first_id=2))
     merge.upsert(delivered, feeds.BUSINESS, store, "april")
     assert bag(store.read("business_category")) == bag([("a", "New"), *stored[2:]])

@@ -2,18 +2,16 @@
 
 import importlib
 import importlib.util
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from mainstreet.plans.catalog import named_queries
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, plan_of
 
 QUERIES = named_queries()
-SPARK_TYPES = {
-    "VARCHAR": "string",
-    "INTEGER": "int",
-    "TIMESTAMP": "timestamp_ntz",
-}
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def sql_of(name):
@@ -23,13 +21,32 @@ def sql_of(name):
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def assert_matches_sql(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     with duck(data_dir) as connection:
         expected = connection.sql(sql_of(name))
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result, expected.fetchall())
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan_of(result))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run four at a time, as a tiny query leaves most cores idle."""
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            assert_matches_sql, spark, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -50,7 +50,7 @@ def test_a_reused_side_is_shuffled_once(hot_key_paths, skewed, lookup):
 
 
 def test_a_key_may_be_hot_on_either_side_of_a_grid_join(spark, hot_key_paths, skewed):
-    other = spark.range(100).selectExpr("CASE WHEN id < 90 THEN id % 2 * 2 ELSE id END AS key", "id")
+    other = spark.range(100).selectExpr("IF(id < 90, id % 2 * 2, id) AS key", "id")
     assert bag(grid_join(skewed, other, ["key"])) == bag(skewed.join(other, "key"))
 
 

@@ -68,7 +68,8 @@ def test_category_counts_follow_the_latest_version_after_each_batch(store, tmp_p
 
 
 def test_compaction_drops_only_superseded_rows(spark, store):
-    keyed = KeyedTable("t", columns(key=TEXT, edition=BIGINT), ["key"], ["edition"], compact_after=2)
+    schema = columns(key=TEXT, edition=BIGINT)
+    keyed = KeyedTable("editions", schema, keys=["key"], version=["edition"], compact_after=2)
     for number, rows in enumerate([[("a", 5), (None, 1)], [("a", 2), (None, 3)], [("b", 1)]]):
         keyed.merge(store, frame(spark, "key string, edition bigint", rows), f"batch-{number}")
     assert not keyed.merge(store, frame(spark, "key string, edition bigint", [("c", 1)]), "batch-0")

@@ -107,7 +107,7 @@ class ProbedRows:
         """Take each row out of the groupings in which it is alone, as it can refute nothing there.
 
         These are the stripped partitions of Huhtala et al. (1999). They are found by shuffling
-        only hashes, and of a near-key they leave very little.
+        only hashes, and of a near-key they leave very little. Exact copies are dropped as well.
         """
         buckets = self._in_buckets().select("bucket", "row_hash", "lhs", "watched")
         shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
@@ -115,7 +115,8 @@ class ProbedRows:
         probes = F.expr("collect_set(struct(lhs, watched)) AS probes")
         needed = materialize(in_company.groupBy("row_hash").agg(probes), "needed-probes")
         kept = skew_join(self._hashed().drop("probes", "hashes"), needed, ["row_hash"])
-        return ProbedRows(materialize(kept.select(*self.rows.columns), "stripped"), self.names)
+        kept = kept.select(*self.rows.columns).distinct()
+        return ProbedRows(materialize(kept, "stripped"), self.names)
 
     def variation(self, one_in: int = 1) -> DataFrame:
         """One row per group in which a watched column is not constant, with three sets of bits.

@@ -5,6 +5,7 @@ through ``operators.skew``, and every step ends in a partial aggregate, so a use
 a third of all others is shared by many tasks. Loop state is written to shared storage.
 """
 
+import math
 from functools import cached_property
 from itertools import count
 
@@ -119,13 +120,26 @@ def follow_merges(merges: list[DataFrame]) -> DataFrame:
     return labels
 
 
+def _relative_error(state: DataFrame, damping: float) -> float:
+    """A bound on how far any one ``due`` is from the solution, as a share of it.
+
+    If every equation were off by 1, each value would be off by itself; if by the vertex's degree,
+    each value would be off by ``degree / (1 - damping)``. The bound covers the actual errors with a
+    mix of the two, so the large errors of a hub's large value do not keep the loop going.
+    """
+    (least_per_link,) = state.selectExpr("greatest(min(old / degree), 0)").first()
+    allowance = f"1 + {(1 - damping) * least_per_link}D * degree"
+    (worst,) = state.selectExpr(f"zeroifnull(max(abs(due - old) / ({allowance})))").first()
+    return 2 * worst / (1 - worst) if worst < 1 else math.inf
+
+
 def influence(graph: FriendGraph, damping: float = 0.85, tolerance: float = 0.004) -> DataFrame:
     """PageRank as ``(user_id, degree, score)``. Scores sum to 1.
 
     The scores are proportional to the solution of ``x = 1 + damping * (sum of x / degree over the
-    neighbours)``. Once no user's equation is off by more than ``tolerance / 2``, every single
-    score is within the share ``tolerance`` of its true value. Links are undirected, so Chebyshev
-    acceleration applies, which needs about a quarter of the steps of plain iteration.
+    neighbours)``. Every single one is within the share ``tolerance`` of its true value. Links are
+    undirected, so Chebyshev acceleration applies, which takes about a quarter of the steps of
+    plain iteration: the next ``x`` blends the right-hand side, ``due``, with the ``x`` before last.
     """
     start = f"{1 / (1 - damping)}D"
     state = graph.degrees.selectExpr("vertex AS src", "degree", f"{start} AS x", f"{start} AS old")
@@ -139,18 +153,15 @@ def influence(graph: FriendGraph, damping: float = 0.85, tolerance: float = 0.00
     with SkewedSide(graph.arcs_with_loops(), ["src"]) as arcs:
         for step in count(1):
             blended = f"older + {weight}D * (due - older) AS x"
-            received = arcs.join(state.select("src", "degree", "x", "old")).groupBy("dst")
-            state = received.agg(*gathered)
-            state = state.selectExpr("dst AS src", "degree", blended, "own AS old", "due")
+            received = arcs.join(state.drop("due")).groupBy("dst").agg(*gathered)
+            state = received.selectExpr("dst AS src", "degree", blended, "own AS old", "due")
             weight = 1 / (1 - damping**2 * (2 if step == 1 else weight) / 4)
             if step % STEPS_PER_SAVE == 0:
                 state = saved.save(state)
-                error, above_one = state.selectExpr(
-                    "zeroifnull(max(abs(due - old)))", "zeroifnull(sum(due - 1))"
-                ).first()
-                if error <= tolerance / 2:
+                if _relative_error(state, damping) <= tolerance:
                     break
-    total = graph.users.count() + above_one
+    # A user without links has the value 1, and every step keeps the others' mean at its start.
+    total = graph.users.count() + graph.degrees.count() * damping / (1 - damping)
     return graph.per_user(state.withColumnRenamed("src", "vertex")).selectExpr(
         "user_id", "zeroifnull(degree) AS degree", f"coalesce(due, 1) / {total}D AS score"
     )

@@ -65,7 +65,7 @@ def unary_verdicts(rows: DataFrame) -> DataFrame:
     probes = {frozenset([name]): names - {name} for name in names}
     each_bit = f"explode(transform(sequence(0, {len(names) - 1}), place -> shiftleft(1L, place)))"
     violations = (
-        ProbedRows.of(spread(rows), probes)
+        ProbedRows.of(rows.distinct(), probes)
         .variation()
         .selectExpr("lhs AS lhs_bit", "varying", f"{each_bit} AS rhs_bit")
         .where("varying & rhs_bit != 0")

@@ -4,15 +4,22 @@ Null fields and null array elements go, and so does every array or object that i
 empty, at any depth. Zero, false and empty text stay. Array elements are not themselves pruned.
 """
 
+import json
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from mainstreet.functions import json
 from mainstreet.functions.text import quoted
+from mainstreet.schema import INTEGER, TEXT, columns
+
+_FIELD = columns(path=TEXT, json_type=TEXT, element_count=INTEGER)
+_PRUNED = columns(document=TEXT, fields=T.ArrayType(_FIELD))
 
 
 def _unless_empty(container: Column) -> Column:
@@ -38,79 +45,67 @@ def prune_columns(documents: DataFrame) -> DataFrame:
     return documents.withColumns(pruned)
 
 
-# Replaces every object among the fields by its own fields, one level down.
-_OPEN_OBJECTS = f"""flatten(transform(fields, field -> IF(
-    field.json_type = 'object',
-    transform(map_entries(CAST(field.value AS map<string, variant>)), entry -> struct(
-        concat(field.keys, array(entry.key)) AS keys,
-        entry.value AS value,
-        IF(entry.value IS NULL, 'null', {json.json_type("entry.value")}) AS json_type
-    )),
-    array(field)
-)))"""
-
-
-def surviving_fields(lines: DataFrame, column: str) -> DataFrame:
-    """Prune documents that have no schema. Rows whose ``column`` is not one JSON object go.
+def _json_pruner() -> Callable[[str], Column]:
+    """An Arrow UDF from JSON text to ``_PRUNED``, or to null for what is not one JSON object.
 
-    The JSON text is replaced by ``fields``: for each surviving value that is not an object, its
-    ``keys`` from the top, its ``json_type``, its ``element_count`` if it is an array, and its
-    ``text`` as JSON. Numbers keep their value, though not always their spelling.
+    Built-in expressions cannot recurse, and they respell numbers. The functions are nested so that
+    they are sent to the executors by value, which therefore need not have this package.
     """
-    others = [quoted(name) for name in lines.columns if name != column]
-    top_level = f"""transform(_entries, entry -> struct(
-        array(entry.key) AS keys, entry.value AS value, {json.json_type("entry.value")} AS json_type
-    ))"""
-    # No document is deeper than its number of opening braces.
-    leaves = f"""aggregate(
-        sequence(1, regexp_count({quoted(column)}, '[{{]')),
-        {top_level},
-        (fields, depth) -> IF(array_contains(fields.json_type, 'object'), {_OPEN_OBJECTS}, fields)
-    )"""
-    compacted = """transform(_leaves, leaf -> struct(leaf, IF(
-        leaf.json_type = 'array',
-        filter(CAST(leaf.value AS array<variant>), e -> e IS NOT NULL AND NOT is_variant_null(e)),
-        NULL
-    ) AS elements))"""
-    survivors = f"""transform(
-        filter({compacted}, f -> f.leaf.json_type != 'null' AND NOT array_size(f.elements) <=> 0),
-        f -> struct(
-            f.leaf.keys AS keys,
-            f.leaf.json_type AS json_type,
-            array_size(f.elements) AS element_count,
-            coalesce(to_json(f.elements), to_json(f.leaf.value)) AS text
-        )
-    )"""
-    return (
-        lines.selectExpr("*", f"{json.once(json.object_entries(quoted(column)))} AS _entries")
-        .where("_entries IS NOT NULL")
-        .selectExpr(*others, f"{json.once(leaves)} AS _leaves")
-        .selectExpr(*others, f"{json.once(survivors)} AS fields")
-    )
-
-
-def assemble_json(survivors: DataFrame, column: str) -> DataFrame:
-    """Replace the ``fields`` that ``surviving_fields`` made by the document's JSON text."""
-    # The fields of one object are adjacent. So each field closes the objects of the field before
-    # it that it is not in, and opens the rest of its own. "forks" is where the two paths part.
-    forks = """transform(fields, (field, place) -> IF(place = 0, 1, int(array_position(
-        zip_with(field.keys, get(fields, place - 1).keys, (own, previous) -> own <=> previous),
-        false
-    ))))"""
-    closed = "repeat('}', size(get(fields, place - 1).keys) - forks[place]) || ','"
-    opened = """array_join(transform(
-        slice(field.keys, forks[place], size(field.keys)), key -> to_json(CAST(key AS variant))
-    ), ':{')"""
-    document = f"""concat(
-        '{{',
-        array_join(transform(fields, (field, place) ->
-            concat(IF(place = 0, '', {closed}), {opened}, ':', field.text)), ''),
-        repeat('}}', coalesce(array_size(try_element_at(fields, -1).keys), 1))
-    )"""
-    with_forks = survivors.selectExpr("*", f"{json.once(forks)} AS forks")
-    return with_forks.withColumn(column, F.expr(document)).drop("fields", "forks")
+    arrow_type = to_arrow_type(_PRUNED)
+
+    class Number(str):
+        """A number as it was written."""
+
+    json_types = {str: "string", Number: "number", bool: "boolean", list: "array"}
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    strictly = {"parse_int": Number, "parse_float": Number, "parse_constant": refuse}
+
+    def written(value: object) -> str:
+        if isinstance(value, dict):
+            entries = [f"{json.dumps(key)}:{written(inner)}" for key, inner in value.items()]
+            return "{" + ",".join(entries) + "}"
+        if isinstance(value, list):
+            return "[" + ",".join(map(written, value)) + "]"
+        return value if isinstance(value, Number) else json.dumps(value)
+
+    def pruned(document: dict, prefix: str, fields: list) -> dict:
+        kept = {}
+        for key, value in document.items():
+            if isinstance(value, dict):
+                value = pruned(value, f"{prefix}{key}.", fields) or None
+            elif isinstance(value, list):
+                value = [element for element in value if element is not None] or None
+            if value is not None:
+                kept[key] = value
+            if kind := json_types.get(type(value)):
+                path = (prefix + key).encode(errors="replace")
+                fields.append((path, kind, len(value) if kind == "array" else None))
+        return kept
+
+    def prune_line(line: str | None) -> tuple[str, list] | None:
+        fields: list = []
+        try:
+            found = json.loads(line or "", **strictly)
+            return (written(pruned(found, "", fields)), fields) if isinstance(found, dict) else None
+        # Spark's own parsers also refuse a line that is nested a thousand levels deep.
+        except (ValueError, RecursionError):
+            return None
+
+    def prune_lines(lines: pa.Array) -> pa.Array:
+        return pa.array([prune_line(line) for line in lines.to_pylist()], arrow_type)
+
+    # Marked so that Catalyst does not run it a second time for a filter on its result.
+    return F.arrow_udf(prune_lines, _PRUNED).asNondeterministic()
 
 
 def prune_json(lines: DataFrame, column: str) -> DataFrame:
-    """Replace the JSON object in ``column`` by its pruned text. Rows without one object go."""
-    return assemble_json(surviving_fields(lines, column), column)
+    """Prune documents that have no schema. Rows whose ``column`` is not one JSON object go.
+
+    The column is replaced by the pruned ``document`` and by ``fields``: for each surviving value
+    that is not an object, its ``path`` of keys, its ``json_type`` and an array's ``element_count``.
+    """
+    pruned = lines.withColumn("_pruned", _json_pruner()(column)).where("_pruned IS NOT NULL")
+    return pruned.drop(column).select("*", "_pruned.*").drop("_pruned")

@@ -104,9 +104,6 @@ def restore_from_collections(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_nested_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw business documents without nulls at any depth; list the fields that survive."""
     lines = feed_lines(spark, data_dir).where("feed = 'business'").select("line_id", "raw_line")
-    survivors = materialize(pruning.surviving_fields(lines, "raw_line"), "surviving-fields")
-    documents = pruning.assemble_json(survivors, "document")
-    documents.select("document").write.text(scratch_path(spark, "pruned-documents"))
-    return survivors.select("line_id", F.inline("fields")).select(
-        "line_id", F.array_join("keys", ".").alias("path"), "json_type", "element_count"
-    )
+    pruned = materialize(pruning.prune_json(lines, "raw_line"), "pruned")
+    pruned.select("document").write.text(scratch_path(spark, "pruned-documents"))
+    return pruned.select("line_id", F.inline("fields"))

@@ -57,7 +57,7 @@ def without_nulls(value):
 
 def pruned_texts(spark, texts):
     rows = prune_json(frame(spark, "n int, text string", list(enumerate(texts))), "text")
-    return [text for _, text in sorted(rows.collect())]
+    return [found.document for found in sorted(rows.collect())]
 
 
 KEYS = st.text('ab."{}\\é\n', max_size=2)
@@ -72,7 +72,7 @@ def test_schemaless_pruning_matches_plain_recursion(spark, documents):
     assert [json.loads(text) for text in pruned] == [without_nulls(d) for d in documents]
 
 
-def test_schemaless_pruning_has_no_depth_limit_and_is_idempotent(spark):
+def test_schemaless_pruning_goes_deep_and_is_idempotent(spark):
     deep = {"kept": 0}
     for _ in range(60):
         deep = {"before": {"x": ""}, "in": deep, "gone": {"a": {"b": [None]}}, "z": [{"n": None}]}
@@ -81,6 +81,11 @@ def test_schemaless_pruning_has_no_depth_limit_and_is_idempotent(spark):
     assert pruned_texts(spark, pruned) == pruned
 
 
+def test_surviving_values_keep_their_order_and_spelling(spark):
+    kept = '{"z":4.0,"y":{"b":1e400,"a":-0.10},"\\ud83d":["\\udc00",[null]]}'
+    assert pruned_texts(spark, [kept[:-1] + ',"gone":null}', '{"a":NaN}', None]) == [kept]
+
+
 def test_documents_read_back_exactly(spark, tmp_path):
     schema = "text string, time timestamp_ntz, stars decimal(3,2), x double"
     rows = [

@@ -1,6 +1,7 @@
 """Load, check, publish, analyse and mine business review data with Spark."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
@@ -199,6 +200,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:36}{query.__doc__.splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("mainstreet").setLevel(logging.INFO)
     result = args.run(build_session(), args)
     if result is not None:
         result.show(args.show, truncate=60)

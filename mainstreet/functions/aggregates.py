@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def summable(rating: str) -> Column:
+    """A rating column with room for its sum, which in its own type would overflow at 10^11."""
+    return F.col(rating).cast("decimal(8, 2)")
+
+
 def exact_mean(value: Column | str) -> Column:
     """The mean of the non-null integers or decimals as a double; null if there are none.
 

@@ -76,7 +76,7 @@ def validate_delivery(lines: DataFrame, store: Store, delivery: str) -> DataFram
 
 def finished_feeds(store: Store, delivery: str) -> list[str]:
     """The feeds of a delivery that ``load_in_steps`` has recorded as completely loaded."""
-    return files.subfolders(store.spark, f"{store.root}/_finished/{delivery}")
+    return files.names_in(store.spark, f"{store.root}/_finished/{delivery}")
 
 
 def load_in_steps(lines: DataFrame, store: Store, delivery: str) -> Iterator[str]:

@@ -47,7 +47,7 @@ def store_itemsets(members: DataFrame, output: Store, max_size: int | None = Non
 def _claim_folder(output: Store, *settings: object) -> None:
     """Refuse to continue the results of a run with other settings."""
     digest = hashlib.sha256(repr(settings).encode()).hexdigest()
-    if files.subfolders(output.spark, f"{output.root}/_settings") not in ([], [digest]):
+    if files.names_in(output.spark, f"{output.root}/_settings") not in ([], [digest]):
         raise ValueError(f"{output.root} holds results for other settings; take a new folder")
     files.make_folder(output.spark, f"{output.root}/_settings/{digest}")
 

@@ -28,7 +28,7 @@ class RatingBiasModel:
         pairs = materialize(
             reviews.dropna(subset=["user_id", "business_id", "stars"])
             .groupBy("user_id", "business_id")
-            .agg(F.expr("double(sum(stars)) AS stars"), F.count("*").alias("ratings")),
+            .agg(F.expr("sum(double(stars)) AS stars"), F.count("*").alias("ratings")),
             "rated-pairs",
         )
         (mean,) = pairs.selectExpr(f"coalesce(sum(stars) / sum(ratings), {NEUTRAL_STARS}D)").first()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.frames import union_all
-from mainstreet.functions.aggregates import exact_mean, sum_or_zero
+from mainstreet.functions.aggregates import exact_mean, sum_or_zero, summable
 from mainstreet.operators.holidays import STANDARD_CALENDAR, Calendar, checkin_day
 from mainstreet.operators.listings import distinct_categories
 from mainstreet.operators.skew import grid_join, skew_join
@@ -18,7 +18,7 @@ def activity_per_business(
     reviews = review.groupBy("business_id").agg(
         F.count("*").alias("review_rows"),
         F.count_distinct("user_id").alias("reviewer_count"),
-        exact_mean("stars").alias("avg_review_stars"),
+        exact_mean(summable("stars")).alias("avg_review_stars"),
         F.max("review_date").alias("last_review"),
     )
     tips = tip.groupBy("business_id").agg(
@@ -74,7 +74,7 @@ def holiday_uplift(
 
 def elite_comparison(review: DataFrame, user_elite: DataFrame) -> DataFrame:
     """Per year, the mean stars, useful votes and length of reviews by elite and other users."""
-    measures = {"stars": "stars", "useful": "useful", "length": F.length("review_text")}
+    measures = {"stars": summable("stars"), "useful": "useful", "length": F.length("review_text")}
     per_user = (
         review.where("review_date IS NOT NULL")
         .groupBy("user_id", F.year("review_date").alias("review_year"))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.functions.aggregates import exact_mean
+from mainstreet.functions.aggregates import exact_mean, summable
 from mainstreet.functions.text import contains_any
 from mainstreet.operators.holidays import STANDARD_CALENDAR, Calendar, holiday_counts
 from mainstreet.operators.skew import skew_join
@@ -61,7 +61,7 @@ def rank_categories(listings: DataFrame) -> DataFrame:
     """The mean ``stars`` per category and state, highest first and unknown before all."""
     return (
         listings.groupBy("category", "state")
-        .agg(exact_mean("stars").alias("avg_stars"))
+        .agg(exact_mean(summable("stars")).alias("avg_stars"))
         .orderBy(F.desc_nulls_first("avg_stars"), "category", "state")
     )
 

@@ -13,10 +13,13 @@ from mainstreet.sources.scratch import materialize
 
 # 2^14 registers: at most 16 KB a sketch, a standard error of 0.8%, and near-exact small counts.
 HLL_BITS = 14
-# A quantile's rank is off by at most this fraction of the values: one in 5,000.
-QUANTILE_ACCURACY = 5_000
+# A quantile's rank is off by at most this fraction of the values: one in 2,000.
+QUANTILE_ACCURACY = 2_000
 # With this many baskets, a share is off by 0.0025 or more with a probability below 1e-10.
 SAMPLED_BASKETS = 2_000_000
+# Each scanning task makes its own sketches, and one task merges those of a group. Scanning with at
+# most this many tasks keeps that merge from growing with the table.
+MAX_SKETCHING_TASKS = 4_096
 
 
 def _distinct_sketch(column: str) -> str:
@@ -35,8 +38,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.expr(f"hll_sketch_estimate({_distinct_sketch(quoted(name))}) AS distinct_estimate"),
         )
 
-    profile = rows.agg(F.array(*map(figures, rows.columns)).alias("profile"))
-    return profile.select(F.inline("profile"))
+    profile = F.array(*map(figures, rows.columns)).alias("profile")
+    return rows.coalesce(MAX_SKETCHING_TASKS).agg(profile).select(F.inline("profile"))
 
 
 def city_audience(review: DataFrame, business: DataFrame) -> DataFrame:
@@ -48,6 +51,7 @@ def city_audience(review: DataFrame, business: DataFrame) -> DataFrame:
     visits = dated.selectExpr("business_id", "user_id", "year(review_date) AS year")
     yearly = (
         skew_join(visits, business.select("business_id", "city"), ["business_id"])
+        .coalesce(MAX_SKETCHING_TASKS)
         .groupBy("city", "year")
         .agg(F.expr(f"{_distinct_sketch('user_id')} AS sketch"))
     )
@@ -76,7 +80,8 @@ def quantiles(
     )
     percentile = F.get(F.lit(list(percentiles)), "place").alias("percentile")
     return (
-        rows.groupBy(group)
+        rows.coalesce(MAX_SKETCHING_TASKS)
+        .groupBy(group)
         .agg(F.expr(f"array({summaries}) AS summaries"))
         .selectExpr(group, "inline(summaries)")
         .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
@@ -91,8 +96,8 @@ def heavy_hitters(rows: DataFrame, column: str, one_in: int = 1_000) -> DataFram
     scan counts only those. Neither shuffles more than that many values per task.
     """
     values = rows.select(column).dropna()
-    summary = values.freqItems([column], 1 / (2 * one_in)).toDF("candidates")
-    candidates = F.broadcast(summary.selectExpr("explode(candidates) AS candidate"))
+    summary = values.coalesce(MAX_SKETCHING_TASKS).freqItems([column], 1 / (2 * one_in))
+    candidates = F.broadcast(summary.toDF("values").selectExpr("explode(values) AS candidate"))
     marked = values.join(candidates, F.col(column) == F.col("candidate"), "left")
     counts = materialize(marked.groupBy("candidate").count(), "heavy-hitters")
     total = counts.agg(F.sum("count")).scalar()

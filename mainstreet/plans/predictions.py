@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mainstreet.functions.aggregates import exact_mean
+from mainstreet.functions.aggregates import exact_mean, summable
 from mainstreet.models.elite import EliteModel, with_elite_label
 from mainstreet.models.rating_bias import RatingBiasModel
 from mainstreet.models.recommender import Recommender
@@ -34,7 +34,8 @@ def predict_user_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's later mean rating of a business beside the one that earlier ratings suggest."""
     earlier, later = _earlier_and_later_reviews(spark, data_dir)
     rated = later.dropna(subset=["user_id", "business_id", "stars"])
-    pairs = rated.groupBy("user_id", "business_id").agg(exact_mean("stars").alias("actual_stars"))
+    actual = exact_mean(summable("stars")).alias("actual_stars")
+    pairs = rated.groupBy("user_id", "business_id").agg(actual)
     return RatingBiasModel.fit(earlier).predict(pairs)
 
 

@@ -3,6 +3,8 @@
 Each returns what the stream has stored when its input has ended.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from mainstreet.streaming import reports, tables
 from mainstreet.streaming.runner import StreamJob, backfill
 
 
-def _streamed(spark: SparkSession, data_dir: str, job: StreamJob, source: str) -> Store:
+def _streamed(
+    spark: SparkSession, data_dir: str, job: StreamJob, source: str, without: Sequence[str] = ()
+) -> Store:
     store = working_copy(spark, data_dir)
-    backfill(job, read_table(spark, data_dir, source), store)
+    backfill(job, read_table(spark, data_dir, source).drop(*without), store)
     return store
 
 
@@ -54,7 +58,8 @@ def stream_unique_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_votes_by_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vote totals and means per rating."""
-    return reports.VOTES_BY_STARS.read(_streamed(spark, data_dir, reports.track_votes, "review"))
+    store = _streamed(spark, data_dir, reports.track_votes, "review", without=["review_text"])
+    return reports.VOTES_BY_STARS.read(store)
 
 
 def stream_holiday_checkins(spark: SparkSession, data_dir: str) -> DataFrame:

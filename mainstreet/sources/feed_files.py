@@ -21,7 +21,7 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     not the line number, which only a shuffle or a second pass could give.
     """
     reader = spark.read.option("lineSep", "\n")
-    if files.subfolders(spark, folder, "feed=*"):
+    if files.names_in(spark, folder, "feed=*"):
         text = reader.schema("value string, feed string, file_name string").text(folder)
         feed, file_name = F.col("feed"), F.coalesce("file_name", F.lit(""))
     else:

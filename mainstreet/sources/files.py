@@ -1,10 +1,13 @@
 """Folder operations on whatever file system Spark is configured for."""
 
+import logging
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -17,20 +20,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def subfolders(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
-    """The sorted names of the matching folders in ``path``; none if it is missing or a file."""
+def names_in(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob ``pattern``; none if there is no folder."""
     system, location = _locate(spark, path)
     if not system.isDirectory(location):
         return []
-    entries = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    entries = hadoop.FileUtil.stat2Paths(system.listStatus(location, hadoop.GlobFilter(pattern)))
+    # One call into the JVM for all names, as a stream's table has a folder for each of its batches.
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(entries).mkString("\n")
+    return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file, or a folder with anything in it that Spark does not hide."""
     system, location = _locate(spark, path)
-    entries = system.listStatus(location) if system.exists(location) else []
-    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+    return system.isFile(location) or bool(names_in(spark, path, "[!_.]*"))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -78,6 +83,7 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     stopped at any point can be run again: it keeps finished output and never sees partial output.
     """
     if exists(spark, path):
+        log.info("kept %s, which is already written", path)
         return False
     parent = _locate(spark, path)[1].getParent().toString() or "."
     staging = OwnedFolder(spark, parent, "_staging")
@@ -87,4 +93,5 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) ->
     except Exception:
         staging.remove()
         raise
+    log.info("wrote %s", path)
     return True

@@ -10,6 +10,7 @@ Nothing is overwritten, so a job may read the table that it replaces. A plain Pa
 folder from any other tool can be read as a table too. A table takes one writing job at a time.
 """
 
+import logging
 import re
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ from mainstreet.frames import small_table
 from mainstreet.schema import FEED_LINES, TABLES
 from mainstreet.sources import files
 
+log = logging.getLogger(__name__)
+
 DECLARED_SCHEMAS = {**TABLES, "feed_lines": FEED_LINES}
 
 _BATCH_FOLDER = re.compile(r"(\d+)-(append|replace)-([\w.-]+)", re.ASCII)
@@ -41,7 +44,7 @@ class Table:
         self.schema = schema
 
     def _history(self) -> list[_Batch]:
-        matches = map(_BATCH_FOLDER.fullmatch, files.subfolders(self.spark, self.path, "[0-9]*"))
+        matches = map(_BATCH_FOLDER.fullmatch, files.names_in(self.spark, self.path, "[0-9]*"))
         return sorted(
             _Batch(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}")
             for match in matches
@@ -91,10 +94,13 @@ class Table:
         return (rebuild or not history) and self.replace(rows, f"build-{len(history) + 1}")
 
     def _write(self, rows: DataFrame, mode: str, batch: str) -> bool:
+        # Asked first, so that a batch which another thread adds meanwhile is in the history too.
+        holds_data = files.holds_data(self.spark, self.path)
         history = self._history()
         if any(written.name == batch for written in history):
+            log.info("skipped batch %s, which %s already has", batch, self.path)
             return False
-        if not history and files.holds_data(self.spark, self.path):
+        if holds_data and not history:
             raise ValueError(f"{self.path} is plain Parquet; write to a copy in another store")
         folder = f"{history[-1].number + 1 if history else 1:06d}-{mode}-{batch}"
         if not _BATCH_FOLDER.fullmatch(folder):

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType, DateType
 
 from mainstreet.frames import union_all
-from mainstreet.functions.aggregates import exact_mean
+from mainstreet.functions.aggregates import exact_mean, summable
 from mainstreet.functions.text import contains_any
 from mainstreet.operators import feeds, holidays, questions
 from mainstreet.operators.cohort import STANDARD_STUDY, Study
@@ -88,7 +88,7 @@ def track_daily_reviews(lines: DataFrame, store: Store) -> DataStreamWriter:
         .agg(
             F.count_if(~is_late).alias("on_time_count"),
             F.count_if(is_late).alias("late_count"),
-            exact_mean(F.when(~is_late, F.col("stars"))).alias("avg_stars"),
+            exact_mean(F.when(~is_late, summable("stars"))).alias("avg_stars"),
         )
     )
     return DAILY_REVIEWS.follow(store, daily)

@@ -3,7 +3,9 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from mainstreet.functions.aggregates import summable
 from mainstreet.jobs import analysis as job
 from mainstreet.operators import activity, constraints, questions, word_index
 from mainstreet.operators.comparing import MismatchError
@@ -54,6 +56,11 @@ def test_category_ratings_count_repeats_and_put_unknown_first(spark, business):
     assert ranked.collect() == [(None, None, None), ("Pizza", "AZ", 12.5 / 3)]
 
 
+def test_the_sum_of_ratings_has_room_for_trillions_of_rows(business):
+    (total,) = business.agg(F.sum(summable("stars"))).schema
+    assert total.dataType.precision - total.dataType.scale >= 14
+
+
 def test_years_to_elite_uses_each_users_first_year(spark):
     since = dict(a=at("2010-05-01"), b=at("2014-12-31 23:59:59"), c=None, d=at("2016-01-01"))
     users = [row("user_table", user_id=key, member_since=time) for key, time in since.items()]

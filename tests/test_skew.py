@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mainstreet.operators import ranking
 from mainstreet.operators.skew import SkewedSide, grid_join, skew_join
+from tests.sql_check import assert_matches_sql
 from tests.support import bag, frame, plan_of, session_settings
 
 
@@ -54,6 +55,23 @@ def test_a_key_may_be_hot_on_either_side_of_a_grid_join(spark, hot_key_paths, sk
     assert bag(grid_join(skewed, other, ["key"])) == bag(skewed.join(other, "key"))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "append_checkins_checked",
+        "category_state_rating",
+        "co_reviewed_business_rules",
+        "duplicate_business_listings",
+        "friend_reviewed_first",
+        "hops_to_elite",
+        "suggest_missing_categories",
+        "upsert_users",
+    ],
+)
+def test_queries_match_their_sql_when_hot_keys_are_split(spark, hot_key_paths, awkward_dir, name):
+    assert_matches_sql(spark, name, awkward_dir)
+
+
 def test_a_join_that_cannot_be_salted_is_refused(skewed, lookup):
     with pytest.raises(ValueError, match="full"):
         skew_join(skewed, lookup, ["key"], "full")

@@ -18,7 +18,10 @@ def converted(text: str, dtype: T.DataType) -> str:
         case T.StringType():
             return text
         case T.IntegerType() | T.LongType():
-            return cast
+            # A whole number fits however it is written, so 12.0 does and 12.5 does not.
+            number = converted(text, T.DecimalType(38, 19))
+            whole = f"try_cast(IF({number} % 1 = 0, {number}, NULL) AS {dtype.simpleString()})"
+            return f"coalesce({cast}, {whole})"
         case T.DecimalType():
             return f"IF(trim({text}) RLIKE '{_NUMBER}', {cast}, NULL)"
         case T.DoubleType():

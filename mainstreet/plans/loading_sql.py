@@ -42,8 +42,8 @@ unfit AS (
     FROM (SELECT *, trim(text, ' ') AS token FROM loaded_values WHERE text IS NOT NULL)
     WHERE nested OR NOT CASE kind
         WHEN 'text' THEN true
-        WHEN 'integer' THEN regexp_full_match(token, '[+-]?[0-9]+')
-            AND try_cast(token AS INTEGER) IS NOT NULL
+        WHEN 'integer' THEN regexp_full_match(token, '[0-9.eE+-]+')
+            AND coalesce(try_cast(token AS INTEGER) = try_cast(token AS DOUBLE), false)
         WHEN 'time' THEN length(token) = 19
             AND try_strptime(token, '%Y-%m-%d %H:%M:%S') IS NOT NULL
         WHEN 'rating' THEN regexp_full_match(token, '[0-9.eE+-]+')

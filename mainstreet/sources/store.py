@@ -118,7 +118,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, base: "Store | None" = None):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self.base = base
 
     def table(self, name: str, schema: StructType | None = None) -> Table:

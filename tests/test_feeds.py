@@ -73,6 +73,13 @@ def test_values_convert_and_text_stays_exact(spark):
     ]
 
 
+def test_a_whole_number_fits_an_integer_however_it_is_written(spark):
+    spellings = ["12", "12.0", "1.2e1", '"12.00"', '"+12"', '"012"']
+    documents = [f'{{"compliment_count": {number}}}' for number in spellings]
+    tips = loaded(spark, feeds.TIP, "tip", *documents).collect()
+    assert [tip.compliment_count for tip in tips] == [12] * len(spellings)
+
+
 def test_lists_give_one_row_per_token(spark):
     lists = {"a": " Pizza , Pizza,\tBars,", "b": "", "c": None, "d": " "}
     documents = [{"business_id": key, "categories": text} for key, text in lists.items()]

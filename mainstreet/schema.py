@@ -67,6 +67,7 @@ TABLES = {
     "checkin": columns(business_id=TEXT, checkin_date=TIME),
 }
 
+FEED_NAMES = ("business", "user", "tip", "checkin", "review")
 # One line of a delivered JSON Lines file. line_id rises within a file.
 FEED_LINES = columns(line_id=BIGINT, feed=TEXT, file_name=TEXT, received_at=TIME, raw_line=TEXT)
 

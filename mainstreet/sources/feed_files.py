@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainstreet.schema import FEED_LINES
+from mainstreet.frames import union_labelled
+from mainstreet.schema import FEED_LINES, FEED_NAMES
 from mainstreet.sources import files
 
 # monotonically_increasing_id keeps a row's position in its partition in the low 33 bits.
 _POSITION_BITS = (1 << 33) - 1
+_MODIFIED = "CAST(_metadata.file_modification_time AS timestamp_ntz)"
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in ``folder``, with the columns of ``FEED_LINES``.
+    """The lines of the feeds' files in ``folder``, with the columns of ``FEED_LINES``.
 
     A file's feed is the letters that its name starts with, as in ``business.json`` or
     ``review-20190402.json``. The layout of ``write_feed_files`` is understood too. Reading one
     feed opens only that feed's files, and large files are split over tasks.
 
     ``received_at`` is the file's modification time in UTC. ``line_id`` rises within a file but is
-    not the line number, which only a shuffle or a second pass could give.
+    not the line number, which only a shuffle or a second pass could give. So of two files that
+    restate the same id, the one that is to win a merge must have the later modification time.
     """
     reader = spark.read.option("lineSep", "\n")
     if files.names_in(spark, folder, "feed=*"):
@@ -29,14 +32,19 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
         # The name comes percent-encoded, but a plus sign in it is a plus sign.
         file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
         feed = F.regexp_extract("_metadata.file_name", "^[A-Za-z]+", 0)
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_BITS)
-    return text.select(
-        F.col("_metadata.file_block_start") + position + 1,
-        feed,
-        file_name,
-        F.expr("convert_timezone('UTC', CAST(_metadata.file_modification_time AS timestamp_ntz))"),
-        "value",
-    ).toDF(*FEED_LINES.names)
+    position = f"(monotonically_increasing_id() & {_POSITION_BITS})"
+
+    # No filter can pass the row numbering, so each feed is selected before it is numbered.
+    def lines_of(name: str) -> DataFrame:
+        return text.where(feed == name).select(
+            F.expr(f"_metadata.file_block_start + {position} + 1 AS line_id"),
+            file_name.alias("file_name"),
+            F.expr(f"convert_timezone('UTC', {_MODIFIED}) AS received_at"),
+            F.col("value").alias("raw_line"),
+        )
+
+    lines = union_labelled({name: lines_of(name) for name in FEED_NAMES}, "feed")
+    return lines.select(*FEED_LINES.names)
 
 
 def write_feed_files(lines: DataFrame, folder: str) -> None:

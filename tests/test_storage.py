@@ -16,7 +16,7 @@ from mainstreet.sources import scratch
 from mainstreet.sources.feed_files import read_feed_files
 from mainstreet.sources.layout import write_clustered
 from mainstreet.sources.store import Store
-from tests.support import at, bag, files_in, frame, session_settings, write_tables
+from tests.support import at, bag, files_in, frame, plan_of, session_settings, write_tables
 
 
 def years(spark, *values):
@@ -139,6 +139,17 @@ def rows_scanned(rows):
     return scan.metrics().apply("numOutputRows").value()
 
 
+@pytest.mark.parametrize("layout", ["{}.json", "feed={}/file_name=a/part-0"])
+def test_reading_one_feed_scans_no_other(spark, tmp_path, layout):
+    for feed, line_count in (("business", 50), ("tip", 2), ("tips", 7)):
+        path = tmp_path / layout.format(feed)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("{}\n" * line_count)
+    tips = read_feed_files(spark, str(tmp_path)).where("feed = 'tip'")
+    assert plan_of(tips).count("FileScan") == 1
+    assert rows_scanned(tips) == 2
+
+
 def test_filters_skip_most_of_a_laid_out_copy(spark, sample_dir, tmp_path):
     checkin, business = (Store(spark, sample_dir).read(name) for name in ("checkin", "business"))
     by_date = analysis.lay_out_checkins(checkin, str(tmp_path / "checkin"))

@@ -32,7 +32,8 @@ def relabel(arcs: DataFrame, labels: DataFrame) -> DataFrame:
     return arcs
 
 
-def _symmetric(pairs: DataFrame) -> DataFrame:
+def symmetric(pairs: DataFrame) -> DataFrame:
+    """Each link among the ``(src, dst)`` pairs once in each direction, without loops."""
     ordered = pairs.where("src != dst").selectExpr("least(src, dst)", "greatest(src, dst)")
     return ordered.toDF("src", "dst").distinct().selectExpr(_BOTH_DIRECTIONS)
 
@@ -49,7 +50,7 @@ class FriendGraph:
         numbered = ordered.withColumn("vertex", F.monotonically_increasing_id())
         self.users = materialize(numbered, "vertices")
         listed = relabel(user_friend.selectExpr("user_id AS src", "friend AS dst"), self.users)
-        self.arcs = materialize(_symmetric(listed), "arcs")
+        self.arcs = materialize(symmetric(listed), "arcs")
 
     @cached_property
     def degrees(self) -> DataFrame:
@@ -94,18 +95,23 @@ def _nearby_leaders(arcs: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("vertex").agg(smallest)
 
 
-def components(graph: FriendGraph) -> DataFrame:
-    """Each user's connected group: ``(user_id, component_id, component_size)``.
+def component_labels(arcs: DataFrame) -> DataFrame:
+    """``(vertex, label)`` for the ends of symmetric ``arcs``; connected vertices share a label.
 
     Each pass merges the vertices that choose the same nearby leader. That shrinks any graph by a
     constant share, so the number of passes grows with the logarithm of its size and not with the
-    length of its paths (Lacki, Mirrokni and Wlodarczyk, 2018).
+    length of its paths (Lacki, Mirrokni and Wlodarczyk, 2018). A label is one of its vertices.
     """
-    arcs, contracted, merges = graph.arcs, LoopState("contracted-arcs"), []
+    contracted, merges = LoopState("contracted-arcs"), []
     while not merges or not arcs.isEmpty():
         merges.append(materialize(_nearby_leaders(arcs, seed=len(merges)), "merges"))
-        arcs = contracted.save(_symmetric(relabel(arcs.where("src < dst"), merges[-1])))
-    return graph.named_groups(follow_merges(merges), "component")
+        arcs = contracted.save(symmetric(relabel(arcs.where("src < dst"), merges[-1])))
+    return follow_merges(merges)
+
+
+def components(graph: FriendGraph) -> DataFrame:
+    """Each user's connected group: ``(user_id, component_id, component_size)``."""
+    return graph.named_groups(component_labels(graph.arcs), "component")
 
 
 def follow_merges(merges: list[DataFrame]) -> DataFrame:

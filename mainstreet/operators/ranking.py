@@ -1,13 +1,10 @@
 """Ranks and limits that never bring a whole table or a whole group to one task."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainstreet.frames import small_table
-from mainstreet.schema import BIGINT, INTEGER, columns
 from mainstreet.sources.scratch import materialize
 
 NUMBERS_PER_BLOCK = 100_000
@@ -31,28 +28,28 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) ->
 
 
 def with_running_total(
-    rows: DataFrame, order: Sequence[Column], weight: Column, name: str
+    rows: DataFrame, order: Sequence[Column], weight: Column, name: str, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``name``: the sum of the integer ``weight`` up to and including each row in ``order``.
 
-    The rows are cut into ranges. Each range sums its own rows and adds the total of the ranges
-    before it, so only one number per range is collected.
+    The sum starts anew in each group of ``keys``. The rows are cut into even ranges, so a large
+    group spans many tasks. Each range sums its own rows and adds what the ranges before it carry
+    over. Only a range's first group can have a carry, so the broadcast has one row per range.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges"
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    parts = materialize(ranged, "ranges").withColumn("_part", F.struct("_range", *keys))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carries = (
+        parts.groupBy("_part", "_range", *keys)
+        .agg(F.sum(weight).alias("_total"))
+        .select("_part", F.sum("_total").over(earlier).alias("_carry"))
+        .where("_carry IS NOT NULL")
     )
-    totals = sorted(ranges.groupBy("_range").agg(F.sum(weight)).collect())
-    before = accumulate((total for _, total in totals), initial=0)
-    offsets = small_table(
-        rows.sparkSession,
-        zip((number for number, _ in totals), before),
-        columns(_range=INTEGER, _before=BIGINT),
-    )
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranges.join(F.broadcast(offsets), "_range")
-        .withColumn(name, F.col("_before") + F.sum(weight).over(so_far))
-        .drop("_range", "_before")
+        parts.join(F.broadcast(carries), "_part", "left")
+        .withColumn(name, F.zeroifnull("_carry") + F.sum(weight).over(so_far))
+        .drop("_part", "_range", "_carry")
     )
 
 

@@ -22,16 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.frames import spread
-from mainstreet.llm.batches import as_lists, offsets_of, pieces
+from mainstreet.llm.batches import offsets_of, pieces
 from mainstreet.llm.corpus import private_name, text_bytes
 
 # How the byte-level rank files cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 500_000
+TEXT_BYTES_AT_ONCE = 2 << 20
 # A word takes one step per merge, so a longer one is encoded in overlapping windows of this size.
 WINDOW_BYTES = 256
 ROWS_PER_QUERY = 1 << 18
+_ID_BYTES = 4
 
 # A row is a token that covers the bytes from start to stop of its word. The row on the right of a
 # contracted pair takes over the merged token, as it already knows the token that follows.
@@ -49,8 +51,8 @@ WITH RECURSIVE state(word, start, stop, token, next_token, settled) AS (
     LEFT JOIN (
         SELECT word,
                min(merged) AS merged,
-               arg_min(start, merged::BIGINT << 32 | start) AS start,
-               arg_min(stop, merged::BIGINT << 32 | start) AS middle
+               arg_min(start, priority + start) AS start,
+               arg_min(stop, priority + start) AS middle
         FROM state JOIN merges USING (token, next_token)
         GROUP BY word
     ) AS best ON s.word = best.word
@@ -72,7 +74,6 @@ class Vocabulary:
     """Tokens with their ranks, which are also their ids. Every single byte must be a token."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -100,16 +101,19 @@ class Vocabulary:
 class Codec:
     """One task's in-process database with the vocabulary, and the words that it has encoded."""
 
-    def __init__(self, ranks: dict[bytes, int], merges: np.ndarray, pattern: str):
+    def __init__(self, ranks: dict[bytes, int], merges: np.ndarray):
         self._ranks = ranks
-        self._split = regex.compile(pattern).findall
+        self._split = regex.compile(SPLIT_PATTERN).findall
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         self._lengths[list(ranks.values())] = list(map(len, ranks))
-        self._words: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         tables = {
-            "merges": dict(zip(("token", "next_token", "merged"), merges.T)),
+            "merges": {
+                **dict(zip(("token", "next_token", "merged"), merges.T)),
+                "priority": merges[:, 2].astype(np.int64) << 32,
+            },
             "tokens": {
                 "token": pa.array(ranks.values(), pa.int32()),
                 "latin1": [token.decode("latin-1") for token in ranks],
@@ -126,8 +130,8 @@ class Codec:
         self._database.register(name, pa.table(columns))
         return self._database.sql(sql).to_arrow_table()
 
-    def _contract(self, words: Sequence[bytes]) -> Iterator[np.ndarray]:
-        """The tokens that merging leaves of each non-empty word."""
+    def _contract(self, words: Sequence[bytes]) -> Iterator[bytes]:
+        """The packed ids that merging leaves of each non-empty word."""
         listed = pa.record_batch({"word": pa.array(words, pa.large_binary())})
         for piece in pieces([listed], "word", ROWS_PER_QUERY):
             some = piece["word"].to_pylist()
@@ -139,11 +143,11 @@ class Codec:
             start = (np.arange(len(word)) - offsets[word]).astype(np.int32)
             rows = {"word": word, "start": start, "token": token, "next_token": next_token}
             settled = self._query(CONTRACT_PAIRS, "single_bytes", **rows)
-            tokens = settled["token"].to_numpy()
+            tokens = settled["token"].to_numpy().tobytes()
             cuts = np.searchsorted(settled["word"].to_numpy(), np.arange(len(some) + 1))
-            yield from (tokens[low:high] for low, high in pairwise(cuts.tolist()))
+            yield from (tokens[low:high] for low, high in pairwise((_ID_BYTES * cuts).tolist()))
 
-    def _contract_long(self, word: bytes) -> np.ndarray:
+    def _contract_long(self, word: bytes) -> bytes:
         """``_contract`` for a word of any length, in linear time.
 
         Tokens are a text's encoding exactly if each two neighbours are the encoding of their own
@@ -160,9 +164,9 @@ class Codec:
             while True:
                 if (window := word[start:stop]) not in windows:
                     (windows[window],) = self._contract([window])
-                lengths = self._lengths[windows[window]]
-                places = start + np.cumsum(lengths) - lengths
-                found = list(zip(places.tolist(), windows[window].tolist()))
+                tokens = np.frombuffer(windows[window], np.int32)
+                places = start + np.cumsum(self._lengths[tokens]) - self._lengths[tokens]
+                found = list(zip(places.tolist(), tokens.tolist()))
                 shared = (place for place, token in found if placed.get(place) == token)
                 if (splice := next(shared, None) if start else 0) is not None:
                     break
@@ -172,29 +176,52 @@ class Codec:
             while placed and next(reversed(placed)) >= splice:
                 placed.popitem()
             placed.update(entry for entry in found if entry[0] >= splice)
-        return np.fromiter(placed.values(), np.int32)
+        return np.fromiter(placed.values(), np.int32).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        short = {}
+    def _learn_words(self, words: set[bytes]) -> None:
+        short = []
         for word in words:
-            spelled = word.encode()
-            if spelled in self._ranks:
-                self._words[word] = np.int32(self._ranks[spelled]).tobytes()
-            elif len(spelled) > WINDOW_BYTES:
-                self._words[word] = self._contract_long(spelled).tobytes()
+            if word in self._ranks:
+                self._known[word] = np.int32(self._ranks[word]).tobytes()
+            elif len(word) > WINDOW_BYTES:
+                self._known[word] = self._contract_long(word)
             else:
-                short[word] = spelled
-        encoded = self._contract(list(short.values()))
-        self._words.update(zip(short, map(np.ndarray.tobytes, encoded)))
+                short.append(word)
+        self._known.update(zip(short, self._contract(short)))
+
+    def _encode_runs(self, runs: Sequence[bytes]) -> pa.Array:
+        known = self._known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        new = {
+            run: [word.encode() for word in self._split(run.decode(errors="replace"))]
+            for run in runs
+            if run not in known
+        }
+        self._learn_words(set(chain.from_iterable(new.values())).difference(known))
+        for run, words in new.items():
+            if len(words) > 1 or words[0] != run:
+                known[run] = b"".join([known[word] for word in words])
+        packed = [known[run] for run in runs]
+        offsets = pa.array(offsets_of(packed) // _ID_BYTES, pa.int32())
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each UTF-8 text."""
-        words = [self._split(text.decode(errors="replace")) for text in texts.to_pylist()]
-        if len(self._words) > REMEMBERED_WORDS:
-            self._words.clear()
-        self._learn(set(chain.from_iterable(words)).difference(self._words))
-        packed = (b"".join(map(self._words.__getitem__, of_text)) for of_text in words)
-        return as_lists([np.frombuffer(ids, np.int32) for ids in packed], np.int32)
+        """The ids of each UTF-8 text.
+
+        No word goes on from a visible ASCII character to a space. So the texts are cut there into
+        runs of a word or two, and only the distinct runs meet the split pattern.
+        """
+        parts = texts.to_pylist()
+        data, offsets = np.frombuffer(b"".join(parts), np.uint8), offsets_of(parts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = (data[:-1] > 32) & (data[:-1] < 127) & (data[1:] == 32)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        runs = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._encode_runs(runs.dictionary.to_pylist()).take(runs.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(offsets)), ids.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids spells; null if one of them is no token."""
@@ -219,11 +246,12 @@ class Codec:
 def _with_codec(rows: DataFrame, vocabulary: Vocabulary, method: Callable, returns: str):
     """A column function that applies ``method``. The broadcast has the size of the vocabulary."""
     context = rows.sparkSession.sparkContext
-    tables = context.broadcast((vocabulary.ranks, vocabulary.merges(), vocabulary.pattern))
+    tables = context.broadcast((vocabulary.ranks, vocabulary.merges()))
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         with closing(Codec(*tables.value)) as codec:
-            for piece in pieces((pa.record_batch({"given": one}) for one in columns), "given"):
+            batches = (pa.record_batch({"given": column}) for column in columns)
+            for piece in pieces(batches, "given", TEXT_BYTES_AT_ONCE):
                 yield method(codec, piece["given"])
 
     return F.arrow_udf(apply, returns)

@@ -10,6 +10,7 @@ Texts and result arrays are mapped files, so a task allocates no more than its `
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import numpy as np
 
@@ -17,6 +18,7 @@ from mainstreet.llm.batches import run_starts
 from mainstreet.llm.spill import COMMON, KEY, POSITION, DiskList, DiskQueue, Memory, disk_array
 
 MAX_SYMBOLS = 2**31 - 1
+RECURSION_BLOCK = 1 << 13
 
 # Blocks of positions, each with the length of the prefix that it shares with the one before.
 Suffixes = Iterable[tuple[np.ndarray, np.ndarray | int]]
@@ -193,7 +195,9 @@ def _ordered_valleys(text: np.ndarray, depth: int, memory: Memory) -> Suffixes:
     if len(reduced) <= memory.rows:
         order, common = _sort_in_memory(reduced, depth // 2 + 1)
     else:
-        order, common = sort_suffixes(reduced, depth // 2 + 1, memory)
+        # With many symbols, few tuples leave at a time, and a short front is cheaper to keep.
+        narrow = replace(memory, block=min(memory.block, RECURSION_BLOCK))
+        order, common = sort_suffixes(reduced, depth // 2 + 1, narrow)
     yield valleys[-1:], 0
     for block in memory.blocks(len(order), 1):
         numbers, before = order[block], order[block.start - 1 : block.stop - 1]

@@ -109,7 +109,7 @@ def word_of_mouth(review: DataFrame, user_friend: DataFrame) -> DataFrame:
     )
     reach = materialize(firsts.groupBy("user_id").agg(F.count("*").alias("reach")), "reach")
     listed = skew_join(user_friend.where("user_id != friend"), reach, ["user_id"])
-    listed = skew_join(listed, reach.toDF("friend", "friend_reach"), ["friend"])
+    listed = skew_join(listed, reach.toDF("friend", "friend_reach"), ["friend"], like=user_friend)
     walks = materialize(
         listed.selectExpr(
             "IF(reach <= friend_reach, user_id, friend) AS walker",
@@ -119,9 +119,9 @@ def word_of_mouth(review: DataFrame, user_friend: DataFrame) -> DataFrame:
         "friend-walks",
     )
     shared = grid_join(walks, firsts.toDF("walker", "business_id", "walker_time"), ["walker"])
-    shared = skew_join(
-        shared, firsts.toDF("other", "business_id", "other_time"), ["other", "business_id"]
-    )
+    # A user and a business meet at most once per walk, so the walks tell which users are hot.
+    of_other = firsts.toDF("other", "business_id", "other_time")
+    shared = skew_join(shared, of_other, ["other", "business_id"], like=walks)
     followers = (
         shared.where("IF(walker_lists, other_time < walker_time, walker_time < other_time)")
         .selectExpr("business_id", "IF(walker_lists, walker, other) AS user_id")

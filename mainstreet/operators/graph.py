@@ -26,10 +26,11 @@ _BOTH_DIRECTIONS = "stack(2, src, dst, dst, src) AS (src, dst)"
 
 def relabel(arcs: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace both ends of each arc by their labels; ``labels`` has an end and its label."""
+    relabelled = arcs
     for end in ("src", "dst"):
-        labelled = skew_join(arcs, labels.toDF(end, "_label"), [end])
-        arcs = labelled.drop(end).withColumnRenamed("_label", end)
-    return arcs
+        labelled = skew_join(relabelled, labels.toDF(end, "_label"), [end], like=arcs)
+        relabelled = labelled.drop(end).withColumnRenamed("_label", end)
+    return relabelled
 
 
 def symmetric(pairs: DataFrame) -> DataFrame:
@@ -205,7 +206,7 @@ def triangles(graph: FriendGraph) -> DataFrame:
     """
     arcs = graph.arcs
     for end in ("src", "dst"):
-        arcs = skew_join(arcs, graph.degrees.toDF(end, f"{end}_degree"), [end])
+        arcs = skew_join(arcs, graph.degrees.toDF(end, f"{end}_degree"), [end], like=graph.arcs)
     upward = arcs.where("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)")
     higher = materialize(upward.groupBy("src").agg(F.collect_list("dst").alias("above")), "upward")
     links = higher.where("size(above) > 1").selectExpr("*", "explode(above) AS dst")

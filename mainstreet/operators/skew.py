@@ -84,11 +84,20 @@ class SkewedSide:
     """The large, skewed side of one or several many-to-one joins.
 
     Used as a context manager, it is partitioned and cached at its first shuffled join, so that
-    the later joins of a loop shuffle only their other side.
+    the later joins of a loop shuffle only their other side. ``like`` is as in ``skew_join``. A key
+    is split beyond ``shard_rows``, which is by default the session's rows per task.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        like: DataFrame | None = None,
+        shard_rows: int | None = None,
+    ):
+        self._shard_rows = shard_rows or rows_per_task(rows.sparkSession)
         self._rows = rows
+        self._like = rows if like is None else like
         self._keys = list(keys)
         self._reused = False
         self._cache: DataFrame | None = None
@@ -103,7 +112,8 @@ class SkewedSide:
 
     @cached_property
     def _hot(self) -> HotKeys:
-        return HotKeys(self._rows, self._keys, rows_per_task(self._rows.sparkSession))
+        keys = [key for key in self._keys if key in self._like.columns]
+        return HotKeys(self._like, keys, self._shard_rows)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``lookup``, which has few rows per key: inner, left, left_semi or left_anti."""
@@ -125,15 +135,20 @@ class SkewedSide:
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for ``rows`` that may have hot keys.
 
     While either side is within the broadcast threshold, this is a plain join. Beyond it, the hot
     keys of ``rows`` are split over several tasks, each with a copy of the matching ``lookup`` rows.
-    Finding them takes one more pass over the key columns, so ``rows`` should be cheap to reread.
+    Finding them takes one more pass over the key columns. If ``rows`` is costly to compute, give as
+    ``like`` the stored table that its keys, or some of them, come from; that is read instead.
     """
-    return SkewedSide(rows, keys).join(lookup, how)
+    return SkewedSide(rows, keys, like).join(lookup, how)
 
 
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

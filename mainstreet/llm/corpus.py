@@ -5,15 +5,18 @@ are shuffled at most once for that, and not at all for a caller who does not sel
 """
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mainstreet.operators.skew import SkewedSide, fits_broadcast, rows_per_task
 from mainstreet.sources.scratch import materialize
 
 # A word is a maximal run of anything but ASCII white space, as bytes.split() also has it.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SMALLEST_SHARD_ROWS = 100
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -54,6 +57,21 @@ def attach(docs: DataFrame, key: Column, results: DataFrame, twin: str | None =
     return joined.drop(name)
 
 
+def even_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``lookup``, which has few rows per key, to stored ``rows``, which may have hot keys.
+
+    Unless ``lookup`` fits a broadcast, each key with more rows than an average task is split.
+    """
+    spark = rows.sparkSession
+    shard_rows = rows_per_task(spark)
+    if not fits_broadcast(lookup):
+        average = rows.count() // int(spark.conf.get("spark.sql.shuffle.partitions"))
+        shard_rows = min(shard_rows, max(average, _SMALLEST_SHARD_ROWS))
+    return SkewedSide(rows, keys, shard_rows=shard_rows).join(lookup, how)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """``materialize`` that frees the step's shuffle files at once; they can match the corpus."""
     settings = rows.sparkSession.conf

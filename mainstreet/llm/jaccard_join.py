@@ -19,11 +19,18 @@ from pyspark.sql import functions as F
 from mainstreet.frames import union_all
 from mainstreet.llm import voronoi
 from mainstreet.llm.batches import as_lists, from_lists
-from mainstreet.llm.corpus import attach, private_name, row_key, stored, text_bytes, total
+from mainstreet.llm.corpus import (
+    attach,
+    even_join,
+    private_name,
+    row_key,
+    stored,
+    text_bytes,
+    total,
+)
 from mainstreet.llm.shingles import Similarity, islands, shingle_sets
 from mainstreet.operators.graph import component_labels, symmetric
 from mainstreet.operators.ranking import top_per_group
-from mainstreet.operators.skew import skew_join
 
 BLOCK_BYTES = 4 << 20
 # A task takes this many sets, and a set counts once for each 512 shingles or part of them.
@@ -68,13 +75,13 @@ def _split(large: DataFrame, level: int, threshold: Fraction) -> tuple[DataFrame
     split = stored(verdicts.where("gains").select("region"), "split-regions")
 
     visit = f"if(cell = home, 0, {1 << (_TILE_BITS + level)}L)"
-    children = skew_join(present, split, ["region"], "left_semi").withColumns(
+    children = even_join(present, split, ["region"], "left_semi").withColumns(
         {"region": F.expr("concat(region, '/', cell)"), "marks": F.expr(f"marks | {visit}")}
     )
     tile = "concat(region, '/', least(part, other), 'x', greatest(part, other))"
     side = "CASE WHEN part < other THEN 1 WHEN part > other THEN 2 ELSE 0 END"
     tiles = (
-        skew_join(placed, split, ["region"], "left_anti")
+        even_join(placed, split, ["region"], "left_anti")
         .withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
         .withColumns({"region": F.expr(tile), "marks": F.expr(f"marks | {side}")})
     )
@@ -90,8 +97,8 @@ def _task_regions(members: DataFrame, threshold: Fraction, task_sets: int) -> Da
         large = stored(members.groupBy("region").agg(parts).where("parts > 2"), "large-regions")
         if large.isEmpty():
             return union_all([*finished, members])
-        finished.append(skew_join(members, large, ["region"], "left_anti"))
-        members, tiles = _split(skew_join(members, large, ["region"]), level, threshold)
+        finished.append(even_join(members, large, ["region"], "left_anti"))
+        members, tiles = _split(even_join(members, large, ["region"]), level, threshold)
         finished.append(tiles)
 
 
@@ -155,10 +162,10 @@ def jaccard_join(
         "if(n_shingles > 0, copies - 1 + zeroifnull(partners), 0) AS n_links",
         "coalesce(label, vertex) AS label",
     )
-    by_row = skew_join(rows, stored(by_text, "text-groups"), ["digest"]).drop("digest", "length")
+    by_row = even_join(rows, stored(by_text, "text-groups"), ["digest"]).drop("digest", "length")
     by_row = stored(by_row.distinct(), "document-groups")
     firsts = by_row.groupBy("label").agg(F.min("key").alias("first"), F.min("key.id").alias("id"))
-    results = skew_join(by_row, firsts, ["label"]).selectExpr(
+    results = even_join(by_row, firsts, ["label"]).selectExpr(
         "key",
         "n_shingles",
         "n_links",

@@ -22,8 +22,7 @@ from pyspark.sql.types import StructType
 
 from mainstreet.frames import spread
 from mainstreet.llm.batches import as_lists, pieces
-from mainstreet.llm.corpus import attach, row_key, stored, text_bytes
-from mainstreet.operators.skew import skew_join
+from mainstreet.llm.corpus import attach, even_join, row_key, stored, text_bytes
 
 # The language of a text that random bytes explain better than any known language does.
 UNDETERMINED = "und"
@@ -189,7 +188,7 @@ def _host_votes(voters: DataFrame, size: int) -> DataFrame:
     hosts = stored(hosts, "host-votes")
     for level in LEVELS[:-1]:
         summed = hosts.groupBy(level).agg(_summed("host_votes", size).alias(f"{level}_votes"))
-        hosts = stored(skew_join(hosts, summed, [level], "left"), "host-votes")
+        hosts = stored(even_join(hosts, summed, [level], "left"), "host-votes")
     return hosts.drop(*LEVELS[:-1])
 
 
@@ -231,7 +230,7 @@ def identify(
     voters = evidence.where("has_letters")
 
     prior, declaration = _corpus_factors(voters, languages, strength)
-    fused = skew_join(evidence, _host_votes(voters, size), ["host"], "left")
+    fused = even_join(evidence, _host_votes(voters, size), ["host"], "left")
     fused = fused.withColumn("prior", prior)
     for level in LEVELS:
         others = f"greatest({level}_votes[n] - if(has_letters, vote[n], 0), 0)"

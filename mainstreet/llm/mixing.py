@@ -11,9 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.frames import spread
-from mainstreet.llm.corpus import WORD, attach, private_name, row_key, stored, total, whole_text
+from mainstreet.llm.corpus import (
+    WORD,
+    attach,
+    even_join,
+    private_name,
+    row_key,
+    stored,
+    total,
+    whole_text,
+)
 from mainstreet.operators.ranking import with_running_total
-from mainstreet.operators.skew import skew_join
 
 # Expected copies are summed as integers in this unit, so no result depends on the order of a sum.
 ONE_COPY = 1 << 24
@@ -67,7 +75,7 @@ def plan_mix(
 
     expected = f"if(size > 0, bigint(round(target / source_size * {ONE_COPY})), 0)"
     lined_up = with_running_total(
-        skew_join(sizes, targets, ["group"]).withColumn("expected", F.expr(expected)),
+        even_join(sizes, targets, ["group"]).withColumn("expected", F.expr(expected)),
         [F.col("size"), F.xxhash64("key", F.lit(seed)), F.col("key")],
         F.expr("expected * count"),
         "reached",

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainstreet.frames import spread, union_all
-from mainstreet.llm.corpus import WORD, attach, row_key, stored, whole_text
-from mainstreet.operators.skew import skew_join
+from mainstreet.llm.corpus import WORD, attach, even_join, row_key, stored, whole_text
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -172,7 +171,7 @@ def _group_quartiles(groups: DataFrame, sketches: DataFrame, min_documents: int)
     trusted = stored(trusted.agg(entries.alias("entries")), "quartiles")
     options = groups.select(F.struct(lang, source).alias("group"), each_scope)
     narrowest = F.map_from_entries(F.min_by("entries", "scope")).alias("quartiles")
-    return skew_join(options, trusted, ["scope"]).groupBy("group").agg(narrowest)
+    return even_join(options, trusted, ["scope"]).groupBy("group").agg(narrowest)
 
 
 def _breaks(rule: Rule, fence: float) -> Column:
@@ -204,7 +203,7 @@ def apply_rules(
     grouped = measured.withColumn("group", F.struct("lang", "source"))
     broken = F.array(*(F.when(_breaks(rule, fence), rule.name) for rule in rules))
     verdicts = (
-        skew_join(grouped, stored(limits, "quality-limits"), ["group"], "left")
+        even_join(grouped, stored(limits, "quality-limits"), ["group"], "left")
         .select("key", *COUNTS, "base_failed", F.array_compact(broken).alias("broken_rules"))
         .withColumn("kept", F.expr("NOT base_failed AND size(broken_rules) = 0"))
     )

@@ -26,10 +26,9 @@ from pyspark.sql.types import StructType
 
 from mainstreet.frames import spread
 from mainstreet.llm.batches import chained, offsets_of, pieces, run_starts
-from mainstreet.llm.corpus import attach, row_key, stored, text_bytes, total
+from mainstreet.llm.corpus import attach, even_join, row_key, stored, text_bytes, total
 from mainstreet.llm.spill import DiskList, Memory, disk_array
 from mainstreet.llm.suffix_sort import sort_suffixes
-from mainstreet.operators.skew import skew_join
 
 WINDOWS_AT_ONCE = 1 << 15
 PASSAGE_WINDOWS = 8192
@@ -140,7 +139,7 @@ def _passages(texts: DataFrame, length: int) -> DataFrame:
         .where("found > 1")
         .selectExpr("anchor", f"if(found > {MAX_SHARED_HOME_OCCURRENCES}, anchor, place) AS home")
     )
-    homed = _merged(skew_join(stretches, stored(homes, "homes"), ["anchor"]), "home")
+    homed = _merged(even_join(stretches, stored(homes, "homes"), ["anchor"]), "home")
     cuts = homed.selectExpr("*", f"explode(sequence(start, stop - 1, {PASSAGE_WINDOWS})) AS cut")
     size = f"least(stop - cut, {PASSAGE_WINDOWS}) + {length - 1}"
     wanted = cuts.groupBy("key").agg(
@@ -179,15 +178,15 @@ def _repeated_windows(
         # A stock phrase in ever new surroundings. Equal windows collapse, so none can be crowded.
         window = f"substring(bytes, start + 1, {length})"
         windows = (
-            skew_join(distinct, crowded, ["home"], "left_semi")
+            even_join(distinct, crowded, ["home"], "left_semi")
             .selectExpr("*", f"explode(sequence(0, length(bytes) - {length})) AS start")
             .selectExpr("passage AS key", "start", f"{window} AS bytes", "copies")
             .withColumn("home", F.xxhash64("bytes"))
         )
         one_by_one = _merged(_repeated_windows(windows, length, sharding, break_up=False))
-        found = sorted_shards(skew_join(distinct, crowded, ["home"], "left_anti")).union(one_by_one)
+        found = sorted_shards(even_join(distinct, crowded, ["home"], "left_anti")).union(one_by_one)
     copies = passages.select("key", "start", _digest())
-    return skew_join(copies, stored(found, "repeated-windows"), ["passage"]).selectExpr(
+    return even_join(copies, stored(found, "repeated-windows"), ["passage"]).selectExpr(
         "key", "start + first AS start", "start + after AS stop"
     )
 

@@ -20,8 +20,7 @@ from pyspark.sql.types import StructType
 
 from mainstreet.frames import spread
 from mainstreet.llm.batches import pieces
-from mainstreet.llm.corpus import attach, row_key, stored, text_bytes
-from mainstreet.operators.skew import skew_join
+from mainstreet.llm.corpus import attach, even_join, row_key, stored, text_bytes
 
 
 @dataclass(frozen=True)
@@ -137,7 +136,7 @@ def find_secrets(
     texts = spread(docs.select(*holders, text_bytes().alias("bytes")))
     schema = StructType([*texts.drop("bytes").schema, *from_arrow_schema(_CANDIDATE)])
     candidates = stored(texts.mapInArrow(_scan, schema), "secret-candidates")
-    counted = skew_join(candidates, stored(_ownership(candidates), "secret-owners"), ["digest"])
+    counted = even_join(candidates, stored(_ownership(candidates), "secret-owners"), ["digest"])
     verdict = F.expr(
         f"""CASE WHEN owners >= {example_owners} AND repositories >= {example_repositories}
                  THEN 'example' WHEN looks_live THEN 'live' ELSE 'placeholder' END"""

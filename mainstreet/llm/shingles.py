@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.llm.batches import as_lists, ngram_hashes, offsets_of, run_starts, word_hashes
-from mainstreet.llm.corpus import stored
+from mainstreet.llm.corpus import even_join, stored
 from mainstreet.operators.graph import component_labels, symmetric
-from mainstreet.operators.skew import skew_join
 
 
 @dataclass(frozen=True)
@@ -130,5 +129,5 @@ def islands(sets: DataFrame) -> DataFrame:
     holders = sets.select("vertex", F.explode("rarest").alias("shingle"))
     shared = holders.groupBy("shingle").agg(F.min("vertex").alias("dst"), F.count("*").alias("n"))
     first_holders = stored(shared.where("n > 1").drop("n"), "shared-shingles")
-    touching = skew_join(holders, first_holders, ["shingle"]).selectExpr("vertex AS src", "dst")
+    touching = even_join(holders, first_holders, ["shingle"]).selectExpr("vertex AS src", "dst")
     return component_labels(stored(symmetric(touching), "island-arcs")).toDF("vertex", "island")

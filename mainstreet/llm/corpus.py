@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainstreet.operators.skew import SkewedSide, fits_broadcast, rows_per_task
-from mainstreet.sources.scratch import materialize
+from mainstreet.sources.scratch import LoopState, materialize
 
 # A word is a maximal run of anything but ASCII white space, as bytes.split() also has it.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -72,13 +72,16 @@ def even_join(
     return SkewedSide(rows, keys, shard_rows=shard_rows).join(lookup, how)
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """``materialize`` that frees the step's shuffle files at once; they can match the corpus."""
+def stored(rows: DataFrame, place: str | LoopState) -> DataFrame:
+    """Write ``rows`` to shared storage, under a label or in place of a state that is done with.
+
+    The step's shuffle files are freed at once, as they can be as large as the corpus.
+    """
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, label)
+        return materialize(rows, place) if isinstance(place, str) else place.save(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

@@ -29,6 +29,7 @@ from mainstreet.llm.batches import chained, offsets_of, pieces, run_starts
 from mainstreet.llm.corpus import attach, even_join, row_key, stored, text_bytes, total
 from mainstreet.llm.spill import DiskList, Memory, disk_array
 from mainstreet.llm.suffix_sort import sort_suffixes
+from mainstreet.sources.scratch import LoopState
 
 WINDOWS_AT_ONCE = 1 << 15
 PASSAGE_WINDOWS = 8192
@@ -131,7 +132,8 @@ def _passages(texts: DataFrame, length: int) -> DataFrame:
     """``(key, start, home, bytes, copies)``: the text around every window that might repeat."""
     added = StructType.fromDDL("start int, stop int, anchor long, occurrences int")
     schema = StructType([texts.schema["key"], *added])
-    stretches = stored(spread(texts).mapInArrow(partial(_stretches, length=length), schema), "anchors")
+    places = LoopState("passage-places")
+    stretches = stored(spread(texts).mapInArrow(partial(_stretches, length=length), schema), places)
     place = f"shiftright(xxhash64(key), 1) + start DIV {PASSAGE_WINDOWS}"
     homes = (
         stretches.groupBy("anchor")
@@ -146,7 +148,7 @@ def _passages(texts: DataFrame, length: int) -> DataFrame:
         F.expr(f"collect_list(struct(cut, home, {size} AS size)) AS wanted")
     )
     cut_out = "struct(w.cut AS start, w.home, substring(bytes, w.cut + 1, w.size) AS bytes)"
-    return texts.join(stored(wanted, "passage-places"), "key").selectExpr(
+    return texts.join(stored(wanted, places), "key").selectExpr(
         "key", f"inline(transform(wanted, w -> {cut_out}))", "1L AS copies"
     )
 

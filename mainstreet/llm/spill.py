@@ -76,15 +76,17 @@ class DiskQueue:
 
     Tuples leave by key, and equal keys in the order of their arrival. Only the front of the queue,
     about a block, is kept sorted in memory. Tuples behind it are buffered and written as sorted
-    runs, whose starts are merged whenever the front is used up. All disk access is sequential.
+    runs, whose starts are merged whenever the front is used up. All disk access is sequential,
+    and the space of tuples that have left is used again.
     """
 
     def __init__(self, capacity: int, memory: Memory):
         self._memory = memory
-        self._free = disk_array((capacity, 4), _FIELD)
+        self._file = disk_array((capacity, 4), _FIELD)
+        self._written = self._room = 0
         self._runs: list[np.ndarray] = []
         self._buffer: list[np.ndarray] = []
-        self._front = self._free[:0]
+        self._front = np.empty((0, 4), _FIELD)
         self._arrived = self._buffered = 0
 
     def push(self, keys: np.ndarray, positions: np.ndarray, common: np.ndarray | int) -> None:
@@ -112,10 +114,19 @@ class DiskQueue:
         """Remove the first ``count`` of the tuples that ``peek`` has shown."""
         self._front = self._front[count:]
 
+    def _append(self, run: np.ndarray) -> np.ndarray:
+        place = self._file[self._written : self._written + len(run)]
+        place[:] = run
+        self._written += len(run)
+        return place
+
     def _write_run(self) -> None:
-        run, self._free = self._free[: self._buffered], self._free[self._buffered :]
-        run[:] = _in_order(self._buffer)
-        self._runs.append(run)
+        if self._written + self._buffered > self._room:
+            waiting = sum(map(len, self._runs))
+            if 5 * waiting <= 4 * self._written:
+                self._room, self._written = max(self._room, self._written), 0
+                self._runs = [self._append(run) for run in self._runs]
+        self._runs.append(self._append(_in_order(self._buffer)))
         self._buffer, self._buffered = [], 0
 
     def _refill(self) -> None:

@@ -122,25 +122,31 @@ def _scan(
         yield keys & 1 == 1, positions, common
 
 
-def _induce(
-    text: np.ndarray, valleys: Suffixes, depth: int, memory: Memory
-) -> tuple[np.ndarray, np.ndarray]:
-    """All suffixes in the order that follows from that of the ``valleys``."""
-    falling, shared = DiskList(np.int32), DiskList(np.int32)
+def _falling(text: np.ndarray, valleys: Suffixes, depth: int, memory: Memory) -> Suffixes:
+    """The suffixes that are greater than the one after them, greatest first."""
+    falling, shared = DiskList(np.int32), DiskList(np.min_scalar_type(depth))
     for is_seed, positions, common in _scan(text, valleys, 1, depth, memory):
         falling.extend(positions[~is_seed])
         shared.extend(common[~is_seed])
     shared.extend([0])
     falling, shared = falling.finish()[::-1], shared.finish()[::-1]
-    seeds = ((falling[block], shared[block]) for block in memory.blocks(len(falling)))
+    for block in memory.blocks(len(falling)):
+        yield falling[block].copy(), shared[block].copy()
 
-    order, common_prefixes = disk_array(len(text), np.int32), disk_array(len(text) + 1, np.int32)
+
+def _induce(
+    text: np.ndarray, valleys: Suffixes, depth: int, memory: Memory
+) -> tuple[np.ndarray, np.ndarray]:
+    """All suffixes in the order that follows from that of the ``valleys``."""
+    order = disk_array(len(text), np.int32)
+    shared = disk_array(len(text) + 1, np.min_scalar_type(depth))
     order[0], high = len(text) - 1, len(text)
+    seeds = _falling(text, valleys, depth, memory)
     for _, positions, common in _scan(text, seeds, -1, depth, memory):
         low = high - len(positions)
-        order[low:high], common_prefixes[low + 1 : high + 1] = positions[::-1], common[::-1]
+        order[low:high], shared[low + 1 : high + 1] = positions[::-1], common[::-1]
         high = low
-    return order, common_prefixes[:-1]
+    return order, shared[:-1]
 
 
 def _valleys(text: np.ndarray, memory: Memory) -> np.ndarray:
@@ -156,11 +162,11 @@ def _valleys(text: np.ndarray, memory: Memory) -> np.ndarray:
 
 def _reduced_text(text: np.ndarray, valleys: np.ndarray, memory: Memory) -> np.ndarray:
     """For each stretch from one valley to the next, its rank among the distinct stretches."""
+    unordered = ((valleys[block], 0) for block in memory.blocks(len(valleys)))
+    order, _ = _induce(text, unordered, 0, memory)
     numbers = disk_array(len(text), np.int32)
     for block in memory.blocks(len(valleys) - 1):
         numbers[valleys[block]] = np.arange(block.start, block.stop) + 1
-    unordered = ((valleys[block], 0) for block in memory.blocks(len(valleys)))
-    order, _ = _induce(text, unordered, 0, memory)
 
     reduced, rank, starts, lengths = disk_array(len(valleys), np.int32), 0, [0], [0]
     for block in memory.blocks(len(order)):

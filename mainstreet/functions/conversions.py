@@ -8,31 +8,45 @@ from pyspark.sql import types as T
 
 # A cast alone would also take NaN, 1f or 0x1p3 as a number, and 2019 as a time.
 _NUMBER = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-_TIME = "^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATE, _CLOCK = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_TIME = f"^{_DATE} {_CLOCK}$"
+_OFFSET = "Z|[+-][01][0-9](?::?[0-5][0-9])?"
+_ISO_TIME = f"^({_DATE}$|{_DATE}[T ]{_CLOCK}(?:[.][0-9]+)?)(?:{_OFFSET})?$"
 
 
-def converted(text: str, dtype: T.DataType) -> str:
-    """``text`` as a value of ``dtype``. Strings are unchanged; other values may be padded."""
+def _significant_digits(number: str) -> str:
+    return f"trim(BOTH '0' FROM regexp_replace(string({number}), '[eE].*|[^0-9]', ''))"
+
+
+def converted(text: str, dtype: T.DataType, iso_times: bool = False) -> str:
+    """``text`` as a value of ``dtype``. Strings are unchanged; other values may be padded.
+
+    With ``iso_times``, a time may also have a T, a fraction (kept to the microsecond) or an offset
+    (ignored, as times are wall-clock readings), and a date alone is its midnight.
+    """
     cast = f"try_cast({text} AS {dtype.simpleString()})"
     match dtype:
         case T.StringType():
             return text
         case T.IntegerType() | T.LongType():
             # A whole number fits however it is written, so 12.0 does and 12.5 does not.
-            number = converted(text, T.DecimalType(38, 19))
-            whole = f"try_cast(IF({number} % 1 = 0, {number}, NULL) AS {dtype.simpleString()})"
-            return f"coalesce({cast}, {whole})"
+            rounded = f"try_cast({converted(text, T.DecimalType(38, 0))} AS {dtype.simpleString()})"
+            fraction = f"{converted(text, T.DecimalType(38, 19))} % 1"
+            keeps_digits = f"{_significant_digits(rounded)} = {_significant_digits(text)}"
+            return f"coalesce({cast}, IF({fraction} = 0 AND {keeps_digits}, {rounded}, NULL))"
         case T.DecimalType():
             return f"IF(trim({text}) RLIKE '{_NUMBER}', {cast}, NULL)"
         case T.DoubleType():
             finite = f"abs({cast}) < double('Infinity')"
             return f"IF(trim({text}) RLIKE '{_NUMBER}' AND {finite}, {cast}, NULL)"
+        case T.TimestampNTZType() if iso_times:
+            return f"try_cast(regexp_extract(trim({text}), '{_ISO_TIME}', 1) AS timestamp_ntz)"
         case T.TimestampNTZType():
             return f"IF(trim({text}) RLIKE '{_TIME}', {cast}, NULL)"
     raise TypeError(f"no strict conversion to {dtype.simpleString()}")
 
 
-def converted_list(text: str, dtype: T.DataType, trim: bool = True) -> str:
+def converted_list(text: str, dtype: T.DataType, trim: bool = True, iso_times: bool = False) -> str:
     """The comma-separated tokens of ``text`` as an array of ``dtype``; empty for null or ''."""
-    token = converted("trim(token)" if trim else "token", dtype)
+    token = converted("trim(token)" if trim else "token", dtype, iso_times)
     return f"IF({text} != '', transform(split({text}, ','), token -> {token}), array())"

@@ -2,18 +2,23 @@
 
 Spark's parsers stop after the first value of a line, so they take ``{"a": 1} junk`` for an
 object. Here a line is parsed as the first of two elements of an array: the second, an end mark,
-is reached only if the line holds exactly one value.
+is reached only if the line holds exactly one value. The keys of the array and of the mark are
+drawn anew by every process, so no line can forge them.
 """
 
+import uuid
 from collections.abc import Iterable
 
 from mainstreet.functions.text import quoted
 
+_LINE, _END = (f"{name}_{uuid.uuid4().hex}" for name in ("_line", "_end"))
 _STRICT = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', '_error'
 )"""
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
 
 def once(expression: str) -> str:
@@ -25,52 +30,59 @@ def once(expression: str) -> str:
     return f"explode_outer(array({expression}))"
 
 
+def _numbers_quoted(line: str) -> str:
+    """Spark respells a bare number that it reads as text, by way of a double. A quoted one stays."""
+    before = rf'(?:"{_STRING_BODY}"|[^"0-9-]++)*+'
+    return rf"""regexp_replace({line}, r'\G({before})({_NUMBER})(?!\s*:)', '$1"$2"')"""
+
+
+def _strings_marked(line: str) -> str:
+    """Put an s before each key and string, so that the text of any value shows its type."""
+    return f"""regexp_replace({line}, r'"({_STRING_BODY}"?)', '"s$1')"""
+
+
 def _sole_object(line: str, object_type: str) -> str:
     parsed = f"""from_json(
-        concat('{{"_line":[', {line}, ',{{"_end":0}}]}}'),
-        '_line array<{object_type}>, _error string',
+        concat('{{"{_LINE}":[', {line}, ',{{"{_END}":0}}]}}'),
+        '{_LINE} array<{object_type}>, _error string',
         {_STRICT}
     )"""
-    complete = "p._error IS NULL AND size(p._line) = 2 AND get(p._line, 1)._end IS NOT NULL"
-    return f"transform(array({parsed}), p -> IF({complete}, p._line[0], NULL))[0]"
+    complete = f"p._error IS NULL AND size(p.{_LINE}) = 2 AND get(p.{_LINE}, 1).{_END} IS NOT NULL"
+    return f"transform(array({parsed}), p -> IF({complete}, p.{_LINE}[0], NULL))[0]"
 
 
 def object_as_text_fields(line: str, keys: Iterable[str]) -> str:
     """A struct with the text of each top-level key; null unless the line is one JSON object."""
-    fields = ", ".join(f"{quoted(key)}: string" for key in (*keys, "_end"))
-    return _sole_object(line, f"struct<{fields}>")
+    fields = ", ".join(f"{quoted(key)}: string" for key in (*keys, _END))
+    return _sole_object(_numbers_quoted(line), f"struct<{fields}>")
 
 
-def object_entries(line: str) -> str:
-    """An array of ``(key, value variant)``; null unless the line is one JSON object.
+def key_types(line: str) -> str:
+    """An array of ``(json_key, json_type)``; null unless the line is one JSON object.
 
-    Of a top-level key that is written twice, the last value counts.
+    The type is string, number, boolean, object, array or the text null. Of a top-level key that is
+    written twice, the last value counts.
     """
     last_of_each = """filter(map_entries(fields), (entry, place) ->
         NOT array_contains(slice(map_keys(fields), place + 2, size(fields)), entry.key))"""
     has_repeats = "size(array_distinct(map_keys(fields))) < size(fields)"
+    json_type = """CASE coalesce(left(entry.value, 1), 'n')
+        WHEN 's' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
     return f"""transform(
-        array({_sole_object(line, "map<string, variant>")}),
-        fields -> IF({has_repeats}, {last_of_each}, map_entries(fields))
+        array({_sole_object(_strings_marked(line), "map<string, string>")}),
+        fields -> transform(
+            IF({has_repeats}, {last_of_each}, map_entries(fields)),
+            entry -> struct(substring(entry.key, 2) AS json_key, {json_type} AS json_type)
+        )
     )[0]"""
 
 
-def json_type(variant: str) -> str:
-    """The value's JSON type: string, number, boolean, object, array or the text null."""
-    return f"""coalesce(
-        try_element_at(
-            map('STRI', 'string', 'BOOL', 'boolean', 'OBJE', 'object', 'ARRA', 'array',
-                'VOID', 'null'),
-            left(schema_of_variant({variant}), 4)
-        ),
-        'number'
-    )"""
-
-
 def is_container(line: str, key: str, text: str) -> str:
     """Whether the key, already read as ``text``, holds an object or array and not a scalar.
 
     Only text that starts like one costs a second look at the line.
     """
-    value = f"from_json({line}, '{quoted(key)} variant').{quoted(key)}"
-    return f"IF(left({text}, 1) IN ('{{', '['), {json_type(value)} != 'string', false)"
+    marked = quoted(f"s{key}")
+    value = f"from_json({_strings_marked(line)}, '{marked} string').{marked}"
+    return f"IF(left({text}, 1) IN ('{{', '['), left({value}, 1) != 's', false)"

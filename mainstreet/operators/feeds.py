@@ -31,7 +31,8 @@ class Feed:
 
     ``renamed`` gives other columns their key. ``lists`` does so for columns that come as one
     comma-separated text; a table with such a column gets one row per token. Tokens lose their
-    surrounding spaces unless ``trim_tokens`` is off.
+    surrounding spaces unless ``trim_tokens`` is off. Times read ``2019-04-01 12:00:00``, or with
+    ``iso_times`` also ``2019-04-01T12:00:00.25+02:00`` or ``2019-04-01``.
     """
 
     name: str
@@ -39,6 +40,7 @@ class Feed:
     renamed: Mapping[str, str] = field(default_factory=dict)
     lists: Mapping[str, str] = field(default_factory=dict)
     trim_tokens: bool = True
+    iso_times: bool = False
 
     @property
     def column_types(self) -> dict[str, DataType]:
@@ -73,8 +75,8 @@ def _text_of(feed: Feed, column: str) -> str:
 
 def _value_of(feed: Feed, column: str, dtype: DataType) -> str:
     if column in feed.lists:
-        return converted_list(_text_of(feed, column), dtype, feed.trim_tokens)
-    return converted(_text_of(feed, column), dtype)
+        return converted_list(_text_of(feed, column), dtype, feed.trim_tokens, feed.iso_times)
+    return converted(_text_of(feed, column), dtype, feed.iso_times)
 
 
 def _is_unfit(feed: Feed, column: str, dtype: DataType) -> str:
@@ -151,9 +153,8 @@ def key_profile(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """
     return (
         lines.where(F.col("feed").isin([feed.name for feed in feeds]))
-        .selectExpr("feed", f"inline_outer({json.object_entries('raw_line')})")
-        .where("key IS NOT NULL")
-        .selectExpr("feed", "key AS json_key", f"{json.json_type('value')} AS json_type")
+        .selectExpr("feed", f"inline_outer({json.key_types('raw_line')})")
+        .where("json_key IS NOT NULL")
         .groupBy("feed", "json_key", "json_type")
         .agg(F.count("*").alias("line_count"))
     )

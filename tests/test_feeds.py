@@ -26,6 +26,8 @@ def test_only_exactly_one_json_object_is_well_formed(spark):
         *("{}{}", "{}, {}", "{'text': 'a'}", '{text: "a"}', '{"text": "a",}', "/* c */ {}"),
         *('{"text": "\\x"}', '{"other": "\\x"}', '{"text": "a\tb"}', '{"other": NaN}'),
         *('{"compliment_count": 01}', '{"other": {"a": }}', '{}], "more": [{}'),
+        *('{"text":"a"},{"_end":0}]}', '{"text":"a"}],"_line":[{"text":"b"}', "\ufeff{}"),
+        *("{1: 2}", '{"a": 1.}', '{"a": -}', '{"a": 1e}', '{"a": 1 2}', '{"a": "1}'),
     ]
     assert verdicts(spark, feeds.TIP, malformed) == [("malformed", None)] * len(malformed)
     fine = ["{}", ' {"text": "a"}\r', '{"_end": 1, "_error": 2, "_line": 3}', '{"other": [{}]}']
@@ -37,6 +39,7 @@ def test_only_exactly_one_json_object_is_well_formed(spark):
 def test_unfit_values_name_their_key(spark):
     unfit = {
         "review_count": ["n/a", "", "1,204", 1.5, "1.5", 2**31, -(2**31) - 1, True, [], {}, "٣"],
+        "longitude": [{"k": 1}],
         "latitude": ["33.4N", "NaN", "Infinity", "1e999", "1f", "0x1p3", "", False],
         "stars": ["five", 10, "", "4,5", [4]],
         "name": [{}, ["a"]],
@@ -80,6 +83,34 @@ def test_a_whole_number_fits_an_integer_however_it_is_written(spark):
     assert [tip.compliment_count for tip in tips] == [12] * len(spellings)
 
 
+def test_a_fraction_is_unfit_however_small(spark):
+    fractions = ["1e-30", "1.00000000000000001", f'"1.{"0" * 40}1"', "2147483647.000000001"]
+    documents = [f'{{"compliment_count": {number}}}' for number in fractions]
+    assert set(verdicts(spark, feeds.TIP, documents)) == {("unfit_value", "compliment_count")}
+
+
+def test_a_number_loaded_as_text_keeps_its_spelling(spark):
+    numbers = ["1.10", "-0", "1E3"]
+    documents = [f'{{"user_id": "\\" 2.50", "text": {number}}}' for number in numbers]
+    tips = loaded(spark, feeds.TIP, "tip", *documents).select("user_id", "tip_text")
+    assert tips.collect() == [('" 2.50', number) for number in numbers]
+
+
+def test_other_iso_times_load_only_if_asked_for(spark):
+    times = {
+        "2019-03-10T02:30:00": "2019-03-10 02:30:00",
+        "2019-03-10 02:30:00.1234567": "2019-03-10 02:30:00.123456",
+        "2019-03-10T02:30:00.25+02:00": "2019-03-10 02:30:00.250",
+        "2019-03-10T02:30:00Z": "2019-03-10 02:30:00",
+        "2019-03-10": "2019-03-10 00:00:00",
+    }
+    unfit = ["2019-02-30T10:00:00", "2019", "2019-03-10+02:00", "2019-03-10T", ""]
+    documents = [{"date": text} for text in (*times, *unfit)]
+    tips = loaded(spark, replace(feeds.TIP, iso_times=True), "tip", *documents).collect()
+    assert [tip.tip_date for tip in tips] == list(map(at, times.values()))
+    assert loaded(spark, feeds.TIP, "tip", *documents).isEmpty()
+
+
 def test_lists_give_one_row_per_token(spark):
     lists = {"a": " Pizza , Pizza,\tBars,", "b": "", "c": None, "d": " "}
     documents = [{"business_id": key, "categories": text} for key, text in lists.items()]
@@ -108,9 +139,16 @@ def test_key_profile_tells_types_apart_and_counts_a_repeated_key_once(spark):
     assert counts == {"string": 1, "number": 3, "boolean": 1, "null": 1, "object": 1, "array": 2}
 
 
+def test_nested_content_hides_no_line_from_the_key_profile(spark):
+    line = '{"text":"{","origin":{"k":1,"k":2},"far":1e999,"\\u0071":"null"}'
+    profile = feeds.key_profile(lines(spark, "tip", line)).select("json_key", "json_type")
+    expected = {"text": "string", "origin": "object", "far": "number", "q": "string"}
+    assert dict(profile.collect()) == expected
+
+
 def test_loading_parses_once_and_does_not_shuffle(spark, sample_dir):
     parsed = feeds.parse_feed(spark.read.parquet(f"{sample_dir}/feed_lines.parquet"), feeds.REVIEW)
     plan = plan_of(feeds.table_rows(parsed, feeds.REVIEW, "review"))
-    assert plan.count('{"_line":[') == 1
+    assert plan.count('{"_line_') == 1
     assert "Exchange" not in plan
     assert "EqualTo(feed,review)" in plan

@@ -5,31 +5,44 @@ them, in proportion to its popularity. Neighbours are businesses that users revi
 their own history. A user's score for a business is that probability, averaged over the businesses
 that they have reviewed.
 
-Outside the neighbours of their history, a user's scores are in the order of popularity. So the
-best ones are found exactly from those neighbours and the head of the popularity ranking, and the
-work grows with the reviews and not with users times businesses.
+The best scores are found exactly from the heads of the popularity ranking and of the neighbour
+lists, which are read only as deep as they can still change a user's result. So the work grows with
+the reviews and not with users times businesses.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainstreet.frames import union_all
 from mainstreet.operators.ranking import numbered_copies, top_per_group, with_running_total
-from mainstreet.operators.skew import SHARD, HotKeys, rows_per_task, skew_join
+from mainstreet.operators.skew import grid_join, rows_per_task, skew_join
 from mainstreet.sources.scratch import materialize
 
+FIRST_DEPTH = 256
+
+
+def _exact_sum(name: str) -> Column:
+    """A sum of doubles that is the same in any order, so that partitioning breaks no tie."""
+    return F.expr(f"double(sum(CAST({name} AS decimal(28, 18)))) AS {name}")
+
 
 def _close_pairs(history: DataFrame, reach: int) -> DataFrame:
-    """How often two businesses were at most ``reach`` reviews apart in one user's history."""
-    # A history too long for one task is read as several interleaved ones.
-    hot = HotKeys(history, ["user_id"], rows_per_task(history.sparkSession))
-    timeline = Window.partitionBy("user_id", SHARD).orderBy("first_time", "business_id")
-    following = [F.lead("business_id", step).over(timeline) for step in range(1, reach + 1)]
+    """How often two businesses were at most ``reach`` reviews apart in one user's history.
+
+    A long history is cut into stretches. Each also sees the first ``reach`` reviews of the next.
+    """
+    length = max(rows_per_task(history.sparkSession), reach)
+    order = [F.col("first_time"), F.col("business_id")]
+    own, reached = (f"greatest(step - {back}, 0) DIV {length}" for back in (1, 1 + reach))
+    timeline = Window.partitionBy("user_id", "stretch").orderBy("step")
+    following = [F.lead("business_id", ahead).over(timeline) for ahead in range(1, reach + 1)]
     return (
-        hot.scatter(history)
-        .select("business_id", F.array_compact(F.array(*following)).alias("following"))
+        with_running_total(history, order, F.lit(1), "step", keys=["user_id"])
+        .selectExpr("*", f"explode(sequence({reached}, {own})) AS stretch")
+        .withColumn("following", F.array_compact(F.array(*following)))
+        .where(f"stretch = {own}")
         .selectExpr("business_id AS one", "explode(following) AS other")
         .selectExpr("stack(2, one, other, other, one) AS (business_id, neighbour)")
         .groupBy("business_id", "neighbour")
@@ -43,7 +56,8 @@ class Recommender:
 
     ``history`` has ``(user_id, business_id)``. ``businesses`` has each one's ``popularity``, its
     ``rank`` by it, and the probability ``elsewhere`` of not going on to a neighbour.
-    ``neighbours`` has ``(business_id, neighbour, pull)``, the probability of going there.
+    ``neighbours`` has ``(business_id, neighbour, pull, place)``: the probability of going there,
+    and its place among those of the business.
     """
 
     history: DataFrame
@@ -51,14 +65,11 @@ class Recommender:
     neighbours: DataFrame
 
     @classmethod
-    def fit(
-        cls, reviews: DataFrame, reach: int = 5, min_pull: float = 0.002, smoothing: float = 100.0
-    ) -> "Recommender":
+    def fit(cls, reviews: DataFrame, reach: int = 5, smoothing: float = 100.0) -> "Recommender":
         """Learn the model from the reviews.
 
-        A pair seen once is taken for chance, and ``smoothing`` keeps a rarely reviewed business
-        close to plain popularity. A pull below ``min_pull`` counts as going elsewhere, so that no
-        business has more than ``1 / min_pull`` neighbours.
+        Every pair's count is discounted by one, which is what chance alone gives, and
+        ``smoothing`` keeps a rarely reviewed business close to plain popularity.
         """
         history = materialize(
             reviews.dropna(subset=["user_id", "business_id"])
@@ -71,11 +82,12 @@ class Recommender:
         # A business is in at most 2 * reach pairs per user, so its pulls sum to less than 1.
         pull = f"(count - 1) / ({2 * reach} * users + {smoothing}D) AS pull"
         pulls = skew_join(repeated, audience, ["business_id"])
-        pulls = pulls.selectExpr("business_id", "neighbour", pull).where(F.col("pull") >= min_pull)
-        pulls = materialize(pulls, "neighbours")
+        pulls = materialize(pulls.selectExpr("business_id", "neighbour", pull), "pulls")
+        strongest = [F.desc("pull"), F.asc("neighbour")]
+        placed = with_running_total(pulls, strongest, F.lit(1), "place", keys=["business_id"])
 
         by_popularity = [F.desc("users"), F.asc("business_id")]
-        pulled = pulls.groupBy("business_id").agg(F.sum("pull").alias("pulled"))
+        pulled = pulls.groupBy("business_id").agg(_exact_sum("pull"))
         businesses = (
             with_running_total(audience, by_popularity, F.lit(1), "rank")
             .join(pulled, "business_id", "left")
@@ -83,39 +95,82 @@ class Recommender:
                 "business_id",
                 f"users / {history.count()} AS popularity",
                 "rank",
-                "1 - zeroifnull(pulled) AS elsewhere",
+                "1 - zeroifnull(pull) AS elsewhere",
             )
         )
-        return cls(history.drop("first_time"), materialize(businesses, "businesses"), pulls)
+        businesses = materialize(businesses, "businesses")
+        return cls(history.drop("first_time"), businesses, materialize(placed, "neighbours"))
 
-    def recommend(self, count: int = 10) -> DataFrame:
-        """Each user's ``count`` best unreviewed businesses, with ``position`` and ``score``."""
-        elsewhere = F.expr("try_divide(avg(elsewhere), 1 - sum(popularity)) AS elsewhere")
-        users = materialize(
-            skew_join(self.history, self.businesses, ["business_id"])
-            .groupBy("user_id")
-            .agg(F.count("*").alias("reviewed"), elsewhere),
-            "users",
-        )
-        # This far down the ranking lie at least ``count`` businesses that are new to the user.
-        depth = users.selectExpr("user_id", f"reviewed + {count} AS depth")
-        ranking = self.businesses.select("rank", "business_id")
-        popular = skew_join(numbered_copies(depth, "depth", "rank"), ranking, ["rank"])
-        nearby = skew_join(self.history, self.neighbours, ["business_id"])
+    def _candidates(self, history: DataFrame, users: DataFrame, depth: int) -> DataFrame:
+        """The new businesses at the heads of the lists, with the ``pull`` that these show."""
+        ranks = numbered_copies(users.select("user_id", "last_rank"), "last_rank", "rank")
+        popular = skew_join(ranks, self.businesses.select("rank", "business_id"), ["rank"])
+        nearby = skew_join(history, self.neighbours.where(f"place <= {depth}"), ["business_id"])
         offers = [
             popular.selectExpr("user_id", "business_id", "0D AS pull", "false AS known"),
             nearby.selectExpr("user_id", "neighbour AS business_id", "pull", "false AS known"),
-            self.history.selectExpr("user_id", "business_id", "0D AS pull", "true AS known"),
+            history.selectExpr("user_id", "business_id", "0D AS pull", "true AS known"),
         ]
-        candidates = materialize(
-            union_all(offers)
-            .groupBy("user_id", "business_id")
-            .agg(F.sum("pull").alias("pull"), F.bool_or("known").alias("known"))
-            .where("NOT known"),
-            "candidates",
-        )
+        found = union_all(offers).groupBy("user_id", "business_id")
+        found = found.agg(_exact_sum("pull"), F.bool_or("known").alias("known"))
+        return materialize(found.where("NOT known").drop("known"), "candidates")
+
+    def _completed(self, candidates: DataFrame, unread: DataFrame, depth: int) -> DataFrame:
+        """Add to each candidate the pulls that lie further down the user's ``unread`` lists."""
+        sought = candidates.selectExpr("user_id", "business_id AS neighbour")
+        lookups = materialize(grid_join(sought, unread.drop("pull"), ["user_id"]), "lookups")
+        deeper = self.neighbours.where(f"place > {depth}")
+        found = skew_join(lookups, deeper, ["business_id", "neighbour"])
+        both = candidates.union(found.select("user_id", "neighbour", "pull"))
+        summed = both.groupBy("user_id", "business_id").agg(_exact_sum("pull"))
+        return materialize(summed, "candidates")
+
+    def _best(self, candidates: DataFrame, users: DataFrame, count: int) -> DataFrame:
         popularity = self.businesses.select("business_id", "popularity")
-        scored = skew_join(skew_join(candidates, popularity, ["business_id"]), users, ["user_id"])
+        scored = skew_join(candidates, popularity, ["business_id"])
+        scored = skew_join(scored, users, ["user_id"], like=candidates)
         scored = scored.withColumn("score", F.expr("elsewhere * popularity + pull / reviewed"))
         best = top_per_group(scored, ["user_id"], [F.desc("score"), F.asc("business_id")], count)
         return best.select("user_id", "position", "business_id", "score")
+
+    def _unsure(self, users: DataFrame, last: DataFrame, unread: DataFrame) -> DataFrame:
+        """The users for whom a business that no list has shown yet could match the ``last``."""
+        next_popular = self.businesses.selectExpr("rank - 1 AS last_rank", "popularity")
+        return (
+            skew_join(users, next_popular, ["last_rank"])
+            .join(unread.groupBy("user_id").agg(_exact_sum("pull")), "user_id")
+            .join(last.select("user_id", "score"), "user_id")
+            .where("elsewhere * popularity + pull / reviewed >= score")
+            .select(*users.columns)
+        )
+
+    def recommend(self, count: int = 10, depth: int = FIRST_DEPTH) -> DataFrame:
+        """Each user's ``count`` best unreviewed businesses, with ``position`` and ``score``.
+
+        Neighbour lists are read to ``depth`` at first, which changes the work and not the result.
+        """
+        users = (
+            skew_join(self.history, self.businesses, ["business_id"])
+            .groupBy("user_id")
+            .agg(F.count("*").alias("reviewed"), _exact_sum("elsewhere"), _exact_sum("popularity"))
+            .selectExpr(
+                "user_id",
+                "reviewed",
+                "try_divide(elsewhere / reviewed, 1 - popularity) AS elsewhere",
+                # This far down the ranking lie at least ``count`` businesses new to the user.
+                f"reviewed + {count} AS last_rank",
+            )
+        )
+        users, history, settled = materialize(users, "users"), self.history, []
+        while True:
+            candidates = self._candidates(history, users, depth)
+            next_pulls = self.neighbours.where(f"place = {depth + 1}").select("business_id", "pull")
+            unread = materialize(skew_join(history, next_pulls, ["business_id"]), "unread-lists")
+            if unread.isEmpty():
+                return union_all([*settled, self._best(candidates, users, count)])
+            best = self._best(self._completed(candidates, unread, depth), users, count)
+            best, depth = materialize(best, "best"), 4 * depth
+            unsure = self._unsure(users, best.where(f"position = {count}"), unread)
+            users = materialize(unsure.withColumn("last_rank", F.col("last_rank") + depth), "users")
+            settled.append(best.join(users, "user_id", "left_anti"))
+            history = materialize(skew_join(history, users, ["user_id"], "left_semi"), "history")

@@ -1,15 +1,27 @@
 """Held-out accuracy of the models, their blindness to held-out rows, and their edge cases."""
 
+import random
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from mainstreet.models.recommender import Recommender
+from mainstreet.operators.skew import ROWS_PER_TASK_SETTING
 from mainstreet.plans import predictions
 from tests import awkward
-from tests.support import assert_same_rows, at, frame, row, sql_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    bag,
+    frame,
+    row,
+    session_settings,
+    sql_rows,
+    write_tables,
+)
 
 EARLIER = "year(review_date) < 2018"
 
@@ -79,6 +91,27 @@ def test_recommendations_follow_the_users_own_history(spark, hot_key_paths):
     assert sorted(offer.business_id for offer in best.collect()) == ["north 2", "south 2"]
 
 
+def test_recommendations_ignore_task_sizes_partitions_and_reading_depth(spark):
+    chance, places = random.Random(0), [f"b{n}" for n in range(60)]
+    visits = [("busy", place) for place in places[:45]]
+    for user in range(120):
+        start = chance.randrange(50)
+        visits += [(f"u{user}", place) for place in chance.sample(places[start : start + 10], 5)]
+    reviews = frame(spark, "review", [row("review", user_id=u, business_id=b) for u, b in visits])
+    model = Recommender.fit(reviews, smoothing=1)
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "7"}):
+        other = Recommender.fit(reviews.repartition(5), smoothing=1)
+    assert bag(other.neighbours) == bag(model.neighbours)
+    assert_same_rows(other.recommend(3, depth=2), model.recommend(3, depth=len(places)))
+
+
+def test_later_visits_change_no_recommendation(spark, awkward_dir, tmp_path):
+    reviews = awkward.tables()["review"]
+    later = [(*one[:2], other[2], *one[3:8], at("2018-01-01")) for one, other in pairwise(reviews)]
+    folders = awkward_dir, write_tables(tmp_path, review=reviews + later)
+    assert_same_rows(*(predictions.recommend_businesses(spark, folder) for folder in folders))
+
+
 def test_elite_users_outscore_the_others(spark, sample_dir):
     found = predictions.predict_elite_users(spark, sample_dir).collect()
     newer = """SELECT user_id, EXISTS (FROM user_elite e WHERE e.user_id = u.user_id AND elite > 0)

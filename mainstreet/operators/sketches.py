@@ -15,8 +15,6 @@ from mainstreet.sources.scratch import materialize
 HLL_BITS = 14
 # A quantile's rank is off by at most this fraction of the values: one in 2,000.
 QUANTILE_ACCURACY = 2_000
-# With this many baskets, a share is off by 0.0025 or more with a probability below 1e-10.
-SAMPLED_BASKETS = 2_000_000
 # Each scanning task makes its own sketches, and one task merges those of a group. Scanning with at
 # most this many tasks keeps that merge from growing with the table.
 MAX_SKETCHING_TASKS = 4_096
@@ -105,24 +103,13 @@ def heavy_hitters(rows: DataFrame, column: str, one_in: int = 1_000) -> DataFram
     return heavy.toDF(column, "count")
 
 
-def common_itemsets(
-    members: DataFrame,
-    min_share: float = 0.01,
-    min_count: int = 10,
-    sampled_baskets: int = SAMPLED_BASKETS,
-) -> DataFrame:
+def common_itemsets(members: DataFrame, min_share: float = 0.01, min_count: int = 10) -> DataFrame:
     """``(items, size, share_estimate)`` for the sets in at least ``min_share`` of the baskets.
 
-    ``members`` has non-null ``(basket, item)`` rows. Beyond ``sampled_baskets``, that many whole
-    baskets are chosen by hash before any shuffle and mined at three quarters of the share, so
-    that chance hides no common set (Toivonen, 1996). Some sets just below the share then appear.
+    ``members`` has non-null ``(basket, item)`` rows. All baskets count, so the shares are exact. It
+    is quick because a share this high leaves few items, and baskets equal in those are merged.
     """
-    (estimate,) = members.selectExpr(f"hll_sketch_estimate({_distinct_sketch('basket')})").first()
-    if estimate > sampled_baskets:
-        draw = "shiftrightunsigned(xxhash64(basket), 11) / pow(2, 53)"
-        members = members.where(f"{draw} < {sampled_baskets / estimate}D")
-        min_share *= 0.75
-    members = materialize(members.distinct(), "sampled-members")
+    members = materialize(members.distinct(), "members")
     baskets = members.select("basket").distinct().count()
     support = max(min_count, math.floor(min_share * baskets))
     one_segment = members.selectExpr("0 AS segment", f"{support} AS min_support", "*")

@@ -107,10 +107,10 @@ def test_common_category_sets(spark, data_dir):
     assert_common_sets({items: share for items, _, share in found}, members, 0.01, 0.005)
 
 
-def test_a_sample_of_baskets_finds_all_common_sets(spark):
+def test_common_sets_count_every_basket(spark):
     chance = random.Random(1)
     odds = {"a": 0.7, "b": 0.5, "c": 0.3, "d": 0.11, "e": 0.02}
     members = [(n, item) for n in range(30_000) for item in odds if chance.random() < odds[item]]
     rows = frame(spark, "basket int, item string", members)
-    found = sketches.common_itemsets(rows, min_share=0.1, sampled_baskets=6_000).collect()
-    assert_common_sets({"|".join(items): share for items, _, share in found}, members, 0.1, 0.025)
+    found = sketches.common_itemsets(rows, min_share=0.1).collect()
+    assert {"|".join(items): share for items, _, share in found} == set_shares(members, 0.1, 10)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from mainstreet.operators import graph
-from mainstreet.operators.communities import communities
+from mainstreet.operators.communities import TOLERANCE, communities
 from mainstreet.plans import friends
 from tests.support import bag, frame, sql_rows
 
@@ -88,6 +88,16 @@ def test_cliques_stay_apart_although_one_user_knows_everyone(spark):
     assert found[73] == (name(73), name(73), 1)
 
 
+def test_communities_merge_for_as_long_as_the_modularity_rises(spark):
+    size = 400
+    ring = [(n, (n + 1) % size) for n in range(size)]
+    labels = [user.community_id for user in sorted(communities(friend_graph(spark, size, ring)).collect())]
+    members = Counter(labels)
+    borders = [(labels[a], labels[b]) for a, b in ring if labels[a] != labels[b]]
+    gains = [1 / size - 2 * members[one] * members[other] / size**2 for one, other in borders]
+    assert max(gains) <= TOLERANCE
+
+
 def test_communities_of_the_sample_tables_have_high_modularity(spark, sample_dir):
     size, links = numbered_links(sample_dir)
     found = sorted(friends.friend_communities(spark, sample_dir).collect())

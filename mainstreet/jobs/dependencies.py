@@ -64,20 +64,16 @@ def candidate_keys(store: Store, tables: Iterable[str], max_size: int | None = 2
     return _report(store, tables, examine, key_columns=_NAMES, has_nulls=_FLAG, copy_rows=BIGINT)
 
 
-def normalize(
-    store: Store, tables: Iterable[str], output: Store, max_lhs: int | None = 2
-) -> DataFrame:
+def normalize(store: Store, tables: Iterable[str], output: Store) -> DataFrame:
     """Write each table in third normal form and prove, row for row, that it joins back.
 
-    The form is that of the dependencies with up to ``max_lhs`` determinant columns. Longer ones
-    mostly hold by chance, because their columns are nearly a key.
-
+    The form is that of all dependencies that hold in the rows, whatever their number of columns.
     The main part keeps the table's name, and the others are named ``TABLE_1`` and so on. Returns
     one row per part. Raises ``MismatchError`` if a row would be lost or invented.
     """
 
     def examine(table: str, rows: DataFrame) -> list:
-        dependencies = DependencySearch(rows).minimal(max_lhs)
+        dependencies = DependencySearch(rows).minimal(max_lhs=None)
         main = normal_form.decompose(frozenset(rows.columns), dependencies)
         names = {part: f"{table}_{n}" if n else table for n, part in enumerate(main.walk())}
 

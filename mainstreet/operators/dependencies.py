@@ -9,9 +9,9 @@ column that did not vary, so no set of those determines a column that did. The n
 the smallest sets not yet refuted, as in Papenbrock and Naumann (2016).
 
 A refutation from part of a table holds for all of it, so cheap parts are tried first. A dependency
-is reported only after a pass over the whole table. Hashes only sort rows into buckets; what rows
-agree on is always decided by their real values. Only verdicts are collected, and their number
-depends on the columns, not on the rows.
+is reported only after a pass over the whole table. Text is first replaced by codes that are proven
+to be exact, so the search itself shuffles numbers. Other hashes only sort rows into buckets. Only
+verdicts are collected, and their number depends on the columns, not on the rows.
 """
 
 from collections import defaultdict
@@ -40,6 +40,8 @@ SCREEN_GROUPS_ONE_IN = 32
 LARGE_TABLE_ROWS = 100_000
 # The most refutations that one pass collects per candidate. More of them save later passes.
 REFUTATIONS_PER_CANDIDATE = 16
+# Ways to code a text, shortest first.
+TEXT_CODES = (F.xxhash64, lambda text: F.unhex(F.sha2(text, 256)))
 
 
 class Dependency(NamedTuple):
@@ -61,6 +63,23 @@ def by_position(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
 
 
+def with_text_coded(rows: DataFrame) -> DataFrame:
+    """A stored copy of ``rows`` in which a short code stands for each distinct text.
+
+    The texts are read twice: to write the codes, and to prove that no two share one. Among
+    billions of texts two may share 64 bits; then a longer code is tried.
+    """
+    positional = by_position(rows)
+    texts = [name for name, dtype in positional.dtypes if dtype == "string"]
+    for code in TEXT_CODES if texts else ():
+        cells = positional.select(F.explode(F.array(*texts)).alias("text")).dropna()
+        by_code = cells.distinct().groupBy(code(F.col("text"))).count()
+        if not by_code.where("count > 1").count():
+            coded = {name: F.when(F.isnotnull(name), code(F.col(name))) for name in texts}
+            return materialize(positional.withColumns(coded), "coded").toDF(*rows.columns)
+    return rows
+
+
 def only(bits: str, width: int, prefix: str) -> list[str]:
     """SQL for the columns c0, c1, ... under a new prefix, null unless their bit is in ``bits``."""
     return [f"IF(getbit({bits}, {i}) = 1, c{i}, NULL) AS {prefix}{i}" for i in range(width)]
@@ -224,9 +243,10 @@ class _Pass(NamedTuple):
 
 
 class DependencySearch:
-    """Searches over one table, which is read several times. An empty table yields nothing."""
+    """Searches over a narrow copy of one table. An empty table yields nothing."""
 
     def __init__(self, rows: DataFrame):
+        rows = with_text_coded(rows)
         self._columns = frozenset(rows.columns)
         self.row_count = rows.count()
         self._passes = []

@@ -9,7 +9,13 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from mainstreet.frames import small_table, spread, union_all
 from mainstreet.functions.text import quoted
-from mainstreet.operators.dependencies import ProbedRows, bits_of, by_position, only
+from mainstreet.operators.dependencies import (
+    ProbedRows,
+    bits_of,
+    by_position,
+    only,
+    with_text_coded,
+)
 from mainstreet.schema import BIGINT, TEXT, columns
 
 _BITS_PER_WORD = 63
@@ -65,7 +71,8 @@ def unary_verdicts(rows: DataFrame) -> DataFrame:
     probes = {frozenset([name]): names - {name} for name in names}
     each_bit = f"explode(transform(sequence(0, {len(names) - 1}), place -> shiftleft(1L, place)))"
     violations = (
-        ProbedRows.of(rows.distinct(), probes)
+        ProbedRows.of(with_text_coded(rows), probes)
+        .without_lone_rows()
         .variation()
         .selectExpr("lhs AS lhs_bit", "varying", f"{each_bit} AS rhs_bit")
         .where("varying & rhs_bit != 0")

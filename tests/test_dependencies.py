@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from mainstreet.jobs.dependencies import normalize
 from mainstreet.operators import dependencies, normal_form, profiling
@@ -177,6 +178,23 @@ def test_normalizing_writes_the_parts_and_counts_copies(addresses, store):
     assert store.read("shop").where("id = 0").first().row_copies == 3
 
 
+def test_a_determinant_of_three_columns_is_split_off(spark, tmp_path, store):
+    bits = [(n & 1, n >> 1 & 1, n >> 2 & 1) for n in range(16)]
+    rows = [(n, a, b, c, int(a + b + c > 1)) for n, (a, b, c) in enumerate(bits)]
+    given = Store(spark, f"{tmp_path}/input")
+    given.table("votes").create(frame(spark, "id int, a int, b int, c int, d int", rows))
+    parts = normalize(given, ["votes"], store).select("part_columns", "key_columns")
+    assert bag(parts) == bag([([*"abc", "id"], ["id"]), ([*"abcd"], [*"abc"])])
+
+
+def test_a_code_that_two_texts_share_is_not_used(spark, monkeypatch):
+    rows = frame(spark, "`a b` string, n int", [("ab", 1), ("cd", 2), ("", 3), (None, 4), ("ab", 1)])
+    assert dependencies.with_text_coded(rows).dtypes == [("a b", "bigint"), ("n", "int")]
+    monkeypatch.setattr(dependencies, "TEXT_CODES", (F.length, *dependencies.TEXT_CODES[1:]))
+    assert dependencies.with_text_coded(rows).dtypes == [("a b", "binary"), ("n", "int")]
+    assert len(DependencySearch(rows).minimal()) == 2
+
+
 def test_a_lossy_split_is_caught(addresses, store, monkeypatch):
     untrue = [Dependency(("state",), "city")]
     monkeypatch.setattr(DependencySearch, "minimal", lambda *_, **__: untrue)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mainstreet.frames import spread
 from mainstreet.functions.text import contains_any, words
 from mainstreet.operators.questions import KEYWORDS
+from mainstreet.sources.layout import look_up
 
 
 def index_entries(review: DataFrame) -> DataFrame:
@@ -25,11 +26,12 @@ def vocabulary(index: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFram
     return counted.withColumn("is_keyword", contains_any("word", keywords))
 
 
-def search(index: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
+def search(index: DataFrame, known: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """The entries of exactly those reviews whose text contains a keyword, without reading text.
 
-    A keyword of letters only always lies within one word; any other cannot be looked up here.
+    Keywords are matched against the ``known`` words, and only the matches' entries are read. A
+    keyword of letters only always lies within one word; any other cannot be looked up here.
     """
     if not all(keyword.isalpha() for keyword in keywords):
         raise ValueError(f"the word index finds only runs of letters: {keywords}")
-    return index.where(contains_any("word", keywords))
+    return look_up(index, known.select("word").where(contains_any("word", keywords)))

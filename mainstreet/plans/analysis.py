@@ -70,7 +70,8 @@ def keyword_businesses_from_index(spark: SparkSession, data_dir: str) -> DataFra
     """Store the word index and answer the keyword question from it instead of from the texts."""
     business, review = read_tables(spark, data_dir, "business", "review")
     index = analysis.build_word_index(review, scratch_path(spark, "words"))
-    return questions.businesses_by_city(business, word_index.search(index))
+    known = analysis.build_word_list(index, scratch_path(spark, "word-list"))
+    return questions.businesses_by_city(business, word_index.search(index, known))
 
 
 def business_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,25 +6,28 @@ most of them by their Parquet statistics.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.frames import estimated_bytes
 from mainstreet.sources.files import write_once
+from mainstreet.sources.scratch import materialize
 
 TARGET_FILE_BYTES = 256 << 20
 MIN_FILES = 8
+# Small pages let a filter skip close to the rows that it wants.
+PAGE_ROWS = 2_000
+# So many values are pushed down to a scan one by one.
+MAX_PUSHED_VALUES = 512
 
 
-def write_clustered(
-    rows: DataFrame, path: str, by: Sequence[str], expected_bytes: int | None = None
-) -> DataFrame:
+def write_clustered(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
     """Write ``rows`` in the order of the columns ``by``, unless ``path`` exists; read them back.
 
-    Give ``expected_bytes`` where the rows come from an explode, which Spark's estimate overlooks.
+    Choosing the ranges reads ``rows`` once more, so they should be cheap to reread.
     """
     spark = rows.sparkSession
-    file_count = max(MIN_FILES, (expected_bytes or estimated_bytes(rows)) // TARGET_FILE_BYTES)
+    file_count = max(MIN_FILES, estimated_bytes(rows) // TARGET_FILE_BYTES)
     # The tie-breaker lets one very common value, or one row's many copies, span several files.
     tie_breaker = F.xxhash64(F.spark_partition_id(), "*")
     ordered = (
@@ -33,5 +36,27 @@ def write_clustered(
         .drop("_tie")
         .sortWithinPartitions(*by)
     )
-    write_once(spark, path, ordered.write.options(compression="zstd").parquet)
+    options = {"compression": "zstd", "parquet.page.row.count.limit": PAGE_ROWS}
+    write_once(spark, path, ordered.write.options(**options).parquet)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _any_of(column: str, values: Sequence) -> Column:
+    """Parquet skips pages by each equality, but by only the two ends of an IN list."""
+    if len(values) < 2:
+        return F.col(column).isin(values)
+    half = len(values) // 2
+    return _any_of(column, values[:half]) | _any_of(column, values[half:])
+
+
+def look_up(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with a row of ``wanted`` in all its columns.
+
+    If ``rows`` is stored in the order of the first of them, and few values of that are wanted, the
+    scan skips all but their pages. Otherwise it reads on, and the result is the same.
+    """
+    wanted, first = materialize(wanted.distinct(), "wanted"), wanted.columns[0]
+    values = [value for (value,) in wanted.select(first).distinct().take(MAX_PUSHED_VALUES + 1)]
+    if len(values) <= MAX_PUSHED_VALUES:
+        rows = rows.where(_any_of(first, values))
+    return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)

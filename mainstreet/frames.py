@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -74,9 +75,10 @@ def in_parallel(
 ) -> dict[Item, Result]:
     """Submit the independent Spark jobs of ``work(item)`` side by side; results by item."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        # Each call gets its own copy of the caller's job group and scheduler pool.
+        # Each call gets its own copy of the caller's job group, scheduler pool and scratch scope.
         running = {
-            item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
         }
         return {item: future.result() for item, future in running.items()}
 

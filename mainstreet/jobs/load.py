@@ -5,6 +5,7 @@ mistake, adds only what is still missing. Keys are not checked here; see ``jobs.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ def traced(store: Store, table: str) -> Table:
     return store.table(table, extended(TABLES[table], file_name=TEXT))
 
 
-def _batch(delivery: str, feed: Feed) -> str:
+def batch_name(delivery: str, feed: Feed) -> str:
+    """The batch under which a feed of a delivery is stored."""
     return f"{delivery}.{feed.name}"
 
 
@@ -51,20 +53,27 @@ def load_feed(
     trace: bool = False,
 ) -> None:
     """Quarantine a feed's bad lines and append the rest to its tables, or to ``tables`` only."""
-    batch = _batch(delivery, feed)
+    batch = batch_name(delivery, feed)
     with cached(feeds.parse_feed(lines, feed)) as parsed:
 
         def append(name: str) -> None:
-            target = traced(store, name) if trace else store.table(name)
+            own = store.copy_from_base(name)
+            target = traced(store, name) if trace else own
             target.append(feeds.table_rows(parsed, feed, name, keep=["file_name"]), batch)
 
         quarantine(store).append(feeds.bad_lines(parsed), batch)
         in_parallel(store.spark, append, feed.tables if tables is None else tables)
 
 
-def load_delivery(lines: DataFrame, store: Store, delivery: str, trace: bool = False) -> None:
-    """Load all five feeds side by side."""
-    in_parallel(store.spark, lambda f: load_feed(lines, f, store, delivery, trace=trace), FEEDS)
+def load_delivery(
+    lines: DataFrame, store: Store, delivery: str, trace: bool = False, iso_times: bool = False
+) -> None:
+    """Load all five feeds side by side. ``iso_times`` admits other spellings; see ``Feed``."""
+
+    def load(feed: Feed) -> None:
+        load_feed(lines, replace(feed, iso_times=iso_times), store, delivery, trace=trace)
+
+    in_parallel(store.spark, load, FEEDS)
 
 
 def validate_delivery(lines: DataFrame, store: Store, delivery: str) -> DataFrame:
@@ -89,11 +98,11 @@ def load_in_steps(lines: DataFrame, store: Store, delivery: str) -> Iterator[str
     for feed in FEEDS:
         if feed.name in finished:
             continue
-        batch = _batch(delivery, feed)
+        batch = batch_name(delivery, feed)
         with cached(feeds.parse_feed(lines, feed)) as parsed:
             quarantine(store).append(feeds.bad_lines(parsed), batch)
             for name in feed.tables:
-                if store.table(name).append(feeds.table_rows(parsed, feed, name), batch):
+                if store.copy_from_base(name).append(feeds.table_rows(parsed, feed, name), batch):
                     yield name
         files.make_folder(store.spark, f"{store.root}/_finished/{delivery}/{feed.name}")
 
@@ -112,7 +121,9 @@ def _file_verdicts(parsed: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def load_whole_files(lines: DataFrame, store: Store, delivery: str) -> DataFrame:
+def load_whole_files(
+    lines: DataFrame, store: Store, delivery: str, iso_times: bool = False
+) -> DataFrame:
     """Load each file all or nothing: one bad line refuses it. Return the log of the files.
 
     The verdicts are stored in the table ``file_log`` before any row is.
@@ -120,15 +131,15 @@ def load_whole_files(lines: DataFrame, store: Store, delivery: str) -> DataFrame
     log = store.table("file_log", FILE_LOG)
 
     def load(feed: Feed) -> DataFrame:
-        batch = _batch(delivery, feed)
-        with cached(feeds.parse_feed(lines, feed)) as parsed:
+        batch = batch_name(delivery, feed)
+        with cached(feeds.parse_feed(lines, replace(feed, iso_times=iso_times))) as parsed:
             log.append(_file_verdicts(parsed, feed), batch)
             quarantine(store).append(feeds.bad_lines(parsed), batch)
             verdicts = log.read_batch(batch)
             refused = verdicts.where("status = 'refused'").select("file_name")
             accepted = skew_join(parsed, refused, ["file_name"], "left_anti")
             for name in feed.tables:
-                store.table(name).append(feeds.table_rows(accepted, feed, name), batch)
+                store.copy_from_base(name).append(feeds.table_rows(accepted, feed, name), batch)
         return verdicts
 
     return union_all(in_parallel(store.spark, load, FEEDS).values())

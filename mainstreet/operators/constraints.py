@@ -14,13 +14,14 @@ class ConstraintError(RuntimeError):
     """Rows break a rule that a job cannot go on without."""
 
 
-def _any_null(key: Sequence[str]) -> Column:
+def any_null(key: Sequence[str]) -> Column:
+    """Whether the key holds a null."""
     return F.expr(" OR ".join(f"{name} IS NULL" for name in key))
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that hold a null or repeat, with their ``row_count`` and ``problem``."""
-    problem = F.when(_any_null(key), "null_key").when(F.col("row_count") > 1, "duplicate")
+    problem = F.when(any_null(key), "null_key").when(F.col("row_count") > 1, "duplicate")
     counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
     return counted.withColumn("problem", problem).where("problem IS NOT NULL")
 
@@ -46,20 +47,26 @@ def require_parents(child: DataFrame, column: str, parent: DataFrame, parent_col
         raise ConstraintError(f"{column} {example.missing_value!r} has no parent row")
 
 
-def flag_orphans(
-    child: DataFrame, column: str, parent: DataFrame, parent_column: str, flag: str
+def missing_parents(
+    batch: DataFrame, column: str, parent: DataFrame, parent_column: str
 ) -> DataFrame:
-    """Every child row, with the boolean ``flag``: whether the parent lacks its non-null value."""
-    known = parent.select(F.col(parent_column).alias(column)).distinct()
-    matched = skew_join(child, known.withColumn("_known", F.lit(True)), [column], "left")
-    return matched.selectExpr(*child.columns, f"{column} IS NOT NULL AND _known IS NULL AS {flag}")
+    """The distinct non-null values of ``column`` that the parent lacks, for a batch of new rows.
+
+    The parent is first cut down to the batch's values. So however large it is, it is only scanned
+    and not shuffled while these fit a broadcast.
+    """
+    values = materialize(batch.select(column).dropna().distinct(), "batch-values")
+    known = parent.select(F.col(parent_column).alias(column)).join(values, column, "left_semi")
+    return materialize(values.join(known, column, "left_anti"), "missing-values")
 
 
 def orphans_per_batch(
     child: DataFrame, batch: str, column: str, parent: DataFrame, parent_column: str
 ) -> DataFrame:
     """For each value of the column ``batch``, its ``batch_rows`` and ``orphan_rows``."""
-    flagged = flag_orphans(child.select(batch, column), column, parent, parent_column, "_orphan")
+    missing = missing_parents(child, column, parent, parent_column)
+    marked = missing.withColumn("_orphan", F.lit(True))
+    flagged = skew_join(child.select(batch, column), marked, [column], "left")
     return flagged.groupBy(batch).agg(
         F.count("*").alias("batch_rows"), F.count_if("_orphan").alias("orphan_rows")
     )
@@ -100,6 +107,6 @@ def enforce_key(
     are found by row number, not by key, so they stay spread however many share a key.
     """
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    winners = top_per_group(numbered.where(~_any_null(key)), key, prefer, 1).drop("position")
+    winners = top_per_group(numbered.where(~any_null(key)), key, prefer, 1).drop("position")
     kept = materialize(winners, "kept")
     return kept.drop("_row"), numbered.join(kept, "_row", "left_anti").drop("_row")

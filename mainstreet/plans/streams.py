@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mainstreet.frames import union_labelled
 from mainstreet.jobs import load, publish
-from mainstreet.plans._workspace import read_table, working_copy
+from mainstreet.plans._workspace import empty_store, read_table, working_copy
 from mainstreet.schema import TABLES
 from mainstreet.sources.store import Store
 from mainstreet.streaming import reports, tables
@@ -27,7 +27,8 @@ def _streamed(
 
 def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that each delivered file gave to each table and to the quarantine."""
-    store = _streamed(spark, data_dir, tables.load_feeds, "feed_lines")
+    store = empty_store(spark)
+    backfill(tables.load_feeds, read_table(spark, data_dir, "feed_lines"), store)
     targets = {name: load.traced(store, name) for name in TABLES}
     targets["quarantine"] = load.quarantine(store)
     written = {name: table.read_or_empty().select("file_name") for name, table in targets.items()}
@@ -52,7 +53,8 @@ def stream_publish_checked_tips(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_unique_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of business and check-in time once."""
-    store = _streamed(spark, data_dir, tables.append_unique_checkins, "checkin")
+    store = empty_store(spark)
+    backfill(tables.append_unique_checkins, read_table(spark, data_dir, "checkin"), store)
     return store.table("checkin").read_or_empty()
 
 

@@ -6,6 +6,9 @@ lets Spark choose the joins that follow from facts instead of estimates.
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _roots: dict[tuple[str, str], str] = {}
 _roots_lock = threading.Lock()
+_scope: ContextVar[list[OwnedFolder]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,11 +38,26 @@ def _new_folder(spark: SparkSession, label: str) -> OwnedFolder:
     with _roots_lock:
         if key not in _roots:
             _roots[key] = make_temporary_folder(spark, parent)
-    return OwnedFolder(spark, _roots[key], label)
+    folder = OwnedFolder(spark, _roots[key], label)
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at its end all scratch folders made within a ``with`` block."""
+    folders: list[OwnedFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage. What is written there lasts until the application ends."""
+    """An unused path on shared storage. It lasts to the end of the application or its scope."""
     return _new_folder(spark, label).path
 
 

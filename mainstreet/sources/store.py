@@ -72,9 +72,13 @@ class Table:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
         return self._scan([batch.path for batch in self._current()] or [self.path])
 
-    def read_or_empty(self) -> DataFrame:
-        """``read``, with no rows instead of an error while the table awaits its first batch."""
-        return self.read() if self.batches() else small_table(self.spark, [], self.schema)
+    def read_or_empty(self, without: str | None = None) -> DataFrame:
+        """``read``, with no rows instead of an error while the table awaits its first batch.
+
+        Batches whose names start with ``without`` are left out.
+        """
+        paths = [b.path for b in self._current() if not (without and b.name.startswith(without))]
+        return self._scan(paths) if paths else small_table(self.spark, [], self.schema)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
@@ -141,6 +145,6 @@ class Store:
     def copy_from_base(self, name: str) -> Table:
         """This store's own table, ready for appends: filled from the base if it is still empty."""
         table = self.table(name)
-        if self.base:
+        if self.base and files.holds_data(self.spark, self.base._holder(name).path):
             table.create(self.base.read(name))
         return table

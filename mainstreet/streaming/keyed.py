@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from mainstreet.operators.ranking import greatest_per_key
+from mainstreet.sources.layout import look_up
 from mainstreet.sources.store import Store, Table
 from mainstreet.streaming.runner import advance_state, for_each_batch
 
@@ -22,7 +23,8 @@ class KeyedTable:
 
     A merge writes only the changed rows, so its cost does not grow with the table, and reading
     picks each key's current row. Every ``compact_after`` merges the table is rewritten without
-    the superseded rows.
+    the superseded rows. Rows are stored in the order of their keys, so looking up a few of them
+    skips most files and pages.
     """
 
     name: str
@@ -39,15 +41,16 @@ class KeyedTable:
         """The current rows, or just those whose key occurs in ``only``."""
         rows = self.table(store).read_or_empty()
         if only is not None:
-            rows = rows.join(only.select(*self.keys), list(self.keys), "left_semi")
+            rows = look_up(rows, only.select(*self.keys))
         return greatest_per_key(rows, self.keys, self.version).drop(BATCH_NUMBER)
 
     def merge(self, store: Store, changes: DataFrame, batch: str) -> bool:
         """Merge ``changes``; an older version never wins. False if ``batch`` is already in."""
         table = self.table(store)
-        merged = table.append(changes, batch)
+        merged = table.append(changes.sortWithinPartitions(*self.keys), batch)
         if len(table.batches()) > self.compact_after:
-            table.replace(greatest_per_key(table.read(), self.keys, self.version), f"{batch}.all")
+            current = greatest_per_key(table.read(), self.keys, self.version)
+            table.replace(current.orderBy(*self.keys), f"{batch}.all")
         return merged
 
     def follow(self, store: Store, aggregate: DataFrame) -> DataStreamWriter:

@@ -15,7 +15,7 @@ from mainstreet.functions.text import contains_any
 from mainstreet.operators import feeds, holidays, questions
 from mainstreet.operators.cohort import STANDARD_STUDY, Study
 from mainstreet.schema import BIGINT, DOUBLE, INTEGER, RATING, TEXT, TIME, columns
-from mainstreet.sources.scratch import LoopState
+from mainstreet.sources.scratch import materialize
 from mainstreet.sources.store import Store
 from mainstreet.streaming.keyed import BATCH_NUMBER, KeyedTable
 from mainstreet.streaming.runner import for_each_batch
@@ -96,7 +96,7 @@ def track_daily_reviews(lines: DataFrame, store: Store) -> DataStreamWriter:
 
 def _replacements(arrived: DataFrame, store: Store) -> DataFrame:
     """The business versions that start to count, with ``sign`` 1, and that stop, with -1."""
-    latest = feeds.latest_lines(arrived, "business_id")
+    latest = materialize(feeds.latest_lines(arrived, "business_id"), "latest-lines")
     version = f"struct({', '.join(COUNTED_BUSINESSES.schema.names)})"
     counted = COUNTED_BUSINESSES.read(store, only=latest)
     return (
@@ -126,13 +126,12 @@ def track_category_support(
 
     A new version of a business withdraws the counts of the one that it replaces.
     """
-    saved = LoopState("business-versions")
 
     def write(arrived: DataFrame, batch: str, number: int) -> None:
-        versions = saved.save(_replacements(arrived, store))
+        versions = materialize(_replacements(arrived, store), "business-versions")
         changes = _support_changes(versions, study)
         counts = (
-            union_all([changes, CATEGORY_SUPPORT.read(store, only=changes.distinct())])
+            union_all([changes, CATEGORY_SUPPORT.read(store, only=changes)])
             .groupBy(*CATEGORY_SUPPORT.keys)
             .agg(F.sum("support_count").alias("support_count"), F.lit(number).alias(BATCH_NUMBER))
         )

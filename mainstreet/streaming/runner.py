@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from mainstreet.frames import estimated_bytes
 from mainstreet.sources import files
-from mainstreet.sources.scratch import scratch_path
+from mainstreet.sources.scratch import scratch_path, scratch_scope
 from mainstreet.sources.store import Store
 
 StreamJob = Callable[[DataFrame, Store], DataStreamWriter]
@@ -36,11 +36,17 @@ def for_each_batch(
 
     After a crash Spark repeats the last batch under the same name, which the tables recognise.
     The checkpoint lives in the store, so the two cannot get out of step by being moved apart.
+    A batch leaves no scratch folder behind.
     """
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            write(batch, f"{name}-{number}", number)
+
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .foreachBatch(lambda batch, number: write(batch, f"{name}-{number}", number))
+        .foreachBatch(write_batch)
     )
 
 

@@ -11,13 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from mainstreet.frames import cached
 from mainstreet.jobs import load, publish
 from mainstreet.operators import feeds
-from mainstreet.operators.constraints import flag_orphans
+from mainstreet.operators.constraints import missing_parents
+from mainstreet.operators.skew import skew_join
 from mainstreet.schema import BIGINT, TABLES, TEXT, TIME, extended
 from mainstreet.sources import files
 from mainstreet.sources.json_lines import write_documents
+from mainstreet.sources.scratch import materialize
 from mainstreet.sources.store import Store, Table
 from mainstreet.streaming.keyed import KeyedTable
-from mainstreet.streaming.runner import advance_state, for_each_batch
+from mainstreet.streaming.runner import for_each_batch
 
 # A business that was never delivered has no line, which makes it the oldest version.
 CURRENT_BUSINESS = KeyedTable(
@@ -53,7 +55,9 @@ def append_unique_checkins(checkins: DataFrame, store: Store) -> DataStreamWrite
 
     No watermark can bound that, so every pair stays in the state store. An aggregate holds it and
     not ``dropDuplicates``, because an aggregate folds a flood of copies before the shuffle.
+    Check-ins that the table has from elsewhere stay, and their pairs are not appended again.
     """
+    name, table, key = "unique_checkins", store.copy_from_base("checkin"), TABLES["checkin"].names
     # In a stream the current time is that of the batch, and is the same when a batch is repeated.
     first_seen_now = (
         checkins.dropna()
@@ -64,10 +68,12 @@ def append_unique_checkins(checkins: DataFrame, store: Store) -> DataStreamWrite
     )
 
     def write(new: DataFrame, batch: str, _number: int) -> None:
-        if not store.table("checkin").append(new, batch):
-            advance_state(new)
+        # Storing the pairs saves the batch's state, and lets a small batch be the broadcast side.
+        pairs = materialize(new.select(*key), "new-checkins")
+        stored = table.read_or_empty(without=f"{name}-").join(pairs, key, "left_semi")
+        table.append(pairs.join(stored.distinct(), key, "left_anti"), batch)
 
-    return for_each_batch(first_seen_now, store, "unique_checkins", write)
+    return for_each_batch(first_seen_now, store, name, write)
 
 
 def collections_folder(store: Store) -> str:
@@ -85,11 +91,14 @@ def publish_checked_tips(tips: DataFrame, store: Store) -> DataStreamWriter:
     folder = f"{collections_folder(store)}/{publish.TIP.name}"
     files.make_folder(store.spark, folder)
     status = "IF(no_business, 'unknown_business', IF(no_user, 'unknown_user', NULL)) AS status"
+    parents = {"no_business": ("business_id", "business"), "no_user": ("user_id", "user_table")}
 
     def write(arrived: DataFrame, batch: str, _number: int) -> None:
-        business, users = store.read("business"), store.read("user_table")
-        flagged = flag_orphans(arrived, "business_id", business, "business_id", "no_business")
-        flagged = flag_orphans(flagged, "user_id", users, "user_id", "no_user")
+        flagged = arrived
+        for flag, (column, parent) in parents.items():
+            missing = missing_parents(arrived, column, store.read(parent), column)
+            marked = missing.withColumn(flag, F.lit(True))
+            flagged = skew_join(flagged, marked, [column], "left", like=arrived)
         with cached(flagged.selectExpr(*arrived.columns, status)) as checked:
             valid = checked.where("status IS NULL").drop("status")
             write_documents(valid, f"{folder}/{batch}", explicit_nulls=False)

@@ -6,9 +6,22 @@ from pyspark.errors import StreamingQueryException
 from mainstreet.plans import streams, streams_sql
 from mainstreet.schema import BIGINT, FEED_LINES, TABLES, TEXT, columns
 from mainstreet.sources import files
+from mainstreet.sources.store import Store
 from mainstreet.streaming import reports, runner, tables
 from mainstreet.streaming.keyed import KeyedTable
-from tests.support import assert_same_rows, at, bag, frame, line_rows, sql_rows, write_parquet
+from tests.support import (
+    assert_same_rows,
+    at,
+    bag,
+    files_in,
+    frame,
+    line_rows,
+    row,
+    session_settings,
+    sql_rows,
+    write_parquet,
+    write_tables,
+)
 
 STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
 
@@ -75,3 +88,35 @@ def test_compaction_drops_only_superseded_rows(spark, store):
     assert not keyed.merge(store, frame(spark, "key string, edition bigint", [("c", 1)]), "batch-0")
     expected = bag([("a", 5), (None, 3), ("b", 1)])
     assert bag(keyed.read(store)) == bag(keyed.table(store).read()) == expected
+
+
+@pytest.mark.parametrize("from_base", [True, False])
+def test_unique_checkins_keep_the_stored_rows_and_double_no_pair(spark, tmp_path, from_base):
+    old, new = (("b", at(f"{year}-01-01")) for year in (2010, 2019))
+    stored = [old, ("b", None)]
+    base = Store(spark, write_tables(tmp_path / "base", checkin=stored))
+    store = Store(spark, f"{tmp_path}/store", base if from_base else None)
+    if not from_base:
+        store.table("checkin").append(base.read("checkin"), "loaded")
+    write_parquet(tmp_path / "inbox" / "0.parquet", "checkin", [old, new])
+    runner.catch_up(tables.append_unique_checkins, f"{tmp_path}/inbox", TABLES["checkin"], store)
+    assert bag(store.read("checkin")) == bag([*stored, new])
+
+
+def test_a_feed_stream_keeps_the_rows_of_its_base(spark, tmp_path):
+    stored = {"tip": [row("tip", tip_text="old")], "checkin": [("b", None)]}
+    store = Store(spark, f"{tmp_path}/store", Store(spark, write_tables(tmp_path / "base", **stored)))
+    write_parquet(tmp_path / "inbox" / "0.parquet", "feed_lines", line_rows("tip", {"text": "new"}))
+    runner.catch_up(tables.load_feeds, f"{tmp_path}/inbox", FEED_LINES, store)
+    assert bag(store.read("tip")) == bag([*stored["tip"], row("tip", tip_text="new")])
+    assert bag(store.read("checkin")) == bag(stored["checkin"])
+
+
+def test_a_batch_of_tips_leaves_no_scratch_table(spark, awkward_dir, tmp_path, hot_key_paths):
+    store = Store(spark, f"{tmp_path}/store", Store(spark, awkward_dir))
+    write_parquet(tmp_path / "inbox" / "0.parquet", "tip", [row("tip", business_id="gone")] * 50)
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": f"{tmp_path}/shared"}):
+            runner.catch_up(tables.publish_checked_tips, f"{tmp_path}/inbox", TABLES["tip"], store)
+    assert tables.refused_tips(store).read().count() == 50
+    assert (tmp_path / "shared").exists() and not files_in(tmp_path / "shared")

@@ -16,6 +16,7 @@ from mainstreet.operators.nesting import nest
 from mainstreet.operators.pruning import prune_columns
 from mainstreet.schema import PRIMARY_KEYS, TABLES, extended
 from mainstreet.sources import json_lines
+from mainstreet.sources.scratch import materialize
 from mainstreet.sources.store import Store
 
 
@@ -36,9 +37,11 @@ class Collection:
         }
         return extended(TABLES[self.table], **arrays)
 
-    def build(self, store: Store) -> DataFrame:
-        """The documents, from the tables as they are now."""
+    def build(self, store: Store, only: DataFrame | None = None) -> DataFrame:
+        """The documents, from the tables as they are now; with ``only``, those of its ids."""
         rows = store.read(self.table)
+        if only is not None:
+            rows = materialize(rows.join(only, only.columns, "left_semi"), "chosen-parents")
         if not self.arrays:
             return rows
         (key,) = PRIMARY_KEYS[self.table]
@@ -89,6 +92,7 @@ def publish(
     export_folder: str,
     folder: str,
     documents_per_file: int = json_lines.DOCUMENTS_PER_FILE,
+    collections: Sequence[Collection] = COLLECTIONS,
 ) -> None:
     """Copy an export to ``folder`` without nulls or empty arrays, in files of bounded size."""
 
@@ -100,7 +104,7 @@ def publish(
             documents_per_file=documents_per_file,
         )
 
-    in_parallel(spark, write, COLLECTIONS)
+    in_parallel(spark, write, collections)
 
 
 def restore(folder: str, store: Store) -> None:

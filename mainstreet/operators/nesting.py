@@ -3,43 +3,53 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainstreet.operators.skew import SHARD, HotKeys
+from mainstreet.operators.skew import SHARD, HotKeys, fits_broadcast, rows_per_task
 
-# About 250 MB of ids. A Spark row ends at 2 GB.
-MAX_ELEMENTS = 10_000_000
+# Spark cannot hold a larger row.
+MAX_ROW_BYTES = 2_000_000_000
 
 
-def nest(
-    parent: DataFrame,
-    key: str,
-    children: Mapping[str, DataFrame],
-    max_elements: int = MAX_ELEMENTS,
-) -> DataFrame:
+def _boxed(rows: DataFrame, key: str, name: str) -> DataFrame:
+    (value,) = rows.drop(key).columns
+    # A struct keeps a null value from being dropped by collect_list.
+    size = f"8L + zeroifnull(octet_length(string({value}))) AS _bytes"
+    return rows.selectExpr(key, f"struct({value} AS value) AS {name}", size)
+
+
+def nest(parent: DataFrame, key: str, children: Mapping[str, DataFrame]) -> DataFrame:
     """Add to each parent row one array per child table.
 
     ``children`` maps an array's name to a table of ``key`` and one value column. The array holds
     the values of all rows with the parent's key, sorted, with repeats and nulls. It is null if
-    there is no such row. The children are stacked and grouped once, so they never multiply.
+    there is no such row. The children are stacked and grouped together, so they never multiply.
 
-    A parent with more child rows than about ``max_elements``, which no single row could hold, is
-    repeated instead: each copy has a share of the arrays, and together they have every element.
+    Orphans are dropped before anything is gathered. The rows of a hot key are gathered in shards
+    by many tasks, and the shards are then concatenated. If they cannot fit one row, the job fails
+    before it tries, and names the key.
     """
-    # A struct keeps a null value from being dropped by collect_list.
-    boxed = [
-        rows.select(key, F.struct(*(c for c in rows.columns if c != key)).alias(name))
-        for name, rows in children.items()
-    ]
+    boxed = (_boxed(rows, key, name) for name, rows in children.items())
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), boxed)
-    stacked, group = stacked.where(f"{key} IS NOT NULL"), [key]
-    if stacked.count() > max_elements:
-        stacked, group = HotKeys(stacked, [key], max_elements).scatter(stacked), [key, SHARD]
-    gathered = stacked.groupBy(*group).agg(*(F.collect_list(n).alias(n) for n in children))
-    arrays = [
-        f"IF(size({name}) > 0, sort_array({name}.{rows.drop(key).columns[0]}), NULL) AS {name}"
-        for name, rows in children.items()
-    ]
-    nested = parent.join(gathered.selectExpr(key, *arrays), key, "left")
-    return nested.select(*parent.columns, *children)
+    stacked, owners, group = stacked.where(f"{key} IS NOT NULL"), parent.select(key), [key]
+    if not fits_broadcast(stacked):
+        hot = HotKeys(stacked, [key], rows_per_task(parent.sparkSession))
+        if hot.found:
+            stacked, owners, group = hot.scatter(stacked), hot.replicate(owners), [key, SHARD]
+    shards = (
+        stacked.join(owners, group, "left_semi")
+        .groupBy(*group)
+        .agg(*(F.collect_list(n)["value"].alias(n) for n in children), F.sum("_bytes").alias("_bytes"))
+    )
+    fits = F.sum("_bytes").over(Window.partitionBy(key)) <= MAX_ROW_BYTES
+    refusal = F.format_string(f"the rows of {key} %s do not fit one document", key)
+    whole = (F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in children)
+    gathered = (
+        shards.withColumn("_fits", fits)
+        .where(F.assert_true("_fits", refusal).isNull())
+        .groupBy(key)
+        .agg(*whole)
+        .selectExpr(key, *(f"IF(size({name}) > 0, {name}, NULL) AS {name}" for name in children))
+    )
+    return parent.join(gathered, key, "left").select(*parent.columns, *children)

@@ -4,18 +4,19 @@ Null fields and null array elements go, and so does every array or object that i
 empty, at any depth. Zero, false and empty text stay. Array elements are not themselves pruned.
 """
 
-import json
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from mainstreet.functions.text import quoted
+from mainstreet.operators import json_pruning
 from mainstreet.schema import INTEGER, TEXT, columns
 
 _FIELD = columns(path=TEXT, json_type=TEXT, element_count=INTEGER)
@@ -46,56 +47,13 @@ def prune_columns(documents: DataFrame) -> DataFrame:
 
 
 def _json_pruner() -> Callable[[str], Column]:
-    """An Arrow UDF from JSON text to ``_PRUNED``, or to null for what is not one JSON object.
-
-    Built-in expressions cannot recurse, and they respell numbers. The functions are nested so that
-    they are sent to the executors by value, which therefore need not have this package.
-    """
-    arrow_type = to_arrow_type(_PRUNED)
-
-    class Number(str):
-        """A number as it was written."""
-
-    json_types = {str: "string", Number: "number", bool: "boolean", list: "array"}
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    strictly = {"parse_int": Number, "parse_float": Number, "parse_constant": refuse}
-
-    def written(value: object) -> str:
-        if isinstance(value, dict):
-            entries = [f"{json.dumps(key)}:{written(inner)}" for key, inner in value.items()]
-            return "{" + ",".join(entries) + "}"
-        if isinstance(value, list):
-            return "[" + ",".join(map(written, value)) + "]"
-        return value if isinstance(value, Number) else json.dumps(value)
-
-    def pruned(document: dict, prefix: str, fields: list) -> dict:
-        kept = {}
-        for key, value in document.items():
-            if isinstance(value, dict):
-                value = pruned(value, f"{prefix}{key}.", fields) or None
-            elif isinstance(value, list):
-                value = [element for element in value if element is not None] or None
-            if value is not None:
-                kept[key] = value
-            if kind := json_types.get(type(value)):
-                path = (prefix + key).encode(errors="replace")
-                fields.append((path, kind, len(value) if kind == "array" else None))
-        return kept
-
-    def prune_line(line: str | None) -> tuple[str, list] | None:
-        fields: list = []
-        try:
-            found = json.loads(line or "", **strictly)
-            return (written(pruned(found, "", fields)), fields) if isinstance(found, dict) else None
-        # Spark's own parsers also refuse a line that is nested a thousand levels deep.
-        except (ValueError, RecursionError):
-            return None
+    """An Arrow UDF from JSON text to ``_PRUNED``, or to null for what is not one JSON object."""
+    # Its code travels with the job, so the executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(json_pruning)
+    prune, arrow_type = json_pruning.pruned_document, to_arrow_type(_PRUNED)
 
     def prune_lines(lines: pa.Array) -> pa.Array:
-        return pa.array([prune_line(line) for line in lines.to_pylist()], arrow_type)
+        return pa.array([prune(line) for line in lines.to_pylist()], arrow_type)
 
     # Marked so that Catalyst does not run it a second time for a filter on its result.
     return F.arrow_udf(prune_lines, _PRUNED).asNondeterministic()

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from mainstreet.frames import union_labelled
 from mainstreet.functions.arrays import joined
-from mainstreet.jobs import publish
+from mainstreet.jobs import publish, refresh
 from mainstreet.operators import pruning
 from mainstreet.operators.comparing import difference_totals, row_differences
-from mainstreet.plans._workspace import empty_store, feed_lines
+from mainstreet.plans._workspace import DELIVERY, empty_store, feed_lines, working_copy
 from mainstreet.schema import INTEGER, RATING, TABLES, TEXT, TIME, columns
 from mainstreet.sources.scratch import materialize, scratch_path
 from mainstreet.sources.store import Store
@@ -40,9 +40,9 @@ def _export(spark: SparkSession, data_dir: str, *collections: publish.Collection
     return folder
 
 
-def _publication(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_path(spark, "collections")
-    publish.publish(spark, _export(spark, data_dir, *publish.COLLECTIONS), folder)
+def _publication(spark: SparkSession, data_dir: str, *collections: publish.Collection) -> str:
+    folder, collections = scratch_path(spark, "collections"), collections or publish.COLLECTIONS
+    publish.publish(spark, _export(spark, data_dir, *collections), folder, collections=collections)
     return folder
 
 
@@ -90,6 +90,16 @@ def publish_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.field_counts(spark, _publication(spark, data_dir)).drop("null_count")
 
 
+def publish_changed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish businesses and users, merge the delivery, and republish only those that changed."""
+    published = _publication(spark, data_dir, *refresh.KEYED_COLLECTIONS)
+    lines, store = feed_lines(spark, data_dir), working_copy(spark, data_dir)
+    changes = scratch_path(spark, "changes")
+    report = refresh.publish_changes(lines, store, DELIVERY, published, changes)
+    refresh.apply_changes(spark, published, changes, scratch_path(spark, "collections"))
+    return report.withColumn("changed_fields", joined("changed_fields"))
+
+
 def restore_from_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the tables from the published documents; count the rows that do not come back."""
     stored, restored = Store(spark, data_dir), empty_store(spark)

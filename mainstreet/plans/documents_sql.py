@@ -105,3 +105,35 @@ described AS (
 SELECT * FROM described
 WHERE json_type NOT IN ('null', 'object') AND element_count IS DISTINCT FROM 0
 """
+
+
+def _changed_documents(collection: str, table: str, **arrays: str) -> str:
+    key = TABLES[table].names[0]
+
+    def documents(prefix: str, owner: str) -> str:
+        lists = ", ".join(
+            f"""(SELECT list({value} ORDER BY {value}) FROM {prefix}{child} c
+                WHERE c.{owner} = p.{owner} AND {value} IS NOT NULL) AS {name}"""
+            for name, child in arrays.items()
+            for value in TABLES[child].names[1:]
+        )
+        return f"SELECT *, {lists} FROM {prefix}{table} p"
+
+    fields = sorted([*TABLES[table].names, *arrays])
+    differing = ", ".join(f"if(n.{f} IS DISTINCT FROM o.{f}, '{f}', NULL)" for f in fields)
+    return f"""
+        SELECT '{collection}' AS collection, n.{key} AS document_id,
+            if(o.{key} IS NULL, 'inserted', 'replaced') AS change,
+            concat_ws('|', {differing}) AS changed_fields
+        FROM ({documents("new_", "line_id")}) n JOIN latest USING (line_id)
+            LEFT JOIN ({documents("", key)}) o ON o.{key} = n.{key}
+        WHERE changed_fields != ''
+    """
+
+
+PUBLISH_CHANGED_DOCUMENTS = f"""
+WITH {DELIVERY}
+{_changed_documents("Business", "business", categories="business_category")}
+UNION ALL
+{_changed_documents("Users", "user_table", friends="user_friend", elite="user_elite")}
+"""

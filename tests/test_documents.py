@@ -2,18 +2,22 @@
 
 import json
 import math
-from collections import Counter
 from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
+from mainstreet.jobs import publish, refresh
+from mainstreet.jobs.publish import BUSINESS, USERS
+from mainstreet.operators import json_pruning, nesting
 from mainstreet.operators.nesting import nest
 from mainstreet.operators.pruning import prune_columns, prune_json
 from mainstreet.sources.json_lines import read_documents, write_documents
-from tests.support import at, bag, documents_in, frame
+from mainstreet.sources.store import Store
+from tests.support import at, bag, documents_in, frame, lines, plan_of, row, write_tables
 
 
 def test_nesting_keeps_repeats_and_nulls_and_does_not_multiply(spark):
@@ -25,14 +29,55 @@ def test_nesting_keeps_repeats_and_nulls_and_does_not_multiply(spark):
     )
 
 
-def test_a_list_too_long_for_one_document_continues_in_others(spark):
-    parent = frame(spark, "id string", [("hot",), ("cold",)])
-    children = [("hot", n) for n in range(1_000)] + [("cold", 1), ("cold", 2)]
-    values = {"numbers": frame(spark, "id string, n int", children)}
-    documents = nest(parent, "id", values, max_elements=100).collect()
-    assert Counter((key, n) for key, numbers in documents for n in numbers) == Counter(children)
-    assert max(len(numbers) for _, numbers in documents) < 150
-    assert ("cold", [1, 2]) in documents
+def test_a_parent_whose_children_span_shards_is_one_document(spark, tmp_path, hot_key_paths):
+    friends = [("hot", f"f{n:04d}") for n in range(1_000)] + [("cold", "a")]
+    tables = {
+        "user_table": [row("user_table", user_id=user) for user in ("cold", "hot")],
+        "user_friend": friends + [("unknown", "a")] * 500,
+        "user_elite": [("hot", 2018)],
+    }
+    documents = USERS.build(Store(spark, write_tables(tmp_path, **tables)))
+    assert bag(documents.select("user_id", "friends", "elite")) == bag(
+        [("cold", ["a"], None), ("hot", [friend for _, friend in friends[:-1]], [2018])]
+    )
+    assert "_shard" in plan_of(documents)
+    assert bag(USERS.tables(documents)["user_table"]) == bag(tables["user_table"])
+
+
+def test_a_document_that_cannot_fit_a_row_fails_by_name(spark, monkeypatch):
+    monkeypatch.setattr(nesting, "MAX_ROW_BYTES", 1_000)
+    children = {"numbers": frame(spark, "id string, n int", [("hot", n) for n in range(200)])}
+    assert nest(frame(spark, "id string", [("cold",)]), "id", children).collect() == [("cold", None)]
+    with pytest.raises(SparkRuntimeException, match="id hot do not fit"):
+        nest(frame(spark, "id string", [("hot",)]), "id", children).collect()
+
+
+def test_only_changed_documents_are_published_and_applying_them_is_idempotent(spark, tmp_path):
+    names = {"same": "A", "renamed": "B", "untouched": "C"}
+    base = write_tables(
+        tmp_path / "base",
+        business=[row("business", business_id=key, name=name) for key, name in names.items()],
+        business_category=[("same", "x"), ("same", None), ("same", "y"), ("renamed", "x")],
+    )
+    store = Store(spark, f"{tmp_path}/store", Store(spark, base))
+    delivered = [
+        {"business_id": "same", "name": "A", "categories": "y, x"},
+        {"business_id": "renamed", "name": "b", "categories": "x, x"},
+        {"business_id": "new", "stars": 4},
+    ]
+    publish.export(store, f"{tmp_path}/export")
+    publish.publish(spark, f"{tmp_path}/export", f"{tmp_path}/0")
+    report = refresh.publish_changes(
+        lines(spark, "business", *delivered), store, "april", f"{tmp_path}/0", f"{tmp_path}/changes"
+    )
+    assert bag(report.drop("collection")) == bag(
+        [("renamed", "replaced", ["categories", "name"]), ("new", "inserted", ["business_id", "stars"])]
+    )
+    assert len(documents_in(tmp_path / "changes")) == 2
+    for step in range(2):
+        before, after = (f"{tmp_path}/{number}" for number in (step, step + 1))
+        refresh.apply_changes(spark, before, f"{tmp_path}/changes", after)
+        assert bag(BUSINESS.read(spark, after)) == bag(prune_columns(BUSINESS.build(store)))
 
 
 def test_typed_pruning_reaches_every_depth(spark, tmp_path):
@@ -81,6 +126,26 @@ def test_schemaless_pruning_goes_deep_and_is_idempotent(spark):
     assert pruned_texts(spark, pruned) == pruned
 
 
+@pytest.mark.parametrize("depth", [990, 20_000])
+def test_no_document_is_too_deep_to_prune(spark, depth):
+    def nested(innermost):
+        return '{"a":' * depth + innermost + "}" * depth
+
+    assert pruned_texts(spark, [nested("[1,null]"), nested("null")]) == [nested("[1]"), "{}"]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*'{}[]:, 0-.e"\\', '"k"', '"k":', "1", "null"]), max_size=7))
+def test_the_pruner_takes_exactly_what_a_json_parser_takes(tokens):
+    text = '{"a":' + "".join(tokens) + "}"
+    found = json_pruning.pruned_document(text)
+    try:
+        expected = without_nulls(json.loads(text))
+    except ValueError:
+        expected = None
+    assert (found and json.loads(found[0])) == expected
+
+
 def test_surviving_values_keep_their_order_and_spelling(spark):
     kept = '{"z":4.0,"y":{"b":1e400,"a":-0.10},"\\ud83d":["\\udc00",[null]]}'
     assert pruned_texts(spark, [kept[:-1] + ',"gone":null}', '{"a":NaN}', None]) == [kept]

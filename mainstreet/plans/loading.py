@@ -11,7 +11,6 @@ from mainstreet.jobs import load
 from mainstreet.jobs.ingest import ingest
 from mainstreet.operators import feeds, questions
 from mainstreet.operators.ranking import first_rows
-from mainstreet.operators.skew import skew_join
 from mainstreet.plans._workspace import DELIVERY, empty_store, feed_lines
 from mainstreet.schema import TABLES
 from mainstreet.sources.feed_files import read_feed_files, write_feed_files
@@ -93,19 +92,8 @@ def load_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files all or nothing, and give the verdict on each."""
-    store = empty_store(spark)
     lines = read_feed_files(spark, _unpacked_delivery(spark, data_dir))
-    log = load.load_whole_files(lines, store, DELIVERY)
-    # The log counts lines within the unpacked files. The delivery's own ids are found by text.
-    line = ["feed", "file_name", "raw_line"]
-    bad_text = load.quarantine(store).read().select(*line).distinct()
-    first_bad = (
-        skew_join(feed_lines(spark, data_dir), bad_text, line, "left_semi")
-        .groupBy("feed", "file_name")
-        .agg(F.min("line_id").alias("first_bad_line_id"))
-    )
-    renumbered = log.drop("first_bad_line_id").join(first_bad, ["feed", "file_name"], "left")
-    return renumbered.select(*load.FILE_LOG.names)
+    return load.load_whole_files(lines, empty_store(spark), DELIVERY)
 
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstreet.frames import union_labelled
-from mainstreet.jobs import load, merge
+from mainstreet.jobs import keyed_load, load, merge
 from mainstreet.operators import feeds
 from mainstreet.operators.comparing import column_changes, rows_per_key
 from mainstreet.plans._workspace import DELIVERY, empty_store, feed_lines, read_table, working_copy
@@ -29,6 +29,12 @@ def append_checkins_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.withColumn("table_rows", F.lit(store.read("checkin").count()).cast("bigint"))
 
 
+def append_keyed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the delivered files that keep every primary key; give the verdict on each."""
+    lines, store = feed_lines(spark, data_dir), working_copy(spark, data_dir)
+    return keyed_load.append_keyed(lines, store, DELIVERY)
+
+
 def _upsert(
     spark: SparkSession, data_dir: str, feed: feeds.Feed, child_counts: Mapping[str, str]
 ) -> DataFrame:
@@ -79,13 +85,15 @@ def merge_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_whole_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole merge job and count each table's rows before and after."""
     store = working_copy(spark, data_dir)
+    before = {name: store.read(name) for name in TABLES}
+    merge.merge_delivery(feed_lines(spark, data_dir), store, DELIVERY)
 
-    def every_row() -> DataFrame:
-        return union_labelled({name: store.read(name).select() for name in TABLES}, "table_name")
+    # An ungrouped aggregate, so that an empty table gets its row too.
+    def counts(name: str) -> DataFrame:
+        rows = union_labelled({"before": before[name], "after": store.read(name)}, "phase")
+        return rows.selectExpr(*(f"count_if(phase = '{p}') AS rows_{p}" for p in ("before", "after")))
 
-    before = every_row()
-    merge.merge_delivery(feed_lines(spark, data_dir), store, DELIVERY)
-    return rows_per_key({"rows_before": before, "rows_after": every_row()}, "table_name")
+    return union_labelled({name: counts(name) for name in TABLES}, "table_name")
 
 
 def preview_delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:

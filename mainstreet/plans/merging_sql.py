@@ -107,7 +107,7 @@ _ROW_COUNTS = " UNION ALL ".join(
     for table, after in _ROWS_AFTER.items()
 )
 
-MERGE_WHOLE_DELIVERY = f"WITH {DELIVERY} FROM ({_ROW_COUNTS}) WHERE rows_before + rows_after > 0"
+MERGE_WHOLE_DELIVERY = f"WITH {DELIVERY} FROM ({_ROW_COUNTS})"
 
 PREVIEW_DELIVERY_CHANGES = f"WITH {DELIVERY} " + " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name,

@@ -1,57 +1,107 @@
 """Delivered JSON Lines files, read as unparsed lines so that a bad line can be kept as it came."""
 
+import logging
+import re
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainstreet.frames import union_labelled
+from mainstreet.frames import small_table, union_all
 from mainstreet.schema import FEED_LINES, FEED_NAMES
 from mainstreet.sources import files
 
+log = logging.getLogger(__name__)
+
+# The names of each feed's files within one folder. A name may also be that of a folder of parts.
+Manifest = Mapping[str, Sequence[str]]
+
 # monotonically_increasing_id keeps a row's position in its partition in the low 33 bits.
-_POSITION_BITS = (1 << 33) - 1
+_POSITION = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
 _MODIFIED = "CAST(_metadata.file_modification_time AS timestamp_ntz)"
 
 
-def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the feeds' files in ``folder``, with the columns of ``FEED_LINES``.
+class DeliveryError(ValueError):
+    """A delivery's files are not as stated. It is raised before anything is stored."""
+
+
+def unstated_files(spark: SparkSession, folder: str, manifest: Manifest) -> list[str]:
+    """The files of ``folder`` that ``manifest`` omits. Raises ``DeliveryError`` if it is wrong."""
+    stated = [name for names in manifest.values() for name in names]
+    if unknown := sorted(set(manifest).difference(FEED_NAMES)):
+        raise DeliveryError(f"there are no feeds {unknown}")
+    if len(set(stated)) < len(stated):
+        raise DeliveryError("a file is stated twice")
+    present = set(files.names_in(spark, folder, "[!_.]*"))
+    if absent := sorted(set(stated) - present):
+        raise DeliveryError(f"{folder} lacks the stated files {absent}")
+    return sorted(present.difference(stated))
+
+
+def manifest_by_names(spark: SparkSession, folder: str) -> Manifest:
+    """Give each feed the files that start with its name and then no letter: ``tip-0402.json``."""
+    manifest = {feed: [] for feed in FEED_NAMES}
+    for name in files.names_in(spark, folder):
+        manifest.get(re.match("[A-Za-z]*", name)[0], []).append(name)
+    return manifest
+
 
-    A file's feed is the letters that its name starts with, as in ``business.json`` or
-    ``review-20190402.json``. The layout of ``write_feed_files`` is understood too. Reading one
-    feed opens only that feed's files, and large files are split over tasks.
+def read_stated_files(spark: SparkSession, folder: str, manifest: Manifest) -> DataFrame:
+    """The lines of the stated files, with the columns of ``FEED_LINES``.
+
+    Reading one feed opens only that feed's files, and large files are split over tasks.
 
     ``received_at`` is the file's modification time in UTC. ``line_id`` rises within a file but is
     not the line number, which only a shuffle or a second pass could give. So of two files that
     restate the same id, the one that is to win a merge must have the later modification time.
     """
-    reader = spark.read.option("lineSep", "\n")
-    if files.names_in(spark, folder, "feed=*"):
-        text = reader.schema("value string, feed string, file_name string").text(folder)
-        feed, file_name = F.col("feed"), F.coalesce("file_name", F.lit(""))
-    else:
-        text = reader.text(folder)
-        # The name comes percent-encoded, but a plus sign in it is a plus sign.
-        file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-        feed = F.regexp_extract("_metadata.file_name", "^[A-Za-z]+", 0)
-    position = f"(monotonically_increasing_id() & {_POSITION_BITS})"
-
-    # No filter can pass the row numbering, so each feed is selected before it is numbered.
-    def lines_of(name: str) -> DataFrame:
-        return text.where(feed == name).select(
-            F.expr(f"_metadata.file_block_start + {position} + 1 AS line_id"),
-            file_name.alias("file_name"),
+    path = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?/', '')"
+    name = f"split_part({path}, '/', {files.depth(spark, folder) + 1})"
+
+    # No filter can pass the row numbering, so each feed is read apart.
+    def lines_of(feed: str) -> DataFrame:
+        paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", f"{folder}/{one}") for one in manifest[feed]]
+        return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+            F.expr(f"_metadata.file_block_start + {_POSITION} + 1 AS line_id"),
+            F.lit(feed).alias("feed"),
+            # The name comes percent-encoded, but a plus sign in it is a plus sign.
+            F.expr(f"url_decode(replace({name}, '+', '%2B')) AS file_name"),
             F.expr(f"convert_timezone('UTC', {_MODIFIED}) AS received_at"),
             F.col("value").alias("raw_line"),
         )
 
-    lines = union_labelled({name: lines_of(name) for name in FEED_NAMES}, "feed")
-    return lines.select(*FEED_LINES.names)
+    stated = [lines_of(feed) for feed in manifest if manifest[feed]]
+    return union_all(stated or [small_table(spark, [], FEED_LINES)])
+
+
+def read_feed_files(spark: SparkSession, folder: str, skip_unmatched: bool = False) -> DataFrame:
+    """The lines of the files in ``folder`` that are named for their feeds.
+
+    The layout of ``write_feed_files`` is understood too. Raises ``DeliveryError`` if no file is
+    named for a feed, or if any other file is there. ``skip_unmatched`` only logs such others.
+    """
+    if files.exists(spark, f"{folder}/_numbered"):
+        return spark.read.json(f"{folder}/lines", FEED_LINES, mode="FAILFAST").to(FEED_LINES)
+    manifest = manifest_by_names(spark, folder)
+    unmatched = unstated_files(spark, folder, manifest)
+    if not any(manifest.values()):
+        raise DeliveryError(f"no file of {folder} is named for one of {FEED_NAMES}: {unmatched}")
+    if unmatched and not skip_unmatched:
+        raise DeliveryError(f"these files of {folder} are named for no feed: {unmatched}")
+    if unmatched:
+        log.warning("skipped the files of %s that are named for no feed: %s", folder, unmatched)
+    return read_stated_files(spark, folder, manifest)
 
 
 def write_feed_files(lines: DataFrame, folder: str) -> None:
-    """Unpack a table of delivered lines to ``folder/feed=FEED/file_name=NAME/``.
+    """Unpack a table of delivered lines to JSON Lines files, one folder per feed.
 
-    Each task writes its own part of a file, so a huge file does not pass through one task.
+    Each object carries one line with its id and origin. So the text stays exact, even with a line
+    break or a byte order mark in it, and a huge file need not pass through one task.
     """
-    # To JSON a carriage return means the same as a line feed, but it does not end a line here.
-    text = lines.selectExpr("feed", "file_name", r"replace(raw_line, '\n', '\r') AS value")
-    files.write_once(lines.sparkSession, folder, text.write.partitionBy("feed", "file_name").text)
+
+    def write(path: str) -> None:
+        lines.write.partitionBy("feed").json(f"{path}/lines")
+        files.make_folder(lines.sparkSession, f"{path}/_numbered")
+
+    files.write_once(lines.sparkSession, folder, write)

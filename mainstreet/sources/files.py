@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names from the root of its file system down to ``path``."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
 def names_in(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob ``pattern``; none if there is no folder."""
     system, location = _locate(spark, path)

@@ -9,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from mainstreet.frames import in_parallel
 from mainstreet.jobs import analysis
-from mainstreet.operators import holidays, questions
+from mainstreet.operators import holidays, questions, word_index
 from mainstreet.operators.comparing import MismatchError, verify_copy
 from mainstreet.sources import scratch
-from mainstreet.sources.feed_files import read_feed_files
-from mainstreet.sources.layout import write_clustered
+from mainstreet.sources.feed_files import read_feed_files, write_feed_files
+from mainstreet.sources.layout import PAGE_ROWS, write_clustered
 from mainstreet.sources.store import Store
 from tests.support import at, bag, files_in, frame, plan_of, session_settings, write_tables
 
@@ -139,13 +140,15 @@ def rows_scanned(rows):
     return scan.metrics().apply("numOutputRows").value()
 
 
-@pytest.mark.parametrize("layout", ["{}.json", "feed={}/file_name=a/part-0"])
-def test_reading_one_feed_scans_no_other(spark, tmp_path, layout):
+@pytest.mark.parametrize("unpacked", [False, True])
+def test_reading_one_feed_scans_no_other(spark, tmp_path, unpacked):
     for feed, line_count in (("business", 50), ("tip", 2), ("tips", 7)):
-        path = tmp_path / layout.format(feed)
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text("{}\n" * line_count)
-    tips = read_feed_files(spark, str(tmp_path)).where("feed = 'tip'")
+        (tmp_path / f"{feed}.json").write_text("{}\n" * line_count)
+    delivered = read_feed_files(spark, str(tmp_path), skip_unmatched=True)
+    if unpacked:
+        write_feed_files(delivered, f"{tmp_path}/unpacked")
+        delivered = read_feed_files(spark, f"{tmp_path}/unpacked")
+    tips = delivered.where("feed = 'tip'")
     assert plan_of(tips).count("FileScan") == 1
     assert rows_scanned(tips) == 2
 
@@ -160,6 +163,26 @@ def test_filters_skip_most_of_a_laid_out_copy(spark, sample_dir, tmp_path):
     assert rows_scanned(questions.popular(by_reviews)) < business.count() / 3
 
 
+def test_a_keyword_search_reads_only_the_pages_of_its_words(spark, sample_dir, tmp_path):
+    index = analysis.build_word_index(Store(spark, sample_dir).read("review"), f"{tmp_path}/index")
+    known = analysis.build_word_list(index, f"{tmp_path}/words")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        hits = word_index.search(index, known)
+        beside_hits = rows_scanned(hits) - hits.count()
+    assert beside_hits <= 2 * PAGE_ROWS * hits.select("word").distinct().count()
+    assert beside_hits < index.count() / 5
+
+
+def test_a_scope_removes_only_the_scratch_tables_made_within_it(spark):
+    outside = scratch.materialize(spark.range(3), "outside")
+    with scratch.scratch_scope():
+        made = in_parallel(spark, lambda name: scratch.materialize(outside, name), ["inside"])
+        path = Path(urlparse(made["inside"].inputFiles()[0]).path)
+        assert path.exists()
+    assert not path.parent.exists()
+    assert outside.count() == 3
+
+
 def test_a_layout_spreads_one_hot_value_over_files(spark, tmp_path):
     rows = spark.range(0, 9_000, numPartitions=30).selectExpr("IF(id % 2 = 0, -1, id) AS value")
     verify_copy(rows, write_clustered(rows, str(tmp_path / "copy"), ["value"]))

@@ -1,43 +1,62 @@
-"""Proposed corrections for values that disagree with the rest of their table."""
+"""Proposed corrections for values that disagree with the rest of their table.
+
+No proposal is blank or less tidy than the value that it would replace.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainstreet.operators.skew import skew_join
 
+# What makes a name untidy: stray or unusual white space, no capital, and no small letter.
+_FLAWS = (r"^ | $|  |[\s\p{Z}&&[^ ]]", r"^\P{Lu}*$", r"^\P{Ll}*$")
+
+
+def _letters(column: str) -> Column:
+    return F.regexp_replace(column, r"[^\p{L}\p{N}]", "")
+
+
+def _flaws(column: str) -> Column:
+    return sum(F.col(column).rlike(flaw).cast("int") for flaw in _FLAWS)
+
 
 def spelling_variants(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
-    """The rarer spellings of a name, each with its ``row_count`` and the ``usual_spelling``.
+    """The other spellings of a name, each with its ``row_count`` and the ``usual_spelling``.
 
     Two values spell the same name if they agree on the columns ``within`` and on their letters and
-    digits, whatever the case and the accents. Of equally common spellings the smallest is usual.
+    digits, whatever the case and the accents. The usual one is the most common of the tidiest. If
+    two are level in both, nothing is proposed for that name.
     """
-    letters = F.regexp_replace(column, r"[^\p{L}\p{N}]", "")
-    name = F.struct(*within, F.collate(letters, "UNICODE_CI_AI").alias("letters"))
+    name = F.struct(*within, F.collate(_letters(column), "UNICODE_CI_AI").alias("letters"))
     spellings = (
-        rows.where(letters != "")
+        rows.where(_letters(column) != "")
         .groupBy(*within, column)
         .agg(F.count("*").alias("row_count"))
         .withColumn("_name", name)
     )
-    most_common = F.expr(f"min_by({column}, struct(-row_count, {column})) AS usual_spelling")
-    return (
-        spellings.join(spellings.groupBy("_name").agg(most_common), "_name")
-        .where(f"{column} != usual_spelling")
-        .drop("_name")
+    standing = F.rank().over(Window.partitionBy("_name").orderBy(_flaws(column), F.desc("row_count")))
+    usual = (
+        spellings.withColumn("_standing", standing)
+        .where("_standing = 1")
+        .groupBy("_name")
+        .agg(F.when(F.count("*") == 1, F.min(column)).alias("usual_spelling"))
     )
+    return spellings.join(usual, "_name").where(f"{column} != usual_spelling").drop("_name")
 
 
 def outvoted(rows: DataFrame, lhs: Sequence[str], rhs: str, min_votes: int = 3) -> DataFrame:
-    """The rows whose ``rhs`` is missing or differs from that of most rows with the same ``lhs``.
+    """The rows whose text ``rhs`` is missing or differs from that of most with the same ``lhs``.
 
-    Each gets the ``usual_value`` and its ``votes``. A value needs ``min_votes`` rows and more than
-    half of the non-null ones. A null in ``lhs`` says nothing, so such rows are left alone.
+    Each gets the ``usual_value`` and its ``votes``. A value without a letter or digit is missing.
+    The usual one needs ``min_votes`` rows and more than half of those that are not missing. A null
+    in ``lhs`` says nothing, so such rows are left alone.
     """
+    is_filled = F.coalesce(_letters(rhs) != "", F.lit(False))
     majorities = (
-        rows.dropna(subset=[*lhs, rhs])
+        rows.dropna(subset=lhs)
+        .where(is_filled)
         .groupBy(*lhs, rhs)
         .count()
         .groupBy(*lhs)
@@ -48,4 +67,5 @@ def outvoted(rows: DataFrame, lhs: Sequence[str], rhs: str, min_votes: int = 3)
         )
         .where(f"votes >= {min_votes} AND 2 * votes > _cast")
     )
-    return skew_join(rows, majorities.drop("_cast"), lhs).where(f"NOT {rhs} <=> usual_value")
+    differing = skew_join(rows, majorities.drop("_cast"), lhs).where(f"NOT {rhs} <=> usual_value")
+    return differing.where(~is_filled | (_flaws("usual_value") <= _flaws(rhs)))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainstreet.jobs import audit
+from mainstreet.jobs import audit, cleaning
 from mainstreet.operators import cohort, listings, repairs
-from mainstreet.plans._workspace import read_table, read_tables, working_copy
+from mainstreet.plans._workspace import empty_store, read_table, read_tables, working_copy
 from mainstreet.schema import PRIMARY_KEYS, TABLES
 from mainstreet.sources.store import Store
 
@@ -40,6 +40,11 @@ def enforce_tip_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select(*TABLES["tip"].names, F.zeroifnull("count").alias("dropped_count"))
 
 
+def enforce_store_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a store in which all thirteen keys hold; count each table's rows by their outcome."""
+    return cleaning.clean_store(Store(spark, data_dir), empty_store(spark))
+
+
 def duplicate_business_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The businesses that are listed under more than one id."""
     return listings.duplicate_listings(read_table(spark, data_dir, "business"))

@@ -81,26 +81,70 @@ VALUE_RULE_FAILURES = " UNION ALL ".join(
     for rule, condition in rules.items()
 )
 
-CITY_SPELLING_REPAIRS = r"""
-SELECT state, city, row_count,
-    first(city) OVER (PARTITION BY state, letters ORDER BY row_count DESC, city) AS usual_spelling
-FROM (
-    SELECT state, city, count(*) AS row_count,
-        lower(strip_accents(regexp_replace(city, '[^\p{L}\p{N}]', '', 'g'))) AS letters
-    FROM business GROUP BY state, city
+
+def _flaws(name: str) -> str:
+    return rf"""(
+        ({name} != trim(regexp_replace({name}, '[\s\v\p{{Z}}]+', ' ', 'g'), ' '))::INTEGER
+        + (NOT regexp_matches({name}, '\p{{Lu}}'))::INTEGER
+        + (NOT regexp_matches({name}, '\p{{Ll}}'))::INTEGER
+    )"""
+
+
+_LETTERS = r"regexp_replace(coalesce(city, ''), '[^\p{L}\p{N}]', '', 'g')"
+
+CITY_SPELLING_REPAIRS = f"""
+WITH spellings AS (
+    SELECT state, city, count(*) AS row_count, lower(strip_accents({_LETTERS})) AS letters,
+        rank() OVER (PARTITION BY state, letters ORDER BY {_flaws("city")}, row_count DESC) AS place
+    FROM business WHERE {_LETTERS} != '' GROUP BY state, city
 )
-WHERE letters != ''
-QUALIFY city != usual_spelling
+SELECT state, city, row_count, arg_min(city, place) OVER same_name AS usual_spelling
+FROM spellings
+WINDOW same_name AS (PARTITION BY state, letters)
+QUALIFY place > 1 AND count(*) FILTER (WHERE place = 1) OVER same_name = 1
 """
 
-POSTAL_CODE_CITY_REPAIRS = """
+POSTAL_CODE_CITY_REPAIRS = f"""
 WITH majorities AS (
     SELECT postal_code, city AS usual_value, count(*) AS votes FROM business
-    WHERE postal_code != '' AND city IS NOT NULL
+    WHERE postal_code != '' AND {_LETTERS} != ''
     GROUP BY postal_code, city
     QUALIFY votes >= 3 AND votes > sum(votes) OVER (PARTITION BY postal_code) / 2
 )
 SELECT postal_code, business_id, city, usual_value, votes
 FROM business JOIN majorities USING (postal_code)
-WHERE city IS DISTINCT FROM usual_value
+WHERE {_LETTERS} = '' OR city != usual_value AND {_flaws("usual_value")} <= {_flaws("city")}
+"""
+
+ENFORCE_STORE_KEYS = """
+WITH known_business AS (SELECT business_id FROM business),
+known_user AS (SELECT user_id FROM user_table),
+checked(table_name, key_1, key_2, is_orphan) AS (
+    SELECT 'business', business_id, '', false FROM business
+    UNION ALL SELECT 'user_table', user_id, '', false FROM user_table
+    UNION ALL SELECT 'business_category', (row_number() OVER ())::VARCHAR, '',
+        business_id IS NOT NULL AND business_id NOT IN (FROM known_business) FROM business_category
+    UNION ALL SELECT 'checkin', business_id, checkin_date::VARCHAR,
+        business_id NOT IN (FROM known_business) FROM checkin
+    UNION ALL SELECT 'user_friend', user_id, friend,
+        user_id NOT IN (FROM known_user) OR friend NOT IN (FROM known_user) FROM user_friend
+    UNION ALL SELECT 'user_elite', user_id, elite::VARCHAR,
+        user_id NOT IN (FROM known_user) FROM user_elite
+    UNION ALL SELECT 'tip', tip_text, tip_date::VARCHAR,
+        business_id IS NOT NULL AND business_id NOT IN (FROM known_business)
+        OR user_id IS NOT NULL AND user_id NOT IN (FROM known_user) FROM tip
+),
+outcomes AS (
+    SELECT table_name, CASE WHEN key_1 IS NULL OR key_2 IS NULL THEN 'null_key'
+        WHEN is_orphan THEN 'orphan'
+        WHEN row_number() OVER (PARTITION BY table_name, key_1, key_2, is_orphan) = 1 THEN 'kept'
+        ELSE 'duplicate' END AS outcome, 1 AS one
+    FROM checked
+)
+SELECT table_name, outcome, count(one) AS row_count
+FROM unnest(['business', 'business_category', 'user_table', 'user_elite', 'user_friend', 'tip',
+        'checkin']) AS names(table_name)
+    CROSS JOIN unnest(['kept', 'null_key', 'orphan', 'duplicate']) AS kinds(outcome)
+    LEFT JOIN outcomes USING (table_name, outcome)
+GROUP BY ALL
 """

@@ -1,13 +1,17 @@
 """Loading and merging: what is written, and what a second run does. All lines are made up."""
 
 import json
+from collections import Counter, defaultdict
 
 import pytest
 
-from mainstreet.jobs import audit, load, merge
+from mainstreet.jobs import audit, cleaning, keyed_load, load, manifest_load, merge
 from mainstreet.jobs.ingest import ingest
 from mainstreet.operators import feeds
-from mainstreet.schema import CHECKIN_BUSINESS, TABLES
+from mainstreet.plans import loading, loading_sql
+from mainstreet.schema import CHECKIN_BUSINESS, PRIMARY_KEYS, TABLES
+from mainstreet.sources import files
+from mainstreet.sources.feed_files import DeliveryError
 from mainstreet.sources.store import Store
 from tests.support import (
     at,
@@ -18,6 +22,7 @@ from tests.support import (
     line_rows,
     lines,
     row,
+    sql_rows,
     write_tables,
 )
 
@@ -148,3 +153,126 @@ def test_kept_and_set_aside_tips_make_up_the_input(spark, awkward_dir, tmp_path)
     set_aside = audit.enforce_tip_key(store, "first")
     assert bag(store.read("tip")) + bag(set_aside) == before
     assert audit.key_report(store).where("table_name = 'tip'").isEmpty()
+
+
+def test_unpacked_lines_keep_their_ids_and_their_exact_text(spark, tmp_path):
+    rows = line_rows("tip", {}, "{\ncut", "{", file_name="broken", first_id=10)
+    rows += line_rows("tip", "\ufeff{}", file_name="marked")
+    rows += line_rows("tip", "{\n}", file_name="a/b=c")
+    log = loading.load_files_strict(spark, write_tables(tmp_path, feed_lines=rows))
+    assert bag(log.select("file_name", "first_bad_line_id", "status")) == bag(
+        [("broken", 11, "refused"), ("marked", 1, "refused"), ("a/b=c", None, "loaded")]
+    )
+
+
+def test_a_misnamed_file_is_reported_and_leaves_the_delivery_open(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    for name in ("tips.json", "review.json"):
+        (inbox / name).write_text("{}\n")
+        with pytest.raises(DeliveryError, match="tips.json"):
+            ingest(spark, str(inbox), str(output), "april")
+    assert not output.exists()
+
+
+def test_a_stopped_manifest_load_is_completed_and_no_file_loads_twice(store, tmp_path, monkeypatch):
+    inbox, rename = tmp_path / "in box", files.rename
+    inbox.mkdir()
+    for name, feed in (("a[1].txt", "user"), ("b", "tip"), ("notes", "tip")):
+        (inbox / name).write_text(f"{json.dumps(DOCUMENTS[feed])}\n{{\n")
+    with pytest.raises(DeliveryError, match="gone"):
+        manifest_load.load_stated(str(inbox), {"tip": ["b", "gone"]}, store)
+    assert not files.exists(store.spark, store.root)
+
+    def rename_unless_friends(session, source, target):
+        if "user_friend" in target:
+            raise OSError("lost the cluster")
+        rename(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
+        patch.setattr(files, "rename", rename_unless_friends)
+        manifest_load.load_stated(str(inbox), {"user": ["a[1].txt"]}, store)
+    manifest = {"user": ["a[1].txt"], "tip": ["b"]}
+    assert bag(manifest_load.load_stated(str(inbox), manifest, store).drop("feed")) == bag(
+        [("a[1].txt", "loaded", 4, 1), ("b", "loaded", 1, 1), ("notes", "unstated", 0, 0)]
+    )
+    written = files_in(store.root)
+    again = manifest_load.load_stated(str(inbox), manifest, store)
+    assert again.where("status = 'already_loaded' AND rows_added = 0").count() == 2
+    assert files_in(store.root) == written
+    assert sum(store.read(name).count() for name in TABLES) == 5
+
+
+def keyed_load_by_hand(data_dir):
+    """The verdicts when the files are taken one after another."""
+
+    def query(sql):
+        return sql_rows(data_dir, f"WITH {loading_sql.DELIVERY} {sql}")
+
+    def keys(prefix, extra):
+        return " UNION ALL ".join(
+            f"SELECT {extra}, '{table}', {key[0]}::VARCHAR, {key[-1]}::VARCHAR FROM {prefix}{table}"
+            for table, key in PRIMARY_KEYS.items()
+        )
+
+    file_of = {line[0]: line[1:] for line in query("SELECT line_id, feed, file_name FROM lines")}
+    sizes = Counter(file_of[line_id] for line_id, _ in query(loading_sql.NEW_ROWS))
+    taken, offered = {key[1:] for key in query(keys("", "0"))}, defaultdict(Counter)
+    for line_id, *key in query(keys("new_", "line_id")):
+        offered[file_of[line_id]][tuple(key)] += 1
+    order = "SELECT feed, file_name FROM lines GROUP BY ALL ORDER BY min(received_at), min(line_id)"
+    for file in query(order):
+        faults = [0, 0, 0]
+        for key, count in offered[file].items():
+            if any(applies := [None in key, key in taken, count > 1]):
+                faults[applies.index(True)] += count
+        if not any(faults):
+            taken.update(offered[file])
+        yield *file, sizes[file], *faults, not any(faults)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_keyed_verdicts_equal_those_of_loading_in_turn(spark, tmp_path, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    store = Store(spark, str(tmp_path), base=Store(spark, data_dir))
+    verdicts = keyed_load.append_keyed(store.read("feed_lines"), store, "april")
+    assert bag(verdicts) == bag(keyed_load_by_hand(data_dir))
+
+
+def test_a_refused_file_blocks_no_later_one(spark, tmp_path, hot_key_paths):
+    base = write_tables(tmp_path / "base", business=[row("business", business_id="old")])
+    store = Store(spark, f"{tmp_path}/store", Store(spark, base))
+    offers = ["a", "ab", "bc", "cd", ["d", "old"], [None, "e", "e", "a"], "de"]
+    rows = [
+        line
+        for number, ids in enumerate(offers)
+        for line in line_rows(
+            "business",
+            *({"business_id": key, "categories": f"from {number}"} for key in ids),
+            file_name=str(number),
+            first_id=10 * number,
+        )
+    ]
+    delivered = frame(spark, "feed_lines", rows)
+    verdicts = keyed_load.append_keyed(delivered, store, "april").orderBy("file_name").collect()
+    assert [verdict.accepted for verdict in verdicts] == [True, False, True, False, False, False, True]
+    assert verdicts[5][2:6] == (8, 1, 1, 2)
+    children = [("a", 0), ("b", 2), ("c", 2), ("d", 6), ("e", 6)]
+    assert bag(store.read("business_category")) == bag((key, f"from {n}") for key, n in children)
+    reasons = keyed_load.refused_keys(store).read().where("file_name = '4'")
+    assert reasons.select("table_name", "key_1", "problem").collect() == [
+        ("business", "old", "existing_key")
+    ]
+    written = files_in(store.root)
+    assert bag(keyed_load.append_keyed(delivered, store, "april")) == bag(verdicts)
+    assert files_in(store.root) == written
+
+
+def test_cleaning_loses_no_row_and_keeps_all_of_a_clean_store(spark, awkward_dir, store, tmp_path):
+    given = Store(spark, awkward_dir)
+    cleaning.clean_store(given, store)
+    for name in cleaning.KEYED_TABLES:
+        others = cleaning.set_aside(store, name).read().select(*TABLES[name].names)
+        assert bag(store.read(name)) + bag(others) == bag(given.read(name))
+    again = cleaning.clean_store(store, Store(spark, f"{tmp_path}/again"))
+    assert {count.outcome for count in again.collect() if count.row_count} == {"kept"}

@@ -1,5 +1,6 @@
 """Association rules with one consequent, from frequent itemsets."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.functions.arrays import leave_one_out
-from mainstreet.operators.itemsets import contained_sets
+from mainstreet.operators.itemsets import basket_counts, baskets_of, contained_sets
 from mainstreet.operators.pairs import pair_counts
 from mainstreet.operators.skew import skew_join
 from mainstreet.sources.scratch import materialize
@@ -115,6 +116,44 @@ def suggest_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return suggested.select("segment", "basket", "item", "rule_count", "confidence")
 
 
+def compare_rules(strong: DataFrame, members: DataFrame, segments: Sequence[str]) -> DataFrame:
+    """Each rule that is strong in some segment, scored in every one of ``segments``.
+
+    Counts are exact however small, and a score whose divisor is 0 is null. ``is_strong`` tells
+    whether the rule is strong in the row's segment, and ``strong_segments`` in how many it is.
+    """
+    rules = strong.groupBy("antecedent", "consequent").agg(F.collect_set("segment").alias("homes"))
+    rules = materialize(rules.withColumn("segment", F.explode(F.lit(list(segments)))), "rules")
+    sides = {
+        "support_count": F.expr("sort_array(array_append(antecedent, consequent))"),
+        "antecedent_count": F.col("antecedent"),
+        "consequent_count": F.array("consequent"),
+    }
+    sets = rules.select("segment", F.explode(F.array(*sides.values())).alias("items")).distinct()
+    singles = sets.selectExpr("segment", "explode(transform(items, item -> array(item))) AS items")
+    baskets = baskets_of(members, singles.distinct().withColumn("size", F.lit(1)))
+    merged = materialize(baskets.groupBy("segment", "items").count(), "baskets")
+    counts = contained_sets(merged, sets).groupBy("segment", "subset").sum("count")
+    counts, scored = materialize(counts, "set-counts"), rules
+    for name, items in sides.items():
+        known, like = counts.toDF("segment", "items", name), rules.withColumn("items", items)
+        scored = scored.withColumn("items", items)
+        scored = skew_join(scored, known, ["segment", "items"], "left", like=like)
+    return (
+        skew_join(scored, basket_counts(members), ["segment"], "left", like=rules)
+        .fillna({"support_count": 0})
+        .selectExpr(
+            "antecedent",
+            "consequent",
+            "segment",
+            "support_count",
+            *_SCORES,
+            "array_contains(homes, segment) AS is_strong",
+            "size(homes) AS strong_segments",
+        )
+    )
+
+
 def pair_rules(members: DataFrame, min_support: int) -> DataFrame:
     """Both rules of each frequent pair, for ``(basket, item)`` rows with any number of items."""
     members = materialize(members.dropna().distinct(), "members")

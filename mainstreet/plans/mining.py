@@ -105,6 +105,14 @@ def nonredundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _readable_rules(rules.without_redundant(strong))
 
 
+def compare_city_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's strong rules scored in all four cities, to tell local habits from general ones."""
+    members = _stored_members(spark, data_dir)
+    strong = rules.strong_rules(_scored_rules(members))
+    compared = rules.compare_rules(strong, members, list(cohort.SUPPORTS))
+    return compared.withColumn("antecedent", joined("antecedent"))
+
+
 def all_city_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strong restaurant rules of every city, with a support that grows with the city."""
     members = cohort.city_members(*read_tables(spark, data_dir, "business", "business_category"))

@@ -182,3 +182,21 @@ WHERE a.business_id != b.business_id
 GROUP BY a.business_id, b.business_id, a.users, b.users
 HAVING count(*) >= 5
 """
+
+COMPARE_CITY_RULES = f"""
+WITH RECURSIVE {_SEGMENT_MEMBERS}, {_SETS}, {_RULES},
+strong AS (SELECT x, y, list(segment) AS homes FROM rules WHERE is_strong GROUP BY x, y),
+baskets AS (SELECT segment, list(category) AS basket FROM members GROUP BY segment, business_id),
+counted AS (
+    SELECT x, y, homes, segment, count(basket) AS n,
+        count(*) FILTER (WHERE list_has_all(basket, x)) AS n_x,
+        count(*) FILTER (WHERE list_contains(basket, y)) AS n_y,
+        count(*) FILTER (WHERE list_has_all(basket, x) AND list_contains(basket, y)) AS n_xy
+    FROM strong CROSS JOIN segments LEFT JOIN baskets USING (segment)
+    GROUP BY ALL
+)
+SELECT array_to_string(x, '|') AS antecedent, y AS consequent, segment, n_xy AS support_count,
+    n_xy / nullif(n_x, 0) AS confidence, n_xy * n / nullif(n_x * n_y, 0) AS lift,
+    list_contains(homes, segment) AS is_strong, len(homes)::INTEGER AS strong_segments
+FROM counted
+"""

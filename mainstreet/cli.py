@@ -8,11 +8,24 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainstreet.jobs import analysis, audit, dependencies, ingest, load, merge, mining, publish
+from mainstreet.jobs import (
+    analysis,
+    audit,
+    cleaning,
+    dependencies,
+    ingest,
+    keyed_load,
+    load,
+    manifest_load,
+    merge,
+    mining,
+    publish,
+    refresh,
+)
 from mainstreet.operators import cohort
 from mainstreet.operators.rules import STANDARD_THRESHOLDS, Thresholds
 from mainstreet.plans.catalog import named_queries
-from mainstreet.schema import TABLES
+from mainstreet.schema import FEED_NAMES, TABLES
 from mainstreet.session import build_session
 from mainstreet.sources import files
 from mainstreet.sources.feed_files import read_feed_files
@@ -49,23 +62,53 @@ def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append feed files to the tables of a store."""
-    lines, store = read_feed_files(spark, args.feeds), Store(spark, args.store)
+    lines, store = read_feed_files(spark, args.feeds, args.skip_unmatched), Store(spark, args.store)
     if args.whole_files:
-        return load.load_whole_files(lines, store, args.delivery).orderBy(F.desc("status"))
-    load.load_delivery(lines, store, args.delivery)
+        verdicts = load.load_whole_files(lines, store, args.delivery, args.iso_times)
+        return verdicts.orderBy(F.desc("status"))
+    load.load_delivery(lines, store, args.delivery, iso_times=args.iso_times)
     return load.quarantine(store).read().groupBy("feed", "reason", "bad_keys").count()
 
 
+def _load_stated(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Append the files stated for each feed, each of them once, and report the others."""
+    manifest = {feed: getattr(args, feed) for feed in FEED_NAMES}
+    report = manifest_load.load_stated(args.folder, manifest, Store(spark, args.store), args.iso_times)
+    return report.orderBy(F.desc("status"), "file_name")
+
+
+def _load_keyed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Append the feed files that keep every primary key, and refuse the others."""
+    lines = read_feed_files(spark, args.feeds, args.skip_unmatched)
+    verdicts = keyed_load.append_keyed(lines, _store_with_base(spark, args), args.delivery)
+    return verdicts.orderBy("accepted", "file_name")
+
+
 def _store_with_base(spark: SparkSession, args: Arguments) -> Store:
     return Store(spark, args.store, base=Store(spark, args.base) if args.base else None)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge feed files into the tables of a store."""
-    lines = read_feed_files(spark, args.feeds)
+    lines = read_feed_files(spark, args.feeds, args.skip_unmatched)
     merge.merge_delivery(lines, _store_with_base(spark, args), args.delivery)
 
 
+def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge businesses and users, and publish only their documents that changed."""
+    lines, output = read_feed_files(spark, args.feeds, args.skip_unmatched), _output(spark, args)
+    store, changes = _store_with_base(spark, args), f"{output}/changes"
+    report = refresh.publish_changes(lines, store, args.delivery, args.published, changes)
+    refresh.apply_changes(spark, args.published, changes, f"{output}/collections")
+    return report.groupBy("collection", "change").count()
+
+
+def _clean(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a store in which all keys hold, and set the other rows aside."""
+    counts = cleaning.clean_store(Store(spark, args.tables), Store(spark, _output(spark, args)))
+    return counts.orderBy("table_name", "outcome")
+
+
 def _audit(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write what breaks the primary keys, the foreign keys and the value rules."""
     store, output = Store(spark, args.tables), Store(spark, _output(spark, args))
@@ -97,7 +140,7 @@ def _dependencies(spark: SparkSession, args: Arguments) -> DataFrame:
 def _normalize(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the tables in third normal form."""
     store, output = Store(spark, args.tables), Store(spark, _output(spark, args))
-    return dependencies.normalize(store, args.names, output, args.max_lhs or None)
+    return dependencies.normalize(store, args.names, output)
 
 
 def _mine(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -143,6 +186,8 @@ _SHARED = {
     "--resume": {"action": "store_true", "help": "continue a stopped run in the output folder"},
     "--delivery": {"required": True, "help": "name under which these files are applied once"},
     "--base": {"help": "folder of tables that the store starts from; it is only read"},
+    "--skip-unmatched": {"action": "store_true", "help": "pass over files named for no feed"},
+    "--iso-times": {"action": "store_true", "help": "admit T, fractions, offsets and bare dates"},
     "--names": {"nargs": "+", "default": list(TABLES), "help": "tables (default: all eight)"},
     "--max-lhs": {"type": int, "default": 2, "help": "most determinant columns; 0 for any number"},
 }
@@ -163,14 +208,24 @@ def _parser() -> argparse.ArgumentParser:
 
     report = ("tables", "output", "--resume")
     add("ingest", _ingest, "feeds", "store", "--delivery")
-    option = add("load", _load, "feeds", "store", "--delivery")
+    delivered = ("feeds", "store", "--delivery", "--skip-unmatched")
+    option = add("load", _load, *delivered, "--iso-times")
     option("--whole-files", action="store_true", help="let one bad line refuse its file")
-    add("merge", _merge, "feeds", "store", "--delivery", "--base")
+    option = add("load-stated", _load_stated, "--iso-times")
+    option("folder", help="folder of JSON Lines files with any names")
+    option("store", **_SHARED["store"])
+    for feed in FEED_NAMES:
+        option(f"--{feed}", nargs="+", default=[], metavar="FILE", help=f"the {feed} feed's files")
+    add("load-keyed", _load_keyed, *delivered, "--base")
+    add("merge", _merge, *delivered, "--base")
+    option = add("refresh", _refresh, *delivered, "--base", "output", "--resume")
+    option("--published", required=True, help="folder of the collections as they stand")
+    add("clean", _clean, *report)
     add("audit", _audit, *report)
     add("publish", _publish, *report)
     add("analyze", _analyze, *report)
     add("dependencies", _dependencies, *report, "--names", "--max-lhs")
-    add("normalize", _normalize, *report, "--names", "--max-lhs")
+    add("normalize", _normalize, *report, "--names")
 
     option = add("mine", _mine, *report)
     option("--anchor", default=cohort.ANCHOR, help="category that a business must have")

@@ -63,3 +63,15 @@ def test_a_stream_picks_up_where_its_last_run_ended(spark, run, tmp_path):
         run("stream", "votes", tmp_path / "inbox", tmp_path / "store")
     totals = reports.VOTES_BY_STARS.read(Store(spark, str(tmp_path / "store")))
     assert bag(totals.select("stars", "avg_funny", "review_count")) == bag([(None, 0.5, 2)])
+
+
+def test_checked_loads_refreshing_and_cleaning(run, tmp_path):
+    tables, april = tmp_path / "tables", deliver(tmp_path / "april", "Tea")
+    assert "loaded" in run("load-stated", april, tables, "--business", "business.json")
+    may = deliver(tmp_path / "may", "Tea", "Cake")
+    assert "false" in run("load-keyed", may, tables, "--delivery", "may")
+    run("publish", tables, tmp_path / "old")
+    published = ("--published", tmp_path / "old/collections")
+    assert "inserted" in run("refresh", may, tables, tmp_path / "new", "--delivery", "may", *published)
+    assert [found["business_id"] for found in documents_in(tmp_path / "new/changes")] == ["b1"]
+    assert "kept" in run("clean", tables, tmp_path / "clean")

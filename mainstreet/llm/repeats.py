@@ -209,12 +209,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, sharding: Sharding = Shar
     removed = spans.groupBy("key").agg(
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed")
     )
-    marked = attach(docs, row_key(), stored(removed, "removed-spans"))
+    marked = attach(docs, row_key(), stored(removed, "removed-spans")).withColumns(
+        {"removed": F.coalesce("removed", F.array()), "kept_bytes": text_bytes()}
+    )
     gaps = F.zip_with(
         F.array_prepend(F.col("removed.stop"), 0),
-        F.array_append(F.col("removed.start"), F.length(text_bytes())),
-        lambda start, stop: F.substring(text_bytes(), start + 1, stop - start).cast("string"),
-    )
-    return marked.withColumn("removed", F.coalesce("removed", F.array())).withColumn(
-        "kept_bytes", F.concat_ws("", gaps).cast("binary")
+        F.array_append(F.col("removed.start"), F.length("kept_bytes")),
+        lambda start, stop: F.substring("kept_bytes", start + 1, stop - start).cast("string"),
     )
+    return marked.withColumn("kept_bytes", F.concat_ws("", gaps).cast("binary"))

@@ -1,8 +1,8 @@
 """Each corpus operator with its production settings, applied to the tables of a folder.
 
 The tables are ``documents (doc_id, text, lang, source, n_chars)``, ``labels (doc_id, quality,
-toxic)``, ``pages (page_id, url, html)`` and ``embeddings (vec_id, embedding)``. Texts, spans and ids
-are reported as counts and digests; call the operators for the things themselves.
+toxic)``, ``pages (page_id, url, html)`` and ``embeddings (vec_id, embedding)``. Texts, spans and
+ids are reported as counts and digests; call the operators for the things themselves.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

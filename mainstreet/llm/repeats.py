@@ -193,7 +193,9 @@ def _repeated_windows(
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, sharding: Sharding = Sharding()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 200, sharding: Sharding = Sharding()
+) -> DataFrame:
     """Add ``removed``, the maximal byte spans ``(start, stop)`` that repeat, and ``kept_bytes``.
 
     A byte is removed if a string of ``length`` bytes covers it that also starts anywhere else: in

@@ -82,7 +82,7 @@ def _gumbel(seed: int) -> Column:
 
 
 def resample(docs: DataFrame, log_ratios: np.ndarray, count: int, seed: int = 0) -> DataFrame:
-    """Add ``log_weight``, ``draw`` (the order of drawing, from 1) and ``kept`` (the first ``count``).
+    """Add ``log_weight``, ``draw`` (the order, from 1) and ``kept`` (the first ``count``).
 
     A text without words has log weight 0. The noise is a hash of the seed, id and text, so reruns
     agree and equal weights do not tie. Repeated rows are drawn one after the other. The draws are

@@ -25,11 +25,15 @@ from mainstreet.llm.corpus import attach, even_join, row_key, stored, text_bytes
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern whose last group, or else its whole match, is a secret of ``min_length`` or more."""
+    """A pattern whose last group, or else whole match, is a secret of ``min_length`` or more.
+
+    With ``generated``, the secret must also look as if a machine had drawn it.
+    """
 
     name: str
     pattern: str
     min_length: int = 0
+    generated: bool = False
 
 
 # Matches of these are reported whatever their verdict.
@@ -45,7 +49,7 @@ BASE_KINDS = (
 # Matches of these are reported only if they are live and lie within no match of an earlier kind.
 SUSPECT_KINDS = (
     Kind("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)", 32),
-    Kind("random", r"[A-Za-z0-9+_-]{20,}={0,2}"),
+    Kind("random", r"[A-Za-z0-9+_-]{20,}={0,2}", generated=True),
 )
 KINDS = BASE_KINDS + SUSPECT_KINDS
 
@@ -84,7 +88,7 @@ def _candidates(text: str) -> Iterator[tuple]:
     for number, kind in enumerate(KINDS):
         for match in re.finditer(kind.pattern, text, re.ASCII):
             (start, end), value = match.span(), match[match.lastindex or 0]
-            if len(value) < kind.min_length or kind.name == "random" and not _looks_generated(value):
+            if len(value) < kind.min_length or kind.generated and not _looks_generated(value):
                 continue
             if kind in BASE_KINDS or not all(covered[start:end]):
                 covered[start:end] = b"\1" * (end - start)

@@ -2,8 +2,8 @@
 
 A Feistel network permutes a rectangle of numbers just larger than the table. A number that lands
 beyond the table is sent through again until it is inside: cycle walking (Black and Rogaway, 2002).
-Shard and slot thus follow from a row's number, the row count and the seed alone, and the other way
-round. Everything here is built-in expressions.
+Shard and slot thus follow from a row's number, the row count and the seed alone, and the number
+follows from them. Everything here is built-in expressions.
 """
 
 import math

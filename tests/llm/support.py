@@ -23,8 +23,8 @@ CLASHING_NAMES = (
 
 def prose(seed, words=80, lang="en"):
     chance = random.Random(seed)
-    made_up = ("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(words))
-    return " ".join(made_up)
+    made_up = (chance.choices(SYLLABLES[lang], k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, made_up))
 
 
 def edited(text, edits, seed):
@@ -101,7 +101,8 @@ def joined_by_brute_force(rows, size=5, threshold=0.75):
             groups[member] = united
     degrees = Counter(end for link in links for end in link)
     ids = [[rows[member][0] for member in group if rows[member][0] is not None] for group in groups]
-    return [(row[0], len(sets[n]), degrees[n], min(ids[n], default=None)) for n, row in enumerate(rows)]
+    firsts = [min(of_group, default=None) for of_group in ids]
+    return [(row[0], len(sets[n]), degrees[n], firsts[n]) for n, row in enumerate(rows)]
 
 
 def unrepeated_by_brute_force(texts, length):

@@ -71,6 +71,12 @@ def test_the_threshold_is_inclusive_and_only_a_to_z_lose_their_case(spark):
 
 def test_odd_rows(odd_docs, no_docs):
     rows = records(jaccard_join(odd_docs))
-    assert bag([row[name] for name in RESULT] for row in rows) == bag(joined_by_brute_force(odd_rows()))
+    found = bag([row[name] for name in RESULT] for row in rows)
+    assert found == bag(joined_by_brute_force(odd_rows()))
     assert sorted(row["doc_id"] for row in rows if not row["is_first"]) == [-7, 2**63 - 1]
     assert jaccard_join(no_docs).isEmpty()
+
+
+def test_texts_without_words_link_with_nothing(spark):
+    joined = jaccard_join(documents(spark, rows_of([None, None, "", " "])))
+    assert bag(joined.select(*RESULT, "is_first")) == bag((n, 0, 0, n, True) for n in range(4))

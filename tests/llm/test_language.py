@@ -50,7 +50,7 @@ def test_held_out_accuracy_from_text_alone(spark, sample_dir):
 
 def test_pages_give_their_content_declaration_and_host(spark):
     html = """<HTML class=a LANG='de-AT'><script>x="</p>"</script><nav>menu</nav><p>Text&amp;<!--"""
-    rows = [(1, "https://me@WWW.Site.at.:80/x?y=//z", html), (2, "no address", "<p"), (3, None, None)]
+    rows = [(1, "https://me@WWW.Site.at.:80/x?y=//z", html), (2, "none", "<p"), (3, None, None)]
     pages = page_evidence(frame(spark, "page_id long, url string, html string", rows))
     found = [(row.text and row.text.strip(), row.declared, row.host) for row in pages.collect()]
     assert found == [("Text", "de-AT", "WWW.Site.at"), ("<p", "", ""), (None, None, None)]

@@ -20,13 +20,13 @@ def by_source(rows):
 def test_sources_are_weighed_in_code_point_order_with_null_last(spark):
     sources = [None, "a", "B", "é", "", "a"]
     docs = documents(spark, [(1, "", "en", source, 0) for source in sources])
-    assert dict(cyclic_weights(docs, (5, 2, 1)).collect()) == {"": 5, "B": 2, "a": 1, "é": 5, None: 2}
+    weights = dict(cyclic_weights(docs, (5, 2, 1)).collect())
+    assert weights == {"": 5, "B": 2, "a": 1, "é": 5, None: 2}
 
 
 def test_the_excess_of_a_full_source_is_shared_until_none_is_above(spark):
-    words = {"a": 10, "b": 185, "c": 400, None: 405}
+    words = {"a": 10, "b": 150, "c": 400, None: 405}
     rows = [(n, prose(n, size), "en", source, 0) for n, (source, size) in enumerate(words.items())]
-    rows[1] = (1, prose(1, 150), "en", "b", 0)
     targets = dict(standard_mix(documents(spark, rows)).select("source", "target").collect())
     # 1447.5 words: a is full at once, and only its excess fills b and the null source.
     assert targets == pytest.approx({"a": 20, "b": 300, "c": 317.5, None: 810})

@@ -19,7 +19,8 @@ def counted_by_hand(text):
     lines = [line for line in text.split("\n") if line.encode().split()]
     windows = [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeated = {start + step for start in starts for step in range(5)}
     symbols = sum(character in "#*$%&|<>" for character in text)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 

@@ -1,6 +1,7 @@
 """The corpus queries against their SQL, and the pipeline from end to end."""
 
 import zlib
+from collections import Counter
 
 import duckdb
 import pytest
@@ -49,5 +50,5 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert decoded.keys() & range(-3, 25) == {0, *range(4, 25)}
     assert decoded[0] == original
     assert decoded[4] == f"{prose('leak')} password=[SECRET]"
-    assert {count for (n,), count in bag((row.doc_id,) for row in rows).items() if n != -8} == {1, 2}
+    assert set(Counter(row.decoded for row in rows).values()) == {1, 2}
     assert all(row.decodes_to_text for row in rows)

@@ -5,6 +5,7 @@ import heapq
 import os
 import random
 import tracemalloc
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -53,7 +54,7 @@ def test_suffixes_and_common_prefixes(symbols, repeats, depth, memory):
     prefixes = [text[start : start + depth] for start in order]
     assert sorted(order) == list(range(len(text)))
     assert prefixes == sorted(prefixes)
-    assert common.tolist() == [0, *(len(os.path.commonprefix(p)) for p in zip(prefixes, prefixes[1:]))]
+    assert common.tolist() == [0, *(len(os.path.commonprefix(two)) for two in pairwise(prefixes))]
 
 
 def test_a_shard_is_sorted_in_far_less_memory_than_its_arrays_take():

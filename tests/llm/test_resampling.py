@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mainstreet.llm import resampling
 from mainstreet.llm.queries import read_table
@@ -16,7 +17,7 @@ def test_held_out_junk_is_left_out_and_good_text_is_drawn(spark, data_root):
     target = resampling.examples(docs, labels.where("quality = 1 AND doc_id % 4 != 0"))
     drawn = resampling.resample(docs, resampling.fit_log_ratios(target, docs), 8_650)
     held_out = drawn.join(labels.where("doc_id % 4 = 0"), "doc_id")
-    kept = dict(held_out.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    kept = dict(held_out.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] > 0.95
     assert kept[0] < 0.25
 

@@ -64,7 +64,8 @@ def test_the_report_lists_base_spans_and_added_ones(spark, tmp_path):
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     first, second = document_secrets(spark, str(tmp_path)).orderBy("doc_id").collect()
     base = "assign:24:55,hex:31:55"
-    assert first[:6] == (0, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"random:0:23,{base}")
+    assert first[:5] == (0, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest())
+    assert first.spans == f"random:0:23,{base}"
     assert second[:6] == (1, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
 
 

@@ -72,8 +72,8 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _load_stated(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append the files stated for each feed, each of them once, and report the others."""
-    manifest = {feed: getattr(args, feed) for feed in FEED_NAMES}
-    report = manifest_load.load_stated(args.folder, manifest, Store(spark, args.store), args.iso_times)
+    manifest, store = {feed: getattr(args, feed) for feed in FEED_NAMES}, Store(spark, args.store)
+    report = manifest_load.load_stated(args.folder, manifest, store, args.iso_times)
     return report.orderBy(F.desc("status"), "file_name")
 
 

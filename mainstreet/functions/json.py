@@ -31,7 +31,7 @@ def once(expression: str) -> str:
 
 
 def _numbers_quoted(line: str) -> str:
-    """Spark respells a bare number that it reads as text, by way of a double. A quoted one stays."""
+    """Spark respells a bare number that it reads as text. A quoted one stays as written."""
     before = rf'(?:"{_STRING_BODY}"|[^"0-9-]++)*+'
     return rf"""regexp_replace({line}, r'\G({before})({_NUMBER})(?!\s*:)', '$1"$2"')"""
 

@@ -17,7 +17,8 @@ KEYED_TABLES = tuple(dict.fromkeys([*PRIMARY_KEYS, *(key.table for key in FOREIG
 
 def set_aside(store: Store, table: str) -> Table:
     """The rows that cleaning took out of ``table``, unchanged, with their ``outcome``."""
-    return store.table(f"{table}_quarantine", extended(TABLES[table], table_name=TEXT, outcome=TEXT))
+    schema = extended(TABLES[table], table_name=TEXT, outcome=TEXT)
+    return store.table(f"{table}_quarantine", schema)
 
 
 def _with_faults(store: Store, table: str) -> DataFrame:

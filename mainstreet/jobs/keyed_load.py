@@ -97,15 +97,15 @@ def _offences(parsed: dict[Feed, DataFrame], arrivals: DataFrame, store: Store)
     return judged.selectExpr("*", problem).where("problem IS NOT NULL")
 
 
-def _verdicts(parsed: dict[Feed, DataFrame], store: Store, batch: str) -> DataFrame:
-    arrival = F.expr("struct(min(received_at), min(line_id), feed, file_name) AS arrival")
-    every_file = union_all(
-        lines.groupBy(*_FILE).agg(
-            arrival, F.sum(F.when(F.isnull("reason"), feeds.rows_per_line(feed))).alias("batch_rows")
-        )
-        for feed, lines in parsed.items()
+def _files(lines: DataFrame, feed: Feed) -> DataFrame:
+    return lines.groupBy(*_FILE).agg(
+        F.expr("struct(min(received_at), min(line_id), feed, file_name) AS arrival"),
+        F.sum(F.when(F.isnull("reason"), feeds.rows_per_line(feed))).alias("batch_rows"),
     )
-    every_file = materialize(every_file, "files")
+
+
+def _verdicts(parsed: dict[Feed, DataFrame], store: Store, batch: str) -> DataFrame:
+    every_file = materialize(union_all(_files(parsed[feed], feed) for feed in parsed), "files")
     refused_keys(store).append(_offences(parsed, every_file.drop("batch_rows"), store), batch)
     sums = (F.expr(f"sum(row_count) FILTER (WHERE problem = '{p}') AS {p}_rows") for p in PROBLEMS)
     counts = refused_keys(store).read_batch(batch).groupBy(*_FILE).agg(*sums)

@@ -51,7 +51,9 @@ def _load_claim(store: Store, claim: str, iso_times: bool) -> None:
     loaded_files(store).append(counted.fillna(0), claim)
 
 
-def load_stated(folder: str, manifest: Manifest, store: Store, iso_times: bool = False) -> DataFrame:
+def load_stated(
+    folder: str, manifest: Manifest, store: Store, iso_times: bool = False
+) -> DataFrame:
     """Load the stated files of ``folder`` that the store does not have yet; report on every file.
 
     ``status`` is ``loaded``, ``already_loaded`` or ``unstated``; ``rows_added`` and
@@ -63,7 +65,8 @@ def load_stated(folder: str, manifest: Manifest, store: Store, iso_times: bool =
     stated = [(feed, name) for feed, names in manifest.items() for name in names]
     new = small_table(spark, stated, _FILES).join(claims.read_or_empty(), "file_name", "left_anti")
     if not new.isEmpty():
-        claims.append(new.withColumn("folder", F.lit(folder)), f"stated-{len(claims.batches()) + 1}")
+        number = len(claims.batches()) + 1
+        claims.append(new.withColumn("folder", F.lit(folder)), f"stated-{number}")
     open_claims = sorted(set(claims.batches()).difference(log.batches()))
     for claim in open_claims:
         _load_claim(store, claim, iso_times)

@@ -55,7 +55,7 @@ class _Container:
         return next(tokens, "")
 
     def close(self) -> Value:
-        """The container without its nulls. Of a key that is written twice, the last value counts."""
+        """The container without its nulls. Of a key written twice, the last value counts."""
         if self.opener == "[":
             texts = [text for text, _ in self.values if self.verbatim or text != "null"]
             return Value(f"[{','.join(texts)}]", [("", "array", len(texts))] if texts else [])
@@ -70,7 +70,7 @@ class _Container:
 
 
 def pruned(text: str) -> Value:
-    """Prune one JSON value; each path starts with a dot. Raises ``ValueError`` for anything else."""
+    """Prune one JSON value; each path starts with a dot. Anything else is a ``ValueError``."""
     tokens = (match[0] for match in _TOKEN.finditer(text))
     token, stack = next(tokens, ""), []
     while True:

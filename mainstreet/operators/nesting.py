@@ -37,10 +37,11 @@ def nest(parent: DataFrame, key: str, children: Mapping[str, DataFrame]) -> Data
         hot = HotKeys(stacked, [key], rows_per_task(parent.sparkSession))
         if hot.found:
             stacked, owners, group = hot.scatter(stacked), hot.replicate(owners), [key, SHARD]
+    arrays = (F.collect_list(name)["value"].alias(name) for name in children)
     shards = (
         stacked.join(owners, group, "left_semi")
         .groupBy(*group)
-        .agg(*(F.collect_list(n)["value"].alias(n) for n in children), F.sum("_bytes").alias("_bytes"))
+        .agg(*arrays, F.sum("_bytes").alias("_bytes"))
     )
     fits = F.sum("_bytes").over(Window.partitionBy(key)) <= MAX_ROW_BYTES
     refusal = F.format_string(f"the rows of {key} %s do not fit one document", key)

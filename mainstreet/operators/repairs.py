@@ -36,9 +36,9 @@ def spelling_variants(rows: DataFrame, column: str, within: Sequence[str] = ())
         .agg(F.count("*").alias("row_count"))
         .withColumn("_name", name)
     )
-    standing = F.rank().over(Window.partitionBy("_name").orderBy(_flaws(column), F.desc("row_count")))
+    best_first = Window.partitionBy("_name").orderBy(_flaws(column), F.desc("row_count"))
     usual = (
-        spellings.withColumn("_standing", standing)
+        spellings.withColumn("_standing", F.rank().over(best_first))
         .where("_standing = 1")
         .groupBy("_name")
         .agg(F.when(F.count("*") == 1, F.min(column)).alias("usual_spelling"))

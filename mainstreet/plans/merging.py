@@ -90,8 +90,9 @@ def merge_whole_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # An ungrouped aggregate, so that an empty table gets its row too.
     def counts(name: str) -> DataFrame:
-        rows = union_labelled({"before": before[name], "after": store.read(name)}, "phase")
-        return rows.selectExpr(*(f"count_if(phase = '{p}') AS rows_{p}" for p in ("before", "after")))
+        phases = {"rows_before": before[name], "rows_after": store.read(name)}
+        each = (f"count_if(phase = '{phase}') AS {phase}" for phase in phases)
+        return union_labelled(phases, "phase").selectExpr(*each)
 
     return union_labelled({name: counts(name) for name in TABLES}, "table_name")
 

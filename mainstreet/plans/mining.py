@@ -106,7 +106,7 @@ def nonredundant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_city_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each city's strong rules scored in all four cities, to tell local habits from general ones."""
+    """Each city's strong rules scored in all four cities, to single out local habits."""
     members = _stored_members(spark, data_dir)
     strong = rules.strong_rules(_scored_rules(members))
     compared = rules.compare_rules(strong, members, list(cohort.SUPPORTS))

@@ -71,7 +71,7 @@ def test_checked_loads_refreshing_and_cleaning(run, tmp_path):
     may = deliver(tmp_path / "may", "Tea", "Cake")
     assert "false" in run("load-keyed", may, tables, "--delivery", "may")
     run("publish", tables, tmp_path / "old")
-    published = ("--published", tmp_path / "old/collections")
-    assert "inserted" in run("refresh", may, tables, tmp_path / "new", "--delivery", "may", *published)
+    options = ("--delivery", "may", "--published", tmp_path / "old/collections")
+    assert "inserted" in run("refresh", may, tables, tmp_path / "new", *options)
     assert [found["business_id"] for found in documents_in(tmp_path / "new/changes")] == ["b1"]
     assert "kept" in run("clean", tables, tmp_path / "clean")

@@ -188,7 +188,8 @@ def test_a_determinant_of_three_columns_is_split_off(spark, tmp_path, store):
 
 
 def test_a_code_that_two_texts_share_is_not_used(spark, monkeypatch):
-    rows = frame(spark, "`a b` string, n int", [("ab", 1), ("cd", 2), ("", 3), (None, 4), ("ab", 1)])
+    values = [("ab", 1), ("cd", 2), ("", 3), (None, 4), ("ab", 1)]
+    rows = frame(spark, "`a b` string, n int", values)
     assert dependencies.with_text_coded(rows).dtypes == [("a b", "bigint"), ("n", "int")]
     monkeypatch.setattr(dependencies, "TEXT_CODES", (F.length, *dependencies.TEXT_CODES[1:]))
     assert dependencies.with_text_coded(rows).dtypes == [("a b", "binary"), ("n", "int")]

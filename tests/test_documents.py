@@ -47,7 +47,7 @@ def test_a_parent_whose_children_span_shards_is_one_document(spark, tmp_path, ho
 def test_a_document_that_cannot_fit_a_row_fails_by_name(spark, monkeypatch):
     monkeypatch.setattr(nesting, "MAX_ROW_BYTES", 1_000)
     children = {"numbers": frame(spark, "id string, n int", [("hot", n) for n in range(200)])}
-    assert nest(frame(spark, "id string", [("cold",)]), "id", children).collect() == [("cold", None)]
+    assert nest(frame(spark, "id string", [("cold",)]), "id", children).first() == ("cold", None)
     with pytest.raises(SparkRuntimeException, match="id hot do not fit"):
         nest(frame(spark, "id string", [("hot",)]), "id", children).collect()
 
@@ -71,7 +71,10 @@ def test_only_changed_documents_are_published_and_applying_them_is_idempotent(sp
         lines(spark, "business", *delivered), store, "april", f"{tmp_path}/0", f"{tmp_path}/changes"
     )
     assert bag(report.drop("collection")) == bag(
-        [("renamed", "replaced", ["categories", "name"]), ("new", "inserted", ["business_id", "stars"])]
+        [
+            ("renamed", "replaced", ["categories", "name"]),
+            ("new", "inserted", ["business_id", "stars"]),
+        ]
     )
     assert len(documents_in(tmp_path / "changes")) == 2
     for step in range(2):

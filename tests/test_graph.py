@@ -91,7 +91,8 @@ def test_cliques_stay_apart_although_one_user_knows_everyone(spark):
 def test_communities_merge_for_as_long_as_the_modularity_rises(spark):
     size = 400
     ring = [(n, (n + 1) % size) for n in range(size)]
-    labels = [user.community_id for user in sorted(communities(friend_graph(spark, size, ring)).collect())]
+    found = sorted(communities(friend_graph(spark, size, ring)).collect())
+    labels = [user.community_id for user in found]
     members = Counter(labels)
     borders = [(labels[a], labels[b]) for a, b in ring if labels[a] != labels[b]]
     gains = [1 / size - 2 * members[one] * members[other] / size**2 for one, other in borders]

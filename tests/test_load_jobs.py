@@ -255,7 +255,7 @@ def test_a_refused_file_blocks_no_later_one(spark, tmp_path, hot_key_paths):
     ]
     delivered = frame(spark, "feed_lines", rows)
     verdicts = keyed_load.append_keyed(delivered, store, "april").orderBy("file_name").collect()
-    assert [verdict.accepted for verdict in verdicts] == [True, False, True, False, False, False, True]
+    assert [verdict.file_name for verdict in verdicts if verdict.accepted] == ["0", "2", "6"]
     assert verdicts[5][2:6] == (8, 1, 1, 2)
     children = [("a", 0), ("b", 2), ("c", 2), ("d", 6), ("e", 6)]
     assert bag(store.read("business_category")) == bag((key, f"from {n}") for key, n in children)

@@ -105,7 +105,8 @@ def test_unique_checkins_keep_the_stored_rows_and_double_no_pair(spark, tmp_path
 
 def test_a_feed_stream_keeps_the_rows_of_its_base(spark, tmp_path):
     stored = {"tip": [row("tip", tip_text="old")], "checkin": [("b", None)]}
-    store = Store(spark, f"{tmp_path}/store", Store(spark, write_tables(tmp_path / "base", **stored)))
+    base = Store(spark, write_tables(tmp_path / "base", **stored))
+    store = Store(spark, f"{tmp_path}/store", base)
     write_parquet(tmp_path / "inbox" / "0.parquet", "feed_lines", line_rows("tip", {"text": "new"}))
     runner.catch_up(tables.load_feeds, f"{tmp_path}/inbox", FEED_LINES, store)
     assert bag(store.read("tip")) == bag([*stored["tip"], row("tip", tip_text="new")])

@@ -38,7 +38,7 @@ def test_kinds_of_activity_do_not_multiply(run):
     found = run(
         analysis.business_activity_summary,
         business=businesses("", (), ()),
-        review=[row("review", business_id="b0", user_id=user, stars=stars) for user, stars in ratings],
+        review=[row("review", business_id="b0", user_id=u, stars=stars) for u, stars in ratings],
         tip=[row("tip", business_id="b0", tip_date=at("2018-05-01"))] * 2,
         checkin=[("b0", at("2017-01-01")), ("b0", None), ("gone", at("2019-01-01"))],
     )
@@ -58,8 +58,11 @@ def test_uplift_counts_the_three_years_to_the_second(run):
 
 
 def test_a_review_is_elite_only_in_the_elite_year(run):
-    written = [("u", "2017-12-31 23:59:59", "é🙂"), ("u", "2018-01-01", ""), (None, "2018-06-01", None)]
-    reviews = [row("review", user_id=u, review_date=at(t), review_text=text) for u, t, text in written]
+    written = [("u", "2017-12-31 23:59:59", "é🙂"), ("u", "2018-01-01", "")]
+    reviews = [
+        row("review", user_id=user, review_date=at(time), review_text=text)
+        for user, time, text in [*written, (None, "2018-06-01", None)]
+    ]
     found = run(analysis.elite_review_comparison, review=reviews, user_elite=[("u", 2017)] * 2)
     assert_same_rows(found, [(2017, True, 1, None, None, 2.0), (2018, False, 2, None, None, 0.0)])
 
@@ -186,7 +189,8 @@ def test_a_preview_tells_kept_filled_cleared_and_changed_apart(run):
     stored = businesses("name city", ("A", "Mesa"))
     found = run(merging.preview_delivery_changes, business=stored, feed_lines=delivered)
     expected = [("name", 0, 0, 0, 1), ("city", 0, 0, 1, 0), ("state", 0, 1, 0, 0)]
-    assert_same_rows(found.where("table_name = 'business' AND kept = 0").drop("table_name"), expected)
+    altered = found.where("table_name = 'business' AND kept = 0")
+    assert_same_rows(altered.drop("table_name"), expected)
 
 
 def test_publishing_loses_only_orphans_and_null_elements(run):
@@ -202,7 +206,8 @@ def test_publishing_loses_only_orphans_and_null_elements(run):
 def test_a_longer_rule_must_be_more_confident(run):
     baskets = ["ABC"] * 5 + ["AC", "A", "B", "B", "B", "C", "C", "C"] + [""] * 5
     found = run(mining.nonredundant_rules, **restaurants(Dallas=baskets)).where("consequent = 'C'")
-    assert_same_rows(found.select("antecedent", "confidence"), {"A": 6 / 7, "B": 5 / 8, "A|B": 1.0}.items())
+    expected = [("A", 6 / 7), ("B", 5 / 8), ("A|B", 1.0)]
+    assert_same_rows(found.select("antecedent", "confidence"), expected)
 
 
 def test_stored_category_names_stay_apart(run):

@@ -73,8 +73,8 @@ def with_text_coded(rows: DataFrame) -> DataFrame:
     texts = [name for name, dtype in positional.dtypes if dtype == "string"]
     for code in TEXT_CODES if texts else ():
         cells = positional.select(F.explode(F.array(*texts)).alias("text")).dropna()
-        by_code = cells.distinct().groupBy(code(F.col("text"))).count()
-        if not by_code.where("count > 1").count():
+        by_code = cells.groupBy(code(F.col("text"))).agg(F.expr("min(text) < max(text) AS shared"))
+        if by_code.where("shared").isEmpty():
             coded = {name: F.when(F.isnotnull(name), code(F.col(name))) for name in texts}
             return materialize(positional.withColumns(coded), "coded").toDF(*rows.columns)
     return rows

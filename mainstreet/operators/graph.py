@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.frames import union_all
-from mainstreet.operators.skew import SkewedSide, skew_join
+from mainstreet.operators.skew import SkewedSide, even_share, skew_join
 from mainstreet.sources.scratch import LoopState, materialize
 
 # Steps of a loop that run as one plan before its state is written and tested.
@@ -24,11 +24,11 @@ MERGE_RADIUS = 3
 _BOTH_DIRECTIONS = "stack(2, src, dst, dst, src) AS (src, dst)"
 
 
-def relabel(arcs: DataFrame, labels: DataFrame) -> DataFrame:
+def relabel(arcs: DataFrame, labels: DataFrame, shard_rows: int | None = None) -> DataFrame:
     """Replace both ends of each arc by their labels; ``labels`` has an end and its label."""
     relabelled = arcs
     for end in ("src", "dst"):
-        labelled = skew_join(relabelled, labels.toDF(end, "_label"), [end], like=arcs)
+        labelled = SkewedSide(relabelled, [end], arcs, shard_rows).join(labels.toDF(end, "_label"))
         relabelled = labelled.drop(end).withColumnRenamed("_label", end)
     return relabelled
 
@@ -85,11 +85,11 @@ class FriendGraph:
         return skew_join(labelled, groups, ["label"]).drop("label")
 
 
-def _nearby_leaders(arcs: DataFrame, seed: int) -> DataFrame:
+def _nearby_leaders(arcs: DataFrame, seed: int, shard_rows: int) -> DataFrame:
     """Label each vertex with the vertex of smallest hash within ``MERGE_RADIUS`` links."""
     smallest = F.expr(f"min_by(label, xxhash64(label, {seed})) AS label")
     offers = arcs.selectExpr("src AS vertex", "explode(array(src, dst)) AS label")
-    outgoing = SkewedSide(arcs, ["src"])
+    outgoing = SkewedSide(arcs, ["src"], shard_rows=shard_rows)
     for _ in range(MERGE_RADIUS - 1):
         passed_on = outgoing.join(offers.groupBy("vertex").agg(smallest).toDF("src", "label"))
         offers = passed_on.selectExpr("explode(array(src, dst)) AS vertex", "label")
@@ -103,11 +103,11 @@ def component_labels(arcs: DataFrame) -> DataFrame:
     constant share, so the number of passes grows with the logarithm of its size and not with the
     length of its paths (Lacki, Mirrokni and Wlodarczyk, 2018). A label is one of its vertices.
     """
-    contracted, merges = LoopState("contracted-arcs"), []
+    contracted, merges, shard_rows = LoopState("contracted-arcs"), [], even_share(arcs)
     while not merges or not arcs.isEmpty():
-        merges.append(materialize(_nearby_leaders(arcs, seed=len(merges)), "merges"))
-        arcs = contracted.save(symmetric(relabel(arcs.where("src < dst"), merges[-1])))
-    return follow_merges(merges)
+        merges.append(materialize(_nearby_leaders(arcs, len(merges), shard_rows), "merges"))
+        arcs = contracted.save(symmetric(relabel(arcs.where("src < dst"), merges[-1], shard_rows)))
+    return follow_merges(merges, shard_rows)
 
 
 def components(graph: FriendGraph) -> DataFrame:
@@ -115,14 +115,15 @@ def components(graph: FriendGraph) -> DataFrame:
     return graph.named_groups(component_labels(graph.arcs), "component")
 
 
-def follow_merges(merges: list[DataFrame]) -> DataFrame:
+def follow_merges(merges: list[DataFrame], shard_rows: int | None = None) -> DataFrame:
     """The last label of each vertex, when each ``(vertex, label)`` table relabels the one before.
 
     The tables shrink, so they are combined from the last, and the largest is joined only once.
     """
     labels = merges[-1]
     for earlier in reversed(merges[:-1]):
-        followed = skew_join(earlier, labels.toDF("label", "later"), ["label"], "left")
+        by_label = SkewedSide(earlier, ["label"], shard_rows=shard_rows)
+        followed = by_label.join(labels.toDF("label", "later"), "left")
         labels = followed.selectExpr("vertex", "coalesce(later, label) AS label")
     return labels
 

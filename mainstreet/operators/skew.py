@@ -19,6 +19,7 @@ DEFAULT_ROWS_PER_TASK = 2_000_000
 # joined in full like any ordinary key.
 MAX_HOT_KEYS = 10_000
 SAMPLED_ROWS_PER_TASK = 1_000
+SMALLEST_SHARD_ROWS = 100
 
 SHARD = "_shard"
 
@@ -28,6 +29,13 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def even_share(rows: DataFrame) -> int:
+    """The rows that a shuffle of the stored ``rows`` gives an average task, within sane bounds."""
+    spark = rows.sparkSession
+    average = rows.count() // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(average, SMALLEST_SHARD_ROWS), rows_per_task(spark))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is within the session's broadcast threshold."""
     limit = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")

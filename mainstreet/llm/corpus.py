@@ -10,13 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainstreet.operators.skew import SkewedSide, fits_broadcast, rows_per_task
+from mainstreet.operators.skew import SkewedSide, even_share, fits_broadcast
 from mainstreet.sources.scratch import LoopState, materialize
 
 # A word is a maximal run of anything but ASCII white space, as bytes.split() also has it.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SMALLEST_SHARD_ROWS = 100
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -64,11 +63,7 @@ def even_join(
 
     Unless ``lookup`` fits a broadcast, each key with more rows than an average task is split.
     """
-    spark = rows.sparkSession
-    shard_rows = rows_per_task(spark)
-    if not fits_broadcast(lookup):
-        average = rows.count() // int(spark.conf.get("spark.sql.shuffle.partitions"))
-        shard_rows = min(shard_rows, max(average, _SMALLEST_SHARD_ROWS))
+    shard_rows = None if fits_broadcast(lookup) else even_share(rows)
     return SkewedSide(rows, keys, shard_rows=shard_rows).join(lookup, how)
 
 

@@ -53,7 +53,10 @@ def _place(members: pa.Table, pivots: pa.Table, threshold: Fraction) -> pa.Table
 
 
 def _split(large: DataFrame, level: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """Regions in ``parts`` halves of a task: their Voronoi regions, and tiles of the unsplit."""
+    """The Voronoi regions of ``large`` ones, and tiles for those that pivots do not shrink.
+
+    ``parts`` is the number of half tasks that a region fills. A tile is one or two parts.
+    """
     large = large.withColumn("part", F.expr(f"pmod(xxhash64(vertex, {level}), parts)"))
     by_chance = [F.xxhash64("vertex", "region"), F.col("vertex")]
     pivots = top_per_group(large, ["region"], by_chance, voronoi.PIVOTS).selectExpr(
@@ -98,7 +101,8 @@ def _task_regions(members: DataFrame, threshold: Fraction, task_sets: int) -> Da
         if large.isEmpty():
             return union_all([*finished, members])
         finished.append(even_join(members, large, ["region"], "left_anti"))
-        members, tiles = _split(even_join(members, large, ["region"]), level, threshold)
+        in_large = stored(even_join(members, large, ["region"]), "large-region-sets")
+        members, tiles = _split(in_large, level, threshold)
         finished.append(tiles)
 
 

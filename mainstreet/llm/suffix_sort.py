@@ -10,7 +10,6 @@ Texts and result arrays are mapped files, so a task allocates no more than its `
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import replace
 
 import numpy as np
 
@@ -18,7 +17,6 @@ from mainstreet.llm.batches import run_starts
 from mainstreet.llm.spill import COMMON, KEY, POSITION, DiskList, DiskQueue, Memory, disk_array
 
 MAX_SYMBOLS = 2**31 - 1
-RECURSION_BLOCK = 1 << 13
 
 # Blocks of positions, each with the length of the prefix that it shares with the one before.
 Suffixes = Iterable[tuple[np.ndarray, np.ndarray | int]]
@@ -64,31 +62,79 @@ class _Prefixes:
         self._minima = np.empty(0, np.min_scalar_type(depth + 1))
         self._clock, self._previous = 0, None
 
-    def complete(self, keys: np.ndarray, positions: np.ndarray, common: np.ndarray) -> None:
-        """Fill in ``common`` for the first tuple of each key, which had none to compare with."""
+    def open_keys(self, keys: np.ndarray, positions: np.ndarray, common: np.ndarray) -> np.ndarray:
+        """Fill in ``common`` for the first tuple of each key, and tell which tuples those are."""
         key, position = self._previous or (keys[0] - 2, 0)
-        opens = np.flatnonzero(keys != (keys_before := np.append(key, keys[:-1])))
+        is_first = keys != (keys_before := np.append(key, keys[:-1]))
+        opens = np.flatnonzero(is_first)
         common[opens] = 0
         if len(seams := opens[keys[opens] >> 1 == keys_before[opens] >> 1]):
             before = np.where(seams > 0, positions[seams - 1], position)
             common[seams] = _common_prefix(self._text, before, positions[seams], self._depth)
         self._previous = keys[-1], positions[-1]
+        return is_first
 
-    def induce(self, common: np.ndarray, sources: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Pass a block; return the values for what its ``sources``, ordered by symbol, queue."""
+    def induce(
+        self, common: np.ndarray, sources: np.ndarray, symbols: np.ndarray, slots: np.ndarray
+    ) -> np.ndarray:
+        """Pass a block; return the values for what its ``sources``, ordered by symbol, induce.
+
+        The first of them induce tuples of this very block. Their values go to ``common`` at
+        ``slots``, unless that is -1, and are lowered until they no longer change one another.
+        """
+        known = len(self._minima)
         values = np.concatenate([self._minima, common.astype(self._minima.dtype)])
-        last = sources + len(self._minima)
+        last = sources + known
         first, opens = np.append(0, last + 1)[:-1], run_starts(symbols)
         first[opens] = np.searchsorted(self._times, self._last_source[symbols[opens]], "right")
         closes = np.append(opens, len(symbols))[1:] - 1
         self._last_source[symbols[closes]] = self._clock + sources[closes]
 
+        def induced(chosen: np.ndarray | slice) -> np.ndarray:
+            return np.minimum(_range_minima(values, first[chosen], last[chosen]) + 1, self._depth)
+
+        inner = np.flatnonzero(slots >= 0)
+        while len(inner) and ((lowered := induced(inner)) < common[slots[inner]]).any():
+            common[slots[inner]] = values[known + slots[inner]] = lowered
+
         later = np.minimum.accumulate(values[::-1])[::-1]
         remembered = np.flatnonzero(np.append(later[:-1] < later[1:], True))
         times = np.concatenate([self._times, np.arange(self._clock, self._clock + len(common))])
         self._times, self._minima = times[remembered], values[remembered]
         self._clock += len(common)
-        return np.minimum(_range_minima(values, first, last) + 1, self._depth)
+        return induced(slice(None))
+
+
+def _cutting_in(
+    text: np.ndarray, tuples: np.ndarray, scale: np.int32, limit: int
+) -> np.ndarray | None:
+    """All suffixes that the next ``tuples`` induce ahead of their own last key, in order.
+
+    With these, a whole block can leave the queue at once. Each is ordered by its key and then by
+    the order of its source, so chains of them are ranked by doubling. None if over ``limit``.
+    """
+    keys, positions, nodes = tuples[:, KEY], tuples[:, POSITION], np.arange(len(tuples))
+    last_key, waves, count = keys[-1], [], len(tuples)
+    while len(nodes):
+        earlier_keys = scale * text.take(positions - 1)
+        ahead = np.flatnonzero((keys <= earlier_keys) & (earlier_keys < last_key) & (positions > 0))
+        keys, positions = earlier_keys[ahead], positions[ahead] - 1
+        waves.append((keys, positions, nodes[ahead]))
+        nodes, count = np.arange(count, count + len(ahead)), count + len(ahead)
+        if count > len(tuples) + limit:
+            return None
+    keys, positions, sources = map(np.concatenate, zip(*waves))
+    roots = waves[0][2]
+    # Under one key, a queued tuple comes before every induced one.
+    arrivals = np.append(roots, np.full(len(keys), len(tuples)))
+    ranks = np.append(tuples[roots, KEY], keys).astype(np.int64) << 32 | arrivals
+    own = np.arange(len(roots))
+    above = np.concatenate([own, own, sources[len(roots) :] - len(tuples) + len(roots)])
+    while True:
+        distinct, ranks = np.unique(ranks, return_inverse=True)
+        if len(distinct) == len(ranks):
+            return positions[np.argsort(ranks[len(roots) :])]
+        ranks, above = ranks << 32 | ranks[above], above[above]
 
 
 def _scan(
@@ -103,22 +149,26 @@ def _scan(
     scale = np.int32(2 * direction)
     for positions, common in seeds:
         queue.push(scale * text.take(positions) + 1, positions, common)
-    count = memory.block
-    while len(tuples := queue.peek(2 * count + 256)):
-        keys, positions = tuples[:, KEY].copy(), tuples[:, POSITION].astype(np.int64)
+    while len(tuples := queue.peek(2 * memory.block)):
+        while (early := _cutting_in(text, tuples, scale, 2 * memory.block)) is None:
+            tuples = tuples[: len(tuples) // 2]
+        queue.drop(len(tuples))
+        early_keys = scale * text.take(early)
+        places = np.searchsorted(tuples[:, KEY], early_keys, "right")
+        keys, positions, common = (
+            np.insert(tuples[:, column], places, values)
+            for column, values in ((KEY, early_keys), (POSITION, early), (COMMON, depth))
+        )
         earlier_keys = scale * text.take(positions - 1)
-        induces = (earlier_keys >= keys) & (positions > 0)
-        # Tuples leave together as long as nothing that they queue would come between them.
-        first_queued = np.minimum.accumulate(np.where(induces, earlier_keys, MAX_SYMBOLS))
-        count = np.count_nonzero(keys <= first_queued)
-        queue.drop(count)
-        keys, positions, common = keys[:count], positions[:count], tuples[:count, COMMON].copy()
-        sources, induced_common = np.flatnonzero(induces[:count]), 0
+        sources = np.flatnonzero((earlier_keys >= keys) & (positions > 0))
+        sources = np.sort(earlier_keys[sources].astype(np.int64) << 32 | sources) & MAX_SYMBOLS
+        later, shared = sources[len(early) :], 0
         if depth:
-            sources = np.sort(earlier_keys[sources].astype(np.int64) << 32 | sources) & MAX_SYMBOLS
-            prefixes.complete(keys, positions, common)
-            induced_common = prefixes.induce(common, sources, abs(earlier_keys[sources]) >> 1)
-        queue.push(earlier_keys[sources], positions[sources] - 1, induced_common)
+            slots = places + np.arange(len(early))
+            slots[prefixes.open_keys(keys, positions, common)[slots]] = -1
+            symbols = abs(earlier_keys[sources]) >> 1
+            shared = prefixes.induce(common, sources, symbols, slots)[len(early) :]
+        queue.push(earlier_keys[later], positions[later] - 1, shared)
         yield keys & 1 == 1, positions, common
 
 
@@ -201,9 +251,7 @@ def _ordered_valleys(text: np.ndarray, depth: int, memory: Memory) -> Suffixes:
     if len(reduced) <= memory.rows:
         order, common = _sort_in_memory(reduced, depth // 2 + 1)
     else:
-        # With many symbols, few tuples leave at a time, and a short front is cheaper to keep.
-        narrow = replace(memory, block=min(memory.block, RECURSION_BLOCK))
-        order, common = sort_suffixes(reduced, depth // 2 + 1, narrow)
+        order, common = sort_suffixes(reduced, depth // 2 + 1, memory)
     yield valleys[-1:], 0
     for block in memory.blocks(len(order), 1):
         numbers, before = order[block], order[block.start - 1 : block.stop - 1]

@@ -4,11 +4,13 @@ Like Spark's own spill files, these are private to one task attempt and lie in t
 folder. They have no names, so they vanish with the task, and a retried task makes its own.
 """
 
+import heapq
 import os
 import tempfile
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
@@ -138,9 +140,8 @@ class DiskQueue:
         block = self._memory.block
         starts = [_priorities(run)[:block] for run in self._runs]
         spacing = max(block // (2 * len(starts)), 1)
-        marks = np.sort(np.concatenate([start[spacing - 1 :: spacing] for start in starts]))
-        wanted = block // spacing - 1
-        last = marks[wanted] if wanted < len(marks) else np.iinfo(np.int64).max
+        marks = heapq.merge(*(start[spacing - 1 :: spacing] for start in starts))
+        last = next(islice(marks, block // spacing - 1, None), np.iinfo(np.int64).max)
         cuts = [bisect_right(start, last) for start in starts]
         self._front = _in_order([run[:cut] for run, cut in zip(self._runs, cuts) if cut], "stable")
         self._runs = [run[cut:] for run, cut in zip(self._runs, cuts) if cut < len(run)]

@@ -60,8 +60,6 @@ def test_suffixes_and_common_prefixes(symbols, repeats, depth, memory):
 def test_a_shard_is_sorted_in_far_less_memory_than_its_arrays_take():
     half = np.random.default_rng(0).integers(1, 5, 100_000)
     text = np.concatenate([half, half, [0]]).astype(np.uint16)
-    # A first sort loads the modules that numpy imports on demand.
-    sort_suffixes(text[-99:], 50, Memory())
     tracemalloc.start()
     order, common = sort_suffixes(text, 50, Memory(rows=1024, block=512))
     peak = tracemalloc.get_traced_memory()[1]

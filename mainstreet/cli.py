@@ -57,7 +57,8 @@ def _output(spark: SparkSession, args: Arguments) -> str:
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load feed files into tables, check their keys and publish documents."""
-    return ingest.ingest(spark, args.feeds, args.store, args.delivery).orderBy("stage", "name")
+    summary = ingest.ingest(spark, args.feeds, args.store, args.delivery, args.skip_unmatched)
+    return summary.orderBy("stage", "name")
 
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -207,8 +208,8 @@ def _parser() -> argparse.ArgumentParser:
         return command.add_argument
 
     report = ("tables", "output", "--resume")
-    add("ingest", _ingest, "feeds", "store", "--delivery")
     delivered = ("feeds", "store", "--delivery", "--skip-unmatched")
+    add("ingest", _ingest, *delivered)
     option = add("load", _load, *delivered, "--iso-times")
     option("--whole-files", action="store_true", help="let one bad line refuse its file")
     option = add("load-stated", _load_stated, "--iso-times")

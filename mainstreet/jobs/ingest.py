@@ -13,12 +13,19 @@ from mainstreet.sources.store import Store
 SUMMARY = columns(stage=TEXT, name=TEXT, row_count=BIGINT)
 
 
-def ingest(spark: SparkSession, input_folder: str, output_folder: str, delivery: str) -> DataFrame:
+def ingest(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    delivery: str,
+    skip_unmatched: bool = False,
+) -> DataFrame:
     """Load the feed files, check the keys, export and publish; return a count for each step.
 
     Under ``output_folder``, ``tables`` grows with every delivery, while ``reports/DELIVERY``,
     ``exports/DELIVERY`` and ``collections/DELIVERY`` describe the tables after this one. Running
-    the same delivery again completes what an earlier run left undone.
+    the same delivery again completes what an earlier run left undone. A file that is named for no
+    feed stops the job before it stores anything, unless ``skip_unmatched`` is set.
     """
     tables = Store(spark, f"{output_folder}/tables")
     reports = Store(spark, f"{output_folder}/reports/{delivery}")
@@ -29,7 +36,7 @@ def ingest(spark: SparkSession, input_folder: str, output_folder: str, delivery:
         publish.export(tables, exports)
         publish.publish(spark, exports, collections)
 
-    load.load_delivery(read_feed_files(spark, input_folder), tables, delivery)
+    load.load_delivery(read_feed_files(spark, input_folder, skip_unmatched), tables, delivery)
     run_together(spark, lambda: audit.audit_keys(tables, reports), write_documents)
     return _summary(tables, reports, collections)
 

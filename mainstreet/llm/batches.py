@@ -35,7 +35,7 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 
 def offsets_of(parts: Sequence) -> np.ndarray:
     """Where each of ``parts`` starts when they are laid end to end, and where the last ends."""
-    return np.cumsum([0, *map(len, parts)])
+    return np.append(0, np.fromiter(map(len, parts), np.int64, len(parts)).cumsum())
 
 
 def as_lists(parts: Sequence[np.ndarray], dtype: type) -> pa.ListArray:

@@ -61,11 +61,12 @@ WITH RECURSIVE state(word, start, stop, token, next_token, settled) AS (
 SELECT word, token FROM state WHERE settled ORDER BY word, start
 """
 
-# Bytes travel as Latin-1 text, as string_agg takes no blobs.
+# Bytes travel as hexadecimal text, as string_agg takes no blobs.
 JOIN_TOKENS = """
-SELECT text, string_agg(latin1, '' ORDER BY place) AS latin1, count(latin1) = count(*) AS known
-FROM token_rows LEFT JOIN tokens USING (token)
-GROUP BY text
+SELECT place // 2048 AS part, unhex(string_agg(hex, '' ORDER BY place)) AS bytes
+FROM token_rows JOIN tokens USING (token)
+GROUP BY part
+ORDER BY part
 """
 
 
@@ -98,6 +99,27 @@ class Vocabulary:
         return np.array(found, np.int32).reshape(-1, 3)
 
 
+def _word_breaks(data: bytes) -> np.ndarray:
+    """For each place in ``data``, whether a space follows visible ASCII. No word spans that."""
+    values, is_break = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+    is_break[1:-1] = (values[:-1] > 32) & (values[:-1] < 127) & (values[1:] == 32)
+    return is_break
+
+
+def _binaries(data: bytes, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+
+def _cut(
+    data: bytes, is_cut: np.ndarray, offsets: np.ndarray, item_bytes: int = 1
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The runs between all cuts and ``offsets``, and the number of the run at each offset."""
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return _binaries(data, item_bytes * cuts).dictionary_encode(), cuts.searchsorted(offsets)
+
+
 class Codec:
     """One task's in-process database with the vocabulary, and the words that it has encoded."""
 
@@ -105,8 +127,11 @@ class Codec:
         self._ranks = ranks
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        # An id that is no token has length 0, and the last entry stands for all larger ones.
+        self._lengths = np.zeros(max(ranks.values()) + 2, np.int64)
         self._lengths[list(ranks.values())] = list(map(len, ranks))
+        self._starts_word = np.zeros(len(self._lengths), bool)
+        self._starts_word[list(ranks.values())] = [token[:1] < b"0" for token in ranks]
         self._known: dict[bytes, bytes] = {}
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         tables = {
@@ -116,7 +141,7 @@ class Codec:
             },
             "tokens": {
                 "token": pa.array(ranks.values(), pa.int32()),
-                "latin1": [token.decode("latin-1") for token in ranks],
+                "hex": [token.hex() for token in ranks],
             },
         }
         for name, columns in tables.items():
@@ -134,7 +159,7 @@ class Codec:
         """The packed ids that merging leaves of each non-empty word."""
         listed = pa.record_batch({"word": pa.array(words, pa.large_binary())})
         for piece in pieces([listed], "word", ROWS_PER_QUERY):
-            some = piece["word"].to_pylist()
+            some = piece["word"].to_numpy(zero_copy_only=False)
             offsets = offsets_of(some)
             word = np.repeat(np.arange(len(some), dtype=np.int32), np.diff(offsets))
             token = self._byte_tokens[np.frombuffer(b"".join(some), np.uint8)]
@@ -189,53 +214,52 @@ class Codec:
                 short.append(word)
         self._known.update(zip(short, self._contract(short)))
 
-    def _encode_runs(self, runs: Sequence[bytes]) -> pa.Array:
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = {
-            run: [word.encode() for word in self._split(run.decode(errors="replace"))]
-            for run in runs
-            if run not in known
-        }
-        self._learn_words(set(chain.from_iterable(new.values())).difference(known))
-        for run, words in new.items():
-            if len(words) > 1 or words[0] != run:
-                known[run] = b"".join([known[word] for word in words])
-        packed = [known[run] for run in runs]
-        offsets = pa.array(offsets_of(packed) // _ID_BYTES, pa.int32())
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+    def _encode_runs(self, runs: pa.Array) -> pa.Array:
+        parts = runs.to_numpy(zero_copy_only=False)
+        data, offsets = b"".join(parts), offsets_of(parts)
+        # Runs that meet at a word break are split in one go.
+        stretches = pairwise(offsets[~_word_breaks(data)[offsets]].tolist())
+        found = chain.from_iterable(self._split(data[low:high].decode()) for low, high in stretches)
+        words = list(map(str.encode, found))
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
+        self._learn_words(set(words).difference(self._known))
+        packed = list(map(self._known.__getitem__, words))
+        starts = offsets_of(packed)[offsets_of(words).searchsorted(offsets)] // _ID_BYTES
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), ids)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each UTF-8 text.
-
-        No word goes on from a visible ASCII character to a space. So the texts are cut there into
-        runs of a word or two, and only the distinct runs meet the split pattern.
-        """
-        parts = texts.to_pylist()
-        data, offsets = np.frombuffer(b"".join(parts), np.uint8), offsets_of(parts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[:-1] > 32) & (data[:-1] < 127) & (data[1:] == 32)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        runs = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        ids = self._encode_runs(runs.dictionary.to_pylist()).take(runs.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(offsets)), ids.values)
+        """The ids of each UTF-8 text. Equal runs between word breaks are split once."""
+        parts = [text.decode(errors="replace").encode() for text in texts.to_pylist()]
+        data, offsets = b"".join(parts), offsets_of(parts)
+        runs, first_runs = _cut(data, _word_breaks(data), offsets)
+        ids = self._encode_runs(runs.dictionary).take(runs.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_runs), ids.values)
+
+    def _decode_runs(self, runs: pa.Array) -> pa.Array:
+        parts = runs.to_numpy(zero_copy_only=False)
+        token, offsets = np.frombuffer(b"".join(parts), np.int32), offsets_of(parts) // _ID_BYTES
+        place = np.arange(len(token), dtype=np.int32)
+        joined = self._query(JOIN_TOKENS, "token_rows", place=place, token=token)
+        lengths = np.where(token < 0, 0, self._lengths.take(token, mode="clip"))
+        cuts = np.append(0, lengths.cumsum())[offsets]
+        spelled = _binaries(b"".join(joined["bytes"].to_pylist()), cuts).cast(pa.binary())
+        return pc.if_else(np.minimum.reduceat(lengths, offsets[:-1]) > 0, spelled, None)
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """The bytes that each list of ids spells; null if one of them is no token."""
-        tokens, texts = ids.flatten(), pc.list_parent_indices(ids)
-        parts, unknown = [[] for _ in range(len(ids))], np.zeros(len(ids), bool)
-        for low in range(0, len(tokens), ROWS_PER_QUERY):
-            token, text = tokens.slice(low, ROWS_PER_QUERY), texts.slice(low, ROWS_PER_QUERY)
-            place = np.arange(len(token), dtype=np.int32)
-            joined = self._query(JOIN_TOKENS, "token_rows", text=text, place=place, token=token)
-            for row, latin1, known in zip(*joined.to_pydict().values()):
-                parts[row].append(latin1 or "")
-                unknown[row] |= not known
-        spelled = ["".join(of_text).encode("latin-1") for of_text in parts]
-        return pa.array(spelled, pa.binary(), mask=unknown)
+        """The bytes that each list of ids spells; null if one of them is no token.
+
+        The ids are cut into runs before each token that starts a word; equal runs are joined once.
+        """
+        tokens = ids.flatten().fill_null(-1).to_numpy()
+        is_cut = np.append(self._starts_word.take(tokens, mode="clip"), True)
+        is_cut[::WINDOW_BYTES] = True
+        offsets = ids.offsets.to_numpy()
+        runs, first_runs = _cut(tokens.tobytes(), is_cut, offsets - offsets[0], _ID_BYTES)
+        spelled = self._decode_runs(runs.dictionary).take(runs.indices)
+        by_text = pa.ListArray.from_arrays(pa.array(first_runs, pa.int32()), spelled)
+        return pc.binary_join(by_text, b"")
 
     def encode_and_decode(self, texts: pa.Array) -> pa.Array:
         """Each text's ``ids`` and what they are ``decoded`` to."""

@@ -5,13 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.frames import in_parallel, union_labelled
+from mainstreet.frames import estimated_bytes, in_parallel, union_labelled
 from mainstreet.operators import questions, word_index
 from mainstreet.operators.comparing import MismatchError, row_differences, verify_copy
 from mainstreet.operators.holidays import DAY_COLUMN
 from mainstreet.sources.files import write_once
-from mainstreet.sources.layout import write_clustered
-from mainstreet.sources.scratch import materialize
+from mainstreet.sources.layout import write_clustered, write_for_lookup
 from mainstreet.sources.store import Store
 
 # Each question with the tables that it takes and the column that sums up its answer.
@@ -22,6 +21,8 @@ QUESTIONS = {
     questions.years_to_elite: (("user_table", "user_elite"), "avg_years"),
     questions.votes_by_stars: (("review",), "review_count"),
 }
+# The word index repeats two ids for every word, and takes about this many times the reviews' bytes.
+WORD_INDEX_GROWTH = 4
 
 
 def lay_out_checkins(checkin: DataFrame, path: str) -> DataFrame:
@@ -40,10 +41,9 @@ def lay_out_businesses(business: DataFrame, path: str) -> DataFrame:
 
 
 def build_word_index(review: DataFrame, path: str) -> DataFrame:
-    """Write the word index in word order and return it."""
-    # The entries are stored first, so that choosing the ranges does not split the texts again.
-    entries = materialize(word_index.index_entries(review), "word-entries")
-    return write_clustered(entries, path, ["word"])
+    """Write the word index, laid out by word, and return it."""
+    expected_bytes = WORD_INDEX_GROWTH * estimated_bytes(review)
+    return write_for_lookup(word_index.index_entries(review), path, "word", expected_bytes)
 
 
 def build_word_list(index: DataFrame, path: str) -> DataFrame:

@@ -246,7 +246,9 @@ class DependencySearch:
     """Searches over a narrow copy of one table. An empty table yields nothing."""
 
     def __init__(self, rows: DataFrame):
-        rows = with_text_coded(rows)
+        # With two columns there are only two candidates, so codes would cost more than they save.
+        if len(rows.columns) > 2:
+            rows = with_text_coded(rows)
         self._columns = frozenset(rows.columns)
         self.row_count = rows.count()
         self._passes = []

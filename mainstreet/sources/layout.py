@@ -21,24 +21,34 @@ PAGE_ROWS = 2_000
 MAX_PUSHED_VALUES = 512
 
 
+def _write_sorted(rows: DataFrame, path: str, by: Sequence[str], **options: object) -> DataFrame:
+    options |= {"compression": "zstd", "parquet.page.row.count.limit": PAGE_ROWS}
+    writer = rows.sortWithinPartitions(*by).write.options(**options)
+    write_once(rows.sparkSession, path, writer.parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_clustered(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
     """Write ``rows`` in the order of the columns ``by``, unless ``path`` exists; read them back.
 
     Choosing the ranges reads ``rows`` once more, so they should be cheap to reread.
     """
-    spark = rows.sparkSession
     file_count = max(MIN_FILES, estimated_bytes(rows) // TARGET_FILE_BYTES)
     # The tie-breaker lets one very common value, or one row's many copies, span several files.
-    tie_breaker = F.xxhash64(F.spark_partition_id(), "*")
-    ordered = (
-        rows.withColumn("_tie", tie_breaker)
-        .repartitionByRange(file_count, *by, "_tie")
-        .drop("_tie")
-        .sortWithinPartitions(*by)
-    )
-    options = {"compression": "zstd", "parquet.page.row.count.limit": PAGE_ROWS}
-    write_once(spark, path, ordered.write.options(**options).parquet)
-    return spark.read.schema(rows.schema).parquet(path)
+    tied = rows.withColumn("_tie", F.xxhash64(F.spark_partition_id(), "*"))
+    return _write_sorted(tied.repartitionByRange(file_count, *by, "_tie").drop("_tie"), path, by)
+
+
+def write_for_lookup(rows: DataFrame, path: str, by: str, expected_bytes: int) -> DataFrame:
+    """Like ``write_clustered``, for filters on single values. It computes ``rows`` only once.
+
+    Values are dealt to files by hash and sorted there, and a Bloom filter tells which files lack
+    one. A value may use one in ``MIN_FILES`` files, so that a very common one fills no single task.
+    """
+    file_count = max(MIN_FILES, expected_bytes // TARGET_FILE_BYTES)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % (file_count // MIN_FILES))
+    dealt = salted.repartition(file_count, by, "_salt").drop("_salt")
+    return _write_sorted(dealt, path, [by], **{f"parquet.bloom.filter.enabled#{by}": True})
 
 
 def _any_of(column: str, values: Sequence) -> Column:

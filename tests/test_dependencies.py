@@ -193,7 +193,7 @@ def test_a_code_that_two_texts_share_is_not_used(spark, monkeypatch):
     assert dependencies.with_text_coded(rows).dtypes == [("a b", "bigint"), ("n", "int")]
     monkeypatch.setattr(dependencies, "TEXT_CODES", (F.length, *dependencies.TEXT_CODES[1:]))
     assert dependencies.with_text_coded(rows).dtypes == [("a b", "binary"), ("n", "int")]
-    assert len(DependencySearch(rows).minimal()) == 2
+    assert len(DependencySearch(dependencies.with_text_coded(rows)).minimal()) == 2
 
 
 def test_a_lossy_split_is_caught(addresses, store, monkeypatch):

@@ -70,6 +70,12 @@ class HotKeys:
         """Whether any key is hot."""
         return not self._hottest.isEmpty()
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with ordinary keys and those with hot ones, without a shuffle."""
+        hottest = F.broadcast(self._hottest)
+        same_key = F.struct(*self._keys) == hottest["_hot_key"]
+        return rows.join(hottest, same_key, "left_anti"), rows.join(hottest, same_key, "left_semi")
+
     def _with_shard_count(self, rows: DataFrame) -> DataFrame:
         same_key = F.struct(*self._keys) == F.col("_hot_key")
         matched = rows.join(F.broadcast(self._hottest), same_key, "left")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mainstreet.operators import ranking
-from mainstreet.operators.skew import SkewedSide, grid_join, skew_join
+from mainstreet.operators.skew import HotKeys, SkewedSide, grid_join, skew_join
 from tests.sql_check import assert_matches_sql
 from tests.support import bag, frame, plan_of, session_settings
 
@@ -22,6 +22,12 @@ def lookup(spark):
     return frame(spark, "key bigint, label string", [(0, "a"), (0, "b"), (2, "c"), (None, "d")])
 
 
+def test_hot_keys_are_set_apart_nulls_included(skewed):
+    ordinary, hot = HotKeys(skewed, ["key"], shard_rows=10).split(skewed)
+    assert bag(hot.select("key")) == {(0,): 300, (None,): 300}
+    assert bag(ordinary) + bag(hot) == bag(skewed)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(hot_key_paths, skewed, lookup, how):
     salted = skew_join(skewed, lookup, ["key"], how)

@@ -60,6 +60,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(spark.sparkContext.defaultParallelism)
 
 
+def fits_cache(rows: DataFrame) -> bool:
+    """Whether ``rows`` amount to at most one scan partition for each core."""
+    spark = rows.sparkSession
+    per_core = size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return estimated_bytes(rows) <= per_core * spark.sparkContext.defaultParallelism
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` inside a ``with`` block. Lineage stays, so lost blocks are recomputed."""

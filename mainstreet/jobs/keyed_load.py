@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from mainstreet.frames import cached, in_parallel, union_all
+from mainstreet.frames import in_parallel, union_all
 from mainstreet.jobs.load import quarantine
 from mainstreet.operators import feeds
 from mainstreet.operators.constraints import any_null
@@ -122,7 +122,7 @@ def append_keyed(lines: DataFrame, store: Store, delivery: str) -> DataFrame:
     log, batch = store.table("keyed_file_log", VERDICTS), f"keyed.{delivery}"
     in_parallel(store.spark, store.copy_from_base, TABLES)
     with scratch_scope(), ExitStack() as caches:
-        parsed = {f: caches.enter_context(cached(feeds.parse_feed(lines, f))) for f in FEEDS}
+        parsed = {f: caches.enter_context(feeds.shared_parse(lines, f)) for f in FEEDS}
         quarantine(store).append(union_all(map(feeds.bad_lines, parsed.values())), batch)
         if not log.has(batch):
             log.append(_verdicts(parsed, store, batch), batch)

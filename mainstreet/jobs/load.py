@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.frames import cached, in_parallel, union_all
+from mainstreet.frames import in_parallel, union_all
 from mainstreet.operators import feeds
 from mainstreet.operators.feeds import FEEDS, Feed
 from mainstreet.operators.skew import skew_join
@@ -54,7 +54,7 @@ def load_feed(
 ) -> None:
     """Quarantine a feed's bad lines and append the rest to its tables, or to ``tables`` only."""
     batch = batch_name(delivery, feed)
-    with cached(feeds.parse_feed(lines, feed)) as parsed:
+    with feeds.shared_parse(lines, feed) as parsed:
 
         def append(name: str) -> None:
             own = store.copy_from_base(name)
@@ -99,7 +99,7 @@ def load_in_steps(lines: DataFrame, store: Store, delivery: str) -> Iterator[str
         if feed.name in finished:
             continue
         batch = batch_name(delivery, feed)
-        with cached(feeds.parse_feed(lines, feed)) as parsed:
+        with feeds.shared_parse(lines, feed) as parsed:
             quarantine(store).append(feeds.bad_lines(parsed), batch)
             for name in feed.tables:
                 if store.copy_from_base(name).append(feeds.table_rows(parsed, feed, name), batch):
@@ -132,7 +132,7 @@ def load_whole_files(
 
     def load(feed: Feed) -> DataFrame:
         batch = batch_name(delivery, feed)
-        with cached(feeds.parse_feed(lines, replace(feed, iso_times=iso_times))) as parsed:
+        with feeds.shared_parse(lines, replace(feed, iso_times=iso_times)) as parsed:
             log.append(_file_verdicts(parsed, feed), batch)
             quarantine(store).append(feeds.bad_lines(parsed), batch)
             verdicts = log.read_batch(batch)

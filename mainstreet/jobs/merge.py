@@ -6,7 +6,7 @@ also completes an interrupted run; under another name it leads to the same rows.
 
 from pyspark.sql import DataFrame
 
-from mainstreet.frames import cached, in_parallel, run_together
+from mainstreet.frames import in_parallel, run_together
 from mainstreet.jobs.load import validate_delivery
 from mainstreet.operators import feeds
 from mainstreet.operators.constraints import orphans_per_batch
@@ -112,7 +112,7 @@ def append_checked(
     Stored rows are exempt, and bad lines are skipped without refusing their file. The result has
     ``file_name``, ``batch_rows``, ``orphan_rows`` and ``accepted``.
     """
-    with cached(feeds.parse_feed(lines, feed)) as parsed:
+    with feeds.shared_parse(lines, feed) as parsed:
         rows = feeds.table_rows(parsed, feed, foreign_key.table, keep=["file_name"])
         parent = store.read(foreign_key.parent)
         counts = orphans_per_batch(

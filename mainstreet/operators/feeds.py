@@ -6,12 +6,14 @@ quoted numbers convert, unknown keys are ignored and text is kept exactly.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from mainstreet.frames import cached, fits_cache
 from mainstreet.functions import json
 from mainstreet.functions.conversions import converted, converted_list
 from mainstreet.functions.text import quoted
@@ -116,6 +118,16 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def shared_parse(lines: DataFrame, feed: Feed) -> AbstractContextManager[DataFrame]:
+    """``parse_feed`` for a ``with`` block that reads it several times.
+
+    A small delivery is cached. A large one is parsed anew by each reader, which takes more time
+    but leaves no second copy of it on the executors.
+    """
+    parsed = parse_feed(lines, feed)
+    return cached(parsed) if fits_cache(lines) else nullcontext(parsed)
+
+
 def good_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that can be loaded."""
     return parsed.where("reason IS NULL")

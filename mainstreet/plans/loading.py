@@ -5,7 +5,7 @@ from contextlib import closing
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainstreet.frames import cached, union_labelled
+from mainstreet.frames import union_labelled
 from mainstreet.functions.aggregates import sum_or_zero
 from mainstreet.jobs import load
 from mainstreet.jobs.ingest import ingest
@@ -126,7 +126,7 @@ def feed_to_category_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_checkins_to_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest delivered check-ins, as many as the feed has good lines."""
-    with cached(feeds.parse_feed(feed_lines(spark, data_dir), feeds.CHECKIN)) as parsed:
+    with feeds.shared_parse(feed_lines(spark, data_dir), feeds.CHECKIN) as parsed:
         line_count = feeds.good_lines(parsed).count()
         order = [F.asc("checkin_date"), F.asc_nulls_last("business_id")]
         return first_rows(feeds.table_rows(parsed, feeds.CHECKIN, "checkin"), order, line_count)

@@ -22,6 +22,7 @@ from tests.support import (
     line_rows,
     lines,
     row,
+    session_settings,
     sql_rows,
     write_tables,
 )
@@ -276,3 +277,16 @@ def test_cleaning_loses_no_row_and_keeps_all_of_a_clean_store(spark, awkward_dir
         assert bag(store.read(name)) + bag(others) == bag(given.read(name))
     again = cleaning.clean_store(store, Store(spark, f"{tmp_path}/again"))
     assert {count.outcome for count in again.collect() if count.row_count} == {"kept"}
+
+
+def test_a_large_delivery_is_loaded_without_a_cache(spark, store, delivery, tmp_path):
+    uncached = Store(spark, str(tmp_path / "uncached"))
+    with feeds.shared_parse(delivery, feeds.CHECKIN) as parsed:
+        assert parsed.is_cached
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        with feeds.shared_parse(delivery, feeds.CHECKIN) as parsed:
+            assert not parsed.is_cached
+        load.load_delivery(delivery, uncached, "april")
+    load.load_delivery(delivery, store, "april")
+    assert contents(uncached) == contents(store)
+    assert bag(load.quarantine(uncached).read()) == bag(load.quarantine(store).read())

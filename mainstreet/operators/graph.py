@@ -203,14 +203,17 @@ def triangles(graph: FriendGraph) -> DataFrame:
     """``(user_id, degree, triangle_count, clustering)``; the last is null below two links.
 
     Each link is kept only at its end with the lower degree. No vertex then keeps more than the
-    square root of the number of arcs, and the friends of a popular user are never paired up.
+    square root of the number of arcs, and the friends of a popular user are never paired up. A
+    link travels with only those neighbours that rank above both of its ends.
     """
     arcs = graph.arcs
     for end in ("src", "dst"):
         arcs = skew_join(arcs, graph.degrees.toDF(end, f"{end}_degree"), [end], like=graph.arcs)
     upward = arcs.where("src_degree < dst_degree OR (src_degree = dst_degree AND src < dst)")
-    higher = materialize(upward.groupBy("src").agg(F.collect_list("dst").alias("above")), "upward")
-    links = higher.where("size(above) > 1").selectExpr("*", "explode(above) AS dst")
+    by_rank = F.expr("sort_array(collect_list(struct(dst_degree, dst))).dst AS above")
+    higher = materialize(upward.groupBy("src").agg(by_rank), "upward")
+    links = higher.selectExpr("*", "posexplode(slice(above, 1, size(above) - 1)) AS (place, dst)")
+    links = links.selectExpr("src", "dst", "slice(above, place + 2, size(above)) AS above")
     corners = (
         skew_join(links, higher.toDF("dst", "above_dst"), ["dst"])
         .selectExpr("src", "dst", "explode(array_intersect(above, above_dst)) AS third")

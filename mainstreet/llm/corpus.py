@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainstreet.operators.skew import SkewedSide, even_share, fits_broadcast
+from mainstreet.operators.ranking import with_running_total
+from mainstreet.operators.skew import HotKeys, SkewedSide, even_share, fits_broadcast
 from mainstreet.sources.scratch import LoopState, materialize
 
 # A word is a maximal run of anything but ASCII white space, as bytes.split() also has it.
@@ -41,19 +42,38 @@ def private_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex}"
 
 
+def _join_by_key(rows: DataFrame, results: DataFrame, key: str, twin: str | None) -> DataFrame:
+    joined = rows.join(results, key, "left")
+    number = F.row_number().over(Window.partitionBy(key).orderBy(key)).cast("long")
+    return joined.withColumn(twin, number - 1) if twin else joined
+
+
+def _join_by_place(rows: DataFrame, results: DataFrame, key: str, twin: str | None) -> DataFrame:
+    """``_join_by_key`` for keys of any size. Places are stored, so a retried task sees the same."""
+    place = private_name("place")
+    placed = stored(rows.withColumn(place, F.monotonically_increasing_id()), "crowded-rows")
+    places = placed.select(key, place)
+    if twin:
+        counted = with_running_total(places, [F.col(place)], F.lit(1), twin, keys=[key])
+        places = stored(counted.withColumn(twin, F.col(twin) - 1), "crowded-places")
+    return placed.drop(key).join(even_join(places, results, [key], "left"), place).drop(place)
+
+
 def attach(docs: DataFrame, key: Column, results: DataFrame, twin: str | None = None) -> DataFrame:
     """``docs`` with the columns of ``results``, which has at most one row per ``key``.
 
-    With ``twin``, a column of that name numbers the rows that share a key, from 0.
+    With ``twin``, a column of that name numbers the rows that share a key, from 0. The rows of an
+    id that would fill more than an average task are joined and numbered by many tasks.
     """
     name = private_name("key")
     results = results.withColumnRenamed("key", name)
     keyed = docs.withColumn(name, key).drop(*results.drop(name).columns)
-    joined = keyed.join(results, name, "left")
-    if twin:
-        number = F.row_number().over(Window.partitionBy(name).orderBy(name))
-        joined = joined.withColumn(twin, number - 1)
-    return joined.drop(name)
+    hot = HotKeys(docs, ["doc_id"], even_share(docs))
+    if not hot.found:
+        return _join_by_key(keyed, results, name, twin).drop(name)
+    (ordinary, crowded), results = hot.split(keyed), stored(results, "results")
+    joined = _join_by_key(ordinary, results, name, twin)
+    return joined.unionByName(_join_by_place(crowded, results, name, twin)).drop(name)
 
 
 def even_join(

@@ -1,24 +1,36 @@
 """Each corpus operator with its production settings, applied to the tables of a folder.
 
 The tables are ``documents (doc_id, text, lang, source, n_chars)``, ``labels (doc_id, quality,
-toxic)``, ``pages (page_id, url, html)`` and ``embeddings (vec_id, embedding)``. Texts, spans and
-ids are reported as counts and digests; call the operators for the things themselves.
+toxic)``, ``pages (page_id, url, html)`` and ``embeddings (vec_id, embedding, label)``. Texts, spans
+and ids are reported as counts and digests; call the operators for the things themselves.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainstreet.llm import bpe, language, mixing, quality_rules, resampling, secret_scan
+from mainstreet.llm import (
+    bpe,
+    language,
+    mixing,
+    quality_rules,
+    resampling,
+    secret_scan,
+    spelling,
+    vector_codes,
+)
 from mainstreet.llm.corpus import text_bytes
 from mainstreet.llm.jaccard_join import jaccard_join
 from mainstreet.llm.repeats import remove_repeats
 from mainstreet.llm.sharding import assign_shards
+from mainstreet.llm.token_counts import TokenCache, Tokenizer, count_tokens
 from mainstreet.llm.top_k import quantized, top_k
+from mainstreet.sources.scratch import scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
 SHARDS = 8
+CONTEXT_TOKENS = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -143,3 +155,33 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality_rules.apply_rules(read_table(spark, data_dir, "documents"))
     broken = F.array_join("broken_rules", ",").alias("broken_rules")
     return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", broken)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long, repeated word with the much commoner spelling that is one edit away, if any."""
+    runs = spelling.letter_runs(read_table(spark, data_dir, "documents"))
+    return spelling.group_variants(spelling.count_words(runs))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens, and whether they exceed a context. The cache starts out empty."""
+    cache = TokenCache(spark, scratch_path(spark, "token-cache"), Tokenizer.load())
+    docs = read_table(spark, data_dir, "documents")
+    measured = docs.withColumn("n_bytes", F.length(text_bytes()).cast("long"))
+    return count_tokens(measured, cache).selectExpr(
+        "doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit"
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's four-byte code and its error, alone and summed over its label."""
+    vectors = vector_codes.integer_vectors(read_table(spark, data_dir, "embeddings"))
+    codebooks = vector_codes.fit(vectors)
+    coded = vector_codes.encode(vectors, codebooks).select("vec_id", "label", "code", "error")
+    return vector_codes.with_group_error(coded, "label").selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        f"'{codebooks.sha256()}' AS codebooks_sha256",
+    )

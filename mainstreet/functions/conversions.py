@@ -12,6 +12,9 @@ _DATE, _CLOCK = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "[0-9]{2}:[0-9]{2}:[0-9]{2
 _TIME = f"^{_DATE} {_CLOCK}$"
 _OFFSET = "Z|[+-][01][0-9](?::?[0-5][0-9])?"
 _ISO_TIME = f"^({_DATE}$|{_DATE}[T ]{_CLOCK}(?:[.][0-9]+)?)(?:{_OFFSET})?$"
+# What Spark's JSON parser makes of -0 and of a bare number with a point or an exponent.
+_RESPELLED = '^(0|-?[0-9]+[.][0-9]+(E-?[0-9]+)?|"?-?Infinity"?)$'
+_LONGEST_DOUBLE = 26
 
 
 def _significant_digits(number: str) -> str:
@@ -46,6 +49,18 @@ def converted(text: str, dtype: T.DataType, iso_times: bool = False) -> str:
     raise TypeError(f"no strict conversion to {dtype.simpleString()}")
 
 
+def spelling_matters(text: str, dtype: T.DataType) -> str:
+    """Whether the conversion could differ if ``text`` is a number that went through a double."""
+    match dtype:
+        case T.StringType():
+            return f"octet_length({text}) <= {_LONGEST_DOUBLE} AND {text} RLIKE '{_RESPELLED}'"
+        case T.IntegerType() | T.LongType():
+            return f"contains({text}, '.')"
+        case T.DecimalType():
+            return f"{text} RLIKE '[.][0-9]{{{dtype.scale + 1}}}|E'"
+    return "false"
+
+
 def converted_list(text: str, dtype: T.DataType, trim: bool = True, iso_times: bool = False) -> str:
     """The comma-separated tokens of ``text`` as an array of ``dtype``; empty for null or ''."""
     token = converted("trim(token)" if trim else "token", dtype, iso_times)

@@ -4,17 +4,25 @@ Spark's parsers stop after the first value of a line, so they take ``{"a": 1} ju
 object. Here a line is parsed as the first of two elements of an array: the second, an end mark,
 is reached only if the line holds exactly one value. The keys of the array and of the mark are
 drawn anew by every process, so no line can forge them.
+
+That parse is enough for nearly all lines, but it respells bare numbers, gives a nested value the
+look of a string, and cannot return a very deep one. Only a line on which any of this could matter
+is parsed a second time, exactly: with its numbers quoted and its nested values cut out.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Mapping
 
 from mainstreet.functions.text import quoted
 
-_LINE, _END = (f"{name}_{uuid.uuid4().hex}" for name in ("_line", "_end"))
-_STRICT = """map(
+_LINE, _END, _NESTED = (f"{name}_{uuid.uuid4().hex}" for name in ("_line", "_end", "_nested"))
+_NO_LIMIT = 2**31 - 1
+_STRICT = f"""map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
+    'maxNestingDepth', '{_NO_LIMIT}',
+    'maxNumLen', '{_NO_LIMIT}',
+    'maxStringLen', '{_NO_LIMIT}',
     'columnNameOfCorruptRecord', '_error'
 )"""
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -51,10 +59,51 @@ def _sole_object(line: str, object_type: str) -> str:
     return f"transform(array({parsed}), p -> IF({complete}, p.{_LINE}[0], NULL))[0]"
 
 
-def object_as_text_fields(line: str, keys: Iterable[str]) -> str:
-    """A struct with the text of each top-level key; null unless the line is one JSON object."""
-    fields = ", ".join(f"{quoted(key)}: string" for key in (*keys, _END))
-    return _sole_object(_numbers_quoted(line), f"struct<{fields}>")
+def _is_object(line: str) -> str:
+    """The parser keeps no value here, so it reaches any depth."""
+    return f"{_sole_object(line, f'struct<{_END}: string>')} IS NOT NULL"
+
+
+def _top_level(line: str, stand_in: str) -> str:
+    """A well-formed object with ``stand_in`` for each nested value, whose opener is ``piece``."""
+    pieces = rf"""regexp_extract_all({line}, r'(?:"{_STRING_BODY}"|[^"\[\]{{}}]++)++|.', 0)"""
+    step = "CASE WHEN piece IN ('{', '[') THEN 1 WHEN piece IN ('}', ']') THEN -1 ELSE 0 END"
+    shown = f"IF(seen.depth = 1 AND piece IN ('{{', '['), {stand_in}, piece)"
+    return f"""aggregate(
+        {pieces},
+        struct(0 AS depth, '' AS kept),
+        (seen, piece) -> struct(
+            seen.depth + {step} AS depth,
+            IF(seen.depth > 1, seen.kept, concat(seen.kept, {shown})) AS kept
+        )
+    ).kept"""
+
+
+def object_as_text_fields(line: str, doubts: Mapping[str, Callable[[str], str]]) -> str:
+    """A struct with the text of each key of ``doubts``; null unless the line is one JSON object.
+
+    ``doubts[key](text)`` must hold wherever it would matter if ``text`` were a respelled number.
+    An object or array reads as a mark, which ``is_container`` knows.
+    """
+    fields = ", ".join(f"{quoted(key)}: string" for key in (*doubts, _END))
+    texts = {key: f"quick.{quoted(key)}" for key in doubts}
+    first_letters = ", ".join(f"ascii({text})" for text in texts.values())
+    in_doubt = " OR ".join(
+        [
+            "quick IS NULL",
+            f"arrays_overlap(array({first_letters}), array(ascii('{{'), ascii('[')))",
+            *(doubts[key](text) for key, text in texts.items()),
+        ]
+    )
+    plain = _numbers_quoted(_top_level(line, f"'\"{_NESTED}\"'"))
+    exact = f"IF({_is_object(line)}, from_json({plain}, 'struct<{fields}>', {_STRICT}), NULL)"
+    quick = _sole_object(line, f"struct<{fields}>")
+    return f"transform(array({quick}), quick -> IF({in_doubt}, {exact}, quick))[0]"
+
+
+def is_container(text: str) -> str:
+    """Whether a field of ``object_as_text_fields`` was an object or array and not a scalar."""
+    return f"{text} <=> '{_NESTED}'"
 
 
 def key_types(line: str) -> str:
@@ -69,20 +118,14 @@ def key_types(line: str) -> str:
     json_type = """CASE coalesce(left(entry.value, 1), 'n')
         WHEN 's' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+    quick, exact = (
+        _sole_object(_strings_marked(text), "map<string, string>")
+        for text in (line, _top_level(line, "IF(piece = '{', '{}', '[]')"))
+    )
     return f"""transform(
-        array({_sole_object(_strings_marked(line), "map<string, string>")}),
+        array(coalesce({quick}, IF({_is_object(line)}, {exact}, NULL))),
         fields -> transform(
             IF({has_repeats}, {last_of_each}, map_entries(fields)),
             entry -> struct(substring(entry.key, 2) AS json_key, {json_type} AS json_type)
         )
     )[0]"""
-
-
-def is_container(line: str, key: str, text: str) -> str:
-    """Whether the key, already read as ``text``, holds an object or array and not a scalar.
-
-    Only text that starts like one costs a second look at the line.
-    """
-    marked = quoted(f"s{key}")
-    value = f"from_json({_strings_marked(line)}, '{marked} string').{marked}"
-    return f"IF(left({text}, 1) IN ('{{', '['), left({value}, 1) != 's', false)"

@@ -6,8 +6,9 @@ quoted numbers convert, unknown keys are ignored and text is kept exactly.
 """
 
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,11 @@ from pyspark.sql.types import DataType
 
 from mainstreet.frames import cached, fits_cache
 from mainstreet.functions import json
-from mainstreet.functions.conversions import converted, converted_list
+from mainstreet.functions.conversions import converted, converted_list, spelling_matters
 from mainstreet.functions.text import quoted
 from mainstreet.operators.ranking import greatest_per_key
 from mainstreet.schema import FEED_LINES, TABLES, TEXT, extended
+from mainstreet.sources.scratch import temporary_table
 
 BAD_LINES = extended(FEED_LINES, reason=TEXT, bad_keys=TEXT)
 # Of several lines about one thing, the greatest by these columns is the latest.
@@ -83,12 +85,24 @@ def _value_of(feed: Feed, column: str, dtype: DataType) -> str:
 
 def _is_unfit(feed: Feed, column: str, dtype: DataType) -> str:
     if dtype == TEXT:
-        return json.is_container("raw_line", feed.key_of(column), _text_of(feed, column))
+        return json.is_container(_text_of(feed, column))
     if column in feed.lists:
         return f"exists(_value.{column}, token -> token IS NULL)"
     return f"{_text_of(feed, column)} IS NOT NULL AND _value.{column} IS NULL"
 
 
+def _with_values(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's lines with two structs: ``_text`` by JSON key, and ``_value`` by column."""
+    types = feed.column_types
+    doubts = {feed.key_of(name): partial(spelling_matters, dtype=types[name]) for name in types}
+    values = ", ".join(f"{_value_of(feed, name, types[name])} AS {name}" for name in types)
+    return (
+        lines.where(F.col("feed") == feed.name)
+        .selectExpr("*", f"{json.once(json.object_as_text_fields('raw_line', doubts))} AS _text")
+        .selectExpr("*", f"{json.once(f'struct({values})')} AS _value")
+    )
+
+
 def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     """One row per line of ``feed``, parsed once and without a shuffle. Works on streams too.
 
@@ -96,17 +110,13 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     lines also have their ``raw_line``, a ``reason`` and, for unfit values, the ``bad_keys``.
     """
     types = feed.column_types
-    text = json.object_as_text_fields("raw_line", map(feed.key_of, types))
-    values = ", ".join(f"{_value_of(feed, name, types[name])} AS {name}" for name in types)
     unfit_keys = ", ".join(
         f"IF({_is_unfit(feed, name, types[name])}, '{feed.key_of(name)}', NULL)"
         for name in sorted(types, key=feed.key_of)
     )
     bad_keys = f"concat_ws('|', {unfit_keys})"
     return (
-        lines.where(F.col("feed") == feed.name)
-        .selectExpr("*", f"{json.once(text)} AS _text")
-        .selectExpr("*", f"{json.once(f'struct({values})')} AS _value")
+        _with_values(lines, feed)
         .selectExpr("*", f"{json.once(bad_keys)} AS _unfit")
         .selectExpr(
             *_ORIGIN,
@@ -118,14 +128,53 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _repaired(feed: Feed, column: str, dtype: DataType) -> tuple[str, str]:
+    """SQL for a column's value without what is unfit, and for an array of the repairs made."""
+    key, text, value = feed.key_of(column), _text_of(feed, column), f"_value.{column}"
+    is_nested = json.is_container(text)
+
+    def repair(action: str, original: str) -> str:
+        return f"struct('{key}' AS json_key, '{action}' AS action, {original} AS original)"
+
+    cleared = repair("cleared", f"IF({is_nested}, get_json_object(raw_line, '$.{key}'), {text})")
+    if column not in feed.lists:
+        unfit = _is_unfit(feed, column, dtype)
+        return f"IF({unfit}, NULL, {value})", f"IF({unfit}, array({cleared}), array())"
+    if_unfit = f"IF(fitted IS NULL, {repair('dropped', 'token')}, NULL)"
+    dropped = f"array_compact(zip_with(split({text}, ','), {value}, (token, fitted) -> {if_unfit}))"
+    return (
+        f"IF({is_nested}, array(), array_compact({value}))",
+        f"IF({is_nested}, array({cleared}), IF({text} != '', {dropped}, array()))",
+    )
+
+
+def repair_feed(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The well-formed ``lines`` of a feed as good parsed lines, whatever values they hold.
+
+    An unfit token of a list is dropped, any other unfit value becomes null, and nothing is guessed.
+    ``repairs`` has a ``(json_key, action, original)`` for each. The lines keep their own columns.
+    """
+    mended = {name: _repaired(feed, name, dtype) for name, dtype in feed.column_types.items()}
+    return (
+        _with_values(lines, feed)
+        .where("_text IS NOT NULL")
+        .selectExpr(
+            *map(quoted, lines.drop("reason").columns),
+            "string(NULL) AS reason",
+            *(f"{value} AS {name}" for name, (value, _) in mended.items()),
+            f"concat({', '.join(repairs for _, repairs in mended.values())}) AS repairs",
+        )
+    )
+
+
 def shared_parse(lines: DataFrame, feed: Feed) -> AbstractContextManager[DataFrame]:
-    """``parse_feed`` for a ``with`` block that reads it several times.
+    """``parse_feed`` for a ``with`` block that reads it several times; each line is parsed once.
 
-    A small delivery is cached. A large one is parsed anew by each reader, which takes more time
-    but leaves no second copy of it on the executors.
+    A small delivery is cached. A large one becomes a Parquet table in the shared folder, so it
+    takes no room on the executors and outlives their loss, and each reader scans only its columns.
     """
     parsed = parse_feed(lines, feed)
-    return cached(parsed) if fits_cache(lines) else nullcontext(parsed)
+    return cached(parsed) if fits_cache(lines) else temporary_table(parsed, f"parsed-{feed.name}")
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

@@ -71,6 +71,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write(rows, scratch_path(rows.sparkSession, label))
 
 
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block."""
+    folder = _new_folder(rows.sparkSession, label)
+    try:
+        yield _write(rows, folder.path)
+    finally:
+        folder.remove()
+
+
 class LoopState:
     """The state of an iterative job. Only its latest version takes up storage."""
 

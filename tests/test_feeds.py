@@ -4,6 +4,10 @@ from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
+from mainstreet.functions import json
 from mainstreet.operators import feeds
 from tests.support import at, bag, lines, plan_of
 
@@ -149,6 +153,48 @@ def test_nested_content_hides_no_line_from_the_key_profile(spark):
 def test_loading_parses_once_and_does_not_shuffle(spark, sample_dir):
     parsed = feeds.parse_feed(spark.read.parquet(f"{sample_dir}/feed_lines.parquet"), feeds.REVIEW)
     plan = plan_of(feeds.table_rows(parsed, feeds.REVIEW, "review"))
-    assert plan.count('{"_line_') == 1
+    # Once for every line, and once more in the branch that only doubtful lines take.
+    assert plan.count('{"_line_') == 2
     assert "Exchange" not in plan
     assert "EqualTo(feed,review)" in plan
+
+
+@pytest.mark.parametrize("depth", [3, 1_200, 50_000])
+def test_depth_changes_no_verdict_and_no_profile(spark, depth):
+    deep = '[{"]\\"{":' * depth + "1.10" + "}]" * depth
+    documents = [
+        f'{{"origin": {deep}, "text": "[kept]", "user_id": 1.10}}',
+        f'{{"text": {deep}, "origin": {{"in": {deep}}}}}',
+        f'{{"origin": {deep[:-1]}}}',
+        f'{{"text": {deep.replace("1.10", "oops")}}}',
+    ]
+    expected = [(None, None), ("unfit_value", "text"), *[("malformed", None)] * 2]
+    assert verdicts(spark, feeds.TIP, documents) == expected
+    tips = loaded(spark, feeds.TIP, "tip", *documents).select("tip_text", "user_id")
+    assert tips.collect() == [("[kept]", "1.10")]
+    profile = feeds.key_profile(lines(spark, "tip", *documents)).select("json_key", "json_type")
+    assert bag(profile) == bag(
+        [("origin", "array"), ("origin", "object"), ("user_id", "number")]
+        + [("text", "string"), ("text", "array")]
+    )
+
+
+def test_no_number_is_too_long_and_ratings_round_by_their_own_digits(spark):
+    long_number = "1" * 5_000
+    documents = [f'{{"name": {long_number}, "other": 0.{long_number}}}', '{"name": 1e999}']
+    documents += ['{"stars": 4.00499999999999999999}', '{"stars": 4.005}']
+    assert loaded(spark, feeds.BUSINESS, "business", *documents)["name", "stars"].collect() == [
+        (long_number, None),
+        ("1e999", None),
+        (None, Decimal("4.00")),
+        (None, Decimal("4.01")),
+    ]
+
+
+def test_only_doubtful_lines_are_parsed_a_second_time(spark, monkeypatch):
+    monkeypatch.setattr(json, "_numbers_quoted", lambda line: f"string(raise_error({line}))")
+    ordinary = {"name": "1.5 Bar", "latitude": 33.4512, "stars": 4.5, "review_count": 0}
+    ordinary |= {"postal_code": "85004", "hours": {"Monday": None}, "categories": "Tea, Cake"}
+    assert verdicts(spark, feeds.BUSINESS, [ordinary, "{"]) == [(None, None), ("malformed", None)]
+    with pytest.raises(SparkRuntimeException, match="1.50"):
+        verdicts(spark, feeds.BUSINESS, ['{"name": 1.50}'])

@@ -9,13 +9,17 @@ column that did not vary, so no set of those determines a column that did. The n
 the smallest sets not yet refuted, as in Papenbrock and Naumann (2016).
 
 A refutation from part of a table holds for all of it, so cheap parts are tried first. A dependency
-is reported only after a pass over the whole table. Text is first replaced by codes that are proven
-to be exact, so the search itself shuffles numbers. Other hashes only sort rows into buckets. Only
-verdicts are collected, and their number depends on the columns, not on the rows.
+is reported only after a pass over the whole table. Only verdicts are collected, and their number
+depends on the columns, not on the rows.
+
+The search runs on codes in place of texts, and is verified late. Two texts with one code could make
+it err in just two ways: rows that refuted a candidate only seemed to agree, or the dependent of a
+survivor only seemed constant. So only these codes are checked against the texts, and if one fails
+the search is repeated with longer codes. Other hashes only sort rows into buckets.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
@@ -23,8 +27,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.frames import spread
 from mainstreet.operators.skew import skew_join
+from mainstreet.operators.text_codes import CodedTable
 from mainstreet.sources.scratch import materialize
 
 Columns = frozenset[str]
@@ -36,12 +40,11 @@ SCREEN_ROWS = 2_000
 # The second screen, for large tables, takes one in this many groups, but each of them whole. It
 # refutes candidates that only rare pairs of rows break, which a sample of rows would miss.
 SCREEN_GROUPS_ONE_IN = 32
-# Beyond this size the second screen, and setting lone rows aside, save more than they cost.
+# Beyond this size the second screen, and setting lone rows aside, save more than they cost. Up to
+# it, be it a sample or what is left of a table, one task groups the rows faster than a shuffle.
 LARGE_TABLE_ROWS = 100_000
 # The most refutations that one pass collects per candidate. More of them save later passes.
 REFUTATIONS_PER_CANDIDATE = 16
-# Ways to code a text, shortest first.
-TEXT_CODES = (F.xxhash64, lambda text: F.unhex(F.sha2(text, 256)))
 
 
 class Dependency(NamedTuple):
@@ -63,23 +66,6 @@ def by_position(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
 
 
-def with_text_coded(rows: DataFrame) -> DataFrame:
-    """A stored copy of ``rows`` in which a short code stands for each distinct text.
-
-    The texts are read twice: to write the codes, and to prove that no two share one. Among
-    billions of texts two may share 64 bits; then a longer code is tried.
-    """
-    positional = by_position(rows)
-    texts = [name for name, dtype in positional.dtypes if dtype == "string"]
-    for code in TEXT_CODES if texts else ():
-        cells = positional.select(F.explode(F.array(*texts)).alias("text")).dropna()
-        by_code = cells.groupBy(code(F.col("text"))).agg(F.expr("min(text) < max(text) AS shared"))
-        if by_code.where("shared").isEmpty():
-            coded = {name: F.when(F.isnotnull(name), code(F.col(name))) for name in texts}
-            return materialize(positional.withColumns(coded), "coded").toDF(*rows.columns)
-    return rows
-
-
 def only(bits: str, width: int, prefix: str) -> list[str]:
     """SQL for the columns c0, c1, ... under a new prefix, null unless their bit is in ``bits``."""
     return [f"IF(getbit({bits}, {i}) = 1, c{i}, NULL) AS {prefix}{i}" for i in range(width)]
@@ -137,12 +123,12 @@ class ProbedRows:
         kept = kept.select(*self.rows.columns).distinct()
         return ProbedRows(materialize(kept, "stripped"), self.names)
 
-    def variation(self, one_in: int = 1) -> DataFrame:
+    def variation(self, one_in: int = 1, shown: Sequence[str] = ()) -> DataFrame:
         """One row per group in which a watched column is not constant, with three sets of bits.
 
         ``lhs`` is the key, ``clashing`` has the columns with two different non-null values, and
         ``varying`` has those and the columns with both a null and a value. A screen looks only at
-        one in ``one_in`` groups.
+        one in ``one_in`` groups. ``shown`` has the group's least value in each of those columns.
         """
         width = len(self.names)
 
@@ -153,58 +139,77 @@ class ProbedRows:
         # min and max combine before the shuffle, so a group of any size is one row per task.
         clashing = bits_where("min({v}) != max({v})")
         partly_null = bits_where("count({v}) > 0 AND count({v}) < count(*)")
+        least = (f"coalesce(k{i}, min(v{i}))" for i in map(self.names.index, shown))
         return (
             self._in_buckets()
             .where(f"pmod(bucket, {one_in}) = 0" if one_in > 1 else "true")
             .selectExpr("bucket", "lhs", *only("lhs", width, "k"), *only("watched", width, "v"))
             # Leading with the bucket lets a sort tell most groups apart without reading values.
             .groupBy("bucket", "lhs", *(f"k{i}" for i in range(width)))
-            .agg(F.expr(f"{clashing} AS clashing"), F.expr(f"{partly_null} AS partly_null"))
-            .selectExpr("lhs", "clashing", "clashing | partly_null AS varying")
+            .agg(
+                F.expr(f"{clashing} AS clashing"),
+                F.expr(f"{partly_null} AS partly_null"),
+                F.expr(f"array({', '.join(least)}) AS shown"),
+            )
+            .selectExpr("lhs", "clashing", "clashing | partly_null AS varying", "shown")
             .where("varying != 0")
         )
 
 
 class _Refutation(NamedTuple):
-    """Some rows agree on all columns of ``agreeing`` and on none of ``differing``."""
+    """Some rows agree on all columns of ``agreeing`` and on none of ``differing``.
+
+    ``codes`` has each agreeing text column with the code that the rows share there.
+    """
 
     agreeing: Columns
     differing: Columns
+    codes: frozenset[tuple[str, object]]
 
 
 def _refutations(
-    probed: ProbedRows, probes: Mapping[Columns, Columns], one_in: int, ignore_nulls: bool
-) -> set[_Refutation]:
-    """At least one refutation for every probe and watched column that has any."""
+    probed: ProbedRows,
+    probes: Mapping[Columns, Columns],
+    texts: Sequence[str],
+    one_in: int,
+    ignore_nulls: bool,
+) -> Iterator[_Refutation]:
+    """At least one refutation for every probe and watched column that has any, sharpest first."""
     names = probed.names
     differing = "clashing" if ignore_nulls else "varying"
     # The fewer columns vary in a group, the more it refutes.
     sharpest = [
-        F.expr(f"min_by(varying, IF({differing} & {1 << place} > 0, bit_count(varying), NULL))")
+        F.expr(f"min_by(group, IF({differing} & {1 << place} > 0, bit_count(varying), NULL))")
         for place in range(len(names))
     ]
     slot = F.expr(f"pmod(hash(varying), {REFUTATIONS_PER_CANDIDATE})")
-    found = probed.variation(one_in).groupBy("lhs", slot).agg(*sharpest).collect()
+    described = f"struct(varying, {differing} AS differing, shown)"
+    groups = probed.variation(one_in, texts).withColumn("group", F.expr(described))
+    found = {
+        (lhs, group.varying, group.differing): group.shown
+        for lhs, _, *per_column in groups.groupBy("lhs", slot).agg(*sharpest).collect()
+        for group in filter(None, per_column)
+    }
 
     def named(bits: int) -> Columns:
         return frozenset(name for place, name in enumerate(names) if bits >> place & 1)
 
-    return {
-        _Refutation(
-            agreeing=(named(lhs) | probes[named(lhs)]) - named(varying),
-            differing=frozenset([name]) if ignore_nulls else named(varying),
-        )
-        for lhs, _, *per_column in found
-        for name, varying in zip(names, per_column)
-        if varying
-    }
+    for lhs, varying, refuted in sorted(found, key=lambda bits: bits[1].bit_count()):
+        agreeing = (named(lhs) | probes[named(lhs)]) - named(varying)
+        shown = zip(texts, found[lhs, varying, refuted])
+        codes = frozenset(pair for pair in shown if pair[0] in agreeing and pair[1] is not None)
+        yield _Refutation(agreeing, named(refuted), codes)
 
 
 class _Candidates:
-    """For each target, the smallest column sets that may still determine all its columns."""
+    """For each target, the smallest column sets that may still determine all its columns.
+
+    ``relied_on`` has the codes of the refutations that ruled out any candidate.
+    """
 
     def __init__(self, columns: Columns, sets: dict[Columns, set[Columns]], max_size: int):
-        self.sets = sets
+        self.sets = {target: set(candidates) for target, candidates in sets.items()}
+        self.relied_on: set[tuple[str, object]] = set()
         self._columns = columns
         self._max_size = max_size
 
@@ -225,6 +230,8 @@ class _Candidates:
             if not target & refutation.differing:
                 continue
             refuted = {lhs for lhs in sets if lhs <= refutation.agreeing}
+            if refuted:
+                self.relied_on |= refutation.codes
             sets -= refuted
             extended = {
                 lhs | {column}
@@ -242,47 +249,60 @@ class _Pass(NamedTuple):
     one_in: int = 1
 
 
+def _passes(rows: DataFrame, row_count: int) -> list[_Pass]:
+    passes = []
+    if row_count > 2 * SCREEN_ROWS:
+        sample = rows.sample(fraction=SCREEN_ROWS / row_count, seed=0)
+        gathered = sample.hint("rebalance") if row_count > LARGE_TABLE_ROWS else sample
+        passes.append(_Pass(materialize(gathered, "screen"), SCREEN_ROWS))
+    if row_count > LARGE_TABLE_ROWS:
+        passes.append(_Pass(rows, row_count, SCREEN_GROUPS_ONE_IN))
+    return [*passes, _Pass(rows, row_count)]
+
+
 class DependencySearch:
     """Searches over a narrow copy of one table. An empty table yields nothing."""
 
     def __init__(self, rows: DataFrame):
-        # With two columns there are only two candidates, so codes would cost more than they save.
-        if len(rows.columns) > 2:
-            rows = with_text_coded(rows)
         self._columns = frozenset(rows.columns)
         self.row_count = rows.count()
-        self._passes = []
-        if self.row_count > 2 * SCREEN_ROWS:
-            sample = rows.sample(fraction=SCREEN_ROWS / self.row_count, seed=0)
-            self._passes.append(_Pass(materialize(sample.hint("rebalance"), "screen"), SCREEN_ROWS))
-        if self.row_count > LARGE_TABLE_ROWS:
-            self._passes.append(_Pass(rows, self.row_count, SCREEN_GROUPS_ONE_IN))
-            self._passes.append(_Pass(rows, self.row_count))
-        else:
-            self._passes.append(_Pass(spread(rows), self.row_count))
+        self._codings = CodedTable.choices(rows, self.row_count)
+        self._take_next_coding()
+
+    def _take_next_coding(self) -> None:
+        self._coded = next(self._codings)
+        self._passes = _passes(self._coded.rows, self.row_count)
 
     def _singles(self, without: Iterable[str] = ()) -> set[Columns]:
         return {frozenset([column]) for column in self._columns.difference(without)}
 
-    def _survivors(
-        self, sets: dict[Columns, set[Columns]], max_size: int | None, ignore_nulls: bool = False
-    ) -> set[tuple[Columns, Columns]]:
-        if not self.row_count:
-            return set()
-        candidates = _Candidates(self._columns, sets, max_size or len(self._columns))
+    def _refute(self, candidates: _Candidates, ignore_nulls: bool) -> None:
+        texts = self._coded.texts
         for rows, row_count, one_in in self._passes:
             tested: set[tuple[Columns, Columns]] = set()
             while untested := candidates.pairs() - tested:
                 probes = candidates.probes(untested)
-                probed = ProbedRows.of(rows, probes)
-                if one_in == 1 and row_count > LARGE_TABLE_ROWS:
+                is_large = row_count > LARGE_TABLE_ROWS
+                probed = ProbedRows.of(rows if is_large else rows.coalesce(1), probes)
+                if one_in == 1 and is_large:
                     # Later candidates extend these, so a row that is alone now stays alone.
                     probed = probed.without_lone_rows()
-                    rows, row_count = spread(probed.table()), probed.rows.count()
-                for refutation in _refutations(probed, probes, one_in, ignore_nulls):
+                    rows, row_count = probed.table(), probed.rows.count()
+                for refutation in _refutations(probed, probes, texts, one_in, ignore_nulls):
                     candidates.apply(refutation)
                 tested |= untested
-        return candidates.pairs()
+
+    def _survivors(
+        self, sets: dict[Columns, set[Columns]], max_size: int | None, ignore_nulls: bool = False
+    ) -> set[tuple[Columns, Columns]]:
+        while self.row_count:
+            candidates = _Candidates(self._columns, sets, max_size or len(self._columns))
+            self._refute(candidates, ignore_nulls)
+            dependents = {name for lhs, target in candidates.pairs() for name in target - lhs}
+            if self._coded.is_exact(dependents, candidates.relied_on):
+                return candidates.pairs()
+            self._take_next_coding()
+        return set()
 
     def minimal(self, max_lhs: int | None = 2) -> list[Dependency]:
         """All dependencies with a non-empty, minimal ``lhs`` of at most ``max_lhs`` columns."""

@@ -9,13 +9,8 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from mainstreet.frames import small_table, spread, union_all
 from mainstreet.functions.text import quoted
-from mainstreet.operators.dependencies import (
-    ProbedRows,
-    bits_of,
-    by_position,
-    only,
-    with_text_coded,
-)
+from mainstreet.operators.dependencies import ProbedRows, bits_of, by_position, only
+from mainstreet.operators.text_codes import with_text_coded
 from mainstreet.schema import BIGINT, TEXT, columns
 
 _BITS_PER_WORD = 63

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from mainstreet.jobs.dependencies import normalize
-from mainstreet.operators import dependencies, normal_form, profiling
+from mainstreet.operators import dependencies, normal_form, profiling, text_codes
 from mainstreet.operators.comparing import MismatchError
 from mainstreet.operators.dependencies import Dependency, DependencySearch
 from mainstreet.plans.dependencies import normal_form_decomposition
@@ -190,10 +190,45 @@ def test_a_determinant_of_three_columns_is_split_off(spark, tmp_path, store):
 def test_a_code_that_two_texts_share_is_not_used(spark, monkeypatch):
     values = [("ab", 1), ("cd", 2), ("", 3), (None, 4), ("ab", 1)]
     rows = frame(spark, "`a b` string, n int", values)
-    assert dependencies.with_text_coded(rows).dtypes == [("a b", "bigint"), ("n", "int")]
-    monkeypatch.setattr(dependencies, "TEXT_CODES", (F.length, *dependencies.TEXT_CODES[1:]))
-    assert dependencies.with_text_coded(rows).dtypes == [("a b", "binary"), ("n", "int")]
-    assert len(DependencySearch(dependencies.with_text_coded(rows)).minimal()) == 2
+    assert text_codes.with_text_coded(rows).dtypes == [("a b", "bigint"), ("n", "int")]
+    monkeypatch.setattr(text_codes, "TEXT_CODES", (F.length, *text_codes.TEXT_CODES[1:]))
+    assert text_codes.with_text_coded(rows).dtypes == [("a b", "binary"), ("n", "int")]
+    assert len(DependencySearch(text_codes.with_text_coded(rows)).minimal()) == 2
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [("ab", "x", 1), ("cd", "x", 2), ("cd", "yy", 2)],
+        [("k", "ab", 1), ("k", "cd", 1), ("kk", "e", 2)],
+        [("k", "ab", 1), ("k", "cd", 2), ("kk", "e", 2), ("kk", "fff", 2)],
+    ],
+    ids=["false refutation", "false survivor", "refutation that seems to reach further"],
+)
+def test_late_verification_catches_what_shared_codes_suggest(spark, monkeypatch, rows):
+    monkeypatch.setattr(text_codes, "TEXT_CODES", (F.length, *text_codes.TEXT_CODES[1:]))
+    table = frame(spark, "a string, b string, c int", rows)
+    on_codes = [(len(a), len(b), c) for a, b, c in rows]
+    assert brute_dependencies(on_codes, "abc") != brute_dependencies(rows, "abc")
+    assert DependencySearch(table).minimal() == brute_dependencies(rows, "abc")
+    assert DependencySearch(table).keys(None) == brute_keys(rows, "abc")
+
+
+def test_only_the_texts_that_a_verdict_rests_on_are_checked(spark, monkeypatch):
+    checked, prefilter = [], text_codes.bloom.prefilter
+
+    def recorded(*arguments):
+        checked.append(prefilter(*arguments))
+        return checked[-1]
+
+    monkeypatch.setattr(text_codes.bloom, "prefilter", recorded)
+    # Every text occurs several times, but only the number n depends on anything.
+    table = spark.range(3_000).selectExpr(
+        "'a' || id % 1000 AS a", "'b' || id DIV 2 AS b", "id % 10 AS n", "explode(array(1, 2)) AS c"
+    )
+    found = DependencySearch(table).minimal(max_lhs=1)
+    assert found == [(("a",), "n")]
+    assert sum(texts.count() for texts in checked) < 100
 
 
 def test_a_lossy_split_is_caught(addresses, store, monkeypatch):

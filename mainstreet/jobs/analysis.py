@@ -21,8 +21,6 @@ QUESTIONS = {
     questions.years_to_elite: (("user_table", "user_elite"), "avg_years"),
     questions.votes_by_stars: (("review",), "review_count"),
 }
-# The word index repeats two ids for every word, and takes about this many times the reviews' bytes.
-WORD_INDEX_GROWTH = 4
 
 
 def lay_out_checkins(checkin: DataFrame, path: str) -> DataFrame:
@@ -42,13 +40,12 @@ def lay_out_businesses(business: DataFrame, path: str) -> DataFrame:
 
 def build_word_index(review: DataFrame, path: str) -> DataFrame:
     """Write the word index, laid out by word, and return it."""
-    expected_bytes = WORD_INDEX_GROWTH * estimated_bytes(review)
-    return write_for_lookup(word_index.index_entries(review), path, "word", expected_bytes)
+    return write_for_lookup(word_index.posting_lists(review), path, "word", estimated_bytes(review))
 
 
 def build_word_list(index: DataFrame, path: str) -> DataFrame:
     """Write the distinct words of an index, in which searches start, and return them."""
-    write_once(index.sparkSession, path, index.select("word").distinct().write.parquet)
+    write_once(index.sparkSession, path, word_index.known_words(index).write.parquet)
     return index.sparkSession.read.schema("word string").parquet(path)
 
 

@@ -81,11 +81,16 @@ class HotKeys:
         matched = rows.join(F.broadcast(self._hottest), same_key, "left")
         return matched.drop("_hot_key").fillna({"_shards": 1})
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put each row in one shard of its key. A retried task chooses the same shards."""
+    def scatter(self, rows: DataFrame, flag: str | None = None) -> DataFrame:
+        """Put each row in one shard of its key. A retried task chooses the same shards.
+
+        With ``flag``, a column of that name tells whether the key is hot.
+        """
         # The input partition takes part so that exact copies of a row are spread as well.
         salt = F.xxhash64(F.spark_partition_id(), "*")
         counted = self._with_shard_count(rows)
+        if flag:
+            counted = counted.withColumn(flag, F.col("_shards") > 1)
         return counted.withColumn(self._shard, F.pmod(salt, F.col("_shards"))).drop("_shards")
 
     def replicate(self, rows: DataFrame) -> DataFrame:

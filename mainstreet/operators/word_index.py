@@ -1,27 +1,119 @@
-"""An index from words to the reviews that use them."""
+"""An index from words to the reviews that use them, as posting lists of small integers.
+
+Reviews are numbered within blocks of bounded size, with those of a business side by side. The index
+has one row per word and block, with the ``numbers`` of the reviews that use the word. Each block
+also has one row under the empty word, whose ``directory`` turns its numbers back into ids.
+
+Building it shuffles the texts once, and after that only the finished lists.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.frames import spread
+from mainstreet.frames import estimated_bytes
 from mainstreet.functions.text import contains_any, words
 from mainstreet.operators.questions import KEYWORDS
+from mainstreet.operators.skew import SHARD, HotKeys, fits_broadcast
 from mainstreet.sources.layout import look_up
 
+# A number fits two bytes, and a list or a directory stays small.
+BLOCK_REVIEWS = 16_384
+# The stored bytes of the reviews that one task numbers.
+BUCKET_BYTES = 32 << 20
+
+_DIRECTORY_WORD = ""
+
+
+def _numbered(review: DataFrame) -> DataFrame:
+    """The reviews with their ``block`` and ``number``, and their ``business`` as an integer.
+
+    ``is_cut`` marks the businesses whose reviews may lie in other blocks too: the one at each end
+    of a block, and the hot ones, which are dealt to several tasks.
+    """
+    texts = review.select("review_id", "business_id", "review_text")
+    cores = review.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores, estimated_bytes(review) // BUCKET_BYTES)
+    if fits_broadcast(texts):
+        dealt = texts.withColumns({SHARD: F.lit(0), "is_hot": F.lit(False)})
+    else:
+        dealt = HotKeys(texts, ["business_id"], BLOCK_REVIEWS).scatter(texts, flag="is_hot")
+    in_order = "OVER (PARTITION BY bucket ORDER BY business_id)"
+    first, last = (f"({end} {in_order} - 1) DIV {BLOCK_REVIEWS}" for end in ("rank()", "count(*)"))
+    return (
+        dealt.withColumn("bucket", F.expr(f"int(pmod(xxhash64(business_id, {SHARD}), {buckets}))"))
+        .repartitionById(buckets, "bucket")
+        .selectExpr(
+            "*",
+            f"row_number() {in_order} - 1 AS place",
+            f"dense_rank() {in_order} AS business",
+            f"is_hot OR {first} != {last} AS is_cut",
+        )
+        .withColumns(
+            {
+                "block": F.expr(f"place DIV {BLOCK_REVIEWS} * {buckets} + bucket"),
+                "number": F.expr(f"smallint(place % {BLOCK_REVIEWS})"),
+            }
+        )
+    )
+
+
+def posting_lists(review: DataFrame) -> DataFrame:
+    """The rows of the index. A review row is in the list of each distinct word of its text.
+
+    So that words can be counted without their lists, a row also has its ``review_rows``, the number
+    of its ``whole_businesses``, which no other block has, and the ids of its ``cut_businesses``.
+    """
+    used = F.coalesce(F.array_distinct(words("review_text")), F.array())
+    is_directory = f"word = '{_DIRECTORY_WORD}'"
+    return (
+        _numbered(review)
+        .select("*", F.explode(F.array_append(used, _DIRECTORY_WORD)).alias("word"))
+        .selectExpr(
+            *("word", "block", "bucket", "number"),
+            "IF(is_cut OR business_id IS NULL, NULL, business) AS whole",
+            "IF(is_cut, business_id, NULL) AS cut",
+            f"IF({is_directory}, struct(number, review_id, business_id), NULL) AS entry",
+        )
+        # With the bucket among the keys, the lists are finished where the texts are.
+        .groupBy("word", "block", "bucket")
+        .agg(
+            F.sort_array(F.collect_list("number")).alias("numbers"),
+            F.count("*").alias("review_rows"),
+            F.size(F.collect_set("whole")).alias("whole_businesses"),
+            F.collect_set("cut").alias("cut_businesses"),
+            F.collect_list("entry").alias("directory"),
+        )
+        .drop("bucket")
+    )
+
+
+def known_words(index: DataFrame) -> DataFrame:
+    """The distinct words of an index."""
+    return index.where(F.col("word") != _DIRECTORY_WORD).select("word").distinct()
+
 
-def index_entries(review: DataFrame) -> DataFrame:
-    """One ``(word, review_id, business_id)`` per review row and distinct word of its text."""
-    texts = spread(review.select("review_id", "business_id", "review_text"))
-    word = F.explode(F.array_distinct(words("review_text"))).alias("word")
-    return texts.select(word, "review_id", "business_id")
+def entries(index: DataFrame, lists: DataFrame | None = None) -> DataFrame:
+    """``(word, review_id, business_id)`` for each number of ``lists``, by default of all lists."""
+    is_directory = F.col("word") == _DIRECTORY_WORD
+    directory = index.where(is_directory).select("block", F.inline("directory"))
+    lists = index.where(~is_directory) if lists is None else lists
+    numbers = lists.select("word", "block", F.explode("numbers").alias("number"))
+    return numbers.join(directory, ["block", "number"]).select("word", "review_id", "business_id")
 
 
 def vocabulary(index: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """Per word, its review rows, its distinct businesses, and whether it contains a keyword."""
-    counted = index.groupBy("word").agg(
-        F.count("*").alias("review_rows"), F.count_distinct("business_id").alias("business_count")
+    once = "FILTER (WHERE zeroifnull(place) = 0)"
+    counted = (
+        index.where(F.col("word") != _DIRECTORY_WORD)
+        .selectExpr("*", "posexplode_outer(cut_businesses) AS (place, cut)")
+        .groupBy("word")
+        .agg(
+            F.expr(f"sum(review_rows) {once} AS review_rows"),
+            F.expr(f"sum(whole_businesses) {once} + count(DISTINCT cut) AS business_count"),
+        )
     )
     return counted.withColumn("is_keyword", contains_any("word", keywords))
 
@@ -29,9 +121,10 @@ def vocabulary(index: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFram
 def search(index: DataFrame, known: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """The entries of exactly those reviews whose text contains a keyword, without reading text.
 
-    Keywords are matched against the ``known`` words, and only the matches' entries are read. A
+    Keywords are matched against the ``known`` words, and only the matches' lists are read. A
     keyword of letters only always lies within one word; any other cannot be looked up here.
     """
     if not all(keyword.isalpha() for keyword in keywords):
         raise ValueError(f"the word index finds only runs of letters: {keywords}")
-    return look_up(index, known.select("word").where(contains_any("word", keywords)))
+    matches = known.select("word").where(contains_any("word", keywords))
+    return entries(index, look_up(index.select("word", "block", "numbers"), matches))

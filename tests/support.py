@@ -118,7 +118,8 @@ def assert_same_rows(actual, expected):
 
 def documents_in(folder):
     """The JSON objects in all visible files of a folder."""
-    texts = (path.read_text() for path in sorted(Path(folder).rglob("part-*")))
+    paths = sorted(Path(folder).rglob("part-*"))
+    texts = (path.read_text() for path in paths if "_revisions" not in path.parts)
     return [json.loads(line) for text in texts for line in text.split("\n") if line]
 
 
@@ -129,3 +130,21 @@ def files_in(folder):
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def metric_totals(rows):
+    """Compute ``rows``; return the rows ``scanned`` from files, and those ``shuffled``."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    wanted = {
+        "Scan": {"scanned": "numOutputRows"},
+        "Exchange": {"shuffled": "shuffleRecordsWritten", "shuffled_bytes": "shuffleBytesWritten"},
+    }
+    totals, waiting = Counter(), [execution.executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        waiting += map(node.children().apply, range(node.children().size()))
+        for total, metric in wanted.get(node.nodeName().split()[0], {}).items():
+            totals[total] += node.metrics().apply(metric).value()
+    return totals

@@ -3,6 +3,7 @@
 Files take effect in the order of their arrival. A file is refused whole if one of its keys holds a
 null, repeats within it, is stored already or came with an earlier accepted file. Bad lines are
 quarantined and refuse nothing, and stored rows stay even if they break a key themselves.
+Stored keys are looked up in each table's ``KeyIndex``, so a small delivery reads few of them.
 """
 
 from contextlib import ExitStack
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from mainstreet.frames import in_parallel, union_all
-from mainstreet.jobs.load import quarantine
+from mainstreet.jobs.key_index import KeyIndex
+from mainstreet.jobs.load import quarantine_lines
 from mainstreet.operators import feeds
 from mainstreet.operators.constraints import any_null
 from mainstreet.operators.feeds import FEEDS, Feed
@@ -40,14 +42,25 @@ def refused_keys(store: Store) -> Table:
     return store.table("refused_keys", schema)
 
 
-def _keys(rows: DataFrame, table: str, *others: str) -> DataFrame:
-    first, second = (*PRIMARY_KEYS[table], "''")[:2]
-    return rows.select(
+def _offered_keys(rows: DataFrame, table: str, store: Store) -> DataFrame:
+    """Each file's key values for ``table``, with their ``row_count`` and whether they are stored.
+
+    Keys are compared in their own types. Only then do they become text, so that those of all
+    tables can be judged together.
+    """
+    key = list(PRIMARY_KEYS[table])
+    counted = rows.groupBy(*key, *_FILE).agg(F.count("*").alias("row_count"))
+    offered = materialize(counted, "offered-keys")
+    stored = KeyIndex(store, table).existing(offered).withColumn("is_stored", F.lit(True))
+    first, second = (*key, "''")[:2]
+    return offered.join(stored, key, "left").select(
         F.lit(table).alias("table_name"),
         F.expr(f"string({first}) AS key_1"),
         F.expr(f"string({second}) AS key_2"),
-        any_null(PRIMARY_KEYS[table]).alias("has_null"),
-        *others,
+        any_null(key).alias("has_null"),
+        F.isnotnull("is_stored").alias("is_stored"),
+        "row_count",
+        *_FILE,
     )
 
 
@@ -69,25 +82,21 @@ def _winning_claims(claims: DataFrame) -> DataFrame:
 
 def _offences(parsed: dict[Feed, DataFrame], arrivals: DataFrame, store: Store) -> DataFrame:
     """Each file's key values that have a ``problem``, with their ``row_count``."""
-    offered = union_all(
-        _keys(feeds.table_rows(lines, feed, table, keep=_FILE), table, *_FILE)
+    rows = {
+        table: feeds.table_rows(lines, feed, table, keep=_FILE)
         for feed, lines in parsed.items()
         for table in feed.tables
         if table in PRIMARY_KEYS
-    )
-    counted = offered.groupBy(*offered.columns).agg(F.count("*").alias("row_count"))
-    offered = materialize(counted, "offered-keys")
-    files_per_key = materialize(offered.where("NOT has_null").groupBy(*_KEY).count(), "new-keys")
-    # In this order a small delivery is the side that is broadcast, and the tables stay put.
-    stored = union_all(_keys(store.table(table).read_or_empty(), table) for table in PRIMARY_KEYS)
-    stored = skew_join(stored, files_per_key, _KEY, "left_semi").distinct()
-    stored = materialize(stored.selectExpr(*_KEY, "true AS is_stored"), "stored-keys")
-    marked = skew_join(offered, stored, _KEY, "left").fillna({"is_stored": False})
-    marked = materialize(skew_join(marked, arrivals, _FILE, like=offered), "marked-keys")
+    }
+    by_table = in_parallel(store.spark, lambda name: _offered_keys(rows[name], name, store), rows)
+    offered = materialize(union_all(by_table.values()), "looked-up-keys")
+    marked = materialize(skew_join(offered, arrivals, _FILE), "marked-keys")
+    files_per_key = offered.where("NOT has_null").groupBy(*_KEY).count()
 
     # Only a key that several otherwise sound files offer makes their order matter.
     unsound = marked.where("has_null OR is_stored OR row_count > 1").select(*_FILE).distinct()
-    contested = skew_join(marked, files_per_key.where("count > 1"), _KEY, "left_semi")
+    shared = materialize(files_per_key.where("count > 1"), "shared-keys")
+    contested = skew_join(marked, shared, _KEY, "left_semi")
     claims = skew_join(contested, materialize(unsound, "files"), _FILE, "left_anti", like=marked)
     holders = _winning_claims(materialize(claims, "claimed-keys"))
     problem = """CASE WHEN has_null THEN 'null_key'
@@ -120,10 +129,12 @@ def append_keyed(lines: DataFrame, store: Store, delivery: str) -> DataFrame:
     completed by the same verdicts, and a finished one is not repeated.
     """
     log, batch = store.table("keyed_file_log", VERDICTS), f"keyed.{delivery}"
+    if all(store.table(name).has(batch) for name in TABLES):
+        return log.read_batch(batch)
     in_parallel(store.spark, store.copy_from_base, TABLES)
     with scratch_scope(), ExitStack() as caches:
         parsed = {f: caches.enter_context(feeds.shared_parse(lines, f)) for f in FEEDS}
-        quarantine(store).append(union_all(map(feeds.bad_lines, parsed.values())), batch)
+        quarantine_lines(parsed.values(), store, delivery, batch)
         if not log.has(batch):
             log.append(_verdicts(parsed, store, batch), batch)
         refused = log.read_batch(batch).where("NOT accepted").select(*_FILE)

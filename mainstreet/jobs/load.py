@@ -2,12 +2,13 @@
 
 Every table takes a delivery as one named batch, so loading it again, after a crash or by
 mistake, adds only what is still missing. Keys are not checked here; see ``jobs.audit``.
+A feed is parsed once for all its tables and the quarantine, and not at all if they all have it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.frames import in_parallel, union_all
@@ -18,6 +19,7 @@ from mainstreet.schema import BIGINT, TABLES, TEXT, columns, extended
 from mainstreet.sources import files
 from mainstreet.sources.store import Store, Table
 
+QUARANTINED_LINES = extended(feeds.BAD_LINES, delivery=TEXT)
 FILE_LOG = columns(
     feed=TEXT,
     file_name=TEXT,
@@ -30,8 +32,14 @@ FILE_LOG = columns(
 
 
 def quarantine(store: Store) -> Table:
-    """The table of bad lines: each unchanged, with its file and the reason."""
-    return store.table("quarantine", feeds.BAD_LINES)
+    """The table of bad lines: each unchanged, with its delivery, its file and the reason."""
+    return store.table("quarantine", QUARANTINED_LINES)
+
+
+def quarantine_lines(parsed: Iterable[DataFrame], store: Store, delivery: str, batch: str) -> None:
+    """Append the bad lines of ``parsed`` feeds to the quarantine, as one batch."""
+    bad = union_all(map(feeds.bad_lines, parsed))
+    quarantine(store).append(bad.withColumn("delivery", F.lit(delivery)), batch)
 
 
 def traced(store: Store, table: str) -> Table:
@@ -44,6 +52,15 @@ def batch_name(delivery: str, feed: Feed) -> str:
     return f"{delivery}.{feed.name}"
 
 
+def stored_rows(store: Store) -> int:
+    """The number of rows in all eight of the store's own tables."""
+    return union_all(store.table(name).read_or_empty().select() for name in TABLES).count()
+
+
+def _is_loaded(store: Store, tables: Sequence[str], batch: str) -> bool:
+    return all(table.has(batch) for table in (quarantine(store), *map(store.table, tables)))
+
+
 def load_feed(
     lines: DataFrame,
     feed: Feed,
@@ -51,9 +68,15 @@ def load_feed(
     delivery: str,
     tables: Sequence[str] | None = None,
     trace: bool = False,
+    batch: str | None = None,
 ) -> None:
-    """Quarantine a feed's bad lines and append the rest to its tables, or to ``tables`` only."""
-    batch = batch_name(delivery, feed)
+    """Quarantine a feed's bad lines and append the rest to its tables, or to ``tables`` only.
+
+    A delivery that is loaded in several goes needs a ``batch`` name for each.
+    """
+    batch, tables = batch_name(batch or delivery, feed), feed.tables if tables is None else tables
+    if _is_loaded(store, tables, batch):
+        return
     with feeds.shared_parse(lines, feed) as parsed:
 
         def append(name: str) -> None:
@@ -61,25 +84,54 @@ def load_feed(
             target = traced(store, name) if trace else own
             target.append(feeds.table_rows(parsed, feed, name, keep=["file_name"]), batch)
 
-        quarantine(store).append(feeds.bad_lines(parsed), batch)
-        in_parallel(store.spark, append, feed.tables if tables is None else tables)
+        quarantine_lines([parsed], store, delivery, batch)
+        in_parallel(store.spark, append, tables)
 
 
 def load_delivery(
-    lines: DataFrame, store: Store, delivery: str, trace: bool = False, iso_times: bool = False
+    lines: DataFrame,
+    store: Store,
+    delivery: str,
+    trace: bool = False,
+    iso_times: bool = False,
+    batch: str | None = None,
 ) -> None:
     """Load all five feeds side by side. ``iso_times`` admits other spellings; see ``Feed``."""
 
     def load(feed: Feed) -> None:
-        load_feed(lines, replace(feed, iso_times=iso_times), store, delivery, trace=trace)
+        spelled = replace(feed, iso_times=iso_times)
+        load_feed(lines, spelled, store, delivery, trace=trace, batch=batch)
+
+    in_parallel(store.spark, load, FEEDS)
+
+
+def load_backlog(lines: DataFrame, store: Store, delivery: Column) -> None:
+    """Load many deliveries in one pass, each as the batch that ``load_delivery`` would append.
+
+    ``delivery`` names a line's delivery from its feed, file or time of receipt. The lines of the
+    deliveries that the store already has are not parsed.
+    """
+    names = sorted(name for (name,) in lines.select(delivery).distinct().collect())
+
+    def load(feed: Feed) -> None:
+        new = [name for name in names if not _is_loaded(store, feed.tables, batch_name(name, feed))]
+        if not new:
+            return
+        batch = F.concat(delivery, F.lit(batch_name("", feed)))
+        with feeds.shared_parse(lines.where(delivery.isin(new)), feed) as parsed:
+            named = parsed.withColumns({"delivery": delivery, "batch": batch})
+            targets = {quarantine(store): named.where("reason IS NOT NULL")}
+            for name in feed.tables:
+                targets[store.copy_from_base(name)] = feeds.table_rows(named, feed, name, ["batch"])
+            for table, rows in targets.items():
+                table.append_each(rows, F.col("batch"), [batch_name(name, feed) for name in new])
 
     in_parallel(store.spark, load, FEEDS)
 
 
 def validate_delivery(lines: DataFrame, store: Store, delivery: str) -> DataFrame:
     """Quarantine the bad lines of all feeds without loading anything; return them."""
-    bad = union_all(feeds.bad_lines(feeds.parse_feed(lines, feed)) for feed in FEEDS)
-    quarantine(store).append(bad, delivery)
+    quarantine_lines((feeds.parse_feed(lines, feed) for feed in FEEDS), store, delivery, delivery)
     return quarantine(store).read_batch(delivery)
 
 
@@ -100,7 +152,7 @@ def load_in_steps(lines: DataFrame, store: Store, delivery: str) -> Iterator[str
             continue
         batch = batch_name(delivery, feed)
         with feeds.shared_parse(lines, feed) as parsed:
-            quarantine(store).append(feeds.bad_lines(parsed), batch)
+            quarantine_lines([parsed], store, delivery, batch)
             for name in feed.tables:
                 if store.copy_from_base(name).append(feeds.table_rows(parsed, feed, name), batch):
                     yield name
@@ -132,9 +184,11 @@ def load_whole_files(
 
     def load(feed: Feed) -> DataFrame:
         batch = batch_name(delivery, feed)
+        if log.has(batch) and _is_loaded(store, feed.tables, batch):
+            return log.read_batch(batch)
         with feeds.shared_parse(lines, replace(feed, iso_times=iso_times)) as parsed:
             log.append(_file_verdicts(parsed, feed), batch)
-            quarantine(store).append(feeds.bad_lines(parsed), batch)
+            quarantine_lines([parsed], store, delivery, batch)
             verdicts = log.read_batch(batch)
             refused = verdicts.where("status = 'refused'").select("file_name")
             accepted = skew_join(parsed, refused, ["file_name"], "left_anti")

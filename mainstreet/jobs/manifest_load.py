@@ -1,43 +1,52 @@
-"""Load the files that a manifest states for each feed, each of them once.
+"""Load delivery after delivery, file by file, each file once.
+
+A store knows a file by its delivery and its name, and remembers a checksum of its content. So every
+delivery may use the same file names, a resent file adds nothing, and a file that comes again with
+other content is refused by name instead of being skipped or doubled.
 
 A run first claims its new files under a batch name, then loads them, and then records what each
 gave. The next run completes a claim that was left open, under the same name, so a stop at any point
-neither loses nor doubles a row. A store knows a file by its name alone.
+neither loses nor doubles a row.
 """
 
+import logging
 from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.frames import small_table, union_all
+from mainstreet.frames import small_table, union_all, union_labelled
 from mainstreet.jobs import load
+from mainstreet.jobs.compaction import limit_batches
 from mainstreet.operators.comparing import rows_per_key
 from mainstreet.operators.feeds import FEEDS
-from mainstreet.schema import BIGINT, TEXT, columns
-from mainstreet.sources.feed_files import Manifest, read_stated_files, unstated_files
+from mainstreet.schema import BIGINT, TEXT, columns, extended
+from mainstreet.sources import feed_files, files
+from mainstreet.sources.feed_files import DeliveryError, Manifest
 from mainstreet.sources.store import Store, Table
 
-_FILES = columns(feed=TEXT, file_name=TEXT)
+log = logging.getLogger(__name__)
+
+_COUNTS = {"rows_added": BIGINT, "lines_quarantined": BIGINT}
+_IDENTITY = columns(delivery=TEXT, feed=TEXT, file_name=TEXT, checksum=TEXT)
+_STATUSES = columns(feed=TEXT, file_name=TEXT, status=TEXT)
+REPORT = columns(delivery=TEXT, feed=TEXT, file_name=TEXT, status=TEXT, **_COUNTS)
 
 
 def _claimed_files(store: Store) -> Table:
-    return store.table("claimed_files", columns(folder=TEXT, feed=TEXT, file_name=TEXT))
+    return store.table("claimed_files", extended(_IDENTITY, folder=TEXT))
 
 
 def loaded_files(store: Store) -> Table:
-    """The completely loaded files, with the rows and the bad lines that each gave."""
-    schema = columns(feed=TEXT, file_name=TEXT, rows_added=BIGINT, lines_quarantined=BIGINT)
-    return store.table("loaded_files", schema)
+    """The completely loaded files, each with its checksum, its rows and its bad lines."""
+    return store.table("loaded_files", extended(_IDENTITY, **_COUNTS))
 
 
-def _load_claim(store: Store, claim: str, iso_times: bool) -> None:
-    claimed, manifest = _claimed_files(store).read_batch(claim), defaultdict(list)
-    # A claim is no longer than the manifest that it was made from.
-    for folder, feed, name in claimed.collect():
-        manifest[feed].append(name)
-    lines = read_stated_files(store.spark, folder, manifest)
-    load.load_delivery(lines, store, claim, trace=True, iso_times=iso_times)
+def _load_claim(store: Store, claim: str, folder: str, manifest: Manifest, iso_times: bool) -> None:
+    claimed = _claimed_files(store).read_batch(claim)
+    lines = feed_files.read_stated_files(store.spark, folder, manifest)
+    load.load_delivery(lines, store, claimed.first().delivery, True, iso_times, batch=claim)
     batches = {feed: load.batch_name(claim, feed) for feed in FEEDS}
     written = {
         "rows_added": union_all(
@@ -48,35 +57,92 @@ def _load_claim(store: Store, claim: str, iso_times: bool) -> None:
         "lines_quarantined": union_all(map(load.quarantine(store).read_batch, batches.values())),
     }
     counted = claimed.join(rows_per_key(written, "file_name"), "file_name", "left")
-    loaded_files(store).append(counted.fillna(0), claim)
+    loaded_files(store).append(counted.fillna(0).coalesce(1), claim)
+
+
+def _complete_open_claim(store: Store, iso_times: bool) -> list[str]:
+    """Load the rest of a stopped run's files, if they are as they were; return the claim."""
+    claim = _claimed_files(store).last_change()
+    if not claim or loaded_files(store).has(claim.name):
+        return []
+    # A claim is no longer than the manifest that it was made from.
+    claimed, manifest = _claimed_files(store).read_batch(claim.name).collect(), defaultdict(list)
+    for file in claimed:
+        manifest[file.feed].append(file.file_name)
+    folder, before = claimed[0].folder, {file.file_name: file.checksum for file in claimed}
+    feed_files.unstated_files(store.spark, folder, manifest)
+    now = dict(feed_files.file_checksums(store.spark, folder, list(before)).collect())
+    if changed := sorted(name for name in before if now[name] != before[name]):
+        raise DeliveryError(f"{changed} of {folder} changed while half loaded; restore them first")
+    _load_claim(store, claim.name, folder, manifest, iso_times)
+    return [claim.name]
 
 
 def load_stated(
-    folder: str, manifest: Manifest, store: Store, iso_times: bool = False
+    folder: str,
+    manifest: Manifest,
+    store: Store,
+    delivery: str | None = None,
+    iso_times: bool = False,
 ) -> DataFrame:
-    """Load the stated files of ``folder`` that the store does not have yet; report on every file.
+    """Load the stated files of ``folder`` that ``delivery`` has not brought yet; report on all.
+
+    The delivery is by default named like its folder. ``status`` is ``loaded``, ``already_loaded``,
+    ``refused`` for a known file with other content or another feed, or ``unstated``. A refused file
+    stores nothing and blocks no other. ``rows_added`` and ``lines_quarantined`` count what this run
+    stored. Raises ``DeliveryError``, and stores nothing, if a stated file is absent.
+    """
+    spark, claims, record = store.spark, _claimed_files(store), loaded_files(store)
+    delivery = delivery or folder.rstrip("/").rpartition("/")[2]
+    unstated = feed_files.unstated_files(spark, folder, manifest)
+    completed = _complete_open_claim(store, iso_times)
+
+    feed_of = {name: feed for feed, names in manifest.items() for name in names}
+    known = record.read_or_empty().where(F.col("delivery") == delivery)
+    known = known.selectExpr("file_name", "struct(feed, checksum) AS known")
+    offered = feed_files.file_checksums(spark, folder, list(feed_of))
+    statuses, new = [(None, name, "unstated") for name in unstated], {}
+    for name, checksum, earlier in offered.join(known, "file_name", "left").collect():
+        status = "already_loaded" if earlier == (feed_of[name], checksum) else "refused"
+        if earlier is None:
+            status, new[name] = "loaded", (delivery, feed_of[name], name, checksum, folder)
+        elif status == "refused":
+            log.warning("refused %s of delivery %s: it was loaded as another file", name, delivery)
+        statuses.append((feed_of[name], name, status))
+    if new:
+        claim = claims.next_name("stated")
+        claims.append(small_table(spark, new.values(), claims.schema).coalesce(1), claim)
+        to_load = {feed: sorted(new.keys() & names) for feed, names in manifest.items()}
+        _load_claim(store, claim, folder, to_load, iso_times)
+        completed.append(claim)
+        limit_batches(claims)
+        limit_batches(record)
+    return _report(store, delivery, small_table(spark, statuses, _STATUSES), completed)
+
+
+def _report(store: Store, delivery: str, statuses: DataFrame, claims: list[str]) -> DataFrame:
+    record = loaded_files(store)
+    stored = union_all([record.read_or_empty([]), *map(record.read_batch, claims)])
+    counts = stored.where(F.col("delivery") == delivery).select("file_name", *_COUNTS)
+    status = "IF(rows_added IS NULL, status, 'loaded') AS status"
+    joined = statuses.join(counts, "file_name", "left")
+    report = joined.selectExpr("feed", "file_name", status, *_COUNTS)
+    # One row for each file of the folder, held here so that later loads cannot move its source.
+    return small_table(store.spark, report.fillna(0).collect(), extended(_STATUSES, **_COUNTS))
 
-    ``status`` is ``loaded``, ``already_loaded`` or ``unstated``; ``rows_added`` and
-    ``lines_quarantined`` count what this run stored. An unstated file has no ``feed``. Raises
-    ``DeliveryError``, and stores nothing, if a stated file is absent.
+
+def load_deliveries(folders: Mapping[str, str], store: Store, iso_times: bool = False) -> DataFrame:
+    """``load_stated`` for each named delivery's folder, whose files are named for their feeds.
+
+    Returns a row of ``REPORT`` for every file. One that is named for no feed is ``unstated``.
+    Raises ``DeliveryError``, and stores nothing, if a folder is missing or empty.
     """
-    spark, claims, log = store.spark, _claimed_files(store), loaded_files(store)
-    unstated = [(None, name) for name in unstated_files(spark, folder, manifest)]
-    stated = [(feed, name) for feed, names in manifest.items() for name in names]
-    new = small_table(spark, stated, _FILES).join(claims.read_or_empty(), "file_name", "left_anti")
-    if not new.isEmpty():
-        number = len(claims.batches()) + 1
-        claims.append(new.withColumn("folder", F.lit(folder)), f"stated-{number}")
-    open_claims = sorted(set(claims.batches()).difference(log.batches()))
-    for claim in open_claims:
-        _load_claim(store, claim, iso_times)
-
-    now_loaded = union_all([small_table(spark, [], log.schema), *map(log.read_batch, open_claims)])
-    status = """CASE WHEN rows_added IS NOT NULL THEN 'loaded'
-        WHEN feed IS NULL THEN 'unstated' ELSE 'already_loaded' END AS status"""
-    return (
-        small_table(spark, stated + unstated, _FILES)
-        .join(now_loaded.drop("feed"), "file_name", "left")
-        .selectExpr("feed", "file_name", status, "rows_added", "lines_quarantined")
-        .fillna(0)
-    )
+    if absent := [path for path in folders.values() if not files.holds_data(store.spark, path)]:
+        raise DeliveryError(f"there are no files in {absent}")
+    reports = {
+        delivery: load_stated(
+            folder, feed_files.manifest_by_names(store.spark, folder), store, delivery, iso_times
+        )
+        for delivery, folder in folders.items()
+    }
+    return union_labelled(reports, "delivery") if reports else small_table(store.spark, [], REPORT)

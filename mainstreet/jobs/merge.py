@@ -6,15 +6,16 @@ also completes an interrupted run; under another name it leads to the same rows.
 
 from pyspark.sql import DataFrame
 
-from mainstreet.frames import in_parallel, run_together
-from mainstreet.jobs.load import validate_delivery
+from mainstreet.frames import in_parallel
+from mainstreet.jobs.key_index import KeyIndex
+from mainstreet.jobs.load import batch_name, quarantine_lines
 from mainstreet.operators import feeds
 from mainstreet.operators.constraints import orphans_per_batch
 from mainstreet.operators.feeds import Feed
 from mainstreet.operators.ranking import greatest_per_key
 from mainstreet.operators.skew import skew_join
 from mainstreet.schema import PRIMARY_KEYS, TABLES, TEXT, ForeignKey, extended
-from mainstreet.sources.scratch import materialize
+from mainstreet.sources.scratch import materialize, scratch_scope
 from mainstreet.sources.store import Store
 
 # Votes only grow, so of several stored copies of a review the greatest by these is the newest.
@@ -36,8 +37,12 @@ def upsert(lines: DataFrame, feed: Feed, store: Store, delivery: str) -> DataFra
     The latest good line of an id replaces or inserts its whole row, and replaces all its rows in
     the child tables. Bad lines and lines without an id are ignored.
     """
+    return _upsert(feeds.parse_feed(lines, feed), feed, store, delivery)
+
+
+def _upsert(parsed: DataFrame, feed: Feed, store: Store, delivery: str) -> DataFrame:
     (key,) = PRIMARY_KEYS[feed.tables[0]]
-    latest = materialize(feeds.latest_lines(feeds.parse_feed(lines, feed), key), "latest-lines")
+    latest = materialize(feeds.latest_lines(parsed, key), "latest-lines")
     delivered = latest.select(key)
 
     def merge(name: str) -> None:
@@ -54,8 +59,11 @@ def merge_reviews(lines: DataFrame, store: Store, delivery: str) -> DataFrame:
 
     The latest delivered version wins over all stored ones. Rows without an id go.
     """
-    parsed = feeds.parse_feed(lines, feeds.REVIEW)
-    delivered = feeds.table_rows(parsed, feeds.REVIEW, "review", keep=feeds.LINE_ORDER)
+    return _merge_reviews(feeds.parse_feed(lines, feeds.REVIEW), feeds.REVIEW, store, delivery)
+
+
+def _merge_reviews(parsed: DataFrame, feed: Feed, store: Store, delivery: str) -> DataFrame:
+    delivered = feeds.table_rows(parsed, feed, "review", keep=feeds.LINE_ORDER)
     versions = store.read("review").unionByName(delivered, allowMissingColumns=True)
     current = greatest_per_key(
         versions.where("review_id IS NOT NULL"),
@@ -71,37 +79,48 @@ def merge_checkins(lines: DataFrame, store: Store, delivery: str) -> DataFrame:
     """Append the unseen check-ins, so that business and time form a key; return those added.
 
     A table that holds rows from anywhere else is first rewritten without repeats and nulls. From
-    then on a delivery costs one read of the table and writes only its own new rows.
+    then on a delivery reads only the stored keys of its own days, and writes only its new rows.
     """
-    table, key = store.table("checkin"), list(PRIMARY_KEYS["checkin"])
-    batches, batch = table.batches(), f"merge.{delivery}"
+    return _merge_checkins(feeds.parse_feed(lines, feeds.CHECKIN), feeds.CHECKIN, store, delivery)
+
+
+def _merge_checkins(parsed: DataFrame, feed: Feed, store: Store, delivery: str) -> DataFrame:
+    table, batch = store.table("checkin"), f"merge.{delivery}"
     if not table.has(batch):
+        batches = table.batches()
         if not batches or not all(name.startswith("merge.") for name in batches):
             table.replace(store.read("checkin").dropna().distinct(), f"{batch}.keyed")
-        parsed = feeds.parse_feed(lines, feeds.CHECKIN)
-        visits = feeds.table_rows(parsed, feeds.CHECKIN, "checkin").dropna().distinct()
-        delivered = materialize(visits, "delivered-checkins")
-        # In this order a small delivery is the side that is broadcast, and the table stays put.
-        seen = table.read().join(delivered, key, "left_semi")
-        table.append(delivered.join(seen, key, "left_anti"), batch)
+        visits = feeds.table_rows(parsed, feed, "checkin")
+        table.append(KeyIndex(store, "checkin").unseen(visits), batch)
     return table.read_batch(batch)
 
 
+def _append_tips(parsed: DataFrame, feed: Feed, store: Store, delivery: str) -> None:
+    store.copy_from_base("tip").append(feeds.table_rows(parsed, feed, "tip"), f"merge.{delivery}")
+
+
+_MERGES = {
+    feeds.BUSINESS: _upsert,
+    feeds.USER: _upsert,
+    feeds.REVIEW: _merge_reviews,
+    feeds.CHECKIN: _merge_checkins,
+    feeds.TIP: _append_tips,
+}
+
+
 def merge_delivery(lines: DataFrame, store: Store, delivery: str) -> None:
-    """Apply all five feeds and quarantine their bad lines.
+    """Apply all five feeds and quarantine their bad lines, parsing each line once.
 
     Tips have no id, so they are appended: only the delivery's name keeps them from doubling.
     """
-    tips = feeds.table_rows(feeds.parse_feed(lines, feeds.TIP), feeds.TIP, "tip")
-    run_together(
-        store.spark,
-        lambda: validate_delivery(lines, store, delivery),
-        lambda: upsert(lines, feeds.BUSINESS, store, delivery),
-        lambda: upsert(lines, feeds.USER, store, delivery),
-        lambda: merge_reviews(lines, store, delivery),
-        lambda: merge_checkins(lines, store, delivery),
-        lambda: store.copy_from_base("tip").append(tips, f"merge.{delivery}"),
-    )
+
+    def apply(feed: Feed) -> None:
+        with feeds.shared_parse(lines, feed) as parsed:
+            quarantine_lines([parsed], store, delivery, batch_name(f"merge.{delivery}", feed))
+            _MERGES[feed](parsed, feed, store, delivery)
+
+    with scratch_scope():
+        in_parallel(store.spark, apply, _MERGES)
 
 
 def append_checked(

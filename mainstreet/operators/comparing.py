@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.frames import union_labelled
+from mainstreet.functions.aggregates import sum_or_zero
 from mainstreet.functions.text import quoted
+from mainstreet.operators import bloom
 
 
 class MismatchError(RuntimeError):
@@ -20,6 +22,13 @@ def rows_per_key(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     return stacked.groupBy(key).agg(*counts)
 
 
+def row_totals(rows: DataFrame) -> DataFrame:
+    """One row with the table's ``row_count`` and its ``distinct_row_count``."""
+    copies = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    distinct = F.count("*").alias("distinct_row_count")
+    return copies.agg(sum_or_zero("_copies").alias("row_count"), distinct)
+
+
 def row_differences(left: DataFrame, right: DataFrame) -> DataFrame:
     """The rows whose number of copies differs, with ``surplus``: left's copies minus right's."""
     signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
@@ -68,3 +77,10 @@ def verify_copy(original: DataFrame, copy: DataFrame) -> None:
     found = {side: (count, checksum) for side, count, checksum in sums.collect()}
     if found.get("original") != found.get("copy"):
         raise MismatchError(f"the copy differs from its original; (rows, checksum): {found}")
+
+
+def verify_absent(rows: DataFrame, banned: DataFrame, where: str) -> None:
+    """Raise ``MismatchError``, saying ``where``, if any of ``rows`` is in the stored ``banned``."""
+    found = bloom.semi_join(rows, banned, banned.columns).first()
+    if found:
+        raise MismatchError(f"{where} still names {found}")

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstreet.frames import union_labelled
-from mainstreet.functions.aggregates import sum_or_zero
 from mainstreet.jobs import load
 from mainstreet.jobs.ingest import ingest
 from mainstreet.operators import feeds, questions
+from mainstreet.operators.comparing import row_totals
 from mainstreet.operators.ranking import first_rows
 from mainstreet.plans._workspace import DELIVERY, empty_store, feed_lines
 from mainstreet.schema import TABLES
@@ -105,13 +105,7 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
                 break
     for _ in range(2):
         list(load.load_in_steps(lines, store, DELIVERY))
-
-    def counts(rows: DataFrame) -> DataFrame:
-        copies = rows.groupBy(*rows.columns).count()
-        distinct = F.count("*").alias("distinct_row_count")
-        return copies.agg(sum_or_zero("count").alias("row_count"), distinct)
-
-    return union_labelled({name: counts(store.read(name)) for name in TABLES}, "table_name")
+    return union_labelled({name: row_totals(store.read(name)) for name in TABLES}, "table_name")
 
 
 def feed_to_category_rating(spark: SparkSession, data_dir: str) -> DataFrame:

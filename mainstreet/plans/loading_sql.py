@@ -32,13 +32,12 @@ objects AS (
     FROM feed_lines WHERE feed IN (SELECT feed FROM loaded_keys)
 ),
 loaded_values AS (
-    SELECT line_id, key, kind, json_type(doc, key) IN ('OBJECT', 'ARRAY') AS nested,
+    SELECT line_id, key, kind, is_list, json_type(doc, key) IN ('OBJECT', 'ARRAY') AS nested,
         unnest(CASE WHEN is_list THEN string_split(nullif(doc ->> key, ''), ',')
             ELSE [doc ->> key] END) AS text
     FROM objects JOIN (SELECT *, unnest(keys) AS key FROM loaded_keys) USING (feed)
 ),
-unfit AS (
-    SELECT line_id, string_agg(DISTINCT key, '|' ORDER BY key) AS bad_keys
+unfit_values AS (
     FROM (SELECT *, trim(text, ' ') AS token FROM loaded_values WHERE text IS NOT NULL)
     WHERE nested OR NOT CASE kind
         WHEN 'text' THEN true
@@ -51,7 +50,10 @@ unfit AS (
         ELSE regexp_full_match(token, '[0-9.eE+-]+')
             AND coalesce(isfinite(try_cast(token AS DOUBLE)), false)
     END
-    GROUP BY line_id
+),
+unfit AS (
+    SELECT line_id, string_agg(DISTINCT key, '|' ORDER BY key) AS bad_keys
+    FROM unfit_values GROUP BY line_id
 ),
 lines AS MATERIALIZED (
     SELECT *, CASE WHEN doc IS NULL THEN 'malformed'

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstreet.frames import small_table, union_all
-from mainstreet.schema import FEED_LINES, FEED_NAMES
+from mainstreet.schema import FEED_LINES, FEED_NAMES, TEXT, columns
 from mainstreet.sources import files
 
 log = logging.getLogger(__name__)
@@ -19,6 +19,8 @@ Manifest = Mapping[str, Sequence[str]]
 # monotonically_increasing_id keeps a row's position in its partition in the low 33 bits.
 _POSITION = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
 _MODIFIED = "CAST(_metadata.file_modification_time AS timestamp_ntz)"
+# The Mersenne prime 2^61 - 1, as a decimal so that no sum of line hashes overflows.
+_MODULUS = f"{2**61 - 1}BD"
 
 
 class DeliveryError(ValueError):
@@ -46,6 +48,17 @@ def manifest_by_names(spark: SparkSession, folder: str) -> Manifest:
     return manifest
 
 
+def _text_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """The named files' lines as ``value``, each with its file's stated ``file_name``."""
+    path = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?/', '')"
+    name = f"split_part({path}, '/', {files.depth(spark, folder) + 1})"
+    paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", f"{folder}/{one}") for one in names]
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    # The name comes percent-encoded, but a plus sign in it is a plus sign.
+    decoded = f"url_decode(replace({name}, '+', '%2B')) AS file_name"
+    return lines.selectExpr("value", "_metadata", decoded)
+
+
 def read_stated_files(spark: SparkSession, folder: str, manifest: Manifest) -> DataFrame:
     """The lines of the stated files, with the columns of ``FEED_LINES``.
 
@@ -55,17 +68,13 @@ def read_stated_files(spark: SparkSession, folder: str, manifest: Manifest) -> D
     not the line number, which only a shuffle or a second pass could give. So of two files that
     restate the same id, the one that is to win a merge must have the later modification time.
     """
-    path = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?/', '')"
-    name = f"split_part({path}, '/', {files.depth(spark, folder) + 1})"
 
     # No filter can pass the row numbering, so each feed is read apart.
     def lines_of(feed: str) -> DataFrame:
-        paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", f"{folder}/{one}") for one in manifest[feed]]
-        return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        return _text_lines(spark, folder, manifest[feed]).select(
             F.expr(f"_metadata.file_block_start + {_POSITION} + 1 AS line_id"),
             F.lit(feed).alias("feed"),
-            # The name comes percent-encoded, but a plus sign in it is a plus sign.
-            F.expr(f"url_decode(replace({name}, '+', '%2B')) AS file_name"),
+            "file_name",
             F.expr(f"convert_timezone('UTC', {_MODIFIED}) AS received_at"),
             F.col("value").alias("raw_line"),
         )
@@ -74,6 +83,47 @@ def read_stated_files(spark: SparkSession, folder: str, manifest: Manifest) -> D
     return union_all(stated or [small_table(spark, [], FEED_LINES)])
 
 
+def file_checksums(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """``(file_name, checksum)`` for each named file, to tell a changed file from a resent one.
+
+    It covers the number of lines, their bytes, and two sums of their hashes, one of them weighted
+    by line number as in Fletcher's checksum. So it depends on the order of the lines, but not on
+    how a file is compressed, cut into parts or split over tasks. Each split sums its own lines;
+    one row per split is shuffled, and no file passes through a single task.
+    """
+    stated = small_table(spark, [(name,) for name in names], columns(file_name=TEXT))
+    if not names:
+        return stated.withColumn("checksum", F.lit(""))
+    hashed = _text_lines(spark, folder, names).selectExpr(
+        "file_name",
+        "struct(_metadata.file_path, _metadata.file_block_start) AS split",
+        f"CAST({_POSITION} AS decimal(10, 0)) AS position",
+        "CAST(xxhash64(value) AS decimal(19, 0)) AS hash",
+        "octet_length(value) AS bytes",
+    )
+    plain = f"pmod(sum(hash), {_MODULUS})"
+    weighted = f"pmod(sum(pmod(position * hash, {_MODULUS})) - min(position) * {plain}, {_MODULUS})"
+    splits = hashed.groupBy("file_name", "split").agg(
+        F.count("*").alias("lines"),
+        F.sum("bytes").alias("bytes"),
+        F.expr(f"{plain} AS plain"),
+        F.expr(f"{weighted} AS weighted"),
+    )
+    before = "sum(lines) OVER (PARTITION BY file_name ORDER BY split) - lines"
+    totals = f"""array(
+        sum(lines),
+        sum(bytes),
+        pmod(sum(plain), {_MODULUS}),
+        pmod(sum(pmod(weighted + lines_before * plain, {_MODULUS})), {_MODULUS})
+    )"""
+    summed = (
+        splits.selectExpr("*", f"CAST({before} AS decimal(16, 0)) AS lines_before")
+        .groupBy("file_name")
+        .agg(F.expr(f"array_join(CAST({totals} AS array<string>), '-') AS checksum"))
+    )
+    return stated.join(summed, "file_name", "left").fillna({"checksum": "0-0-0-0"})
+
+
 def read_feed_files(spark: SparkSession, folder: str, skip_unmatched: bool = False) -> DataFrame:
     """The lines of the files in ``folder`` that are named for their feeds.
 

@@ -33,7 +33,7 @@ def names_in(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
         return []
     hadoop = spark._jvm.org.apache.hadoop.fs
     entries = hadoop.FileUtil.stat2Paths(system.listStatus(location, hadoop.GlobFilter(pattern)))
-    # One call into the JVM for all names, as a stream's table has a folder for each of its batches.
+    # One call into the JVM for all names, as a collection may have many thousands of parts.
     listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(entries).mkString("\n")
     return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
@@ -44,6 +44,12 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return system.isFile(location) or bool(names_in(spark, path, "[!_.]*"))
 
 
+def bytes_in(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)

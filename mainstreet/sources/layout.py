@@ -6,6 +6,7 @@ most of them by their Parquet statistics.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ MIN_FILES = 8
 PAGE_ROWS = 2_000
 # So many values are pushed down to a scan one by one.
 MAX_PUSHED_VALUES = 512
+MAX_PUSHED_RANGES = 256
 
 
 def _write_sorted(rows: DataFrame, path: str, by: Sequence[str], **options: object) -> DataFrame:
@@ -28,12 +30,14 @@ def _write_sorted(rows: DataFrame, path: str, by: Sequence[str], **options: obje
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_clustered(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+def write_clustered(
+    rows: DataFrame, path: str, by: Sequence[str], min_files: int = MIN_FILES
+) -> DataFrame:
     """Write ``rows`` in the order of the columns ``by``, unless ``path`` exists; read them back.
 
     Choosing the ranges reads ``rows`` once more, so they should be cheap to reread.
     """
-    file_count = max(MIN_FILES, estimated_bytes(rows) // TARGET_FILE_BYTES)
+    file_count = max(min_files, estimated_bytes(rows) // TARGET_FILE_BYTES)
     # The tie-breaker lets one very common value, or one row's many copies, span several files.
     tied = rows.withColumn("_tie", F.xxhash64(F.spark_partition_id(), "*"))
     return _write_sorted(tied.repartitionByRange(file_count, *by, "_tie").drop("_tie"), path, by)
@@ -70,3 +74,36 @@ def look_up(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     if len(values) <= MAX_PUSHED_VALUES:
         rows = rows.where(_any_of(first, values))
     return rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+
+
+def _covering_ranges(values: np.ndarray) -> list[tuple[int, int]]:
+    """At most ``MAX_PUSHED_RANGES`` ranges over the sorted ``values``, cut at their widest gaps."""
+    gaps = np.diff(values) - 1
+    cuts = np.sort(np.argsort(-gaps, kind="stable")[: MAX_PUSHED_RANGES - 1])
+    cuts = cuts[gaps[cuts] > 0]
+    # A long filter costs time for each row that is read, so it has to save most of them.
+    if 2 * gaps[cuts].sum() < values[-1] - values[0]:
+        cuts = cuts[:0]
+    return list(zip(values[[0, *(cuts + 1)]].tolist(), values[[*cuts, -1]].tolist()))
+
+
+def _within(column: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """A search tree of comparisons: Parquet can skip by it, and a row meets only one branch."""
+    if len(ranges) == 1:
+        return f"{column} >= {ranges[0][0]} AND {column} <= {ranges[0][1]}"
+    lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
+    return (
+        f"({column} <= {lower[-1][1]} AND {_within(column, lower)}"
+        f" OR {column} >= {upper[0][0]} AND {_within(column, upper)})"
+    )
+
+
+def near_values(rows: DataFrame, column: str, values: np.ndarray) -> DataFrame:
+    """The ``rows`` whose integer ``column`` is one of ``values``, and maybe some that lie between.
+
+    If ``rows`` is stored in the order of the column, the scan skips the pages in the gaps. That
+    serves a few values anywhere as well as very many that lie close together.
+    """
+    if not len(values):
+        return rows.limit(0)
+    return rows.where(_within(column, _covering_ranges(np.unique(values).astype(np.int64))))

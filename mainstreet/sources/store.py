@@ -3,18 +3,26 @@
 A table written here is a folder with one Parquet folder per batch::
 
     tip.parquet/000001-append-march
-    tip.parquet/000002-replace-cleanup    hides the batches before it
+    tip.parquet/000002-replace-cleanup        hides the batches before it
     tip.parquet/000003-append-april
+    tip.parquet/000004-append-may
+    tip.parquet/000005-from3-compacted-5      the rows of 3 and 4 again, which it hides
+    tip.parquet/_superseded/batch-february    hidden long ago, and moved out of the listing
 
-Nothing is overwritten, so a job may read the table that it replaces. A plain Parquet file or
-folder from any other tool can be read as a table too. A table takes one writing job at a time.
+Nothing is overwritten or deleted, so a job may read the table that it replaces. A plain Parquet
+file or folder from any other tool can be read as a table too. A table takes one writing job at a
+time.
 """
 
 import logging
+import math
+import os
 import re
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from mainstreet.frames import small_table
@@ -24,16 +32,42 @@ from mainstreet.sources import files
 log = logging.getLogger(__name__)
 
 DECLARED_SCHEMAS = {**TABLES, "feed_lines": FEED_LINES}
+# A hidden batch stays in place, for the readers that have it open, for so many further batches.
+GRACE_BATCHES = 32
 
-_BATCH_FOLDER = re.compile(r"(\d+)-(append|replace)-([\w.-]+)", re.ASCII)
+_BATCH_NAME = re.compile(r"[\w.-]+", re.ASCII)
+_BATCH_FOLDER = re.compile(rf"(\d+)-(append|replace|from\d+)-({_BATCH_NAME.pattern})", re.ASCII)
 
 
-class _Batch(NamedTuple):
+class Batch(NamedTuple):
+    """One folder of a table."""
+
     number: int
     mode: str
     name: str
     path: str
 
+    @property
+    def is_compaction(self) -> bool:
+        """Whether it only repeats the rows of the batches that it hides."""
+        return self.mode.startswith("from")
+
+    @property
+    def first(self) -> int:
+        """The number from which on it hides the earlier batches; 0 if it hides them all."""
+        if self.is_compaction:
+            return int(self.mode.removeprefix("from"))
+        return self.number if self.mode == "append" else 0
+
+
+def _visible(batches: Sequence[Batch]) -> list[Batch]:
+    found, hidden_from = [], math.inf
+    for batch in reversed(batches):
+        if batch.number < hidden_from:
+            found.append(batch)
+            hidden_from = hidden_from if batch.mode == "append" else batch.first
+    return found[::-1]
+
 
 class Table:
     """One table. Without a ``schema``, its columns are discovered from its files."""
@@ -42,75 +76,153 @@ class Table:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._archive = f"{path}/_superseded"
 
-    def _history(self) -> list[_Batch]:
+    def _history(self) -> list[Batch]:
         matches = map(_BATCH_FOLDER.fullmatch, files.names_in(self.spark, self.path, "[0-9]*"))
         return sorted(
-            _Batch(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}")
+            Batch(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}")
             for match in matches
             if match
         )
 
-    def _current(self) -> list[_Batch]:
-        history = self._history()
-        start = max((batch.number for batch in history if batch.mode == "replace"), default=0)
-        return [batch for batch in history if batch.number >= start]
-
     def _scan(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(*paths)
 
+    def _path_of(self, batch: str) -> str:
+        if not _BATCH_NAME.fullmatch(batch):
+            raise ValueError(f"a batch name takes letters, digits, '_', '.' and '-': {batch!r}")
+        listed = (written.path for written in self._history() if written.name == batch)
+        return next(listed, f"{self._archive}/batch-{batch}")
+
+    def current(self) -> list[Batch]:
+        """The batches that make up the table now, oldest first."""
+        return _visible(self._history())
+
     def batches(self) -> list[str]:
-        """The names of the batches that make up the table now, oldest first."""
-        return [batch.name for batch in self._current()]
+        """The names of the ``current`` batches."""
+        return [batch.name for batch in self.current()]
 
-    def has(self, batch: str) -> bool:
-        """Whether a batch of this name was ever written, even if it has been replaced since."""
-        return any(written.name == batch for written in self._history())
+    def last_change(self) -> Batch | None:
+        """The latest batch that is no compaction, if there is one."""
+        return next((b for b in reversed(self._history()) if not b.is_compaction), None)
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not change the returned DataFrame."""
-        return self._scan([batch.path for batch in self._current()] or [self.path])
+    def next_name(self, label: str) -> str:
+        """A batch name that the table has never had: ``label`` and the next batch's number."""
+        return f"{label}-{self._next_number()}"
+
+    def _next_number(self) -> int:
+        return max((batch.number for batch in self._history()), default=0) + 1
+
+    def has(self, batch: str) -> bool:
+        """Whether a batch of this name was ever written, even if it has been hidden since."""
+        return files.exists(self.spark, self._path_of(batch))
 
-    def read_or_empty(self, without: str | None = None) -> DataFrame:
-        """``read``, with no rows instead of an error while the table awaits its first batch.
+    def written_after(self, number: int) -> list[Batch]:
+        """Batches that hold all current rows that came after batch ``number``, and maybe others.
 
-        Batches whose names start with ``without`` are left out.
+        If the earliest of them has a ``first`` of 0, they are the whole table.
         """
-        paths = [b.path for b in self._current() if not (without and b.name.startswith(without))]
+        later = [batch for batch in self._history() if batch.number > number]
+        numbers = {batch.number for batch in later}
+        is_complete = len(numbers) == max(numbers, default=number) - number
+        return _visible([batch for batch in later if not (is_complete and batch.is_compaction)])
+
+    def superseded(self) -> list[str]:
+        """The folders of the hidden batches. Their files may go; the folders are the record."""
+        history = self._history()
+        hidden = sorted(set(history).difference(_visible(history)))
+        archived = (f"{self._archive}/{name}" for name in files.names_in(self.spark, self._archive))
+        return [*archived, *(batch.path for batch in hidden)]
+
+    def read(self) -> DataFrame:
+        """The rows as they are now. The next ``GRACE_BATCHES`` writes leave them readable."""
+        return self._scan([batch.path for batch in self.current()] or [self.path])
+
+    def read_or_empty(self, batches: Sequence[Batch] | None = None) -> DataFrame:
+        """The rows of ``batches``, by default the current ones; no rows if there are none."""
+        paths = [batch.path for batch in (self.current() if batches is None else batches)]
         return self._scan(paths) if paths else small_table(self.spark, [], self.schema)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._scan([written.path for written in self._history() if written.name == batch])
+        return self._scan([self._path_of(batch)])
+
+    def with_all_columns(self, batches: Sequence[Batch]) -> "Table":
+        """This table, with the further columns that any file of ``batches`` has."""
+        paths = [batch.path for batch in batches if files.holds_data(self.spark, batch.path)]
+        found = self.spark.read.parquet(*paths, mergeSchema=True).schema if paths else []
+        fields = {field.name: field for field in self.schema or []}
+        further = [field for field in found if field.name not in fields]
+        return Table(self.spark, self.path, StructType([*fields.values(), *further]))
 
     def append(self, rows: DataFrame, batch: str) -> bool:
         """Add ``rows``, creating the table if it is missing. False if ``batch`` is already in."""
-        return self._write(rows, "append", batch)
+        return self.write_batch("append", batch, self._typed(rows).write.parquet)
 
     def replace(self, rows: DataFrame, batch: str) -> bool:
         """Make ``rows`` the whole table. False, and no change, if ``batch`` is already in."""
-        return self._write(rows, "replace", batch)
+        return self.write_batch("replace", batch, self._typed(rows).write.parquet)
 
     def create(self, rows: DataFrame, rebuild: bool = False) -> bool:
         """Store ``rows`` if the table is missing or ``rebuild`` is set; return whether it wrote."""
-        history = self._history()
-        return (rebuild or not history) and self.replace(rows, f"build-{len(history) + 1}")
+        return (rebuild or not self._history()) and self.replace(rows, self.next_name("build"))
 
-    def _write(self, rows: DataFrame, mode: str, batch: str) -> bool:
-        # Asked first, so that a batch which another thread adds meanwhile is in the history too.
-        holds_data = files.holds_data(self.spark, self.path)
-        history = self._history()
-        if any(written.name == batch for written in history):
+    def append_each(self, rows: DataFrame, batch: Column, batches: Iterable[str]) -> None:
+        """Append, for each of ``batches`` that is not in yet, the ``rows`` of that ``batch``.
+
+        The rows are read once, however many batches they are for.
+        """
+        missing = [name for name in batches if not self.has(name)]
+        if not missing:
+            return
+        staging = files.OwnedFolder(self.spark, self.path, "_staging")
+        columns = [rows[field.name].cast(field.dataType) for field in self.schema or rows.schema]
+        try:
+            named = rows.where(batch.isin(missing)).select(*columns, batch.alias("_batch"))
+            named.write.partitionBy("_batch").parquet(staging.path)
+            for name in missing:
+                written = f"{staging.path}/_batch={name}"
+                files.make_folder(self.spark, written)
+                self.write_batch("append", name, partial(files.rename, self.spark, written))
+        finally:
+            staging.remove()
+
+    def compact(self, batches: Sequence[Batch], write: Callable[[str], None]) -> None:
+        """Hide ``batches``, the last current ones, behind a folder that ``write`` fills alike.
+
+        The new batch's name starts with what all their names start with.
+        """
+        first = batches[0].first
+        if list(batches) != [batch for batch in self.current() if batch.number >= first]:
+            raise ValueError(f"only the latest batches of {self.path} can be compacted")
+        shared = os.path.commonprefix([batch.name for batch in batches]).partition("compacted")[0]
+        self.write_batch(f"from{first}", self.next_name(f"{shared}compacted"), write)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema) if self.schema else rows
+
+    def write_batch(self, mode: str, batch: str, write: Callable[[str], None]) -> bool:
+        """Like ``append`` or ``replace``, for a caller that lays out the batch's files itself."""
+        if self.has(batch):
             log.info("skipped batch %s, which %s already has", batch, self.path)
             return False
-        if holds_data and not history:
+        # Asked first, so that a batch which another thread adds meanwhile is in the history too.
+        if files.holds_data(self.spark, self.path) and not self._history():
             raise ValueError(f"{self.path} is plain Parquet; write to a copy in another store")
-        folder = f"{history[-1].number + 1 if history else 1:06d}-{mode}-{batch}"
-        if not _BATCH_FOLDER.fullmatch(folder):
-            raise ValueError(f"a batch name takes letters, digits, '_', '.' and '-': {batch!r}")
-        typed = rows.to(self.schema) if self.schema else rows
-        return files.write_once(self.spark, f"{self.path}/{folder}", typed.write.parquet)
+        folder = f"{self.path}/{self._next_number():06d}-{mode}-{batch}"
+        wrote = files.write_once(self.spark, folder, write)
+        if mode != "append":
+            self._archive_hidden()
+        return wrote
+
+    def _archive_hidden(self) -> None:
+        """Keep the listing short. A batch in the archive is found by its name, without one."""
+        settled = self._history()[:-GRACE_BATCHES]
+        for batch in sorted(set(settled).difference(_visible(settled))):
+            files.make_folder(self.spark, self._archive)
+            files.rename(self.spark, batch.path, f"{self._archive}/batch-{batch.name}")
 
 
 class Store:

@@ -1,7 +1,8 @@
 """Streams that keep the tables and the published tips current.
 
 Each takes its input stream and the store to write to, and returns a writer for ``runner.start``.
-The outcome does not depend on batch boundaries, arrival order or restarts.
+The outcome does not depend on batch boundaries, arrival order or restarts. Small batches are
+compacted as they pile up, so a table has a bounded number of folders however long a stream runs.
 """
 
 from pyspark.sql import DataFrame
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from mainstreet.frames import cached
-from mainstreet.jobs import load, publish
+from mainstreet.jobs import compaction, load, publish
+from mainstreet.jobs.key_index import KeyIndex
 from mainstreet.operators import feeds
 from mainstreet.operators.constraints import missing_parents
 from mainstreet.operators.skew import skew_join
 from mainstreet.schema import BIGINT, TABLES, TEXT, TIME, extended
 from mainstreet.sources import files
 from mainstreet.sources.json_lines import write_documents
-from mainstreet.sources.scratch import materialize
 from mainstreet.sources.store import Store, Table
 from mainstreet.streaming.keyed import KeyedTable
 from mainstreet.streaming.runner import for_each_batch
@@ -35,6 +36,7 @@ def load_feeds(lines: DataFrame, store: Store) -> DataStreamWriter:
 
     def write(arrived: DataFrame, batch: str, _number: int) -> None:
         load.load_delivery(arrived, store, batch, trace=True)
+        compaction.limit_store_batches(store)
 
     return for_each_batch(lines, store, "load_feeds", write)
 
@@ -53,27 +55,18 @@ def upsert_businesses(lines: DataFrame, store: Store) -> DataStreamWriter:
 def append_unique_checkins(checkins: DataFrame, store: Store) -> DataStreamWriter:
     """Append each pair of business and time to the check-in table once, however late it repeats.
 
-    No watermark can bound that, so every pair stays in the state store. An aggregate holds it and
-    not ``dropDuplicates``, because an aggregate folds a flood of copies before the shuffle.
-    Check-ins that the table has from elsewhere stay, and their pairs are not appended again.
+    No watermark can bound that, so the stream keeps no state of its own and asks the table's key
+    index, which reads only the days of a batch. Check-ins that the table has from elsewhere stay,
+    and their pairs are not appended again.
     """
-    name, table, key = "unique_checkins", store.copy_from_base("checkin"), TABLES["checkin"].names
-    # In a stream the current time is that of the batch, and is the same when a batch is repeated.
-    first_seen_now = (
-        checkins.dropna()
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("business_id", "checkin_date")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-    )
+    table, index = store.copy_from_base("checkin"), KeyIndex(store, "checkin")
 
-    def write(new: DataFrame, batch: str, _number: int) -> None:
-        # Storing the pairs saves the batch's state, and lets a small batch be the broadcast side.
-        pairs = materialize(new.select(*key), "new-checkins")
-        stored = table.read_or_empty(without=f"{name}-").join(pairs, key, "left_semi")
-        table.append(pairs.join(stored.distinct(), key, "left_anti"), batch)
+    def write(arrived: DataFrame, batch: str, _number: int) -> None:
+        if not table.has(batch):
+            table.append(index.unseen(arrived), batch)
+        compaction.limit_batches(table)
 
-    return for_each_batch(first_seen_now, store, name, write)
+    return for_each_batch(checkins, store, "unique_checkins", write)
 
 
 def collections_folder(store: Store) -> str:
@@ -103,5 +96,6 @@ def publish_checked_tips(tips: DataFrame, store: Store) -> DataStreamWriter:
             valid = checked.where("status IS NULL").drop("status")
             write_documents(valid, f"{folder}/{batch}", explicit_nulls=False)
             refused_tips(store).append(checked.where("status IS NOT NULL"), batch)
+        compaction.limit_batches(refused_tips(store))
 
     return for_each_batch(tips, store, "checked_tips", write)

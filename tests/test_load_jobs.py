@@ -4,6 +4,7 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from mainstreet.jobs import audit, cleaning, keyed_load, load, manifest_load, merge
 from mainstreet.jobs.ingest import ingest
@@ -51,7 +52,7 @@ def test_a_bad_line_is_quarantined_unchanged(spark, store):
     text = ' {"compliment_count": "é\\t" } '
     load.load_feed(lines(spark, "tip", {}, text), feeds.TIP, store, "april")
     expected = (2, "tip", "tip.json", at("2019-04-01"), text, "unfit_value", "compliment_count")
-    assert load.quarantine(store).read().collect() == [expected]
+    assert load.quarantine(store).read().collect() == [(*expected, "april")]
     assert store.read("tip").count() == 1
 
 
@@ -290,3 +291,27 @@ def test_a_large_delivery_is_loaded_without_a_cache(spark, store, delivery, tmp_
     load.load_delivery(delivery, store, "april")
     assert contents(uncached) == contents(store)
     assert bag(load.quarantine(uncached).read()) == bag(load.quarantine(store).read())
+
+
+@pytest.mark.parametrize(
+    "job",
+    [load.load_delivery, load.load_whole_files, keyed_load.append_keyed, merge.merge_delivery],
+)
+def test_without_a_cache_each_line_still_reaches_the_parser_once(spark, tmp_path, job):
+    rows = line_rows("user", DOCUMENTS["user"]) + line_rows("user", "{", file_name="cut")
+    store = Store(spark, f"{tmp_path}/store", Store(spark, write_tables(tmp_path, feed_lines=rows)))
+    handed_over = spark.sparkContext.accumulator(0)
+
+    def count_line(text):
+        handed_over.add(1)
+        return text
+
+    counted = store.read("feed_lines").withColumn("raw_line", F.udf(count_line)("raw_line"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(feeds, "fits_cache", lambda _lines: False)
+        job(counted, store, "april")
+        if job is not merge.merge_delivery:
+            job(counted, store, "april")
+    assert handed_over.value == len(rows)
+    assert [store.read(name).count() for name in feeds.USER.tables] == [1, 2, 1]
+    assert load.quarantine(store).read().count() == 1

@@ -1,7 +1,7 @@
 """Turn the tables into five document collections: exported with nulls, published without.
 
 A collection that is already in the target folder is kept, so a stopped run can be repeated. Take
-a new folder for a new state of the tables.
+a new folder for a new state of the tables, or revise a publication with ``jobs.refresh``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,6 +16,7 @@ from mainstreet.operators.nesting import nest
 from mainstreet.operators.pruning import prune_columns
 from mainstreet.schema import PRIMARY_KEYS, TABLES, extended
 from mainstreet.sources import json_lines
+from mainstreet.sources.collection_folder import CollectionFolder
 from mainstreet.sources.scratch import materialize
 from mainstreet.sources.store import Store
 
@@ -51,9 +52,16 @@ class Collection:
         }
         return nest(rows, key, children)
 
+    def folder(
+        self, spark: SparkSession, parent: str, per_file: int = json_lines.DOCUMENTS_PER_FILE
+    ) -> CollectionFolder:
+        """Its place in a publication. The documents that hold arrays are the ones with an id."""
+        key = PRIMARY_KEYS[self.table][0] if self.arrays else None
+        return CollectionFolder(spark, f"{parent}/{self.name}", self.schema, key, per_file)
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The documents, from an export or publication."""
-        return json_lines.read_documents(spark, f"{folder}/{self.name}", self.schema)
+        return self.folder(spark, folder).read()
 
     def tables(self, documents: DataFrame) -> dict[str, DataFrame]:
         """The inverse of ``build``: the rows of each table that the documents hold."""
@@ -94,15 +102,14 @@ def publish(
     documents_per_file: int = json_lines.DOCUMENTS_PER_FILE,
     collections: Sequence[Collection] = COLLECTIONS,
 ) -> None:
-    """Copy an export to ``folder`` without nulls or empty arrays, in files of bounded size."""
+    """Copy an export to ``folder`` without nulls or empty arrays, in files of bounded size.
+
+    Businesses and users are partitioned by id, so that a later change rewrites only its partition.
+    """
 
     def write(collection: Collection) -> None:
-        json_lines.write_documents(
-            prune_columns(collection.read(spark, export_folder)),
-            f"{folder}/{collection.name}",
-            explicit_nulls=False,
-            documents_per_file=documents_per_file,
-        )
+        documents = prune_columns(collection.read(spark, export_folder))
+        collection.folder(spark, folder, documents_per_file).publish(documents)
 
     in_parallel(spark, write, collections)
 

@@ -45,14 +45,16 @@ def publish_changes(
 ) -> DataFrame:
     """Merge the business and user feeds; write to ``folder`` what now differs from ``published``.
 
-    Only the documents of delivered ids are built and compared. Returns ``(collection, document_id,
-    change, changed_fields)`` for each document written.
+    Only the documents of delivered ids are built, and only their partitions are read. Returns
+    ``(collection, document_id, change, changed_fields)`` for each document that differs.
     """
 
     def refresh(collection: Collection) -> DataFrame:
         (key,) = PRIMARY_KEYS[collection.table]
         delivered = merge.upsert(lines, KEYED_COLLECTIONS[collection], store, delivery)
-        old = collection.read(store.spark, published).join(delivered, key, "left_semi")
+        standing = collection.folder(store.spark, published)
+        standing.finish()
+        old = standing.read(standing.parts_of(delivered)).join(delivered, key, "left_semi")
         new = prune_columns(collection.build(store, only=delivered))
         changed = materialize(changed_documents(old, new, key), "changed-documents")
         documents = changed.select(*collection.schema.names)
@@ -63,13 +65,19 @@ def publish_changes(
     return union_labelled({c.name: rows for c, rows in changes.items()}, "collection")
 
 
-def apply_changes(spark: SparkSession, published: str, changes: str, folder: str) -> None:
-    """Write to ``folder`` one current document per id. Applying changes again alters nothing."""
+def apply_changes(spark: SparkSession, published: str, changes: str) -> dict[str, list[str]]:
+    """Leave in ``published`` one current document per id; return the rewritten partitions.
 
-    def apply(collection: Collection) -> None:
-        changed, (key,) = collection.read(spark, changes), PRIMARY_KEYS[collection.table]
-        others = collection.read(spark, published).join(changed.select(key), key, "left_anti")
-        current = others.unionByName(changed)
-        write_documents(current, f"{folder}/{collection.name}", explicit_nulls=False)
+    Only the partitions of changed ids are read and rewritten. Applying changes again, or after a
+    stop, leads to the same documents.
+    """
+
+    def apply(collection: Collection) -> list[str]:
+        standing, changed = collection.folder(spark, published), collection.read(spark, changes)
+        standing.finish()
+        parts = standing.parts_of(changed)
+        others = standing.read(parts).join(changed.select(standing.key), standing.key, "left_anti")
+        standing.revise(parts, others.unionByName(changed))
+        return parts
 
-    in_parallel(spark, apply, KEYED_COLLECTIONS)
+    return {c.name: parts for c, parts in in_parallel(spark, apply, KEYED_COLLECTIONS).items()}

@@ -96,7 +96,7 @@ def publish_changed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, store = feed_lines(spark, data_dir), working_copy(spark, data_dir)
     changes = scratch_path(spark, "changes")
     report = refresh.publish_changes(lines, store, DELIVERY, published, changes)
-    refresh.apply_changes(spark, published, changes, scratch_path(spark, "collections"))
+    refresh.apply_changes(spark, published, changes)
     return report.withColumn("changed_fields", joined("changed_fields"))
 
 

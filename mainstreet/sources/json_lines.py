@@ -1,6 +1,6 @@
 """Document folders: one JSON object per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,13 +10,10 @@ from mainstreet.sources.files import write_once
 DOCUMENTS_PER_FILE = 500_000
 
 
-def write_documents(
-    documents: DataFrame,
-    path: str,
-    explicit_nulls: bool,
-    documents_per_file: int = DOCUMENTS_PER_FILE,
-) -> bool:
-    """Write one object per row, unless ``path`` exists; return whether it wrote.
+def document_writer(
+    documents: DataFrame, explicit_nulls: bool, documents_per_file: int = DOCUMENTS_PER_FILE
+) -> DataFrameWriter:
+    """A writer of one object per row.
 
     Times are ISO 8601 without a zone, with a fraction of a second only where there is one.
     """
@@ -25,13 +22,23 @@ def write_documents(
         for field in documents.schema
         if field.dataType == TIME
     }
-    writer = documents.withColumns(times).write.options(
+    return documents.withColumns(times).write.options(
         ignoreNullFields=not explicit_nulls, maxRecordsPerFile=documents_per_file
     )
+
+
+def write_documents(
+    documents: DataFrame,
+    path: str,
+    explicit_nulls: bool,
+    documents_per_file: int = DOCUMENTS_PER_FILE,
+) -> bool:
+    """Write the documents, unless ``path`` exists; return whether it wrote."""
+    writer = document_writer(documents, explicit_nulls, documents_per_file)
     return write_once(documents.sparkSession, path, writer.json)
 
 
-def read_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_documents(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
     """The documents in and below ``path``. One that does not fit ``schema`` fails the read."""
     return spark.read.json(path, schema, mode="FAILFAST", recursiveFileLookup=True)
 

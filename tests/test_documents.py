@@ -77,10 +77,10 @@ def test_only_changed_documents_are_published_and_applying_them_is_idempotent(sp
         ]
     )
     assert len(documents_in(tmp_path / "changes")) == 2
-    for step in range(2):
-        before, after = (f"{tmp_path}/{number}" for number in (step, step + 1))
-        refresh.apply_changes(spark, before, f"{tmp_path}/changes", after)
-        assert bag(BUSINESS.read(spark, after)) == bag(prune_columns(BUSINESS.build(store)))
+    for _ in range(2):
+        refresh.apply_changes(spark, f"{tmp_path}/0", f"{tmp_path}/changes")
+        current = BUSINESS.read(spark, f"{tmp_path}/0")
+        assert bag(current) == bag(prune_columns(BUSINESS.build(store)))
 
 
 def test_typed_pruning_reaches_every_depth(spark, tmp_path):

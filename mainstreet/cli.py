@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,10 @@ from mainstreet.jobs import (
     analysis,
     audit,
     cleaning,
+    compaction,
+    consolidation,
     dependencies,
+    erasure,
     ingest,
     keyed_load,
     load,
@@ -20,6 +24,7 @@ from mainstreet.jobs import (
     merge,
     mining,
     publish,
+    recovery,
     refresh,
 )
 from mainstreet.operators import cohort
@@ -74,10 +79,17 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
 def _load_stated(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append the files stated for each feed, each of them once, and report the others."""
     manifest, store = {feed: getattr(args, feed) for feed in FEED_NAMES}, Store(spark, args.store)
-    report = manifest_load.load_stated(args.folder, manifest, store, args.iso_times)
+    report = manifest_load.load_stated(args.folder, manifest, store, args.delivery, args.iso_times)
     return report.orderBy(F.desc("status"), "file_name")
 
 
+def _load_deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Append named deliveries, each file once, and refuse the files that come again changed."""
+    store = Store(spark, args.store)
+    report = manifest_load.load_deliveries(dict(args.deliveries), store, args.iso_times)
+    return report.orderBy(F.desc("status"), "delivery", "file_name")
+
+
 def _load_keyed(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append the feed files that keep every primary key, and refuse the others."""
     lines = read_feed_files(spark, args.feeds, args.skip_unmatched)
@@ -96,14 +108,46 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Merge businesses and users, and publish only their documents that changed."""
+    """Merge businesses and users, and rewrite only the partitions whose documents changed."""
     lines, output = read_feed_files(spark, args.feeds, args.skip_unmatched), _output(spark, args)
     store, changes = _store_with_base(spark, args), f"{output}/changes"
     report = refresh.publish_changes(lines, store, args.delivery, args.published, changes)
-    refresh.apply_changes(spark, args.published, changes, f"{output}/collections")
+    refresh.apply_changes(spark, args.published, changes)
     return report.groupBy("collection", "change").count()
 
 
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rewrite the tables that many small appends have grown into few files."""
+    return compaction.compact_store(Store(spark, args.store), args.rows_per_file)
+
+
+def _recover(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Repair the quarantined lines that can be saved, and append them."""
+    recovered = recovery.recover(Store(spark, args.store), args.iso_times)
+    return recovered.groupBy("feed").sum("values_cleared", "tokens_dropped", "rows_added")
+
+
+def _consolidate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the businesses and their child tables with duplicate listings folded into one."""
+    given, output = Store(spark, args.tables), Store(spark, _output(spark, args))
+    return consolidation.consolidate(given, output).orderBy(F.desc("listing_size"))
+
+
+def _erase(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Erase users from the tables of a store and from its published collections."""
+    store, output = _store_with_base(spark, args), Store(spark, _output(spark, args))
+    # The ids are stored first, as a half-erased store no longer tells who was inactive.
+    ids = output.table("erased_users")
+    if args.ids:
+        ids.create(spark.read.text(args.ids).toDF("user_id"))
+    else:
+        ids.create(erasure.inactive_users(store, args.inactive_since))
+    report = erasure.erase_users(ids.read(), store, args.published)
+    for folder in erasure.superseded_folders(store, args.published):
+        print(f"out of use, but may still hold erased rows: {folder}")
+    return report
+
+
 def _clean(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write a store in which all keys hold, and set the other rows aside."""
     counts = cleaning.clean_store(Store(spark, args.tables), Store(spark, _output(spark, args)))
@@ -173,6 +217,11 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return None
 
 
+def _named_folder(text: str) -> tuple[str, str]:
+    name, folder = text.split("=", 1)
+    return name, folder
+
+
 def _segment(text: str) -> tuple[str, int]:
     name, _, support = text.rpartition("=")
     return name, int(support)
@@ -187,6 +236,7 @@ _SHARED = {
     "--resume": {"action": "store_true", "help": "continue a stopped run in the output folder"},
     "--delivery": {"required": True, "help": "name under which these files are applied once"},
     "--base": {"help": "folder of tables that the store starts from; it is only read"},
+    "--published": {"required": True, "help": "folder of the collections, revised in place"},
     "--skip-unmatched": {"action": "store_true", "help": "pass over files named for no feed"},
     "--iso-times": {"action": "store_true", "help": "admit T, fractions, offsets and bare dates"},
     "--names": {"nargs": "+", "default": list(TABLES), "help": "tables (default: all eight)"},
@@ -215,12 +265,22 @@ def _parser() -> argparse.ArgumentParser:
     option = add("load-stated", _load_stated, "--iso-times")
     option("folder", help="folder of JSON Lines files with any names")
     option("store", **_SHARED["store"])
+    option("--delivery", help="name of the delivery (default: that of the folder)")
     for feed in FEED_NAMES:
         option(f"--{feed}", nargs="+", default=[], metavar="FILE", help=f"the {feed} feed's files")
+    option = add("load-deliveries", _load_deliveries, "store", "--iso-times")
+    option("deliveries", nargs="+", type=_named_folder, metavar="NAME=FOLDER")
     add("load-keyed", _load_keyed, *delivered, "--base")
     add("merge", _merge, *delivered, "--base")
-    option = add("refresh", _refresh, *delivered, "--base", "output", "--resume")
-    option("--published", required=True, help="folder of the collections as they stand")
+    add("refresh", _refresh, *delivered, "--base", "output", "--resume", "--published")
+    option = add("compact", _compact, "store")
+    option("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
+    add("recover", _recover, "store", "--iso-times")
+    add("consolidate", _consolidate, *report)
+    add("erase", _erase, "store", "output", "--resume", "--base", "--published")
+    whom = commands.choices["erase"].add_mutually_exclusive_group(required=True)
+    whom.add_argument("--ids", help="text file or folder with one user id per line")
+    whom.add_argument("--inactive-since", type=datetime.fromisoformat, metavar="DATE")
     add("clean", _clean, *report)
     add("audit", _audit, *report)
     add("publish", _publish, *report)

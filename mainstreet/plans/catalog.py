@@ -17,6 +17,7 @@ from mainstreet.plans import (
     predictions,
     quality,
     streams,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -25,6 +26,7 @@ AREAS = (
     loading,
     merging,
     documents,
+    upkeep,
     quality,
     analysis,
     dependencies,

@@ -75,3 +75,19 @@ def test_checked_loads_refreshing_and_cleaning(run, tmp_path):
     assert "inserted" in run("refresh", may, tables, tmp_path / "new", *options)
     assert [found["business_id"] for found in documents_in(tmp_path / "new/changes")] == ["b1"]
     assert "kept" in run("clean", tables, tmp_path / "clean")
+
+
+def test_recurring_loads_and_the_upkeep_of_their_store(spark, run, tmp_path):
+    store, published = tmp_path / "store", tmp_path / "documents/collections"
+    for month, since in (("april", "2012-01-01 00:00:00"), ("may", "unknown")):
+        user = {"user_id": month, "member_since": since, "friends": "april, may"}
+        (deliver(tmp_path / month) / "user.json").write_text(json.dumps(user))
+    deliveries = (f"{month}={tmp_path / month}" for month in ("april", "may"))
+    assert run("load-deliveries", store, *deliveries).count("loaded") == 4
+    assert "user" in run("recover", store)
+    assert "true" in run("compact", store, "--rows-per-file", "1000")
+    assert "listing_size" in run("consolidate", store, tmp_path / "folded")
+    run("publish", store, tmp_path / "documents")
+    options = ("--published", published, "--inactive-since", "2016-01-01")
+    assert "may still hold erased rows" in run("erase", store, tmp_path / "erasure", *options)
+    assert documents_in(published / "Users") == [{"user_id": "may", "friends": ["may"]}]

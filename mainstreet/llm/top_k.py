@@ -3,10 +3,12 @@
 Candidates and queries are dealt into blocks of bounded size. A task sorts one block of candidates
 by each dimension and reads these lists in step for one block of queries. What it has read bounds
 every score from both sides, and a query stops as soon as no outsider can still reach its best k.
+A row that is out of reach stays so, and is not bounded again.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,27 +16,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.llm.batches import from_lists
+from mainstreet.llm.vector_codes import integer_vectors
 from mainstreet.operators.ranking import top_per_group
 
 # The shares of the lists after which the bounds are tested. Lists that agree settle a query near
 # their start and independent ones near their end, so the tests are densest at both.
 CHECKS = (1 / 64, 1 / 16, 1 / 4, 1 / 2, 3 / 4, 7 / 8, 15 / 16, 31 / 32, 63 / 64, 1)
 BOUNDS_AT_ONCE = 1 << 19
-
-_BIGINT = np.iinfo(np.int64)
+# A query follows single rows once no more than this share of a block can still reach its best k.
+FEW_ROWS = 1 / 32
+# So many queries try a depth before the bounds of all rows are worked out for all the others.
+SCOUTS = 4
 
 
 def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``(vec_id, vector)``, with each component x of ``embedding`` as ``floor(scale * x)``.
 
-    A row takes no part if its id or vector is null, or if a component is null, is not finite or
-    is too large for a bigint.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. One
+    that is too large for a bigint fails the job, which names the id. Other columns are dropped.
     """
-    fits = f"forall(embedding, x -> abs({scale} * double(x)) < {float(2**63)!r}D)"
-    return embeddings.where(f"vec_id IS NOT NULL AND {fits}").selectExpr(
-        "bigint(vec_id) AS vec_id",
-        f"transform(embedding, x -> floor({scale} * double(x))) AS vector",
-    )
+    vectors = integer_vectors(embeddings.where("vec_id IS NOT NULL"), scale)
+    return vectors.selectExpr("bigint(vec_id) AS vec_id", "vector")
 
 
 class SortedLists:
@@ -45,22 +47,26 @@ class SortedLists:
     """
 
     def __init__(self, vectors: np.ndarray):
-        self._rows = np.argsort(vectors, axis=0)
-        self._values = np.take_along_axis(vectors, self._rows, axis=0)
-        self._known = np.zeros_like(vectors)
-        self._seen = np.zeros(vectors.shape, bool)
+        columns = np.ascontiguousarray(vectors.T)
+        self._rows = np.argsort(columns)
+        self._values = np.take_along_axis(columns, self._rows, axis=1)
+        self._known, self._unread = np.zeros_like(columns), np.ones_like(columns)
         self._depth = 0
 
-    def read(self, share: float) -> np.ndarray:
-        """Read on to ``share`` of each list; return each row's least and then greatest values."""
-        size = len(self._rows)
+    def read(self, share: float) -> None:
+        """Read on to ``share`` of each list."""
+        size = self._rows.shape[1]
         depth = math.ceil(share * size / 2)
         for part in (slice(self._depth, depth), slice(size - depth, size - self._depth)):
-            np.put_along_axis(self._known, self._rows[part], self._values[part], axis=0)
-            np.put_along_axis(self._seen, self._rows[part], True, axis=0)
+            np.put_along_axis(self._known, self._rows[:, part], self._values[:, part], axis=1)
+            np.put_along_axis(self._unread, self._rows[:, part], 0, axis=1)
         self._depth = depth
-        frontiers = self._values[depth - 1], self._values[size - depth]
-        return np.hstack([np.where(self._seen, self._known, frontier) for frontier in frontiers])
+
+    def bounds(self, queries: np.ndarray, rows: np.ndarray | slice) -> list[np.ndarray]:
+        """The least and greatest scores of ``rows``; an unread value lies between the frontiers."""
+        ends = [queries * self._values[:, place] for place in (self._depth - 1, -self._depth)]
+        so_far, unread = queries @ self._known[:, rows], self._unread[:, rows]
+        return [so_far + extreme(*ends) @ unread for extreme in (np.minimum, np.maximum)]
 
 
 def contenders(
@@ -70,22 +76,34 @@ def contenders(
 
     There are more than ``k`` rows only if they tie, and then the lists were read to the end.
     """
-    lists, undecided = SortedLists(vectors), np.ones(len(queries), bool)
-    gains, losses = np.maximum(queries, 0), np.minimum(queries, 0)
-    kth, step = max(len(ids) - k, 0), max(BOUNDS_AT_ONCE // len(ids), 1)
+    lists, few, step = SortedLists(vectors), k + FEW_ROWS * len(ids), BOUNDS_AT_ONCE // len(ids) + 1
+
+    def in_reach(group: list[int], rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        lower, upper = lists.bounds(queries[group], rows)
+        other, kth = query_ids[group, None] != ids[rows], max(lower.shape[1] - k, 0)
+        return other & (upper >= np.partition(np.where(other, lower, -np.inf), kth)[:, kth, None])
+
+    def tested(wide: list[int], narrow: dict[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        for number, rows in narrow.items():
+            yield number, rows[in_reach([number], rows)[0]]
+        for group in map(list, batched(wide, step)):
+            yield from zip(group, map(np.flatnonzero, in_reach(group)))
+
+    wide, narrow = list(range(len(queries))), {}
     for share in CHECKS:
-        waiting = np.flatnonzero(undecided)
-        if not len(waiting):
+        if not wide and not narrow:
             break
-        extremes = lists.read(share).T
-        for group in np.split(waiting, range(step, len(waiting), step)):
-            other = query_ids[group, None] != ids
-            lower = np.where(other, np.hstack([gains[group], losses[group]]) @ extremes, -np.inf)
-            upper = np.hstack([losses[group], gains[group]]) @ extremes
-            in_reach = other & (upper >= np.partition(lower, kth, axis=1)[:, kth, None])
-            for place in np.flatnonzero((in_reach.sum(axis=1) <= k) | (share == 1)):
-                undecided[group[place]] = False
-                yield group[place], np.flatnonzero(in_reach[place]), share
+        lists.read(share)
+        is_due = share == 1 or (in_reach(wide[:SCOUTS]).sum(axis=1) <= few).all()
+        due, wide = (wide, []) if is_due else ([], wide)
+        results, narrow = tested(due, narrow), {}
+        for number, rows in results:
+            if len(rows) <= k or share == 1:
+                yield number, rows, share
+            elif len(rows) <= few:
+                narrow[number] = rows
+            else:
+                wide.append(number)
 
 
 def _matrices(*tables: pa.Table) -> list[np.ndarray]:
@@ -111,7 +129,10 @@ def _search_block(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
             for place in np.argsort(-resolved, kind="stable")[:k]:
                 numbers.append(number)
                 rows.append(found[place])
-                scores.append(min(max(int(resolved[place]), _BIGINT.min), _BIGINT.max))
+                scores.append(int(resolved[place]))
+                if not -(2**63) <= scores[-1] < 2**63:
+                    pair = f"{query_ids[number]} and {ids[found[place]]}"
+                    raise OverflowError(f"the score of the vectors {pair} is beyond a bigint")
     numbers, rows, scores = (pa.array(values, pa.int64()) for values in (numbers, rows, scores))
     return pa.table(
         {
@@ -130,7 +151,7 @@ def top_k(
 
     Both inputs are as ``quantized`` returns them. A query never finds its own id. Ties go to the
     smaller id, and with fewer than ``k`` candidates all are returned. A shorter vector is padded
-    with zeros, and a score beyond a bigint is reported as the nearest bigint. A repeated query is
+    with zeros, and a score beyond a bigint fails the job, which names its ids. A repeated query is
     answered once, and a repeated candidate takes a rank for each of its rows.
     """
     queries = queries.select("vec_id", "vector", F.xxhash64("vector").alias("variant")).distinct()

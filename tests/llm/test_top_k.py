@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from mainstreet.llm.top_k import contenders, quantized, top_k
 from tests.support import bag, frame
@@ -41,13 +42,32 @@ def test_odd_vectors(spark):
         (1, [1e6 + 0.003], None),
         (2, [0.0, 0.0, 5.0], ""),
     ]
-    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf], [1e30]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf]]
     others = [(30 + 10 * n, vector, "") for n, vector in enumerate(unusable)] + [(None, [1.0], "")]
     assert search(spark, usable + others) == brute_force(usable)
     assert not search(spark, usable[:1])
     assert not search(spark, [])
 
 
+@pytest.mark.parametrize(
+    ("value", "message"), [(1e30, "vector 7 is too large"), (1e15, "vectors 0 and 7 is beyond")]
+)
+def test_a_value_beyond_a_bigint_is_named_and_neither_dropped_nor_clamped(spark, value, message):
+    with pytest.raises(PySparkException, match=message):
+        search(spark, [(0, [1.0], ""), (7, [value], "")])
+
+
+def test_queries_that_narrow_down_at_different_depths_all_get_their_best():
+    random = np.random.default_rng(3)
+    vectors = np.floor(100 * random.normal(size=(3000, 8)))
+    queries = np.vstack([vectors[:30], np.eye(8), np.zeros((1, 8))])
+    found = list(contenders(queries, np.full(len(queries), -1), vectors, np.arange(3000), 5))
+    assert sorted(number for number, *_ in found) == list(range(len(queries)))
+    for number, rows, _ in found:
+        scores = vectors @ queries[number]
+        assert rows.tolist() == np.flatnonzero(scores >= np.sort(scores)[-5]).tolist()
+
+
 def test_lists_that_agree_are_hardly_read():
     random = np.random.default_rng(2)
     vectors = np.floor(np.arange(5000)[:, None] * 10 + random.uniform(0, 5, (5000, 4)))

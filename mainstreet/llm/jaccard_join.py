@@ -2,9 +2,9 @@
 
 Equal texts are merged first. Each island of the remaining sets (``shingles``) is a region. A region
 too large for one task is split around pivots by Spark, level by level, and the splitting goes on
-inside the tasks (``voronoi``). A crowd of near copies, which no pivot can split, is dealt into
-tiles of bounded size. Tasks return counts of links and a spanning forest, never the pairs, so the
-result stays linear in the number of documents.
+inside the tasks (``voronoi``). A region that a few pivots do not split is dealt into tiles of
+bounded size, where many pivots take over. Tasks return counts of links and a spanning forest, never
+the pairs, so the result stays linear in the number of documents.
 """
 
 import math
@@ -52,10 +52,32 @@ def _place(members: pa.Table, pivots: pa.Table, threshold: Fraction) -> pa.Table
     return members.append_column("home", pa.array(home)).append_column("cells", cells)
 
 
+def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Deal unsplit regions into tiles of one or two parts.
+
+    A set goes only to the parts that hold one of its rarest shingles, as all its partners do. So a
+    sparse region, however large, gives each set a few tiles.
+    """
+    meeting = ["region", "shingle"]
+    placed = members.select("region", "vertex", "part").join(sets["vertex", "rarest"], "vertex")
+    held = stored(placed.select("*", F.explode("rarest").alias("shingle")).drop("rarest"), "held")
+    holders = stored(held.groupBy(*meeting).agg(F.collect_set("part").alias("others")), "holders")
+    reached = even_join(held, holders, meeting).groupBy("region", "vertex")
+    reach = reached.agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
+    tile = "concat(region, '/', least(part, other), 'x', greatest(part, other))"
+    side = "CASE WHEN part < other THEN 1 WHEN part > other THEN 2 ELSE 0 END"
+    return (
+        members.join(reach, ["region", "vertex"])
+        .withColumn("other", F.explode("others"))
+        .withColumns({"region": F.expr(tile), "marks": F.expr(f"marks | {side}")})
+        .select(*_MEMBER)
+    )
+
+
 def _split(large: DataFrame, level: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """The Voronoi regions of ``large`` ones, and tiles for those that pivots do not shrink.
+    """The Voronoi regions of ``large`` ones, and the sets of those that pivots do not shrink.
 
-    ``parts`` is the number of half tasks that a region fills. A tile is one or two parts.
+    ``parts`` is the number of half tasks that a region fills, and ``part`` a set's own.
     """
     large = large.withColumn("part", F.expr(f"pmod(xxhash64(vertex, {level}), parts)"))
     by_chance = [F.xxhash64("vertex", "region"), F.col("vertex")]
@@ -81,18 +103,14 @@ def _split(large: DataFrame, level: int, threshold: Fraction) -> tuple[DataFrame
     children = even_join(present, split, ["region"], "left_semi").withColumns(
         {"region": F.expr("concat(region, '/', cell)"), "marks": F.expr(f"marks | {visit}")}
     )
-    tile = "concat(region, '/', least(part, other), 'x', greatest(part, other))"
-    side = "CASE WHEN part < other THEN 1 WHEN part > other THEN 2 ELSE 0 END"
-    tiles = (
-        even_join(placed, split, ["region"], "left_anti")
-        .withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
-        .withColumns({"region": F.expr(tile), "marks": F.expr(f"marks | {side}")})
-    )
-    return children.select(*_MEMBER), tiles.select(*_MEMBER)
+    return children.select(*_MEMBER), even_join(placed, split, ["region"], "left_anti")
 
 
-def _task_regions(members: DataFrame, threshold: Fraction, task_sets: int) -> DataFrame:
-    """Split regions until each fits a task."""
+def task_regions(sets: DataFrame, threshold: Fraction, task_sets: int) -> DataFrame:
+    """The members of the regions that tasks join: islands, split until each fits a task."""
+    members = sets.join(islands(sets), "vertex").selectExpr(
+        "string(island) AS region", "vertex", "copies", "0L AS marks", "shingles"
+    )
     finished = []
     for level in count():
         members = stored(members, "regions")
@@ -102,8 +120,8 @@ def _task_regions(members: DataFrame, threshold: Fraction, task_sets: int) -> Da
             return union_all([*finished, members])
         finished.append(even_join(members, large, ["region"], "left_anti"))
         in_large = stored(even_join(members, large, ["region"]), "large-region-sets")
-        members, tiles = _split(in_large, level, threshold)
-        finished.append(tiles)
+        members, unsplit = _split(in_large, level, threshold)
+        finished.append(_tiles(unsplit, sets))
 
 
 def _join_region(members: pa.Table, threshold: Fraction) -> pa.Table:
@@ -122,10 +140,7 @@ def _join_region(members: pa.Table, threshold: Fraction) -> pa.Table:
 
 def _linked_sets(sets: DataFrame, threshold: Fraction, task_sets: int) -> DataFrame:
     """``(vertex, label, partners)``: its connected group, and the documents of other texts."""
-    members = sets.join(islands(sets), "vertex").selectExpr(
-        "string(island) AS region", "vertex", "copies", "0L AS marks", "shingles"
-    )
-    found = _task_regions(members, threshold, task_sets).groupBy("region")
+    found = task_regions(sets, threshold, task_sets).groupBy("region")
     found = found.applyInArrow(
         lambda region: _join_region(region, threshold), "vertex long, partners long, root long"
     )

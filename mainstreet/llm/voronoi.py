@@ -15,8 +15,10 @@ from fractions import Fraction
 import numpy as np
 
 PIVOTS = 8
-# Fewer sets are compared with one another for less than it costs to compare them with pivots.
-LEAF_SETS = 2 * PIVOTS
+# Where most sets are far from the first pivots, one in this many becomes a pivot itself.
+SETS_PER_PIVOT = 4
+# A pair is compared for less than it costs to compare it with a pivot.
+LEAF_SETS = 2
 # A split is kept if its regions hold at most this share of the pairs, which ends the recursion.
 MAX_PAIRS_LEFT = 0.9
 MARK_BITS = 62
@@ -45,10 +47,19 @@ def _incidence(sets: Sets, shingles: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def distances(sets: Sets, pivots: Sets) -> np.ndarray:
-    """The Jaccard distance of each non-empty set (rows) to each pivot (columns)."""
-    shingles, shared = np.unique(np.concatenate(pivots)), np.zeros((len(sets), len(pivots)))
-    for of_sets, of_pivots in zip(_incidence(sets, shingles), _incidence(pivots, shingles)):
-        shared += of_sets @ of_pivots.T
+    """The Jaccard distance of each non-empty set (rows) to each pivot (columns).
+
+    Shingles are looked up among the pivots', so a pivot that shares nothing with a set is free.
+    """
+    held, holders = np.concatenate(pivots), np.repeat(np.arange(len(pivots)), _sizes(pivots))
+    order = np.argsort(held)
+    members, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), _sizes(sets))
+    at, ends = (held[order].searchsorted(members, side) for side in ("left", "right"))
+    shared = np.zeros((len(sets), len(pivots)))
+    while (more := at < ends).any():
+        rows, at, ends = rows[more], at[more], ends[more]
+        np.add.at(shared.ravel(), rows * len(pivots) + holders[order[at]], 1.0)
+        at += 1
     return 1 - shared / (_sizes(sets)[:, None] + _sizes(pivots) - shared)
 
 
@@ -78,22 +89,33 @@ def _exact_links(sets: Sets, marks: np.ndarray, threshold: Fraction) -> Iterator
         yield row, np.flatnonzero(close & (marks[row] & marks[:row] == 0))
 
 
+def _split(sets: Sets, threshold: Fraction, random: np.random.Generator) -> tuple | None:
+    """``regions`` around as many random pivots as it takes; None for a crowd that none can part."""
+    most = len(sets) // SETS_PER_PIVOT + 1
+    for count in sorted({min(PIVOTS, most), most}):
+        pivots = [sets[number] for number in random.choice(len(sets), count, replace=False)]
+        home, present = regions(sets, pivots, threshold)
+        if (present.sum(axis=0) ** 2).sum() <= MAX_PAIRS_LEFT * len(sets) ** 2:
+            return home, present
+        if np.median(home) > 0:
+            break
+    return None
+
+
 def links(sets: Sets, marks: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
     """Join one region: a set and some of its partners at a time, each link once."""
     pending, random = [(np.arange(len(sets)), marks)], np.random.default_rng(0)
     while pending:
         members, marks = pending.pop()
         own, bit = [sets[member] for member in members], int(marks.max()).bit_length()
-        if len(own) > LEAF_SETS and bit < MARK_BITS:
-            pivots = [own[number] for number in random.choice(len(own), PIVOTS, replace=False)]
-            home, present = regions(own, pivots, threshold)
-            if (present.sum(axis=0) ** 2).sum() <= MAX_PAIRS_LEFT * len(own) ** 2:
-                pending += [
-                    (members[inside], (marks | (home != number) * (1 << bit))[inside])
-                    for number, inside in enumerate(present.T)
-                    if inside.sum() > 1
-                ]
-                continue
+        if len(own) > LEAF_SETS and bit < MARK_BITS and (split := _split(own, threshold, random)):
+            home, present = split
+            pending += [
+                (members[inside], (marks | (home != number) * (1 << bit))[inside])
+                for number, inside in enumerate(present.T)
+                if inside.sum() > 1
+            ]
+            continue
         for row, partners in _exact_links(own, marks, threshold):
             if len(partners):
                 yield members[row], members[partners]

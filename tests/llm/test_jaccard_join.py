@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from mainstreet.llm import voronoi
-from mainstreet.llm.jaccard_join import jaccard_join
+from mainstreet.llm.corpus import stored
+from mainstreet.llm.jaccard_join import jaccard_join, task_regions
+from mainstreet.llm.shingles import Similarity, shingle_sets
 from tests.llm.support import (
     all_links,
     documents,
@@ -38,6 +40,24 @@ def test_the_recursion_finds_every_link_once(threshold):
     assert pairs == Counter(all_links([set(members) for members in sets], threshold))
 
 
+def test_pivots_leave_few_pairs_of_a_sparse_region(monkeypatch):
+    leaves = []
+    monkeypatch.setattr(voronoi, "_exact_links", lambda sets, *_: leaves.append(len(sets)) or ())
+    half_overlapping = [np.arange(start, start + 40) for start in range(0, 40_000, 20)]
+    list(voronoi.links(half_overlapping, np.zeros(2_000, np.int64), Fraction(3, 4)))
+    assert sum(size * size for size in leaves) < 2_000
+
+
+def test_a_sparse_island_sends_each_set_to_few_tasks(spark):
+    story = prose("story", 12_020).split()
+    chunks = [" ".join(story[start : start + 40]) for start in range(0, 12_000, 20)]
+    texts = documents(spark, rows_of(chunks))
+    texts = texts.selectExpr("binary(text) AS bytes", "binary(md5(text)) AS digest", "1L AS copies")
+    sets = stored(shingle_sets(texts, Similarity(5, Fraction(1, 2)), blocks=2), "sets")
+    members = task_regions(sets, Fraction(3, 4), task_sets=40)
+    assert len(chunks) < members.count() <= 3 * len(chunks)
+
+
 def test_only_boundary_sets_visit_other_regions():
     pivots = [np.arange(0, 100), np.arange(40, 140)]
     sets = [np.arange(41, 141), np.arange(22, 122), np.arange(500, 600), np.arange(1, 101)]

@@ -1,8 +1,8 @@
 """A scan for credentials that weighs each candidate by who holds it across the whole corpus.
 
 A string that many owners have in many repositories is an example copied from some manual. One that
-few hold, and that looks random, is probably live. Only hashes of the candidates are shuffled or
-stored. Spans count code points, and their ends are exclusive.
+few hold, and that is no placeholder, is probably live. Only hashes of the candidates are shuffled
+or stored. Spans count code points, and their ends are exclusive.
 """
 
 import hashlib
@@ -53,9 +53,11 @@ SUSPECT_KINDS = (
 )
 KINDS = BASE_KINDS + SUSPECT_KINDS
 
-# What people write where a credential is meant to go.
-PLACEHOLDER = re.compile(r"(?i)example|changeme|placeholder|redacted|dummy|your[_-]|x{6}")
-MIN_LIVE_BITS = 1.5
+# What people write, as the whole value, where a credential is meant to go.
+PLACEHOLDER = re.compile(
+    r"(?i)example|changeme|placeholder|redacted|dummy|(.)\1*"
+    r"|your[_-](?:password|secret|token|(?:api_?)?key)(?:[_-]here)?"
+)
 MIN_RANDOM_BITS = 3.5
 MIN_RANDOM_SWITCHES = 0.4
 
@@ -92,7 +94,7 @@ def _candidates(text: str) -> Iterator[tuple]:
                 continue
             if kind in BASE_KINDS or not all(covered[start:end]):
                 covered[start:end] = b"\1" * (end - start)
-                live = _bits_per_character(value) >= MIN_LIVE_BITS and not PLACEHOLDER.search(value)
+                live = not PLACEHOLDER.fullmatch(value)
                 digest = hashlib.blake2b(value.encode(), digest_size=16).digest()
                 yield start, number, end, end - len(value), digest, live
 
@@ -112,6 +114,13 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch
 
 
+def _held_candidates(docs: DataFrame, owner: str, repository: str) -> DataFrame:
+    holders = [F.col(owner).alias("owner"), F.col(repository).alias("repository")]
+    texts = spread(docs.select(row_key().alias("key"), *holders, text_bytes().alias("bytes")))
+    schema = StructType([*texts.drop("bytes").schema, *from_arrow_schema(_CANDIDATE)])
+    return stored(texts.mapInArrow(_scan, schema), "secret-candidates")
+
+
 def _ownership(candidates: DataFrame) -> DataFrame:
     """``(digest, owners, repositories)``. Each step aggregates before it shuffles."""
     held = candidates.select("digest", "owner", "repository").distinct()
@@ -127,20 +136,22 @@ def find_secrets(
     repository: str = "doc_id",
     example_owners: int = 5,
     example_repositories: int = 10,
+    corpus: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``secrets``: the findings by start and then kind; an empty array if there are none.
 
     Each has ``kind``, the match's ``start`` and ``end``, ``value_start`` (where the secret itself
     begins), the numbers of distinct ``owners`` and ``repositories`` that hold the same value, and
     a ``verdict``: ``example`` if both numbers reach their limits, else ``live``, or ``placeholder``
-    if the value looks made up. Repeats within one repository count once.
+    if the whole value is one. Repeats within one repository count once.
+
+    If ``docs`` is what is left of a ``corpus``, such as one document of each group of copies, give
+    that too: its holders count as well, so a much copied example does not look like one owner's.
     """
-    key = row_key()
-    holders = [key.alias("key"), F.col(owner).alias("owner"), F.col(repository).alias("repository")]
-    texts = spread(docs.select(*holders, text_bytes().alias("bytes")))
-    schema = StructType([*texts.drop("bytes").schema, *from_arrow_schema(_CANDIDATE)])
-    candidates = stored(texts.mapInArrow(_scan, schema), "secret-candidates")
-    counted = even_join(candidates, stored(_ownership(candidates), "secret-owners"), ["digest"])
+    candidates = everywhere = _held_candidates(docs, owner, repository)
+    if corpus is not None:
+        everywhere = candidates.unionByName(_held_candidates(corpus, owner, repository))
+    counted = even_join(candidates, stored(_ownership(everywhere), "secret-owners"), ["digest"])
     verdict = F.expr(
         f"""CASE WHEN owners >= {example_owners} AND repositories >= {example_repositories}
                  THEN 'example' WHEN looks_live THEN 'live' ELSE 'placeholder' END"""
@@ -156,7 +167,8 @@ def find_secrets(
         .groupBy("key")
         .agg(named.alias("secrets"))
     )
-    return attach(docs, key, findings).withColumn("secrets", F.coalesce("secrets", F.array()))
+    attached = attach(docs, row_key(), stored(findings, "secret-findings"))
+    return attached.withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
 def _masked(text: bytes, secrets: list[dict], mask: str) -> str:

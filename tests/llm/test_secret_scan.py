@@ -50,7 +50,8 @@ def test_ownership_separates_examples_from_live_credentials(spark, hot_key_paths
 def test_only_live_values_are_masked(spark):
     cases = {
         f'é token = "{HEX}" {ACCESS}.': 'é token = "[SECRET]" [SECRET].',
-        "password=changeme": "password=changeme",
+        "password=changeme api_key=YOUR_API_KEY": "password=changeme api_key=YOUR_API_KEY",
+        "password=hunter2_for_your_db passwd=aaaaab": "password=[SECRET] passwd=[SECRET]",
         ACCESS: "[SECRET]",
         "": "",
         None: None,

@@ -51,6 +51,8 @@ COUNTRY_SUFFIXES = {
     "tr": ("tr",),
     "zh": ("cn", "tw"),
 }
+# Labels under which countries register domains, as in example.co.uk and example.com.br.
+SECOND_LEVELS = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "ne", "net", "or", "org")
 LEVELS = ("suffix", "domain", "host")
 
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
@@ -59,11 +61,16 @@ _NOT_CONTENT = (
     r"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
 )
 _DECLARATION = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z_-]+)"""
+_DOMAIN = rf"(?<![^.])[^.]*[.](?:(?:{'|'.join(SECOND_LEVELS)})[.][a-z]{{2}}|[^.]*)\z"
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*[^/?#:.\s])"
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """Web pages ``(page_id, url, html)`` as ``(doc_id, text, declared, host)``."""
+    """Web pages ``(page_id, url, html)`` as ``(doc_id, text, declared, host)``.
+
+    Every page gives one row, from its whole markup. Null markup or a null address gives nulls, and
+    what is not found in them is empty. Other columns are dropped.
+    """
     return pages.select(
         F.col("page_id").alias("doc_id"),
         F.regexp_replace("html", _NOT_CONTENT, " ").alias("text"),
@@ -219,7 +226,7 @@ def identify(
         key.alias("key"),
         F.when(~tag.isin(languages), UNDETERMINED).otherwise(tag).alias("declared"),
         F.when(name.contains("."), F.substring_index(name, ".", -1)).alias("suffix"),
-        F.when(name.contains("."), F.substring_index(name, ".", -2)).alias("domain"),
+        F.regexp_substr(name, F.lit(_DOMAIN)).alias("domain"),
         name.alias("host"),
         text_bytes().alias("bytes"),
     )

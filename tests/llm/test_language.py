@@ -40,6 +40,15 @@ def test_evidence_is_fused(spark, model, hot_key_paths):
     assert not found[len(cases)].kept
 
 
+def test_sites_under_a_two_label_suffix_are_domains_of_their_own(spark, model):
+    sites = {"fr": "a.co.uk", "de": "b.co.uk"}
+    rows = [(prose(n, 30, lang), f"www.{site}") for lang, site in sites.items() for n in range(40)]
+    rows += [(UNCLEAR, f"new.{site}") for site in sites.values()]
+    docs = frame(spark, "text string, site string", rows).selectExpr("*", "0L AS doc_id")
+    found = identify(docs, model, host="site").where(f"text = '{UNCLEAR}'")
+    assert {row.language: row.site[4:] for row in found.collect()} == sites
+
+
 def test_held_out_accuracy_from_text_alone(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     held_out, model = docs.where("doc_id % 2 = 1"), fit_text_model(docs.where("doc_id % 2 = 0"))

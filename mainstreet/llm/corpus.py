@@ -4,10 +4,13 @@ Operators work on narrow tables keyed by ``row_key`` and attach their result at
 are shuffled at most once for that, and not at all for a caller who does not select them.
 """
 
+import threading
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mainstreet.operators.ranking import with_running_total
@@ -18,6 +21,9 @@ from mainstreet.sources.scratch import LoopState, materialize
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
+# For each session, the value that the setting had when each running step began.
+_cleanup_before: dict[SparkSession, list[str]] = defaultdict(list)
 
 
 def whole_text() -> Column:
@@ -62,12 +68,15 @@ def _join_by_place(rows: DataFrame, results: DataFrame, key: str, twin: str | No
 def attach(docs: DataFrame, key: Column, results: DataFrame, twin: str | None = None) -> DataFrame:
     """``docs`` with the columns of ``results``, which has at most one row per ``key``.
 
+    Stored results within the broadcast threshold leave the texts where they are.
     With ``twin``, a column of that name numbers the rows that share a key, from 0. The rows of an
     id that would fill more than an average task are joined and numbered by many tasks.
     """
     name = private_name("key")
     results = results.withColumnRenamed("key", name)
-    keyed = docs.withColumn(name, key).drop(*results.drop(name).columns)
+    # A cast within the join would hide its partitioning, and the numbering would shuffle again.
+    keyed = docs.withColumn(name, key.cast(results.schema[name].dataType))
+    keyed = keyed.drop(*results.drop(name).columns)
     hot = HotKeys(docs, ["doc_id"], even_share(docs))
     if not hot.found:
         return _join_by_key(keyed, results, name, twin).drop(name)
@@ -87,18 +96,29 @@ def even_join(
     return SkewedSide(rows, keys, shard_rows=shard_rows).join(lookup, how)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have the queries of a ``with`` block free their shuffle files as soon as they end.
+
+    Blocks may overlap in any order; the last to end restores the setting that the first one found.
+    """
+    with _cleanup_lock:
+        _cleanup_before[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before[spark].pop())
+
+
 def stored(rows: DataFrame, place: str | LoopState) -> DataFrame:
     """Write ``rows`` to shared storage, under a label or in place of a state that is done with.
 
     The step's shuffle files are freed at once, as they can be as large as the corpus.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, place) if isinstance(place, str) else place.save(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def total(rows: DataFrame, amount: Column | str) -> int:

@@ -1,16 +1,17 @@
 """Results reach every row, also where one row makes up much of the table."""
 
 from collections import Counter
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
 
-from mainstreet.llm.corpus import attach, row_key
+from mainstreet.llm.corpus import attach, freeing_shuffles, row_key, stored
 from mainstreet.llm.jaccard_join import jaccard_join
 from mainstreet.llm.queries import standard_mix
 from mainstreet.llm.sharding import assign_shards
 from tests.llm.support import documents, prose, records, rows_of, with_clashing_columns
-from tests.support import bag, session_settings
+from tests.support import bag, metric_totals, session_settings
 
 REPEATS = 600
 ROWS = [
@@ -52,3 +53,22 @@ def test_repeats_are_sampled_one_by_one(crowded_docs):
     planned = standard_mix(crowded_docs)
     taken, target = planned.selectExpr("sum(size * copies)", "max(target)").first()
     assert abs(taken - target) <= 12
+
+
+def test_texts_are_shuffled_once_to_be_numbered_and_not_at_all_for_few_results(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    results = stored(docs.select(row_key().alias("key"), F.lit(1).alias("found")).limit(3), "few")
+    assert metric_totals(attach(docs, row_key(), results))["shuffled"] == 0
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = attach(docs, row_key(), results, "twin")
+        assert metric_totals(numbered)["shuffled"] == docs.count() + 3
+
+
+def test_overlapping_steps_leave_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    first, second = freeing_shuffles(spark), freeing_shuffles(spark)
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+    changed = spark.conf.getAll.items() - before.items()
+    assert {value for _, value in changed} <= {"false"}

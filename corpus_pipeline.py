@@ -3,45 +3,78 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``documents``. Each result is written to the shared folder and read
 again, so a lost executor costs part of one stage.
+
+Every stage takes nulls in any column, reads texts whole, counts a null text as an empty one,
+ignores further columns whatever their names, and gives no rows for no rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainstreet.llm import bpe, language, mixing, secret_scan
-from mainstreet.llm.corpus import stored
+from mainstreet.llm.corpus import freeing_shuffles
 from mainstreet.llm.jaccard_join import jaccard_join
 from mainstreet.llm.queries import read_table, standard_mix
+from mainstreet.sources.scratch import scratch_path, scratch_scope
+
+log = logging.getLogger(__name__)
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not surely in a known language, and correct ``lang``."""
-    model = language.fit_text_model(read_table(spark, sf_dir, "documents"))
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: language.TextModel | None = None
+) -> DataFrame:
+    """Drop the documents that are not surely in a known language, and correct ``lang``.
+
+    A text without letters goes, and repeated rows share their fate. Without a ``model``, one is
+    fitted on the ``lang`` of the corpus. If that names no language, nothing can be judged: the
+    stage warns and keeps every document.
+    """
+    model = model or language.fit_text_model(read_table(spark, sf_dir, "documents"))
+    if model.languages == (language.UNDETERMINED,):
+        log.warning("no document of %s has a language to learn from, so all are kept", sf_dir)
+        return docs.select(COLUMNS)
     identified = language.identify(docs, model, declared="lang", host="source")
     return identified.where("kept").withColumn("lang", F.col("language")).select(COLUMNS)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of linked ones."""
+    """Keep the document with the smallest id of each group of linked ones.
+
+    Of a repeated row one copy stays, and a tie of ids goes by a hash of the text. Texts without
+    words link with nothing, so they all stay.
+    """
     return jaccard_join(docs).where("is_first").select(COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the live credentials. Widely copied examples and placeholders stay."""
-    masked = secret_scan.find_secrets(docs).withColumn("masked", secret_scan.redacted())
+    """Mask the live credentials. Widely copied examples and placeholders stay.
+
+    Holders are counted in the whole corpus, as ``docs`` has lost its copies. Every row stays, and a
+    null text stays null.
+    """
+    found = secret_scan.find_secrets(docs, corpus=read_table(spark, sf_dir, "documents"))
+    masked = found.withColumn("masked", secret_scan.redacted())
     n_chars = F.expr("if(masked <=> text, n_chars, length(masked))")
     return masked.withColumns({"text": F.col("masked"), "n_chars": n_chars}).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share. Copies keep their id."""
+    """Leave out or repeat documents until each source has its share. Copies keep their id.
+
+    A null source is a source, a text without words goes, and repeated rows are drawn one by one.
+    """
     return mixing.emit_copies(standard_mix(docs)).select(COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and tell whether they decode to it again."""
+    """Replace each text by its token ids, and tell whether they decode to it again.
+
+    Every row stays; an empty text has no ids.
+    """
     return bpe.encode_and_decode(docs.select(COLUMNS), bpe.Vocabulary.load()).selectExpr(
         "doc_id",
         "lang",
@@ -65,5 +98,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(), freeing_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs

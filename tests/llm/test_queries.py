@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 import corpus_pipeline
-from mainstreet.llm import bpe, queries, queries_sql
+from mainstreet.llm import bpe, language, queries, queries_sql
 from tests.llm.support import documents, edited, odd_rows, prose, rows_of, with_clashing_columns
 from tests.support import bag
 
@@ -52,3 +52,39 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert decoded[4] == f"{prose('leak')} password=[SECRET]"
     assert set(Counter(row.decoded for row in rows).values()) == {1, 2}
     assert all(row.decodes_to_text for row in rows)
+
+
+def test_a_much_copied_example_stays_one_after_its_copies_are_gone(spark, tmp_path):
+    # Both tokens are made up for the test.
+    manual = [(n, "token=Zq81mK0pLw", "en", f"site{n}", 16) for n in range(12)]
+    rows = [*manual, (99, "token=Hb47xT2vNc", "en", "site0", 16)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    masked = corpus_pipeline.mask_secrets(spark, documents(spark, rows[-2:]), str(tmp_path))
+    assert bag(masked) == bag([manual[-1], (99, "token=[SECRET]", "en", "site0", 14)])
+
+
+def test_a_corpus_without_labels_loses_no_document(spark, tmp_path, caplog):
+    docs = documents(spark, rows_of([*map(prose, range(30)), "12 34"], lang=None))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert bag(corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))) == bag(docs)
+    assert "all are kept" in caplog.text
+    model = language.fit_text_model(documents(spark, rows_of([prose("model", 2_000)])))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path), model)
+    assert bag(kept.select("lang")) == bag([("en",)] * 30)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_alone_takes_odd_rows_and_none(spark, odd_docs, no_docs, tmp_path, name, stage):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    result = stage(spark, odd_docs, str(tmp_path))
+    assert name == "bpe_encoding" or result.dtypes == no_docs.dtypes
+    given = Counter((row[0], row[3]) for row in odd_rows())
+    missing = given - bag(result.select("doc_id", "source"))
+    without_words = [-1, -2, -3, None]
+    lost = {
+        "language_id": [*without_words, -5],
+        "jaccard_join": [-7, 2**63 - 1],
+        "source_mixing": without_words,
+    }
+    assert Counter(doc_id for doc_id, _ in missing.elements()) == Counter(lost.get(name, []))
+    assert stage(spark, no_docs, str(tmp_path)).collect() == []

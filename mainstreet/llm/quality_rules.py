@@ -3,14 +3,15 @@
 Each signal of each language and source is summarised in a quantile sketch with logarithmic bins
 (DDSketch; Masson, Rim and Lee, 2019). A sketch is a small table of counts, so sketches merge
 exactly and in any order: across tasks, across deliveries, and from sources up to their language.
-The limits are fences around the quartiles. Everything here is built-in expressions.
+The limits are fences around a low and a high quantile, as wide as these are apart, so no constant
+of any signal's scale enters. Everything here is built-in expressions.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.frames import spread, union_all
@@ -23,36 +24,36 @@ REPEAT_WINDOW = 5
 BIN_RATIO = 1.02
 # Smaller values share the lowest bin. A sketch then has fewer than 1,600 bins.
 SMALLEST_VALUE = 1e-4
+# The quantiles between which a signal is usual. Junk moves them only if it fills a tail.
+USUAL_SHARES = (0.2, 0.8)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
 class Rule:
-    """The ratio ``part / whole`` may not lie far above, or with ``two_sided`` below, its quartiles.
-
-    ``least_spread`` stands in for the distance between the quartiles where that is smaller, as
-    for a signal that is 0 in most documents.
-    """
+    """The ratio ``part / whole`` may not lie far above, or with ``two_sided`` below, the usual."""
 
     name: str
     part: str
     whole: str
-    least_spread: float
     two_sided: bool = False
 
-    @property
-    def value(self) -> Column:
-        """The signal; null if ``whole`` is 0."""
-        return F.try_divide(self.part, self.whole)
+    def ratio(self, more: int) -> Column:
+        """The signal if ``part`` were ``more`` greater; null if ``whole`` is 0.
+
+        Sketches take one more. So even a count that is nearly always 0 has a spread: the step that
+        one occurrence makes in texts of the usual lengths.
+        """
+        return F.try_divide(F.col(self.part) + more, self.whole)
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 0.6, two_sided=True),
-    Rule("symbols", "n_symbols", "n_words", 0.03),
-    Rule("capitals", "n_capitals", "word_chars", 0.04),
-    Rule("non_letters", "n_non_letters", "word_chars", 0.06),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.12),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("capitals", "n_capitals", "word_chars"),
+    Rule("non_letters", "n_non_letters", "word_chars"),
+    Rule("duplicate_lines", "n_dup_lines", "n_words"),
 )
 
 
@@ -109,7 +110,6 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_symbols": F.regexp_count("text", F.lit("[#*$%&|<>]")),
         "n_dup_lines": _surplus(F.col("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
-        "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count("text", F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
     }
@@ -122,7 +122,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def sketch(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``(lang, source, rule, bin, documents)`` over all measured rows that pass the base rules."""
-    signals = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), rule.value)))
+    signals = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), rule.ratio(1))))
     values = measured.where("NOT base_failed").select(
         "lang", "source", F.explode(signals).alias("rule", "value")
     )
@@ -137,70 +137,59 @@ def merge_sketches(*sketches: DataFrame) -> DataFrame:
     return binned.agg(F.sum("documents").alias("documents"))
 
 
-def quartiles(sketches: DataFrame, scope: Column) -> DataFrame:
-    """``(scope, rule, documents, lower, upper)`` after merging the sketches of each ``scope``."""
-    merged = sketches.groupBy(scope.alias("scope"), "rule", "bin").agg(
-        F.sum("documents").alias("in_bin")
-    )
-    bins = Window.partitionBy("scope", "rule")
-    counted = merged.withColumns(
-        {
-            "documents": F.sum("in_bin").over(bins),
-            "reached": F.sum("in_bin").over(bins.orderBy("bin")),
-        }
-    )
+def _bins_at(counts: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """``(scope, bins)``: the bins at ``shares`` of each scope's documents."""
+    bins = F.percentile("bin", list(shares), F.col("documents")).alias("bins")
+    return stored(counts.groupBy("scope").agg(bins), "quality-quantiles")
 
-    def quantile(share: float) -> Column:
-        number = F.expr(f"min(bin) FILTER (WHERE reached >= {share} * documents)")
-        return 2 * F.pow(F.lit(BIN_RATIO), number) / (1 + BIN_RATIO)
-
-    return counted.groupBy("scope", "rule", "documents").agg(
-        quantile(0.25).alias("lower"), quantile(0.75).alias("upper")
-    )
 
+def usual_ranges(sketches: DataFrame, strength: int = 50) -> DataFrame:
+    """``(lang, source, rule, lower, upper)``: the ``USUAL_SHARES`` quantiles of each group.
 
-def _group_quartiles(groups: DataFrame, sketches: DataFrame, min_documents: int) -> DataFrame:
-    """Each group's quartiles by rule: its own, or its language's or the corpus's if it is small."""
-    lang, source = F.col("lang"), F.col("source")
-    scopes = [F.to_json(F.struct(*parts)) for parts in ([lang, source], [lang])]
-    scopes = [F.concat(F.lit(level), scope) for level, scope in enumerate([*scopes, F.lit("")])]
-    each_scope = F.explode(F.array(*scopes)).alias("scope")
-    found = quartiles(sketches.select("*", each_scope), F.col("scope"))
-    entries = F.collect_list(F.struct("rule", F.struct("lower", "upper")))
-    trusted = found.where(f"documents >= {min_documents}").groupBy("scope")
-    trusted = stored(trusted.agg(entries.alias("entries")), "quartiles")
-    options = groups.select(F.struct(lang, source).alias("group"), each_scope)
-    narrowest = F.map_from_entries(F.min_by("entries", "scope")).alias("quartiles")
-    return even_join(options, trusted, ["scope"]).groupBy("group").agg(narrowest)
+    A language's sketch is merged with ``strength`` documents at even quantiles of the corpus, and a
+    source's with as many of its language. So a group's own documents count from the first one on,
+    and more the more there are; nothing changes at any particular size.
+    """
+    even_shares = [(number + 0.5) / strength for number in range(strength)]
+    counts = sketches.select(F.struct("rule").alias("scope"), "bin", "documents")
+    for keys in (["rule", "lang"], ["rule", "lang", "source"]):
+        scope, above = F.struct(*keys).alias("scope"), F.struct(*keys[:-1]).alias("above")
+        scopes = stored(sketches.select(scope, above).distinct(), "quality-scopes")
+        lent = even_join(scopes, _bins_at(counts, even_shares).toDF("above", "bins"), ["above"])
+        own = sketches.select(scope, F.col("bin").cast("double"), "documents")
+        counts = own.union(lent.selectExpr("scope", "explode(bins)", "1L"))
+    return _bins_at(counts, USUAL_SHARES).selectExpr(
+        "scope.*", f"pow({BIN_RATIO}, bins[0] - 1) AS lower", f"pow({BIN_RATIO}, bins[1]) AS upper"
+    )
 
 
 def _breaks(rule: Rule, fence: float) -> Column:
-    lower, upper = (F.col("quartiles")[rule.name][side] for side in ("lower", "upper"))
-    margin = fence * F.greatest(upper - lower, F.lit(rule.least_spread))
-    too_high = rule.value > upper + margin
-    return too_high | (rule.value < lower - margin) if rule.two_sided else too_high
+    lower, upper = (F.col("usual")[rule.name][side] for side in ("lower", "upper"))
+    margin = fence * (upper - lower)
+    too_high = rule.ratio(-1) > upper + margin
+    return too_high | (rule.ratio(1) < lower - margin) if rule.two_sided else too_high
 
 
 def apply_rules(
     docs: DataFrame,
     rules: Sequence[Rule] = RULES,
-    fence: float = 3.0,
-    min_documents: int = 50,
+    fence: float = 4.0,
+    strength: int = 50,
     earlier: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Add the ``COUNTS``, ``base_failed``, ``broken_rules`` and ``kept``.
 
     The base rules fail a text of under ten words, an empty one included, and one of which over a
-    fifth lies in repeated five-word windows. A rule is broken by a signal more than ``fence``
-    spreads beyond the quartiles of its language and source. A group with fewer than
-    ``min_documents`` is judged by its language, or else by the corpus; if even that is too small,
-    only the base rules apply. The sketches of ``earlier`` deliveries count as well.
+    fifth lies in repeated five-word windows. A rule is broken by a signal that lies more than
+    ``fence`` widths outside the ``usual_ranges`` of its language and source, and would even with
+    one occurrence more or less. The sketches of ``earlier`` deliveries count as well.
     """
     measured = stored(measure(docs), "quality-counts")
-    current = stored(sketch(measured, rules), "quality-sketches")
-    groups = current.select("lang", "source").distinct()
-    limits = _group_quartiles(groups, merge_sketches(current, *earlier), min_documents)
-    grouped = measured.withColumn("group", F.struct("lang", "source"))
+    sketches = stored(merge_sketches(sketch(measured, rules), *earlier), "quality-sketches")
+    group = F.struct("lang", "source").alias("group")
+    usual = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("lower", "upper"))))
+    limits = usual_ranges(sketches, strength).groupBy(group).agg(usual.alias("usual"))
+    grouped = measured.select("*", group)
     broken = F.array(*(F.when(_breaks(rule, fence), rule.name) for rule in rules))
     verdicts = (
         even_join(grouped, stored(limits, "quality-limits"), ["group"], "left")

@@ -1,11 +1,11 @@
 """The counts are exact, and the limits follow each language and source."""
 
+import math
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from mainstreet.llm import quality_rules
 from mainstreet.llm.quality_rules import COUNTS, apply_rules
@@ -52,22 +52,54 @@ def test_the_same_text_is_usual_in_one_source_and_junk_in_another(spark, hot_key
     groups = [("en", "code"), ("en", "books"), ("en", "too small"), (None, None)]
     rows += [(n, code("same"), *group, 0) for n, group in enumerate(groups)]
     judged = apply_rules(documents(spark, rows))
-    assert dict(judged.where("NOT kept").select("doc_id", "broken_rules").collect()) == {
-        1: ["symbols"],
-        2: ["symbols"],
-        3: ["symbols"],
-    }
+    broken = dict(judged.where("NOT kept").select("doc_id", "broken_rules").collect())
+    assert broken == dict.fromkeys([1, 2, 3], ["symbols", "non_letters"])
 
 
-def test_sketches_merge_exactly_and_give_quartiles_within_one_percent(spark):
+def test_sketches_merge_exactly_and_give_quantiles_within_a_bin(spark):
     texts = [prose(n, 20) for n in range(401)]
     measured = quality_rules.measure(documents(spark, rows_of(texts)))
     halves = [quality_rules.sketch(measured.where(f"key.id % 2 = {half}")) for half in (0, 1)]
     merged = quality_rules.merge_sketches(*halves)
     assert bag(merged) == bag(quality_rules.sketch(measured))
-    found = quality_rules.quartiles(merged, F.col("lang")).where("rule = 'word_length'").first()
-    exact = np.quantile([(len(text) - 19) / 20 for text in texts], [0.25, 0.75])
-    assert [found.lower, found.upper] == pytest.approx(exact, rel=0.01)
+    found = quality_rules.usual_ranges(merged).where("rule = 'word_length'").first()
+    exact = np.quantile([(len(text) - 18) / 20 for text in texts], quality_rules.USUAL_SHARES)
+    middles = [found.lower * 1.01, found.upper / 1.01]
+    assert middles == pytest.approx(exact, rel=0.01)
+
+
+def symbol_limits_by_hand(rows):
+    """Each language and source's greatest allowed share of symbols, from plain lists."""
+
+    def bins(keys):
+        counts = [counted_by_hand(row[1]) for row in rows if row[2 : 2 + len(keys)] == keys]
+        return [math.ceil(math.log((count[2] + 1) / count[0], 1.02)) for count in counts]
+
+    def merged(keys):
+        lent = np.quantile(merged(keys[:-1]), (np.arange(50) + 0.5) / 50) if keys else []
+        return [*bins(keys), *lent]
+
+    groups = {row[2:4] for row in rows}
+    edges = {keys: np.quantile(merged(keys), [0.2, 0.8]) - [1, 0] for keys in groups}
+    return {keys: 5 * 1.02**high - 4 * 1.02**low for keys, (low, high) in edges.items()}
+
+
+def test_verdicts_equal_plain_python_and_no_size_is_a_cliff(spark):
+    def with_symbols(count):
+        return prose(count, 100).replace(" ", "& ", count)
+
+    rows = rows_of([prose(n, 60 + n) for n in range(300)], source="books")
+    for size in (3, 20, 49, 50):
+        texts = [with_symbols(n % 7) for n in range(size - 3)] + [*map(with_symbols, (9, 17, 60))]
+        rows += rows_of(texts, source=str(size), first_id=1_000 * size)
+    rows += rows_of(map(with_symbols, range(40)), lang="fr", first_id=-100)
+    limits = symbol_limits_by_hand(rows)
+    assert limits["en", "3"] < limits["en", "20"] < limits["en", "49"]
+    assert limits["en", "49"] == pytest.approx(limits["en", "50"], rel=0.05)
+    counts = [counted_by_hand(row[1]) for row in rows]
+    expected = [(row[0], (n[2] - 1) / n[0] <= limits[row[2:4]]) for row, n in zip(rows, counts)]
+    judged = apply_rules(documents(spark, rows), quality_rules.RULES[1:2])
+    assert bag(judged.select("doc_id", "kept")) == bag(expected)
 
 
 def test_rated_junk_goes_and_good_text_stays(spark, sample_dir, sample_quality):

@@ -4,7 +4,9 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.support import frame
 
@@ -120,3 +122,17 @@ def unrepeated_by_brute_force(texts, length):
         kept = b"".join(text[low:high] for low, high in zip(edges[::2], edges[1::2]))
         results.append((tuple(spans), kept))
     return results
+
+
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of little-endian values, or of texts in UTF-8, as a signed number."""
+    state = 42
+    for value in values:
+        spelled = value.encode() if isinstance(value, str) else value.tobytes()
+        state = xxh64_intdigest(spelled, state)
+    return state - (state >> 63 << 64)
+
+
+def key_by_hand(doc_id, *texts):
+    """The parts of a row's key, if none of its text and details is null."""
+    return np.int64(doc_id), np.int64(spark_hash(*texts, *[np.int32(0)] * len(texts)))

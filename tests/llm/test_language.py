@@ -1,8 +1,9 @@
 """Each kind of evidence decides an unclear text, and none overrules a clear one."""
 
+import numpy as np
 import pytest
 
-from mainstreet.llm.language import fit_text_model, identify, page_evidence
+from mainstreet.llm.language import fit_text_model, identify, page_evidence, trigrams
 from mainstreet.llm.queries import read_table
 from tests.llm.support import SYLLABLES, documents, odd_rows, prose, records, rows_of
 from tests.support import frame
@@ -73,3 +74,30 @@ def test_odd_rows(odd_docs, no_docs, model):
     assert fit_text_model(odd_docs).languages == ("de", "en", "und")
     assert identify(odd_docs, fit_text_model(no_docs), "lang").where("kept").isEmpty()
     assert identify(no_docs, model).isEmpty()
+
+
+def test_posteriors_equal_those_of_plain_sums(spark, model):
+    hosts, tags = ["a.x.de", "b.x.de", "c.y.de", "d.z.org"], ["de", "en", None]
+    texts = [prose(n, 1, lang) if n % 3 else UNCLEAR for lang in SYLLABLES for n in range(8)]
+    rows = [(n, text, tags[n % 3], hosts[n % 4]) for n, text in enumerate(texts)]
+    logs = np.array([model.log_probabilities[:, trigrams(t.encode())].sum(axis=1) for t in texts])
+    votes = np.exp(logs / 3) / np.exp(logs / 3).sum(axis=1, keepdims=True)
+    languages = np.array(model.languages)
+
+    def posterior(n, tag, host):
+        prior = (1 + votes.sum(axis=0)) * np.where(languages == host[-3:].lstrip("."), 20, 1)
+        for labels in (1, 2, 3):
+            ending = ".".join(host.split(".")[-labels:])
+            others = [row[0] for row in rows if row[3].endswith(ending) and row[0] != n]
+            prior = 10 * prior / prior.sum() + votes[others].sum(axis=0)
+        if tag:
+            expected = 10 * np.where(languages == tag, 0.8, 0.2 / 3)
+            prior *= expected + votes[[row[2] == tag for row in rows]].sum(axis=0)
+            prior /= 10 + votes[[row[2] is not None for row in rows]].sum(axis=0)
+        return prior * votes[n] / (prior @ votes[n])
+
+    docs = frame(spark, "doc_id long, text string, tag string, site string", rows)
+    for row in identify(docs, model, "tag", "site").collect():
+        shares = posterior(row.doc_id, row.tag, row.site)
+        assert row.language == languages[shares.argmax()]
+        assert row.confidence == pytest.approx(shares.max(), abs=1e-4)

@@ -2,11 +2,12 @@
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from mainstreet.llm.mixing import cyclic_weights, emit_copies, plan_mix
 from mainstreet.llm.queries import standard_mix
-from tests.llm.support import documents, odd_rows, prose, records, rows_of
+from tests.llm.support import documents, key_by_hand, odd_rows, prose, records, rows_of, spark_hash
 from tests.support import bag, frame, session_settings
 
 
@@ -65,3 +66,21 @@ def test_odd_rows(odd_docs, no_docs):
     wordless = standard_mix(odd_docs.where("text IS NULL"))
     assert bag(wordless.select("target", "copies")) == {(0.0, 0): 2}
     assert emit_copies(standard_mix(no_docs)).isEmpty()
+
+
+def test_copies_equal_those_of_walking_along_each_source(spark):
+    texts = [prose(n, 1 + n % 5) for n in range(30)]
+    rows = rows_of(texts, source="a") + rows_of(texts, source="b", first_id=100)
+    weights = frame(spark, "source string, weight double", [("a", 11.0), ("b", 5.0)])
+
+    def place_in_line(row):
+        return len(row[1].split()), spark_hash(*key_by_hand(row[0], row[1], row[3]), np.int32(0))
+
+    expected = []
+    for source, share in (("a", 11 / 8), ("b", 5 / 8)):
+        reached = spark_hash(source, np.int32(0)) % 2**24 / 2**24
+        for row in sorted((row for row in rows if row[3] == source), key=place_in_line):
+            expected.append((row[0], int(reached + share) - int(reached)))
+            reached += share
+    planned = plan_mix(documents(spark, rows), weights)
+    assert bag(planned.select("doc_id", "copies")) == bag(expected)

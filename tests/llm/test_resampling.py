@@ -1,6 +1,8 @@
 """Importance resampling draws by weight, and its weights tell good text from junk."""
 
 import math
+from collections import Counter
+from itertools import chain, pairwise, product
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mainstreet.llm import resampling
 from mainstreet.llm.queries import read_table
-from tests.llm.support import documents, odd_rows, records, rows_of
+from tests.llm.support import documents, key_by_hand, odd_rows, records, rows_of, spark_hash
 from tests.support import bag
 
 
@@ -55,3 +57,22 @@ def test_odd_rows_are_each_drawn_once(odd_docs, no_docs):
     assert sum(row["kept"] for row in rows) == 5
     assert [row["log_weight"] for row in rows] == pytest.approx([0] * len(rows), abs=1e-6)
     assert resampling.resample(no_docs, resampling.fit_log_ratios(no_docs, no_docs), 5).isEmpty()
+
+
+def test_the_draw_equals_that_of_plain_counts_and_gumbel_noise(spark):
+    texts, buckets = [" ".join(words) for words in product("abc", repeat=3)], resampling.BUCKETS
+    grams = [[*text.split(), *pairwise(text.split())] for text in texts]
+    raw, wanted = Counter(chain(*grams)), Counter(chain(*grams[:4]))
+
+    def log_ratio(gram):
+        in_raw = (raw[gram] + 1) / (raw.total() + buckets)
+        return math.log((wanted[gram] / in_raw + buckets) / (wanted.total() + buckets))
+
+    def perturbed(n):
+        bits = spark_hash(*key_by_hand(n, texts[n]), np.int32(0)) % 2**64 >> 12
+        return sum(map(log_ratio, grams[n])) - math.log(-math.log((bits + 0.5) / 2**52))
+
+    docs = documents(spark, rows_of(texts))
+    ratios = resampling.fit_log_ratios(docs.where("doc_id < 4"), docs, smoothing=1.0)
+    drawn = resampling.resample(docs, ratios, 5).orderBy("draw").collect()
+    assert [row.doc_id for row in drawn] == sorted(range(len(texts)), key=perturbed, reverse=True)

@@ -1,9 +1,12 @@
 """Secrets are found where they are, and judged by who holds them."""
 
 import hashlib
+import random
+import re
 
 from pyspark.sql import functions as F
 
+from mainstreet.llm import secret_scan
 from mainstreet.llm.queries import document_secrets
 from mainstreet.llm.secret_scan import find_secrets, redacted
 from tests.llm.support import documents, odd_rows, records, rows_of
@@ -78,3 +81,26 @@ def test_odd_rows(odd_docs, no_docs):
         ends = [secret["end"] for secret in row["secrets"] if secret["kind"] == "access"]
         assert ends == ([len(row["text"])] if row["text"] else [])
     assert find_secrets(no_docs).isEmpty()
+
+
+def test_base_findings_and_their_holders_equal_plain_python(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "KINDS", secret_scan.BASE_KINDS)
+    assign = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    kinds = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
+    pieces = ["Token", "apikey", "=", ": ", '"', " ", "é", "AKIA", ACCESS[4:], HEX[:12], "abcdef"]
+    chance = random.Random(0)
+    texts = ["".join(chance.choices(pieces, k=30)) for _ in range(300)]
+    found = [
+        (n, match.start(), kind, match.end(), text[match.start(1) : match.end()])
+        for n, text in enumerate(texts)
+        for kind, pattern, least in kinds
+        for match in re.finditer(pattern, text.lower() if kind == "assign" else text)
+        if len(match[1]) >= least
+    ]
+    holders = {value: {one[0] for one in found if one[4] == value} for *_, value in found}
+    counts = {value: (len({n % 3 for n in ids}), len(ids)) for value, ids in holders.items()}
+    expected = {(*span, *counts[value]) for *span, value in found}
+    docs = documents(spark, [(n, text, "en", str(n % 3), 0) for n, text in enumerate(texts)])
+    scanned = findings(docs, "start", "kind", "end", "owners", "repositories")
+    assert {(n, *one) for n in scanned for one in scanned[n]} == expected
+    assert {kind for _, _, kind, *_ in expected} == {"assign", "access", "hex"}

@@ -2,12 +2,13 @@
 
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from mainstreet.llm.sharding import Permutation, assign_shards, write_shards
-from tests.llm.support import documents, odd_rows, records, rows_of
+from tests.llm.support import documents, odd_rows, records, rows_of, spark_hash
 from tests.support import bag, plan_of, session_settings
 
 
@@ -51,3 +52,18 @@ def test_odd_rows(odd_docs, no_docs):
     rows = records(assign_shards(odd_docs, 4), "row_number", "shard", "slot")
     assert bag((row["shard"], row["slot"]) for row in rows) == dealt_in_turn(len(odd_rows()), 4)
     assert assign_shards(no_docs, 4).isEmpty()
+
+
+def test_places_equal_those_of_a_plain_feistel_network(spark):
+    height, width, count = 8, 7, 50
+
+    def position(number):
+        for step in range(8):
+            left, right = divmod(number, width)
+            noise = spark_hash(np.int32(3), np.int32(step), np.int64(right))
+            number = right * height + (left + noise) % height
+        return number if number < count else position(number)
+
+    docs = documents(spark, [(7 * n, "same", "en", "web", 4) for n in reversed(range(count))])
+    places = assign_shards(docs, 4, seed=3).select("doc_id", "slot", "shard")
+    assert bag(places) == bag((7 * n, *divmod(position(n), 4)) for n in range(count))

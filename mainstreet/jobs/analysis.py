@@ -40,7 +40,8 @@ def lay_out_businesses(business: DataFrame, path: str) -> DataFrame:
 
 def build_word_index(review: DataFrame, path: str) -> DataFrame:
     """Write the word index, laid out by word, and return it."""
-    return write_for_lookup(word_index.posting_lists(review), path, "word", estimated_bytes(review))
+    lists = word_index.posting_lists(review)
+    return write_for_lookup(lists, path, ["word", "block"], estimated_bytes(review))
 
 
 def build_word_list(index: DataFrame, path: str) -> DataFrame:

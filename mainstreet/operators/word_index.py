@@ -1,8 +1,8 @@
 """An index from words to the reviews that use them, as posting lists of small integers.
 
 Reviews are numbered within blocks of bounded size, with those of a business side by side. The index
-has one row per word and block, with the ``numbers`` of the reviews that use the word. Each block
-also has one row under the empty word, whose ``directory`` turns its numbers back into ids.
+has one row per word and block, with the ``numbers`` of the reviews that use the word. Every review
+is also listed under the empty word, and only there with its ids: this is the directory.
 
 Building it shuffles the texts once, and after that only the finished lists.
 """
@@ -18,12 +18,13 @@ from mainstreet.operators.questions import KEYWORDS
 from mainstreet.operators.skew import SHARD, HotKeys, fits_broadcast
 from mainstreet.sources.layout import look_up
 
-# A number fits two bytes, and a list or a directory stays small.
+# A number fits two bytes, and a list stays small.
 BLOCK_REVIEWS = 16_384
 # The stored bytes of the reviews that one task numbers.
 BUCKET_BYTES = 32 << 20
 
 _DIRECTORY_WORD = ""
+_IDS = ("review_id", "business_id")
 
 
 def _numbered(review: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def _numbered(review: DataFrame) -> DataFrame:
     ``is_cut`` marks the businesses whose reviews may lie in other blocks too: the one at each end
     of a block, and the hot ones, which are dealt to several tasks.
     """
-    texts = review.select("review_id", "business_id", "review_text")
+    texts = review.select(*_IDS, "review_text")
     cores = review.sparkSession.sparkContext.defaultParallelism
     buckets = max(cores, estimated_bytes(review) // BUCKET_BYTES)
     if fits_broadcast(texts):
@@ -74,16 +75,15 @@ def posting_lists(review: DataFrame) -> DataFrame:
             *("word", "block", "bucket", "number"),
             "IF(is_cut OR business_id IS NULL, NULL, business) AS whole",
             "IF(is_cut, business_id, NULL) AS cut",
-            f"IF({is_directory}, struct(number, review_id, business_id), NULL) AS entry",
+            *(f"IF({is_directory}, {name}, NULL) AS {name}" for name in _IDS),
         )
         # With the bucket among the keys, the lists are finished where the texts are.
-        .groupBy("word", "block", "bucket")
+        .groupBy("word", "block", "bucket", *_IDS)
         .agg(
             F.sort_array(F.collect_list("number")).alias("numbers"),
             F.count("*").alias("review_rows"),
             F.size(F.collect_set("whole")).alias("whole_businesses"),
             F.collect_set("cut").alias("cut_businesses"),
-            F.collect_list("entry").alias("directory"),
         )
         .drop("bucket")
     )
@@ -95,12 +95,15 @@ def known_words(index: DataFrame) -> DataFrame:
 
 
 def entries(index: DataFrame, lists: DataFrame | None = None) -> DataFrame:
-    """``(word, review_id, business_id)`` for each number of ``lists``, by default of all lists."""
-    is_directory = F.col("word") == _DIRECTORY_WORD
-    directory = index.where(is_directory).select("block", F.inline("directory"))
+    """``(word, review_id, business_id)`` for each number of ``lists``, by default of all lists.
+
+    Of the directory, only the blocks of these lists are read.
+    """
+    is_directory, number = F.col("word") == _DIRECTORY_WORD, F.explode("numbers").alias("number")
     lists = index.where(~is_directory) if lists is None else lists
-    numbers = lists.select("word", "block", F.explode("numbers").alias("number"))
-    return numbers.join(directory, ["block", "number"]).select("word", "review_id", "business_id")
+    directory = look_up(index.where(is_directory), lists.select("block"))
+    found = lists.select("word", "block", number)
+    return found.join(directory.select("block", number, *_IDS), ["block", "number"])["word", *_IDS]
 
 
 def vocabulary(index: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:

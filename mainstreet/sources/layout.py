@@ -43,16 +43,18 @@ def write_clustered(
     return _write_sorted(tied.repartitionByRange(file_count, *by, "_tie").drop("_tie"), path, by)
 
 
-def write_for_lookup(rows: DataFrame, path: str, by: str, expected_bytes: int) -> DataFrame:
-    """Like ``write_clustered``, for filters on single values. It computes ``rows`` only once.
+def write_for_lookup(
+    rows: DataFrame, path: str, by: Sequence[str], expected_bytes: int
+) -> DataFrame:
+    """Like ``write_clustered``, for single values of the first column. It computes ``rows`` once.
 
     Values are dealt to files by hash and sorted there, and a Bloom filter tells which files lack
     one. A value may use one in ``MIN_FILES`` files, so that a very common one fills no single task.
     """
     file_count = max(MIN_FILES, expected_bytes // TARGET_FILE_BYTES)
     salted = rows.withColumn("_salt", F.spark_partition_id() % (file_count // MIN_FILES))
-    dealt = salted.repartition(file_count, by, "_salt").drop("_salt")
-    return _write_sorted(dealt, path, [by], **{f"parquet.bloom.filter.enabled#{by}": True})
+    dealt = salted.repartition(file_count, by[0], "_salt").drop("_salt")
+    return _write_sorted(dealt, path, by, **{f"parquet.bloom.filter.enabled#{by[0]}": True})
 
 
 def _any_of(column: str, values: Sequence) -> Column:

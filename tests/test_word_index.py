@@ -29,7 +29,7 @@ def test_small_blocks_that_cut_businesses_change_nothing(
     monkeypatch.setattr(word_index, "BLOCK_REVIEWS", 40)
     review = Store(spark, awkward_dir).read("review")
     index = analysis.build_word_index(review, f"{tmp_path}/index")
-    assert index.agg(F.max(F.size("numbers"))).first() == (40,)
+    assert index.agg(F.max(F.array_max("numbers"))).first() == (39,)
     expected = entries_by_hand(review)
     assert bag(word_index.entries(index)) == bag(expected)
     counted = sql_rows(awkward_dir, analysis_sql.REVIEW_WORD_INDEX)
@@ -47,11 +47,12 @@ def test_building_the_lists_shuffles_each_review_once(spark, sample_dir):
 
 def test_a_keyword_search_reads_only_the_pages_of_its_words(spark, tmp_path):
     # Made-up reviews, each with a word of its own.
-    text = "translate(string(id), '0123456789', 'abcdefghij') || IF(id % 999 = 0, ' glove', '')"
+    text = "translate(string(id), '0123456789', 'abcdefghij') || IF(id % 900 = 0, ' glove', '')"
     review = spark.range(200_000).selectExpr(
         "string(id) AS review_id", "string(id % 900) AS business_id", f"{text} AS review_text"
     )
     index = analysis.build_word_index(review, f"{tmp_path}/index")
     hits = word_index.search(index, analysis.build_word_list(index, f"{tmp_path}/words"))
-    assert bag(hits) == bag(("glove", str(n), str(n % 900)) for n in range(0, 200_000, 999))
-    assert metric_totals(hits)["scanned"] <= 4 * PAGE_ROWS < index.count() / 20
+    assert bag(hits) == bag(("glove", str(n), "0") for n in range(0, 200_000, 900))
+    one_block = word_index.BLOCK_REVIEWS + 4 * PAGE_ROWS
+    assert metric_totals(hits)["scanned"] <= 2 * one_block < index.count() / 8

@@ -7,11 +7,12 @@ A feed is parsed once for all its tables and the quarantine, and not at all if t
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.frames import in_parallel, union_all
+from mainstreet.frames import in_parallel, run_together, union_all
 from mainstreet.operators import feeds
 from mainstreet.operators.feeds import FEEDS, Feed
 from mainstreet.operators.skew import skew_join
@@ -84,8 +85,8 @@ def load_feed(
             target = traced(store, name) if trace else own
             target.append(feeds.table_rows(parsed, feed, name, keep=["file_name"]), batch)
 
-        quarantine_lines([parsed], store, delivery, batch)
-        in_parallel(store.spark, append, tables)
+        set_aside = partial(quarantine_lines, [parsed], store, delivery, batch)
+        run_together(store.spark, set_aside, *(partial(append, name) for name in tables))
 
 
 def load_delivery(

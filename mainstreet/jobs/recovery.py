@@ -70,8 +70,8 @@ def _complete(store: Store, batch: str, iso_times: bool) -> None:
 def recover(store: Store, iso_times: bool = False) -> DataFrame:
     """Recover what the store's quarantine holds; return this run's rows of ``recovery_log``.
 
-    Stored rows stay as they are, and a repaired line is appended even if its id repeats. With
-    ``iso_times``, times in other ISO spellings fit and need no repair.
+    Stored rows stay as they are. A repaired line is appended as by a plain load, even if its id
+    repeats and whichever job quarantined it. With ``iso_times``, ISO spellings need no repair.
     """
     taken, log, batches = recovered_lines(store), recovery_log(store), []
     if (last := taken.last_change()) and not quarantine(store).has(last.name):

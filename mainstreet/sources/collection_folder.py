@@ -4,7 +4,7 @@
 
     Users/partition=0/part-*.json      documents with an id are partitioned by a hash of it
     Users/_partitions-8                the number of partitions
-    Tip/part-*.json                    other collections are parted into their files
+    Tip/part-*.json                    other collections are parted into their files or folders
     Tip/_revisions/000001/old/...      the parts that a revision replaced; nothing is deleted
 
 A revision writes all its new parts aside, with the names of the old ones, and then swaps them by
@@ -78,7 +78,10 @@ class CollectionFolder:
         """The documents of ``parts``, by default of all. A later revision makes them unreadable."""
         if self._open_revision():
             raise UnfinishedRevisionError(f"run the job that was revising {self.path} again")
-        paths = [self.path] if parts is None else [f"{self.path}/{part}" for part in parts]
+        paths = [self.path]
+        if parts is not None:
+            present = set(files.names_in(self.spark, self.path))
+            paths = [f"{self.path}/{part}" for part in parts if part in present]
         if not paths:
             return small_table(self.spark, [], self.schema)
         return json_lines.read_documents(self.spark, paths, self.schema)
@@ -87,7 +90,7 @@ class CollectionFolder:
         """The name of a document's part: from its id, or else from the file that ``read`` read."""
         if self.key:
             return F.concat(F.lit("partition="), self._partition()).alias("part")
-        return F.col("_metadata.file_name").alias("part")
+        return F.expr(files.entry_name(self.spark, self.path)).alias("part")
 
     def parts_of(self, documents: DataFrame) -> list[str]:
         """The distinct ``part`` of the documents; no more names than a listing of the folder."""

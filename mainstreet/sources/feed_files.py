@@ -50,13 +50,9 @@ def manifest_by_names(spark: SparkSession, folder: str) -> Manifest:
 
 def _text_lines(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """The named files' lines as ``value``, each with its file's stated ``file_name``."""
-    path = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?/', '')"
-    name = f"split_part({path}, '/', {files.depth(spark, folder) + 1})"
     paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", f"{folder}/{one}") for one in names]
     lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-    # The name comes percent-encoded, but a plus sign in it is a plus sign.
-    decoded = f"url_decode(replace({name}, '+', '%2B')) AS file_name"
-    return lines.selectExpr("value", "_metadata", decoded)
+    return lines.selectExpr("value", "_metadata", f"{files.entry_name(spark, folder)} AS file_name")
 
 
 def read_stated_files(spark: SparkSession, folder: str, manifest: Manifest) -> DataFrame:

@@ -3,14 +3,21 @@
 import logging
 import uuid
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
 
+@cache
+def _java_class(jvm, name: str):
+    """Reaching a class package by package would search the class path in vain for each of them."""
+    return getattr(jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,10 +27,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of names from the root of its file system down to ``path``."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).depth()
+def entry_name(spark: SparkSession, folder: str) -> str:
+    """SQL for the name of the entry of ``folder`` in or below which a scanned row's file lies."""
+    system, location = _locate(spark, folder)
+    path = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?/', '')"
+    name = f"split_part({path}, '/', {system.makeQualified(location).depth() + 1})"
+    # The name comes percent-encoded, but a plus sign in it is a plus sign.
+    return f"url_decode(replace({name}, '+', '%2B'))"
 
 
 def names_in(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
@@ -31,10 +41,12 @@ def names_in(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     system, location = _locate(spark, path)
     if not system.isDirectory(location):
         return []
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    entries = hadoop.FileUtil.stat2Paths(system.listStatus(location, hadoop.GlobFilter(pattern)))
+    wanted = _java_class(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    helpers = _java_class(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    entries = helpers.stat2Paths(system.listStatus(location, wanted))
     # One call into the JVM for all names, as a collection may have many thousands of parts.
-    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(entries).mkString("\n")
+    sequences = _java_class(spark._jvm, "scala.collection.immutable.ArraySeq")
+    listing = sequences.unsafeWrapArray(entries).mkString("\n")
     return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
 

@@ -141,8 +141,10 @@ class Table:
         return self._scan([batch.path for batch in self.current()] or [self.path])
 
     def read_or_empty(self, batches: Sequence[Batch] | None = None) -> DataFrame:
-        """The rows of ``batches``, by default the current ones; no rows if there are none."""
-        paths = [batch.path for batch in (self.current() if batches is None else batches)]
+        """The rows of ``batches``, by default all; no rows, and no error, if there are none."""
+        if batches is None and files.holds_data(self.spark, self.path):
+            return self.read()
+        paths = [batch.path for batch in batches or ()]
         return self._scan(paths) if paths else small_table(self.spark, [], self.schema)
 
     def read_batch(self, batch: str) -> DataFrame:

@@ -280,11 +280,14 @@ def test_cleaning_loses_no_row_and_keeps_all_of_a_clean_store(spark, awkward_dir
     assert {count.outcome for count in again.collect() if count.row_count} == {"kept"}
 
 
-def test_a_large_delivery_is_loaded_without_a_cache(spark, store, delivery, tmp_path):
+def test_a_large_delivery_is_loaded_without_a_cache(spark, store, delivery, tmp_path, monkeypatch):
     uncached = Store(spark, str(tmp_path / "uncached"))
     with feeds.shared_parse(delivery, feeds.CHECKIN) as parsed:
         assert parsed.is_cached
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        assert not feeds.fits_cache(delivery)
+    with monkeypatch.context() as patch:
+        patch.setattr(feeds, "fits_cache", lambda _lines: False)
         with feeds.shared_parse(delivery, feeds.CHECKIN) as parsed:
             assert not parsed.is_cached
         load.load_delivery(delivery, uncached, "april")

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from mainstreet.jobs.compaction import limit_batches
 from mainstreet.llm.batches import pieces
 from mainstreet.llm.corpus import private_name, stored, whole_text
 from mainstreet.operators import bloom
@@ -117,8 +118,8 @@ class Tokenizer:
 class TokenCache:
     """One tokenizer's counts in ``folder``, which all executors reach and tokenizers may share.
 
-    Counts appear a whole run at a time, so a stopped run leaves the cache as it was. Runs at the
-    same time may both add a text, which costs only space.
+    Counts appear a whole run at a time, so a stopped run leaves the cache as it was. Like any
+    table, it takes one writing job at a time, and its small batches are merged as they pile up.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tokenizer: Tokenizer):
@@ -137,6 +138,7 @@ class TokenCache:
         """Append ``(content, n_tokens)`` rows and return them as stored."""
         batch = uuid.uuid4().hex
         self.table.append(counts.withColumn("tokenizer", F.lit(self.tokenizer.version)), batch)
+        limit_batches(self.table)
         return self.table.read_batch(batch).drop("tokenizer")
 
 

@@ -27,13 +27,13 @@ from mainstreet.jobs import (
     recovery,
     refresh,
 )
+from mainstreet.jobs.deliveries import read_delivery
 from mainstreet.operators import cohort
 from mainstreet.operators.rules import STANDARD_THRESHOLDS, Thresholds
 from mainstreet.plans.catalog import named_queries
 from mainstreet.schema import FEED_NAMES, TABLES
 from mainstreet.session import build_session
 from mainstreet.sources import files
-from mainstreet.sources.feed_files import read_feed_files
 from mainstreet.sources.store import DECLARED_SCHEMAS, Store
 from mainstreet.streaming import reports, runner, tables
 
@@ -60,6 +60,10 @@ def _output(spark: SparkSession, args: Arguments) -> str:
     return args.output
 
 
+def _lines(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_delivery(Store(spark, args.store), args.feeds, args.delivery, args.skip_unmatched)
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load feed files into tables, check their keys and publish documents."""
     summary = ingest.ingest(spark, args.feeds, args.store, args.delivery, args.skip_unmatched)
@@ -68,7 +72,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append feed files to the tables of a store."""
-    lines, store = read_feed_files(spark, args.feeds, args.skip_unmatched), Store(spark, args.store)
+    lines, store = _lines(spark, args), Store(spark, args.store)
     if args.whole_files:
         verdicts = load.load_whole_files(lines, store, args.delivery, args.iso_times)
         return verdicts.orderBy(F.desc("status"))
@@ -92,7 +96,7 @@ def _load_deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _load_keyed(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append the feed files that keep every primary key, and refuse the others."""
-    lines = read_feed_files(spark, args.feeds, args.skip_unmatched)
+    lines = _lines(spark, args)
     verdicts = keyed_load.append_keyed(lines, _store_with_base(spark, args), args.delivery)
     return verdicts.orderBy("accepted", "file_name")
 
@@ -103,13 +107,13 @@ def _store_with_base(spark: SparkSession, args: Arguments) -> Store:
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge feed files into the tables of a store."""
-    lines = read_feed_files(spark, args.feeds, args.skip_unmatched)
+    lines = _lines(spark, args)
     merge.merge_delivery(lines, _store_with_base(spark, args), args.delivery)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge businesses and users, and rewrite only the partitions whose documents changed."""
-    lines, output = read_feed_files(spark, args.feeds, args.skip_unmatched), _output(spark, args)
+    output, lines = _output(spark, args), _lines(spark, args)
     store, changes = _store_with_base(spark, args), f"{output}/changes"
     report = refresh.publish_changes(lines, store, args.delivery, args.published, changes)
     refresh.apply_changes(spark, args.published, changes)

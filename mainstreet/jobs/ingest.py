@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from mainstreet.frames import run_together, small_table, union_labelled
 from mainstreet.jobs import audit, load, publish
+from mainstreet.jobs.deliveries import read_delivery
 from mainstreet.operators.feeds import FEEDS
 from mainstreet.schema import BIGINT, FOREIGN_KEYS, PRIMARY_KEYS, TABLES, TEXT, columns
-from mainstreet.sources.feed_files import read_feed_files
 from mainstreet.sources.store import Store
 
 SUMMARY = columns(stage=TEXT, name=TEXT, row_count=BIGINT)
@@ -25,7 +25,8 @@ def ingest(
     Under ``output_folder``, ``tables`` grows with every delivery, while ``reports/DELIVERY``,
     ``exports/DELIVERY`` and ``collections/DELIVERY`` describe the tables after this one. Running
     the same delivery again completes what an earlier run left undone. A file that is named for no
-    feed stops the job before it stores anything, unless ``skip_unmatched`` is set.
+    feed stops the job before it stores anything, unless ``skip_unmatched`` is set, and so does a
+    file that has changed since the delivery's first run.
     """
     tables = Store(spark, f"{output_folder}/tables")
     reports = Store(spark, f"{output_folder}/reports/{delivery}")
@@ -36,7 +37,8 @@ def ingest(
         publish.export(tables, exports)
         publish.publish(spark, exports, collections)
 
-    load.load_delivery(read_feed_files(spark, input_folder, skip_unmatched), tables, delivery)
+    lines = read_delivery(tables, input_folder, delivery, skip_unmatched)
+    load.load_delivery(lines, tables, delivery)
     run_together(spark, lambda: audit.audit_keys(tables, reports), write_documents)
     return _summary(tables, reports, collections)
 

@@ -6,6 +6,7 @@ import json
 import pytest
 
 from mainstreet.jobs import load, manifest_load
+from mainstreet.jobs.deliveries import read_delivery
 from mainstreet.sources import files
 from mainstreet.sources.feed_files import DeliveryError, file_checksums
 from tests.support import bag, files_in, session_settings
@@ -102,3 +103,13 @@ def test_a_half_loaded_file_is_not_completed_from_other_content(store, tmp_path,
     report = manifest_load.load_deliveries({"april": deliver(tmp_path / "inbox", tip=["a"])}, store)
     assert outcomes(report) == bag([("april", "tip.json", "loaded", 1, 0)])
     assert store.read("tip").select("tip_text").collect() == [("a",)]
+
+
+def test_a_whole_delivery_cannot_come_again_with_other_files(store, tmp_path):
+    inbox = deliver(tmp_path / "inbox", tip=["a"], user=["u"])
+    for _ in range(2):
+        assert read_delivery(store, inbox, "april").count() == 2
+    deliver(tmp_path / "inbox", tip=["b"], review=["late"])
+    with pytest.raises(DeliveryError, match=r"\['review.json', 'tip.json'\] are new, gone or"):
+        read_delivery(store, inbox, "april")
+    assert read_delivery(store, inbox, "may").count() == 3

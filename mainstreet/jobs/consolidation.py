@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.frames import in_parallel, union_all
+from mainstreet.operators import bloom
 from mainstreet.operators.comparing import rows_per_key, verify_absent
 from mainstreet.operators.listings import duplicate_listings
-from mainstreet.operators.skew import skew_join
 from mainstreet.schema import TEXT, columns
 from mainstreet.sources.scratch import materialize, scratch_scope
 from mainstreet.sources.store import Store, Table
@@ -38,15 +38,15 @@ def _moved(rows: DataFrame, members: DataFrame, same_row: str | None) -> DataFra
     """Child ``rows`` under their listing's id. Only the folded listings' rows are ever grouped."""
     others = rows.drop(*_ID).columns
     if not same_row:
-        listed = skew_join(rows, members, _ID, "left")
+        listed = bloom.sparse_join(rows, members, _ID, "left")
         return listed.selectExpr("coalesce(listing_id, business_id) AS business_id", *others)
     one_each = (
-        skew_join(rows, members, _ID)
+        bloom.sparse_join(rows, members, _ID, "inner")
         .groupBy("listing_id", F.expr(f"{same_row} AS same"))
         .agg(*(F.min(name).alias(name) for name in others))
         .selectExpr("listing_id AS business_id", *others)
     )
-    return skew_join(rows, members.select(*_ID), _ID, "left_anti").unionByName(one_each)
+    return bloom.anti_join(rows, members, _ID).unionByName(one_each)
 
 
 def _report(given: Store, output: Store) -> DataFrame:
@@ -94,7 +94,7 @@ def consolidate(given: Store, output: Store) -> DataFrame:
             if name in CHILD_COUNTS:
                 rows = _moved(given.read(name), members, SAME_ROW.get(name))
             else:
-                rows = given.read(name).join(retired, _ID, "left_anti")
+                rows = bloom.anti_join(given.read(name), retired, _ID)
             output.table(name).create(rows)
             verify_absent(output.read(name).select(*_ID), retired, f"the table {name}")
 

@@ -18,7 +18,6 @@ from mainstreet.jobs.publish import Collection
 from mainstreet.operators import bloom
 from mainstreet.operators.comparing import verify_absent
 from mainstreet.operators.nesting import nest
-from mainstreet.operators.skew import skew_join
 from mainstreet.schema import BIGINT, PRIMARY_KEYS, TEXT, TIME, columns
 from mainstreet.sources.scratch import materialize, scratch_scope
 from mainstreet.sources.store import Store
@@ -72,7 +71,7 @@ def _erase_from_table(ids: DataFrame, store: Store, name: str) -> _Counts:
     if bloom.semi_join(_mentions(before, USER_COLUMNS[name]), ids, ["user_id"]).isEmpty():
         return _Counts(0, 0, before.count())
     for column in USER_COLUMNS[name]:
-        kept = skew_join(kept, ids.toDF(column), [column], "left_anti", like=before)
+        kept = bloom.anti_join(kept, ids.toDF(column), [column])
     table.replace(kept, table.next_name("erasure"))
     verify_absent(_mentions(table.read(), USER_COLUMNS[name]), ids, f"the table {name}")
     remaining = table.read().count()
@@ -94,9 +93,9 @@ def _without_friends(documents: DataFrame, holders: DataFrame, ids: DataFrame) -
     # Documents are numbered, as an id that is loaded twice has two.
     numbered = materialize(holding.withColumn("_number", F.monotonically_increasing_id()), "users")
     friends = numbered.select("_number", F.explode("friends").alias("user_id"))
-    remaining = skew_join(friends, ids, ["user_id"], "left_anti")
+    remaining = bloom.anti_join(friends, ids, ["user_id"])
     changed = nest(numbered.drop("friends"), "_number", {"friends": remaining}).drop("_number")
-    return skew_join(documents, holders, ["user_id"], "left_anti").unionByName(changed)
+    return bloom.anti_join(documents, holders, ["user_id"]).unionByName(changed)
 
 
 def _erase_from_collection(ids: DataFrame, published: str, collection: Collection) -> _Counts:
@@ -107,7 +106,7 @@ def _erase_from_collection(ids: DataFrame, published: str, collection: Collectio
     parts = sorted(part for (part,) in found.select("part").distinct().collect())
     removed, changed = found.where("friend_of IS NULL").count(), 0
     if parts:
-        kept = skew_join(folder.read(parts), ids, ["user_id"], "left_anti")
+        kept = bloom.anti_join(folder.read(parts), ids, ["user_id"])
         if "friends" in kept.columns:
             holders = materialize(found.selectExpr("friend_of AS user_id").distinct(), "holders")
             changed = bloom.semi_join(kept, holders, ["user_id"]).count()

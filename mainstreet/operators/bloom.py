@@ -1,4 +1,4 @@
-"""Semi-joins that leave a large table where it is.
+"""Joins that leave a large table where it is, if few of its rows have a partner.
 
 A few wanted keys are broadcast. Many more still fit a broadcast as a Bloom filter, which rules out
 nearly all other rows in their scan; only what passes is shuffled to the exact join. The filter is
@@ -29,28 +29,50 @@ def _block_and_mask(keys: Sequence[str], blocks: int) -> tuple[Column, Column]:
     return F.shiftrightunsigned(digest, 6 * BITS_PER_KEY) % blocks, mask
 
 
+def _screened(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that pass a filter of the keys of ``wanted``, and those that it rules out."""
+    if wanted.select(*keys).dtypes != rows.select(*keys).dtypes:
+        raise TypeError(f"keys of other types hash differently: {wanted.select(*keys).dtypes}")
+    count = wanted.count()
+    if count > MAX_BLOCKS * MAX_KEYS_PER_BLOCK:
+        return rows, rows.limit(0)
+    block, mask = _block_and_mask(keys, min(math.ceil((count + 1) / KEYS_PER_BLOCK), MAX_BLOCKS))
+    blocks = F.broadcast(wanted.groupBy(block.alias("_block")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All ``rows`` whose ``keys`` occur in ``wanted``, and maybe others, without a shuffle.
 
     ``wanted`` should be stored, as it is measured and then read. Its keys must have the same types.
     """
-    wanted = wanted.select(*keys)
-    if wanted.dtypes != rows.select(*keys).dtypes:
-        raise TypeError(f"keys of other types hash differently: {wanted.dtypes}")
-    if fits_broadcast(wanted):
-        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
-    count = wanted.count()
-    if count > MAX_BLOCKS * MAX_KEYS_PER_BLOCK:
-        return rows
-    block, mask = _block_and_mask(keys, min(math.ceil((count + 1) / KEYS_PER_BLOCK), MAX_BLOCKS))
-    blocks = wanted.groupBy(block.alias("_block")).agg(F.bit_or(mask).alias("_bits"))
-    passes = (block == blocks["_block"]) & (blocks["_bits"].bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(blocks), passes, "left_semi")
+    if fits_broadcast(wanted.select(*keys)):
+        return semi_join(rows, wanted, keys)
+    return _screened(rows, wanted, keys)[0]
+
+
+def sparse_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """``skew_join`` with a stored ``lookup``, which shuffles only the rows that pass its filter.
+
+    A left or anti join reads ``rows`` a second time for the others.
+    """
+    if fits_broadcast(lookup):
+        return skew_join(rows, lookup, keys, how)
+    passed, ruled_out = _screened(rows, lookup, keys)
+    joined = skew_join(passed, lookup, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(ruled_out, allowMissingColumns=True)
 
 
 def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exactly the ``rows`` whose ``keys`` occur in the stored ``wanted``. Nulls never match."""
-    wanted, candidates = wanted.select(*keys), prefilter(rows, wanted, keys)
-    if fits_broadcast(wanted):
-        return candidates
-    return skew_join(candidates, wanted, keys, "left_semi")
+    return sparse_join(rows, wanted.select(*keys), keys, "left_semi")
+
+
+def anti_join(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the ``rows`` that ``semi_join`` leaves out."""
+    return sparse_join(rows, unwanted.select(*keys), keys, "left_anti")

@@ -8,7 +8,7 @@ from mainstreet.jobs.key_index import KeyIndex
 from mainstreet.operators import bloom
 from mainstreet.sources import layout
 from mainstreet.sources.scratch import materialize
-from tests.support import at, bag, frame, metric_totals, row
+from tests.support import at, bag, frame, metric_totals, row, session_settings
 
 STORED = 200_000
 # Made-up rows: 100 check-ins a day, and 10 friends a user.
@@ -96,3 +96,13 @@ def test_a_semi_join_is_exact_with_any_filter(spark, hot_key_paths, monkeypatch,
     assert bag(bloom.semi_join(rows, wanted, ["key"]).select("id")) == bag(expected)
     with pytest.raises(TypeError, match="hash differently"):
         bloom.semi_join(rows, wanted.selectExpr("int(key) AS key"), ["key"])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_sparse_join_shuffles_little_more_than_its_matches(spark, how):
+    rows = spark.range(20_000).selectExpr("nullif(id, 5) AS key", "id")
+    lookup = frame(spark, "key long, found long", [(None, 0), *((n, -n) for n in range(0, 500, 5))])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = bloom.sparse_join(rows, lookup, ["key"], how)
+        assert metric_totals(joined)["shuffled"] < 1_000
+    assert bag(joined) == bag(rows.join(lookup, "key", how))

@@ -253,8 +253,9 @@ def _passes(rows: DataFrame, row_count: int) -> list[_Pass]:
     passes = []
     if row_count > 2 * SCREEN_ROWS:
         sample = rows.sample(fraction=SCREEN_ROWS / row_count, seed=0)
-        gathered = sample.hint("rebalance") if row_count > LARGE_TABLE_ROWS else sample
-        passes.append(_Pass(materialize(gathered, "screen"), SCREEN_ROWS))
+        if row_count > LARGE_TABLE_ROWS:
+            sample = materialize(sample.hint("rebalance"), "screen")
+        passes.append(_Pass(sample, SCREEN_ROWS))
     if row_count > LARGE_TABLE_ROWS:
         passes.append(_Pass(rows, row_count, SCREEN_GROUPS_ONE_IN))
     return [*passes, _Pass(rows, row_count)]

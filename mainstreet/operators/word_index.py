@@ -2,7 +2,7 @@
 
 Reviews are numbered within blocks of bounded size, with those of a business side by side. The index
 has one row per word and block, with the ``numbers`` of the reviews that use the word. Every review
-is also listed under the empty word, and only there with its ids: this is the directory.
+is also listed under the empty word, with its ids: this is the directory.
 
 Building it shuffles the texts once, and after that only the finished lists.
 """
@@ -63,8 +63,8 @@ def _numbered(review: DataFrame) -> DataFrame:
 def posting_lists(review: DataFrame) -> DataFrame:
     """The rows of the index. A review row is in the list of each distinct word of its text.
 
-    So that words can be counted without their lists, a row also has its ``review_rows``, the number
-    of its ``whole_businesses``, which no other block has, and the ids of its ``cut_businesses``.
+    So that words can be counted without their lists, a row also has its ``review_rows`` and the
+    number of its ``whole_businesses``. A cut business has rows of its own, which name it.
     """
     used = F.coalesce(F.array_distinct(words("review_text")), F.array())
     is_directory = f"word = '{_DIRECTORY_WORD}'"
@@ -74,8 +74,8 @@ def posting_lists(review: DataFrame) -> DataFrame:
         .selectExpr(
             *("word", "block", "bucket", "number"),
             "IF(is_cut OR business_id IS NULL, NULL, business) AS whole",
-            "IF(is_cut, business_id, NULL) AS cut",
-            *(f"IF({is_directory}, {name}, NULL) AS {name}" for name in _IDS),
+            f"IF({is_directory}, review_id, NULL) AS review_id",
+            f"IF({is_directory} OR is_cut, business_id, NULL) AS business_id",
         )
         # With the bucket among the keys, the lists are finished where the texts are.
         .groupBy("word", "block", "bucket", *_IDS)
@@ -83,7 +83,6 @@ def posting_lists(review: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list("number")).alias("numbers"),
             F.count("*").alias("review_rows"),
             F.size(F.collect_set("whole")).alias("whole_businesses"),
-            F.collect_set("cut").alias("cut_businesses"),
         )
         .drop("bucket")
     )
@@ -108,15 +107,10 @@ def entries(index: DataFrame, lists: DataFrame | None = None) -> DataFrame:
 
 def vocabulary(index: DataFrame, keywords: Sequence[str] = KEYWORDS) -> DataFrame:
     """Per word, its review rows, its distinct businesses, and whether it contains a keyword."""
-    once = "FILTER (WHERE zeroifnull(place) = 0)"
-    counted = (
-        index.where(F.col("word") != _DIRECTORY_WORD)
-        .selectExpr("*", "posexplode_outer(cut_businesses) AS (place, cut)")
-        .groupBy("word")
-        .agg(
-            F.expr(f"sum(review_rows) {once} AS review_rows"),
-            F.expr(f"sum(whole_businesses) {once} + count(DISTINCT cut) AS business_count"),
-        )
+    by_word = index.where(F.col("word") != _DIRECTORY_WORD).groupBy("word")
+    counted = by_word.agg(
+        F.sum("review_rows").alias("review_rows"),
+        F.expr("sum(whole_businesses) + count(DISTINCT business_id) AS business_count"),
     )
     return counted.withColumn("is_keyword", contains_any("word", keywords))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from mainstreet.frames import spread, union_all
 from mainstreet.llm import edit_filter
 from mainstreet.llm.batches import pieces
-from mainstreet.llm.corpus import even_join, stored
+from mainstreet.llm.corpus import even_join, stored, total
 from mainstreet.llm.edit_filter import LANES, LONGEST_SHARD, NO_LETTER, FilterSlice, Layout, Words
 from mainstreet.sources.scratch import LoopState
 
@@ -30,6 +30,8 @@ MIN_LENGTH = 7
 BITS_PER_WORD = 24
 FILTER_BYTES = 32 << 20
 LETTERS_AT_ONCE = 1 << 16
+# A word is few bytes but many edits, so tasks are sized by these.
+PROBES_PER_TASK = 1 << 25
 
 _LANES = [f"lane_{lane}" for lane in range(LANES)]
 _EDITS = "word_id long, place int, letter string, hash long"
@@ -120,8 +122,10 @@ def _probe_slice(words: DataFrame, alphabet: np.ndarray, known: FilterSlice) ->
                     }
                 )
 
-    in_reach = words.where(F.col("shard").between(shortest, longest + 1)).select("word_id", "word")
-    edits = stored(spread(in_reach).mapInArrow(probe, _EDITS), "likely-edits")
+    in_reach = words.where(F.col("shard").between(shortest, longest + 1))
+    tasks = total(in_reach, "length") * len(alphabet) // PROBES_PER_TASK + 1
+    dealt = in_reach.select("word_id", "word").repartition(tasks, "word_id")
+    edits = stored(dealt.mapInArrow(probe, _EDITS), "likely-edits")
     shared.destroy()
     return edits
 

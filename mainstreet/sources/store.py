@@ -120,14 +120,15 @@ class Table:
         return files.exists(self.spark, self._path_of(batch))
 
     def written_after(self, number: int) -> list[Batch]:
-        """Batches that hold all current rows that came after batch ``number``, and maybe others.
+        """The current batches that may hold rows from after batch ``number``.
 
         If the earliest of them has a ``first`` of 0, they are the whole table.
         """
-        later = [batch for batch in self._history() if batch.number > number]
-        numbers = {batch.number for batch in later}
-        is_complete = len(numbers) == max(numbers, default=number) - number
-        return _visible([batch for batch in later if not (is_complete and batch.is_compaction)])
+        history = self._history()
+        for batch in history:
+            if batch.is_compaction and batch.number == number + 1:
+                number += 1
+        return [batch for batch in _visible(history) if batch.number > number]
 
     def superseded(self) -> list[str]:
         """The folders of the hidden batches. Their files may go; the folders are the record."""
@@ -196,8 +197,9 @@ class Table:
 
         The new batch's name starts with what all their names start with.
         """
-        first = batches[0].first
-        if list(batches) != [batch for batch in self.current() if batch.number >= first]:
+        current = self.current()
+        first = 0 if batches[0] == current[0] else batches[0].first
+        if list(batches) != [batch for batch in current if batch.number >= first]:
             raise ValueError(f"only the latest batches of {self.path} can be compacted")
         shared = os.path.commonprefix([batch.name for batch in batches]).partition("compacted")[0]
         self.write_batch(f"from{first}", self.next_name(f"{shared}compacted"), write)

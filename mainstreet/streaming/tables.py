@@ -64,6 +64,8 @@ def append_unique_checkins(checkins: DataFrame, store: Store) -> DataStreamWrite
     def write(arrived: DataFrame, batch: str, _number: int) -> None:
         if not table.has(batch):
             table.append(index.unseen(arrived), batch)
+        # An index that is up to date need not read what the compaction writes.
+        index.refresh()
         compaction.limit_batches(table)
 
     return for_each_batch(checkins, store, "unique_checkins", write)

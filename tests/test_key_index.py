@@ -1,5 +1,7 @@
 """A small batch reads a small part of the stored keys, and shuffles none that it does not hit."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -58,9 +60,14 @@ def test_the_index_follows_whatever_other_jobs_do_to_its_table(spark, store):
     assert unseen() == [2, 3, 4]
     table.append(years(2), "second")
     compaction.compact_table(table)
+    for folder in table.superseded():
+        for file in Path(folder).iterdir():
+            file.unlink()
+    assert unseen() == [3, 4]
+    compaction.compact_table(table, rows_per_file=2)
     table.append(years(3), "third")
     assert unseen() == [4]
-    assert index.entries.read_batch(index.entries.batches()[-1]).count() == 2
+    assert index.entries.read_batch(index.entries.batches()[-1]).count() == 1
     table.replace(years(4), "cleanup")
     assert unseen() == [1, 2, 3]
 

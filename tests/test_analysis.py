@@ -31,7 +31,7 @@ def test_keywords_count_businesses_by_case_sensitive_substring(spark, business):
     review = frame(spark, "review", rows + [row("review", business_id="b4")])
     expected = [("Lake Las Vegas", 1), ("Phoenix", 1), ("Toronto", 0)]
     assert questions.keyword_businesses_by_city(business, review).collect() == expected
-    index = word_index.index_entries(review)
+    index = word_index.posting_lists(review)
     mentions = word_index.search(index, word_index.vocabulary(index))
     assert questions.businesses_by_city(business, mentions).collect() == expected
     with pytest.raises(ValueError, match="letters"):

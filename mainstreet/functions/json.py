@@ -6,14 +6,15 @@ is reached only if the line holds exactly one value. The keys of the array and o
 drawn anew by every process, so no line can forge them.
 
 That parse is enough for nearly all lines, but it respells bare numbers, gives a nested value the
-look of a string, and cannot return a very deep one. Only a line on which any of this could matter
-is parsed a second time, exactly: with its numbers quoted and its nested values cut out.
+look of a string, and cannot return a very deep one. It also refuses a very long key, and many keys
+with one hash. Only a line on which any of this could matter is parsed a second time, exactly: with
+its numbers quoted, its nested values cut out and its keys turned into values.
 """
 
 import uuid
 from collections.abc import Callable, Mapping
 
-from mainstreet.functions.text import quoted
+from mainstreet.functions.text import literal, quoted
 
 _LINE, _END, _NESTED = (f"{name}_{uuid.uuid4().hex}" for name in ("_line", "_end", "_nested"))
 _NO_LIMIT = 2**31 - 1
@@ -49,6 +50,20 @@ def _strings_marked(line: str) -> str:
     return f"""regexp_replace({line}, r'"({_STRING_BODY}"?)', '"s$1')"""
 
 
+def _keys_replaced(line: str, replacement: str) -> str:
+    """The line with ``replacement`` for each key at any depth. In it, ``$2`` is the quoted key."""
+    before = rf'(?:[^"]++|"{_STRING_BODY}"(?!\s*+:))*+'
+    return rf"""regexp_replace({line}, r'\G({before})("{_STRING_BODY}")', '$1{replacement}')"""
+
+
+def _entries(flat: str) -> str:
+    """An array of ``(key, value)``, as written, for a well-formed object without nested keys."""
+    objects = _keys_replaced(flat, '"":0},{"key":$2,"value"')
+    entry = "struct<key: string, value: string>"
+    parsed = f"from_json(concat('[', {objects}, ']'), 'array<{entry}>', {_STRICT})"
+    return f"filter({parsed}, entry -> entry.key IS NOT NULL)"
+
+
 def _sole_object(line: str, object_type: str) -> str:
     parsed = f"""from_json(
         concat('{{"{_LINE}":[', {line}, ',{{"{_END}":0}}]}}'),
@@ -60,8 +75,9 @@ def _sole_object(line: str, object_type: str) -> str:
 
 
 def _is_object(line: str) -> str:
-    """The parser keeps no value here, so it reaches any depth."""
-    return f"{_sole_object(line, f'struct<{_END}: string>')} IS NOT NULL"
+    """The parser keeps no value here and meets only empty keys, so none of its limits applies."""
+    keyless = _keys_replaced(line, '"":$2,""')
+    return f"{_sole_object(keyless, f'struct<{_END}: string>')} IS NOT NULL"
 
 
 def _top_level(line: str, stand_in: str) -> str:
@@ -96,7 +112,12 @@ def object_as_text_fields(line: str, doubts: Mapping[str, Callable[[str], str]])
         ]
     )
     plain = _numbers_quoted(_top_level(line, f"'\"{_NESTED}\"'"))
-    exact = f"IF({_is_object(line)}, from_json({plain}, 'struct<{fields}>', {_STRICT}), NULL)"
+    last_values = ", ".join(
+        f"try_element_at(filter(entries, e -> e.key = {literal(key)}), -1).value AS {quoted(key)}"
+        for key in (*doubts, _END)
+    )
+    picked = f"transform(array({_entries(plain)}), entries -> struct({last_values}))[0]"
+    exact = f"IF({_is_object(line)}, {picked}, NULL)"
     quick = _sole_object(line, f"struct<{fields}>")
     return f"transform(array({quick}), quick -> IF({in_doubt}, {exact}, quick))[0]"
 
@@ -112,20 +133,19 @@ def key_types(line: str) -> str:
     The type is string, number, boolean, object, array or the text null. Of a top-level key that is
     written twice, the last value counts.
     """
-    last_of_each = """filter(map_entries(fields), (entry, place) ->
-        NOT array_contains(slice(map_keys(fields), place + 2, size(fields)), entry.key))"""
-    has_repeats = "size(array_distinct(map_keys(fields))) < size(fields)"
+    numbered = "transform(fields, (entry, place) -> struct(entry.key AS key, place, entry))"
+    last_of_each = f"""transform(array(sort_array({numbered})), sorted ->
+        filter(sorted, (one, n) -> NOT one.key <=> get(sorted, n + 1).key).entry)[0]"""
+    has_repeats = "size(array_distinct(fields.key)) < size(fields)"
     json_type = """CASE coalesce(left(entry.value, 1), 'n')
         WHEN 's' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
-    quick, exact = (
-        _sole_object(_strings_marked(text), "map<string, string>")
-        for text in (line, _top_level(line, "IF(piece = '{', '{}', '[]')"))
-    )
+    quick = f"map_entries({_sole_object(_strings_marked(line), 'map<string, string>')})"
+    exact = _entries(_strings_marked(_top_level(line, "IF(piece = '{', '{}', '[]')")))
     return f"""transform(
         array(coalesce({quick}, IF({_is_object(line)}, {exact}, NULL))),
         fields -> transform(
-            IF({has_repeats}, {last_of_each}, map_entries(fields)),
+            IF({has_repeats}, {last_of_each}, fields),
             entry -> struct(substring(entry.key, 2) AS json_key, {json_type} AS json_type)
         )
     )[0]"""

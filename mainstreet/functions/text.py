@@ -28,3 +28,9 @@ def squashed(text: Column | str) -> Column:
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, safe for names with dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """``text`` as a SQL string."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

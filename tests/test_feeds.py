@@ -1,8 +1,11 @@
 """Parsing of feed lines. The broken lines here are made up for the tests."""
 
+import random
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
+from itertools import product
+from json import loads
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -179,6 +182,57 @@ def test_depth_changes_no_verdict_and_no_profile(spark, depth):
     )
 
 
+@pytest.mark.parametrize(
+    "keys",
+    # The second list has one hash in the parser's table of names, as Ab and BA have.
+    [["k" * 60_000], ["".join(parts) for parts in product(["Ab", "BA"], repeat=12)]],
+    ids=["long", "colliding"],
+)
+def test_unread_keys_change_no_verdict_and_no_profile(spark, keys):
+    members = ", ".join(f'"{key}" : 1' for key in keys)
+    documents = [
+        f'{{"text": 0, {members}, "te\\u0078t": "\\"a\\": b", "user_id": 1.10}}',
+        f'{{"origin": [{{{members}}}], "text": true, "user_id": null}}',
+        f'{{{members}, "bad\\x": 1}}',
+        f'{{{members}, "text"}}',
+    ]
+    expected = [(None, None)] * 2 + [("malformed", None)] * 2
+    assert verdicts(spark, feeds.TIP, documents) == expected
+    tips = loaded(spark, feeds.TIP, "tip", *documents).select("tip_text", "user_id")
+    assert bag(tips) == bag([('"a": b', "1.10"), ("true", None)])
+    profile = feeds.key_profile(lines(spark, "tip", *documents)).select("json_key", "json_type")
+    assert bag(profile) == bag(
+        [("text", "string"), ("user_id", "number"), *((key, "number") for key in keys)]
+        + [("origin", "array"), ("text", "boolean"), ("user_id", "null")]
+    )
+
+
+def test_damaged_lines_are_judged_as_by_pythons_parser(spark):
+    # Made up for the test: one line with a few characters inserted, dropped or replaced.
+    sound = '{"text": "a\\":", "o": {"k": [1, {"": "b"}], "e": {}}, "user_id": 1.10, "text": "c"}'
+    chance, documents = random.Random(0), []
+    for _ in range(3_000):
+        text = sound
+        for _ in range(chance.randint(1, 3)):
+            place, inserted = chance.randrange(len(text)), chance.choice(["", *'"":,{}[]\\ \f1'])
+            text = text[:place] + inserted + text[place + chance.randrange(2) :]
+        documents.append(text)
+
+    def expected(text):
+        try:
+            found = loads(text, parse_float=str, parse_int=str)
+        except ValueError:
+            return "malformed"
+        if not isinstance(found, dict):
+            return "malformed"
+        values = found.get("text"), found.get("user_id")
+        return "unfit_value" if any(isinstance(value, dict | list) for value in values) else values
+
+    parsed = feeds.parse_feed(lines(spark, "tip", *documents), feeds.TIP).collect()
+    found = {row.line_id: row.reason or (row.tip_text, row.user_id) for row in parsed}
+    assert found == dict(enumerate(map(expected, documents), 1))
+
+
 def test_no_number_is_too_long_and_ratings_round_by_their_own_digits(spark):
     long_number = "1" * 5_000
     documents = [f'{{"name": {long_number}, "other": 0.{long_number}}}', '{"name": 1e999}']

@@ -83,14 +83,16 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
 def _load_stated(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append the files stated for each feed, each of them once, and report the others."""
     manifest, store = {feed: getattr(args, feed) for feed in FEED_NAMES}, Store(spark, args.store)
-    report = manifest_load.load_stated(args.folder, manifest, store, args.delivery, args.iso_times)
+    report = manifest_load.load_stated(
+        args.folder, manifest, store, args.delivery, args.iso_times, args.skip_copies
+    )
     return report.orderBy(F.desc("status"), "file_name")
 
 
 def _load_deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append named deliveries, each file once, and refuse the files that come again changed."""
-    store = Store(spark, args.store)
-    report = manifest_load.load_deliveries(dict(args.deliveries), store, args.iso_times)
+    folders, store = dict(args.deliveries), Store(spark, args.store)
+    report = manifest_load.load_deliveries(folders, store, args.iso_times, args.skip_copies)
     return report.orderBy(F.desc("status"), "delivery", "file_name")
 
 
@@ -242,6 +244,7 @@ _SHARED = {
     "--base": {"help": "folder of tables that the store starts from; it is only read"},
     "--published": {"required": True, "help": "folder of the collections, revised in place"},
     "--skip-unmatched": {"action": "store_true", "help": "pass over files named for no feed"},
+    "--skip-copies": {"action": "store_true", "help": "pass over files loaded under another name"},
     "--iso-times": {"action": "store_true", "help": "admit T, fractions, offsets and bare dates"},
     "--names": {"nargs": "+", "default": list(TABLES), "help": "tables (default: all eight)"},
     "--max-lhs": {"type": int, "default": 2, "help": "most determinant columns; 0 for any number"},
@@ -266,13 +269,13 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest", _ingest, *delivered)
     option = add("load", _load, *delivered, "--iso-times")
     option("--whole-files", action="store_true", help="let one bad line refuse its file")
-    option = add("load-stated", _load_stated, "--iso-times")
+    option = add("load-stated", _load_stated, "--iso-times", "--skip-copies")
     option("folder", help="folder of JSON Lines files with any names")
     option("store", **_SHARED["store"])
     option("--delivery", help="name of the delivery (default: that of the folder)")
     for feed in FEED_NAMES:
         option(f"--{feed}", nargs="+", default=[], metavar="FILE", help=f"the {feed} feed's files")
-    option = add("load-deliveries", _load_deliveries, "store", "--iso-times")
+    option = add("load-deliveries", _load_deliveries, "store", "--iso-times", "--skip-copies")
     option("deliveries", nargs="+", type=_named_folder, metavar="NAME=FOLDER")
     add("load-keyed", _load_keyed, *delivered, "--base")
     add("merge", _merge, *delivered, "--base")

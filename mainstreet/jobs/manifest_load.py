@@ -2,7 +2,8 @@
 
 A store knows a file by its delivery and its name, and remembers a checksum of its content. So every
 delivery may use the same file names, a resent file adds nothing, and a file that comes again with
-other content is refused by name instead of being skipped or doubled.
+other content is refused by name instead of being skipped or doubled. On request a file is known by
+its content alone as well, so that one which is resent under another name or delivery adds nothing.
 
 A run first claims its new files under a batch name, then loads them, and then records what each
 gave. The next run completes a claim that was left open, under the same name, so a stop at any point
@@ -78,12 +79,22 @@ def _complete_open_claim(store: Store, iso_times: bool) -> list[str]:
     return [claim.name]
 
 
+def _copies(offered: DataFrame, loaded: DataFrame) -> set[str]:
+    """The names of the new files with the feed and content of a loaded one or of an earlier name."""
+    content = ["feed", "checksum"]
+    filled = offered.where(F.col("checksum") != feed_files.EMPTY_CHECKSUM)
+    firsts = filled.groupBy(*content).agg(F.min("file_name").alias("file_name"))
+    copies = filled.join(firsts.join(loaded, content, "left_anti"), "file_name", "left_anti")
+    return {name for (name,) in copies.select("file_name").collect()}
+
+
 def load_stated(
     folder: str,
     manifest: Manifest,
     store: Store,
     delivery: str | None = None,
     iso_times: bool = False,
+    skip_copies: bool = False,
 ) -> DataFrame:
     """Load the stated files of ``folder`` that ``delivery`` has not brought yet; report on all.
 
@@ -91,6 +102,10 @@ def load_stated(
     ``refused`` for a known file with other content or another feed, or ``unstated``. A refused file
     stores nothing and blocks no other. ``rows_added`` and ``lines_quarantined`` count what this run
     stored. Raises ``DeliveryError``, and stores nothing, if a stated file is absent.
+
+    With ``skip_copies``, a new file is a ``copy`` and stores nothing if its feed has loaded the same
+    lines from any file of any delivery. Of equal new files the first by name is loaded, and an
+    empty file is no copy.
     """
     spark, claims, record = store.spark, _claimed_files(store), loaded_files(store)
     delivery = delivery or folder.rstrip("/").rpartition("/")[2]
@@ -109,6 +124,10 @@ def load_stated(
         elif status == "refused":
             log.warning("refused %s of delivery %s: it was loaded as another file", name, delivery)
         statuses.append((feed_of[name], name, status))
+    if new and skip_copies:
+        copies = _copies(small_table(spark, new.values(), claims.schema), record.read_or_empty())
+        new = {name: file for name, file in new.items() if name not in copies}
+        statuses = [(feed, name, "copy" if name in copies else was) for feed, name, was in statuses]
     if new:
         claim = claims.next_name("stated")
         claims.append(small_table(spark, new.values(), claims.schema).coalesce(1), claim)
@@ -131,7 +150,9 @@ def _report(store: Store, delivery: str, statuses: DataFrame, claims: list[str])
     return small_table(store.spark, report.fillna(0).collect(), extended(_STATUSES, **_COUNTS))
 
 
-def load_deliveries(folders: Mapping[str, str], store: Store, iso_times: bool = False) -> DataFrame:
+def load_deliveries(
+    folders: Mapping[str, str], store: Store, iso_times: bool = False, skip_copies: bool = False
+) -> DataFrame:
     """``load_stated`` for each named delivery's folder, whose files are named for their feeds.
 
     Returns a row of ``REPORT`` for every file. One that is named for no feed is ``unstated``.
@@ -139,10 +160,8 @@ def load_deliveries(folders: Mapping[str, str], store: Store, iso_times: bool =
     """
     if absent := [path for path in folders.values() if not files.holds_data(store.spark, path)]:
         raise DeliveryError(f"there are no files in {absent}")
-    reports = {
-        delivery: load_stated(
-            folder, feed_files.manifest_by_names(store.spark, folder), store, delivery, iso_times
-        )
-        for delivery, folder in folders.items()
-    }
+    reports = {}
+    for delivery, folder in folders.items():
+        manifest = feed_files.manifest_by_names(store.spark, folder)
+        reports[delivery] = load_stated(folder, manifest, store, delivery, iso_times, skip_copies)
     return union_labelled(reports, "delivery") if reports else small_table(store.spark, [], REPORT)

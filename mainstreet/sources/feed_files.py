@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 
 # The names of each feed's files within one folder. A name may also be that of a folder of parts.
 Manifest = Mapping[str, Sequence[str]]
+# The checksum of a file without lines.
+EMPTY_CHECKSUM = "0-0-0-0"
 
 # monotonically_increasing_id keeps a row's position in its partition in the low 33 bits.
 _POSITION = f"(monotonically_increasing_id() & {(1 << 33) - 1})"
@@ -117,7 +119,7 @@ def file_checksums(spark: SparkSession, folder: str, names: Sequence[str]) -> Da
         .groupBy("file_name")
         .agg(F.expr(f"array_join(CAST({totals} AS array<string>), '-') AS checksum"))
     )
-    return stated.join(summed, "file_name", "left").fillna({"checksum": "0-0-0-0"})
+    return stated.join(summed, "file_name", "left").fillna({"checksum": EMPTY_CHECKSUM})
 
 
 def read_feed_files(spark: SparkSession, folder: str, skip_unmatched: bool = False) -> DataFrame:

@@ -113,3 +113,18 @@ def test_a_whole_delivery_cannot_come_again_with_other_files(store, tmp_path):
     with pytest.raises(DeliveryError, match=r"\['review.json', 'tip.json'\] are new, gone or"):
         read_delivery(store, inbox, "april")
     assert read_delivery(store, inbox, "may").count() == 3
+
+
+def test_a_file_resent_under_another_name_is_skipped_on_request(store, tmp_path):
+    def statuses(folder, skip_copies=True):
+        report = manifest_load.load_deliveries({folder[-3:]: folder}, store, False, skip_copies)
+        return {row.file_name[:-5]: (row.status, row.rows_added) for row in report.collect()}
+
+    statuses(deliver(tmp_path / "apr", tip="ab", tip0=""))
+    may = deliver(tmp_path / "may", tip="ab", tip0="", tip1="ba", tip2="ba", review="ab")
+    copies = dict.fromkeys(["tip", "tip2"], ("copy", 0))
+    new = {"tip0": ("loaded", 0), "tip1": ("loaded", 2), "review": ("loaded", 2)}
+    assert statuses(may) == copies | new
+    assert statuses(may) == copies | dict.fromkeys(new, ("already_loaded", 0))
+    assert store.read("tip").count() == 4
+    assert statuses(may, skip_copies=False)["tip"] == ("loaded", 2)

@@ -1,4 +1,4 @@
-"""Rewrite the small batches of a table into few files, changing no row.
+"""Rewrite the small batches of a table or of a collection into few files, changing no row.
 
 The new files are written aside and compared with the old ones, by row count and checksum. Only then
 does one rename make them hide the old batches. So a compaction that stops at any point loses and
@@ -7,6 +7,7 @@ doubles nothing. The table still knows the old batches' names, so offering one a
 
 import math
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from mainstreet.frames import estimated_bytes, in_parallel, small_table
 from mainstreet.operators.comparing import verify_copy
 from mainstreet.schema import BIGINT, TABLES, TEXT, columns
 from mainstreet.sources import files
+from mainstreet.sources.collection_folder import PARTITION_BYTES, CollectionFolder
 from mainstreet.sources.layout import TARGET_FILE_BYTES
 from mainstreet.sources.store import Batch, Store, Table
 
@@ -123,6 +125,12 @@ def _write_merged(rows: DataFrame, path: str) -> None:
     rows.coalesce(estimated_bytes(rows) // TARGET_FILE_BYTES + 1).write.parquet(path)
 
 
+def _first_outgrown(sizes: Sequence[int]) -> int:
+    """The place of the first batch that is no larger than all those after it together."""
+    outgrown = (n for n in range(MAX_BATCHES) if sizes[n] <= sum(sizes[n + 1 :]))
+    return next(outgrown, MAX_BATCHES - 1)
+
+
 def limit_batches(table: Table, write: Writer = _write_merged) -> bool:
     """Merge the latest batches once there are more than ``MAX_BATCHES``; return whether it did.
 
@@ -133,11 +141,29 @@ def limit_batches(table: Table, write: Writer = _write_merged) -> bool:
     if len(batches) <= MAX_BATCHES:
         return False
     sizes = [files.bytes_in(table.spark, batch.path) for batch in batches]
-    outgrown = (n for n in range(MAX_BATCHES) if sizes[n] <= sum(sizes[n + 1 :]))
-    _rewrite_from(table, batches[next(outgrown, MAX_BATCHES - 1)], write)
+    _rewrite_from(table, batches[_first_outgrown(sizes)], write)
     return True
 
 
 def limit_store_batches(store: Store, tables: Iterable[str] = LOADED_TABLES) -> None:
     """``limit_batches`` for each of the store's own ``tables``."""
     in_parallel(store.spark, lambda name: limit_batches(store.table(name)), tables)
+
+
+def limit_collection_batches(collection: CollectionFolder) -> bool:
+    """``limit_batches`` for a collection that takes appends; return whether it merged any.
+
+    The smallest batches become one. Once they amount to ``PARTITION_BYTES`` they become plain files
+    of about that size instead, which are never merged again and which an erasure revises singly.
+    """
+    collection.finish()
+    batches = collection.batches()
+    if len(batches) <= MAX_BATCHES:
+        return False
+    sizes = {one: files.bytes_in(collection.spark, f"{collection.path}/{one}") for one in batches}
+    batches.sort(key=sizes.get, reverse=True)
+    merged = batches[_first_outgrown([sizes[one] for one in batches]) :]
+    documents, full_files = collection.read(merged), sum(map(sizes.get, merged)) // PARTITION_BYTES
+    packed, check = documents.coalesce(max(full_files, 1)), partial(verify_copy, documents)
+    collection.revise(merged, packed, as_batch=not full_files, check=check)
+    return True

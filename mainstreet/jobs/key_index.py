@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from mainstreet.jobs.compaction import limit_batches
 from mainstreet.operators import bloom
-from mainstreet.schema import INTEGER, PRIMARY_KEYS, TABLES, TIME, columns
+from mainstreet.operators.constraints import missing_parents
+from mainstreet.schema import INTEGER, PRIMARY_KEYS, TABLES, TIME, ForeignKey, columns
 from mainstreet.sources.layout import near_values, write_clustered
 from mainstreet.sources.scratch import materialize
 from mainstreet.sources.store import Store, Table
@@ -68,3 +69,16 @@ class KeyIndex:
         """The distinct keys of ``rows`` that hold no null and that the table lacks."""
         offered = materialize(rows.select(*self._key).dropna().distinct(), "offered-keys")
         return offered.join(self.existing(offered), self._key, "left_anti")
+
+
+def unknown_parents(rows: DataFrame, foreign_key: ForeignKey, store: Store) -> DataFrame:
+    """The distinct values with which a batch of ``rows`` breaks ``foreign_key``, stored.
+
+    A parent that the store writes itself is asked through its index. Any other is scanned, as it
+    has no batch numbers by which an index could tell that it has changed.
+    """
+    column, parent, key = foreign_key.column, foreign_key.parent, foreign_key.parent_column
+    if list(PRIMARY_KEYS.get(parent, ())) != [key] or not store.table(parent).batches():
+        return missing_parents(rows, column, store.read(parent), key)
+    unseen = KeyIndex(store, parent).unseen(rows.select(F.col(column).alias(key)))
+    return materialize(unseen.toDF(column), "missing-values")

@@ -7,7 +7,7 @@ also completes an interrupted run; under another name it leads to the same rows.
 from pyspark.sql import DataFrame
 
 from mainstreet.frames import in_parallel
-from mainstreet.jobs.key_index import KeyIndex
+from mainstreet.jobs.key_index import KeyIndex, unknown_parents
 from mainstreet.jobs.load import batch_name, quarantine_lines
 from mainstreet.operators import feeds
 from mainstreet.operators.constraints import orphans_per_batch
@@ -133,10 +133,7 @@ def append_checked(
     """
     with feeds.shared_parse(lines, feed) as parsed:
         rows = feeds.table_rows(parsed, feed, foreign_key.table, keep=["file_name"])
-        parent = store.read(foreign_key.parent)
-        counts = orphans_per_batch(
-            rows, "file_name", foreign_key.column, parent, foreign_key.parent_column
-        )
+        counts = orphans_per_batch(rows, "file_name", unknown_parents(rows, foreign_key, store))
         every_file = parsed.select("file_name").distinct().join(counts, "file_name", "left")
         verdicts = materialize(
             every_file.fillna(0).selectExpr("*", "orphan_rows = 0 AS accepted"), "verdicts"

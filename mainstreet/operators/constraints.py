@@ -60,11 +60,12 @@ def missing_parents(
     return materialize(values.join(known, column, "left_anti"), "missing-values")
 
 
-def orphans_per_batch(
-    child: DataFrame, batch: str, column: str, parent: DataFrame, parent_column: str
-) -> DataFrame:
-    """For each value of the column ``batch``, its ``batch_rows`` and ``orphan_rows``."""
-    missing = missing_parents(child, column, parent, parent_column)
+def orphans_per_batch(child: DataFrame, batch: str, missing: DataFrame) -> DataFrame:
+    """For each value of the column ``batch``, its ``batch_rows`` and ``orphan_rows``.
+
+    ``missing`` has one of the child's columns, with its distinct values that have no parent.
+    """
+    (column,) = missing.columns
     marked = missing.withColumn("_orphan", F.lit(True))
     flagged = skew_join(child.select(batch, column), marked, [column], "left")
     return flagged.groupBy(batch).agg(

@@ -5,13 +5,17 @@
     Users/partition=0/part-*.json      documents with an id are partitioned by a hash of it
     Users/_partitions-8                the number of partitions
     Tip/part-*.json                    other collections are parted into their files or folders
+    Tip/march/part-*.json              a batch that was appended under a name
     Tip/_revisions/000001/old/...      the parts that a revision replaced; nothing is deleted
+    Tip/_absorbed/february             a replaced batch, which must not be appended again
 
 A revision writes all its new parts aside, with the names of the old ones, and then swaps them by
 renames. A swap that stops halfway is completed by the next job, and until then reading is refused.
 """
 
-from collections.abc import Sequence
+import re
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +28,9 @@ from mainstreet.sources import files, json_lines
 PARTITION_BYTES = 64 << 20
 MIN_PARTITIONS = 8
 
+# Not a name that Spark hides, takes for a partition or gives to its own files.
+_BATCH_NAME = re.compile(r"(?![_.]|part-)[\w.-]+", re.ASCII)
+
 
 class UnfinishedRevisionError(RuntimeError):
     """A collection is between two states."""
@@ -74,6 +81,25 @@ class CollectionFolder:
 
         return files.write_once(self.spark, self.path, write)
 
+    def append(self, documents: DataFrame, batch: str) -> bool:
+        """Add documents without an id as the part ``batch``; return whether it wrote.
+
+        A batch is taken once, even if a revision has since merged it away or erased its documents.
+        """
+        if self.key:
+            raise ValueError(f"{self.path} is partitioned by id; revise it instead")
+        if not _BATCH_NAME.fullmatch(batch):
+            raise ValueError(f"{batch!r} cannot name a part of a collection")
+        self.finish()
+        if files.exists(self.spark, f"{self.path}/_absorbed/{batch}"):
+            return False
+        writer = self._writer(documents.select(*self.schema.names))
+        return files.write_once(self.spark, f"{self.path}/{batch}", writer.json)
+
+    def batches(self) -> list[str]:
+        """The parts that are named folders: appended batches, and those made by merging them."""
+        return list(filter(_BATCH_NAME.fullmatch, files.names_in(self.spark, self.path)))
+
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """The documents of ``parts``, by default of all. A later revision makes them unreadable."""
         if self._open_revision():
@@ -96,26 +122,37 @@ class CollectionFolder:
         """The distinct ``part`` of the documents; no more names than a listing of the folder."""
         return sorted(name for (name,) in documents.select(self.part()).distinct().collect())
 
-    def revise(self, parts: Sequence[str], documents: DataFrame) -> None:
+    def revise(
+        self,
+        parts: Sequence[str],
+        documents: DataFrame,
+        as_batch: bool = False,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         """Put ``documents``, which may be computed from ``parts``, in their place.
 
-        No other part is touched, so documents with an id must belong to these.
+        No other part is touched, so documents with an id must belong to these. With ``as_batch``,
+        documents without an id become one part. ``check`` gets the documents as they were written,
+        before the swap, and can stop the revision by raising.
         """
         if not parts:
             return
         self.finish()
         present = set(files.names_in(self.spark, self.path))
+        number = self._revision_count() + 1
 
         def write(path: str) -> None:
-            self._writer(documents.select(*self.schema.names)).json(f"{path}/new")
+            target = f"{path}/new/merged-{number}" if as_batch else f"{path}/new"
+            self._writer(documents.select(*self.schema.names)).json(target)
+            if check:
+                check(json_lines.read_documents(self.spark, target, self.schema))
             if present.difference(parts) & set(files.names_in(self.spark, f"{path}/new", "[!_.]*")):
                 raise ValueError(f"some documents belong to other parts of {self.path}")
             for part in present.intersection(parts):
                 files.make_folder(self.spark, f"{path}/replaces/{part}")
             files.make_folder(self.spark, f"{path}/old")
 
-        number = len(self._revisions()) + 1
-        files.write_once(self.spark, f"{self.path}/_revisions/{number:06d}", write)
+        files.write_once(self.spark, self._revision(number), write)
         self.finish()
 
     def finish(self) -> None:
@@ -123,6 +160,8 @@ class CollectionFolder:
         if not (revision := self._open_revision()):
             return
         for part in files.names_in(self.spark, f"{revision}/replaces"):
+            if _BATCH_NAME.fullmatch(part):
+                files.make_folder(self.spark, f"{self.path}/_absorbed/{part}")
             if not files.exists(self.spark, f"{revision}/old/{part}"):
                 files.rename(self.spark, f"{self.path}/{part}", f"{revision}/old/{part}")
         for part in files.names_in(self.spark, f"{revision}/new", "[!_.]*"):
@@ -132,12 +171,23 @@ class CollectionFolder:
     def superseded(self) -> list[str]:
         """The folders that hold replaced parts. Nothing reads them."""
         self.finish()
-        return [f"{revision}/old" for revision in self._revisions()]
+        return [f"{self._revision(n + 1)}/old" for n in range(self._revision_count())]
+
+    def _revision(self, number: int) -> str:
+        return f"{self.path}/_revisions/{number:06d}"
+
+    def _revision_count(self) -> int:
+        """Revisions are numbered without gaps, so bisection finds the last one without a listing."""
+
+        def has_at_most(count: int) -> bool:
+            return not files.exists(self.spark, self._revision(count + 1))
 
-    def _revisions(self) -> list[str]:
-        folder = f"{self.path}/_revisions"
-        return [f"{folder}/{name}" for name in files.names_in(self.spark, folder, "[0-9]*")]
+        bound = 0
+        while not has_at_most(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, key=has_at_most)
 
     def _open_revision(self) -> str | None:
-        latest = self._revisions()[-1:]
-        return next((path for path in latest if not files.exists(self.spark, f"{path}/done")), None)
+        count = self._revision_count()
+        is_open = count and not files.exists(self.spark, f"{self._revision(count)}/done")
+        return self._revision(count) if is_open else None

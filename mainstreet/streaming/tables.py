@@ -2,7 +2,7 @@
 
 Each takes its input stream and the store to write to, and returns a writer for ``runner.start``.
 The outcome does not depend on batch boundaries, arrival order or restarts. Small batches are
-compacted as they pile up, so a table has a bounded number of folders however long a stream runs.
+compacted as they pile up, so each output has a bounded number of folders however long they run.
 """
 
 from pyspark.sql import DataFrame
@@ -11,13 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from mainstreet.frames import cached
 from mainstreet.jobs import compaction, load, publish
-from mainstreet.jobs.key_index import KeyIndex
+from mainstreet.jobs.key_index import KeyIndex, unknown_parents
 from mainstreet.operators import feeds
-from mainstreet.operators.constraints import missing_parents
 from mainstreet.operators.skew import skew_join
-from mainstreet.schema import BIGINT, TABLES, TEXT, TIME, extended
+from mainstreet.schema import BIGINT, TABLES, TEXT, TIME, ForeignKey, extended
 from mainstreet.sources import files
-from mainstreet.sources.json_lines import write_documents
 from mainstreet.sources.store import Store, Table
 from mainstreet.streaming.keyed import KeyedTable
 from mainstreet.streaming.runner import for_each_batch
@@ -83,21 +81,23 @@ def refused_tips(store: Store) -> Table:
 
 def publish_checked_tips(tips: DataFrame, store: Store) -> DataStreamWriter:
     """Publish the tips of known businesses and users as null-free documents; refuse the others."""
-    folder = f"{collections_folder(store)}/{publish.TIP.name}"
-    files.make_folder(store.spark, folder)
+    collection = publish.TIP.folder(store.spark, collections_folder(store))
+    files.make_folder(store.spark, collection.path)
     status = "IF(no_business, 'unknown_business', IF(no_user, 'unknown_user', NULL)) AS status"
-    parents = {"no_business": ("business_id", "business"), "no_user": ("user_id", "user_table")}
+    keys = {
+        "no_business": ForeignKey("tip", "business_id", "business", "business_id"),
+        "no_user": ForeignKey("tip", "user_id", "user_table", "user_id"),
+    }
 
     def write(arrived: DataFrame, batch: str, _number: int) -> None:
         flagged = arrived
-        for flag, (column, parent) in parents.items():
-            missing = missing_parents(arrived, column, store.read(parent), column)
-            marked = missing.withColumn(flag, F.lit(True))
-            flagged = skew_join(flagged, marked, [column], "left", like=arrived)
+        for flag, key in keys.items():
+            marked = unknown_parents(arrived, key, store).withColumn(flag, F.lit(True))
+            flagged = skew_join(flagged, marked, [key.column], "left", like=arrived)
         with cached(flagged.selectExpr(*arrived.columns, status)) as checked:
-            valid = checked.where("status IS NULL").drop("status")
-            write_documents(valid, f"{folder}/{batch}", explicit_nulls=False)
+            collection.append(checked.where("status IS NULL"), batch)
             refused_tips(store).append(checked.where("status IS NOT NULL"), batch)
+        compaction.limit_collection_batches(collection)
         compaction.limit_batches(refused_tips(store))
 
     return for_each_batch(tips, store, "checked_tips", write)

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from mainstreet.jobs import compaction
-from mainstreet.jobs.key_index import KeyIndex
+from mainstreet.jobs.key_index import KeyIndex, unknown_parents
 from mainstreet.operators import bloom
+from mainstreet.schema import ForeignKey
 from mainstreet.sources import layout
 from mainstreet.sources.scratch import materialize
 from tests.support import at, bag, frame, metric_totals, row, session_settings
@@ -113,3 +114,24 @@ def test_a_sparse_join_shuffles_little_more_than_its_matches(spark, how):
         joined = bloom.sparse_join(rows, lookup, ["key"], how)
         assert metric_totals(joined)["shuffled"] < 1_000
     assert bag(joined) == bag(rows.join(lookup, "key", how))
+
+
+def test_a_foreign_key_is_checked_through_the_index_of_a_changing_parent(spark, store):
+    key, users = ForeignKey("user_friend", "friend", "user_table", "user_id"), "user_table"
+    friends = frame(spark, "user_friend", [("u", name) for name in ("a", "b", "b", "c", None)])
+
+    def user(name):
+        return frame(spark, users, [row(users, user_id=name)])
+
+    def unknown():
+        return sorted(found.friend for found in unknown_parents(friends, key, store).collect())
+
+    store.table(users).append(user("a"), "first")
+    assert unknown() == ["b", "c"]
+    # Damaged on purpose: the index has this batch already, so nothing may read it again.
+    for path in Path(store.table(users).current()[0].path).glob("part-*"):
+        path.write_bytes(b"unreadable")
+    store.table(users).append(user("b"), "second")
+    assert unknown() == ["c"]
+    store.table(users).replace(user("c"), "third")
+    assert unknown() == ["a", "b"]

@@ -7,9 +7,11 @@ ordered aggregation. Each distinct word of a partition is encoded once, and noth
 
 import base64
 import os
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -18,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,7 @@ TEXT_BYTES_AT_ONCE = 2 << 20
 WINDOW_BYTES = 256
 ROWS_PER_QUERY = 1 << 18
 _ID_BYTES = 4
+_WORDS = regex.compile(SPLIT_PATTERN)
 
 # A row is a token that covers the bytes from start to stop of its word. The row on the right of a
 # contracted pair takes over the merged token, as it already knows the token that follows.
@@ -99,6 +103,24 @@ class Vocabulary:
         return np.array(found, np.int32).reshape(-1, 3)
 
 
+@cache
+def _newer_characters() -> dict[str, str]:
+    """A symbol to stand in for each letter or digit that tiktoken's Unicode tables lack."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known, pattern = {bytes([byte]): byte for byte in range(256)}, r"[\p{L}\p{N}]"
+    probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=known, special_tokens={})
+    ours = "".join(regex.findall(f"{pattern}+", everything))
+    return dict.fromkeys(set(ours).difference(probe.decode(probe.encode_ordinary(ours))), "#")
+
+
+def _split(text: str) -> list[str]:
+    """The words of ``text`` as tiktoken finds them, also if ``regex`` knows a later Unicode."""
+    if text.isascii() or (newer := _newer_characters()).keys().isdisjoint(text):
+        return _WORDS.findall(text)
+    masked = "".join(map(newer.get, text, text))
+    return [text[word.start() : word.end()] for word in _WORDS.finditer(masked)]
+
+
 def _word_breaks(data: bytes) -> np.ndarray:
     """For each place in ``data``, whether a space follows visible ASCII. No word spans that."""
     values, is_break = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
@@ -125,7 +147,6 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int], merges: np.ndarray):
         self._ranks = ranks
-        self._split = regex.compile(SPLIT_PATTERN).findall
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         # An id that is no token has length 0, and the last entry stands for all larger ones.
         self._lengths = np.zeros(max(ranks.values()) + 2, np.int64)
@@ -219,7 +240,7 @@ class Codec:
         data, offsets = b"".join(parts), offsets_of(parts)
         # Runs that meet at a word break are split in one go.
         stretches = pairwise(offsets[~_word_breaks(data)[offsets]].tolist())
-        found = chain.from_iterable(self._split(data[low:high].decode()) for low, high in stretches)
+        found = chain.from_iterable(_split(data[low:high].decode()) for low, high in stretches)
         words = list(map(str.encode, found))
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()

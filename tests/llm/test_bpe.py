@@ -47,6 +47,11 @@ def test_any_texts(both, texts):
     assert_round_trip(*both, texts)
 
 
+def test_the_newest_letters_and_digits_split_as_in_tiktoken(both):
+    characters = "\u088f\U00011de0\U000323b0\U00010d4a\U0002ebf0"
+    assert_round_trip(*both, [f"{new}'s é{new}'t 1{new}'d {new}!" for new in characters])
+
+
 def test_long_words_and_special_tokens(both):
     letters = "".join(random.Random(0).choices("abcdefgh", k=5_000))
     runs = [" " + "a" * 20_001, "-" * 3_000 + "=" * 777, " " * 999 + "x", "漢字" * 500, "1" * 257]

@@ -19,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 from mainstreet.frames import spread
 from mainstreet.llm.batches import as_lists, pieces
@@ -27,7 +28,7 @@ from mainstreet.llm.corpus import attach, even_join, row_key, stored, text_bytes
 # The language of a text that random bytes explain better than any known language does.
 UNDETERMINED = "und"
 BUCKET_BITS = 16
-# Bounds the model, which is broadcast, at 64 MB.
+# Bounds the broadcast of a model at 64 MB, and that of its two halves at 128 MB.
 MAX_LANGUAGES = 255
 # The share of any language's trigrams that is taken to be noise.
 NOISE = 0.01
@@ -94,17 +95,34 @@ def trigrams(text: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TextModel:
-    """The log probability of each trigram bucket (columns) in each language (rows)."""
+    """The log probability of each trigram bucket (columns) in each language (rows).
+
+    The training texts fall into two halves. ``without_half`` has, for each, such a table from the
+    other half alone.
+    """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
+    without_half: np.ndarray
+
+
+def _half(text: bytes) -> int:
+    """0 or 1, by content, so that a text's copies are in its own half."""
+    return xxh3_64_intdigest(text) % 2
+
+
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    """Smoothed log probabilities along the last axis; even ones where nothing was counted."""
+    counts = np.where(counts.any(axis=-1, keepdims=True), counts, 1)
+    shares = (1 - NOISE) * counts / counts.sum(axis=-1, keepdims=True) + NOISE / counts.shape[-1]
+    return np.log(shares).astype(np.float32)
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = defaultdict(lambda: np.zeros(1 << BUCKET_BITS, np.int64))
     for piece in pieces(batches, "bytes"):
         for number, text in zip(piece["language"].to_pylist(), piece["bytes"].to_pylist()):
-            np.add.at(counts[number], trigrams(text), 1)
+            np.add.at(counts[2 * number + _half(text)], trigrams(text), 1)
     for number, by_bucket in counts.items():
         used = np.flatnonzero(by_bucket)
         yield pa.record_batch({"cell": used + (number << BUCKET_BITS), "grams": by_bucket[used]})
@@ -122,11 +140,10 @@ def fit_text_model(labelled: DataFrame, label: str = "lang") -> TextModel:
     texts = spread(known.select(number.alias("language"), text_bytes().alias("bytes")))
     by_task = texts.mapInArrow(_count, "cell long, grams long")
     summed = by_task.groupBy("cell").agg(F.sum("grams").alias("grams")).toArrow()
-    counts = np.zeros((len(languages), 1 << BUCKET_BITS))
+    counts = np.zeros((len(languages), 2, 1 << BUCKET_BITS))
     counts.flat[summed["cell"].to_numpy()] = summed["grams"].to_numpy()
-    counts[~counts.any(axis=1)] = 1
-    shares = (1 - NOISE) * counts / counts.sum(axis=1, keepdims=True) + NOISE / counts.shape[1]
-    return TextModel(tuple(languages), np.log(shares).astype(np.float32))
+    other_half = np.stack([counts[:, 1], counts[:, 0]])
+    return TextModel(tuple(languages), _log_shares(counts.sum(axis=1)), _log_shares(other_half))
 
 
 def _likelihoods(log_probabilities: np.ndarray, buckets: np.ndarray) -> np.ndarray:
@@ -137,10 +154,14 @@ def _likelihoods(log_probabilities: np.ndarray, buckets: np.ndarray) -> np.ndarr
     return relative / relative.sum()
 
 
-def _read(batches: Iterable[pa.RecordBatch], *, model: Broadcast) -> Iterator[pa.RecordBatch]:
+def _read(
+    batches: Iterable[pa.RecordBatch], *, model: Broadcast, held_out: bool
+) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, "bytes"):
-        found = [trigrams(text) for text in piece["bytes"].to_pylist()]
-        votes = as_lists([_likelihoods(model.value, buckets) for buckets in found], float)
+        texts = piece["bytes"].to_pylist()
+        found = list(map(trigrams, texts))
+        tables = (model.value[_half(text)] if held_out else model.value for text in texts)
+        votes = as_lists(list(map(_likelihoods, tables, found)), float)
         has_letters = pa.array([len(buckets) > 0 for buckets in found])
         batch = piece.drop_columns("bytes").append_column("has_letters", has_letters)
         yield batch.append_column("vote", votes)
@@ -207,6 +228,7 @@ def identify(
     accepted: Sequence[str] | None = None,
     min_confidence: float = 0.8,
     strength: float = 10.0,
+    held_out: bool = False,
 ) -> DataFrame:
     """Add ``language``, its posterior ``confidence``, ``text_language`` and ``kept``.
 
@@ -214,6 +236,9 @@ def identify(
     for where a text comes from. Null or blank evidence says nothing. Each level of the prior takes
     the level above as ``strength`` documents, and no document votes in its own host's prior.
 
+    Set ``held_out`` if the model was fitted on these documents. Each text is then read by the half
+    of the model that saw neither it nor its copies, so a wrong label cannot confirm itself.
+
     A row is kept if its language is ``accepted`` (by default any known one) with at least
     ``min_confidence``. A text without letters gets the language that the other evidence favours,
     has no ``text_language`` and is not kept. Ties go to the first language in code point order.
@@ -231,7 +256,8 @@ def identify(
         text_bytes().alias("bytes"),
     )
     added = StructType.fromDDL("has_letters boolean, vote array<double>")
-    read = partial(_read, model=docs.sparkSession.sparkContext.broadcast(model.log_probabilities))
+    tables = model.without_half if held_out else model.log_probabilities
+    read = partial(_read, model=docs.sparkSession.sparkContext.broadcast(tables), held_out=held_out)
     evidence = spread(texts).mapInArrow(read, StructType([*texts.drop("bytes").schema, *added]))
     evidence = stored(evidence, "language-evidence")
     voters = evidence.where("has_letters")

@@ -137,13 +137,14 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and of every web page; a row has the id of one or the other.
 
     A page declares its language in its markup and has an address. A document declares ``lang``,
-    and its source stands in for a host. The text model is learnt from the documents.
+    and its source stands in for a host. The text model is learnt from the documents, and each of
+    them is read by a half of it that has not seen its text.
     """
     docs = read_table(spark, data_dir, "documents")
     model = language.fit_text_model(docs)
     pages = language.page_evidence(read_table(spark, data_dir, "pages"))
     verdict = ["language", "confidence", "text_language", "kept"]
-    of_docs = language.identify(docs, model, declared="lang", host="source")
+    of_docs = language.identify(docs, model, declared="lang", host="source", held_out=True)
     of_pages = language.identify(pages, model, declared="declared", host="host")
     return of_docs.selectExpr("doc_id", "bigint(NULL) AS page_id", *verdict).union(
         of_pages.selectExpr("NULL", "doc_id", *verdict)

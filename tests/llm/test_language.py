@@ -58,6 +58,24 @@ def test_held_out_accuracy_from_text_alone(spark, sample_dir):
     assert min(shares) > 0.98
 
 
+def test_a_wrong_label_does_not_confirm_itself_when_held_out(spark):
+    # Made up for the test: copies of a Russian text that are labelled as English.
+    foreign = "Совсем другой язык, которого модель не знает"
+    texts = [*(prose(n, 60, "en") for n in range(40)), *[foreign] * 10]
+    docs = documents(spark, rows_of(texts, "en"))
+    own = fit_text_model(docs)
+    assert identify(docs, own, "lang").where("NOT kept").isEmpty()
+    rejected = identify(docs, own, "lang", held_out=True).where("NOT kept")
+    assert rejected.select("text", "language").collect() == [(foreign, "und")] * 10
+
+
+def test_a_long_page_is_read_to_its_end_and_no_pages_give_no_rows(spark):
+    schema, html = "page_id long, url string, html string", "<p>word</p><!-- c -->" * 100_000
+    (page,) = page_evidence(frame(spark, schema, [(1, None, f"{html}end")])).collect()
+    assert page.text.split() == ["word"] * 100_000 + ["end"]
+    assert page_evidence(frame(spark, schema, [])).isEmpty()
+
+
 def test_pages_give_their_content_declaration_and_host(spark):
     html = """<HTML class=a LANG='de-AT'><script>x="</p>"</script><nav>menu</nav><p>Text&amp;<!--"""
     rows = [(1, "https://me@WWW.Site.at.:80/x?y=//z", html), (2, "none", "<p"), (3, None, None)]

@@ -12,6 +12,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,15 +33,27 @@ from mainstreet.sources.store import Table
 DEFAULT_MODEL = "piece_bpe_32k.model"
 CACHE_ENTRIES = columns(tokenizer=TEXT, content=BinaryType(), n_tokens=BIGINT)
 TEXT_BYTES_AT_ONCE = 1 << 18
+# sentencepiece takes tens of bytes for each character of a text, so a longer one goes in chunks.
+CHUNK_CHARS = 1 << 13
 
 # Differences between texts that some tokenizers erase: runs of spaces, and the mark for a space.
 _REWRITES = ((" {2,}", " "), ("▁", " "))
 # A rewrite is used only if the tokenizer's own normaliser cannot tell it was applied to these.
 _PROBES = ("  a  b   c \t  d\n  e  ", "▁a▁▁b ▁ c▁", "  ", "▁")
+_GAP = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
+
+
+def _cut_at_gaps(text: str) -> Iterator[str]:
+    """The text without the first lone space after each ``CHUNK_CHARS``, in the parts between."""
+    start = 0
+    while gap := _GAP.search(text, start + CHUNK_CHARS):
+        yield text[start : gap.start()]
+        start = gap.end()
+    yield text[start:]
 
 
 class _SentencePieceEncoder:
-    """Runs a ``.model`` file."""
+    """Runs a ``.model`` file. A long text is cut only where that cannot change its tokens."""
 
     def __init__(self, model: bytes):
         self.library = f"sentencepiece {sentencepiece.__version__}"
@@ -49,8 +62,29 @@ class _SentencePieceEncoder:
     def normalize(self, text: str) -> str:
         return self._processor.normalize(text)
 
+    @cached_property
+    def _parts_words(self) -> bool:
+        """Whether no token reaches into the next word, and no rounding of scores carries over."""
+        model, ids = self._processor, list(range(self._processor.vocab_size()))
+        return (
+            not model.is_unknown(model.piece_to_id("▁"))
+            and not any("▁" in piece.lstrip("▁") for piece in model.id_to_piece(ids))
+            and all(score.is_integer() for score in model.get_score(ids))
+        )
+
+    def _chunks(self, text: str) -> list[str]:
+        """Chunks that normalise to whole words of the normalised text, or else the text itself."""
+        chunks = list(_cut_at_gaps(text))
+        if len(chunks) == 1 or not self._parts_words:
+            return [text]
+        normal = list(map(self.normalize, chunks))
+        are_words = all(part.startswith("▁") and not part.endswith("▁") for part in normal[:-1])
+        is_same = normal[-1].startswith("▁") and "".join(normal) == self.normalize(text)
+        return chunks if are_words and is_same else [text]
+
     def count(self, texts: list[str]) -> list[int]:
-        return [len(ids) for ids in self._processor.encode(texts, num_threads=1)]
+        encode = self._processor.encode
+        return [sum(len(encode(chunk)) for chunk in self._chunks(text)) for text in texts]
 
 
 class _TokenizersEncoder:

@@ -1,19 +1,26 @@
 """Token counts against the tokenizers' own libraries, and what the cache saves."""
 
 import os
+import random
 from pathlib import Path
 
 import pytest
 import sentencepiece
 import tokenizers
 
-from mainstreet.llm import queries
+from mainstreet.llm import queries, token_counts
 from mainstreet.llm.token_counts import TokenCache, Tokenizer, count_tokens
 from tests.llm.support import documents, odd_rows, prose, records, rows_of
 from tests.support import bag, files_in, plan_of
 
 MODELS = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
 SPELLINGS = ["a b", "a▁b", "a  b", " a b ", "▁▁", "  ", "A B", "<s>a</s>", "a<|endoftext|>b"]
+# Protocol buffer fields that change a model's normaliser when they are appended to its file.
+NORMALISERS = {
+    "as given": b"",
+    "no leading space": b"\x1a\x02\x18\x00",
+    "single spaces": b"\x1a\x02\x20\x01",
+}
 
 
 def model_path(name=MODELS[0]):
@@ -94,6 +101,27 @@ def test_texts_are_normalised_only_as_far_as_their_tokenizer_does_it():
         Tokenizer.load(model_path("byte_bpe_50k.tiktoken"))
 
 
+@pytest.mark.parametrize("normaliser", NORMALISERS)
+def test_cutting_long_texts_changes_no_count(monkeypatch, normaliser):
+    chance, encoded = random.Random(0), []
+    parts = [*"   ▁\t\n\xa0\x00é漢🙂.1", "the", "ing", "<s>", "\u0301"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(3_000)]
+    model = Path(model_path()).read_bytes() + NORMALISERS[normaliser]
+    encoder = token_counts._SentencePieceEncoder(model)
+    encode = encoder._processor.encode
+    monkeypatch.setattr(token_counts, "CHUNK_CHARS", 3)
+    assert encoder.count(texts) == [len(encode(text)) for text in texts]
+
+    def recording(text):
+        encoded.append(text)
+        return encode(text)
+
+    long_text = prose("long", 5_000)
+    monkeypatch.setattr(encoder._processor, "encode", recording)
+    assert encoder.count([long_text]) == [len(encode(long_text))]
+    assert (max(map(len, encoded)) < 100) == (normaliser != "no leading space")
+
+
 def test_no_rows_leave_the_cache_alone(no_docs, cache):
     assert count_tokens(no_docs, cache).collect() == []
     assert cache.table.batches() == []

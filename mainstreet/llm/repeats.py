@@ -8,13 +8,15 @@ in shards, equal windows must meet, so a window's shard depends on its content a
    If an anchor occurs only once in the corpus, its windows cannot repeat and go to no shard.
 2. Each other anchor is given a home, if possible that of its neighbours in some text. So copied
    text travels in long passages, and each passage needs only one overlap.
-3. Homes are dealt into shards, and each shard's suffixes are sorted on disk by one task.
+3. A stock phrase in ever new surroundings crowds its home. Such a home's passages go through these
+   steps again with a longer anchor, which takes in the surroundings. The longest is the window.
+4. Homes are dealt into shards, and each shard's suffixes are sorted on disk by one task.
 
 Hashes only route. Every repeat is established by the suffix array, on the bytes themselves.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -35,6 +37,8 @@ WINDOWS_AT_ONCE = 1 << 15
 PASSAGE_WINDOWS = 8192
 # A more frequent anchor is its own home, so that a much copied text is spread over many shards.
 MAX_SHARED_HOME_OCCURRENCES = 64
+# A home of this size is sorted sooner than it is broken up, however small the other tasks are.
+SMALL_HOME_BYTES = 1 << 17
 
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
 _LISTED_PASSAGE = np.dtype([("digest", "V32"), ("start", np.int64), ("length", np.int64)])
@@ -42,18 +46,27 @@ _LISTED_PASSAGE = np.dtype([("digest", "V32"), ("start", np.int64), ("length", n
 
 @dataclass(frozen=True)
 class Sharding:
-    """Shards hold about ``shard_bytes``, and a home beyond ``max_home_bytes`` is broken up."""
+    """Shards hold about ``shard_bytes``. These sizes change the work, never the result.
+
+    A home is broken up if it exceeds ``max_home_bytes``, or twice the share of an average task.
+    """
 
     shard_bytes: int = 4 << 20
-    max_home_bytes: int = 128 << 20
+    max_home_bytes: int = 8 << 20
     memory: Memory = Memory()
 
 
-def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all short substrings, and for each window the place of its smallest."""
-    hashes, size = data.astype(np.uint64), 1
-    while 6 * size <= length:
-        hashes, size = chained(hashes[:-size], hashes[size:]), 2 * size
+def _anchor_sizes(length: int) -> list[int]:
+    """The bytes in an anchor: at most a third of a window at first, then most of it, then all."""
+    short = 1 << (length // 6).bit_length()
+    return sorted({short, length - (length - short) // 4, length})
+
+
+def _anchors(data: np.ndarray, length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all substrings of ``size``, and for each window the place of its smallest."""
+    hashes, hashed = data.astype(np.uint64), 1
+    while step := min(hashed, size - hashed):
+        hashes, hashed = chained(hashes[:-step], hashes[step:]), hashed + step
     bits = np.uint64(32)
     smallest, covered = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64), 1
     while step := min(covered, length - size + 1 - covered):
@@ -61,14 +74,16 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, smallest.astype(np.uint32)
 
 
-def _stretches(batches: Iterable[pa.RecordBatch], *, length: int) -> Iterator[pa.RecordBatch]:
+def _stretches(
+    batches: Iterable[pa.RecordBatch], *, length: int, size: int
+) -> Iterator[pa.RecordBatch]:
     """The runs of windows with one anchor, and how often the anchor occurs in each."""
     for piece in pieces(batches, "bytes"):
         texts = piece["bytes"].to_pylist()
         data, offsets = np.frombuffer(b"".join(texts), np.uint8), offsets_of(texts)
         edges = np.concatenate([offsets, offsets - length + 1])
         for low in range(0, len(data) - length + 1, WINDOWS_AT_ONCE):
-            hashes, chosen = _anchors(data[low : low + WINDOWS_AT_ONCE + length - 1], length)
+            hashes, chosen = _anchors(data[low : low + WINDOWS_AT_ONCE + length - 1], length, size)
             cuts = np.union1d(low + run_starts(chosen), edges.clip(low, low + len(chosen)))
             rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
             within = cuts[:-1] + length <= offsets[rows + 1]
@@ -76,13 +91,14 @@ def _stretches(batches: Iterable[pa.RecordBatch], *, length: int) -> Iterator[pa
             anchors = hashes[chosen[starts - low]].view(np.int64)
             first = run_starts(rows, anchors)
             after, origin = np.append(first, len(rows))[1:], offsets[rows[first]]
+            copies = piece["copies"].to_numpy()[rows[first]]
             yield pa.record_batch(
                 {
                     "key": piece["key"].take(rows[first]),
                     "start": (starts[first] - origin).astype(np.int32),
                     "stop": (stops[after - 1] - origin).astype(np.int32),
                     "anchor": anchors[first],
-                    "occurrences": (after - first).astype(np.int32),
+                    "occurrences": ((after - first) * copies).astype(np.int32),
                 }
             )
 
@@ -128,12 +144,13 @@ def _merged(spans: DataFrame, *alike: str) -> DataFrame:
     return opened.groupBy("key", *alike, "start").agg(F.max("stop").alias("stop"))
 
 
-def _passages(texts: DataFrame, length: int) -> DataFrame:
+def _passages(texts: DataFrame, length: int, anchor_size: int) -> DataFrame:
     """``(key, start, home, bytes, copies)``: the text around every window that might repeat."""
     added = StructType.fromDDL("start int, stop int, anchor long, occurrences int")
     schema = StructType([texts.schema["key"], *added])
     places = LoopState("passage-places")
-    stretches = stored(spread(texts).mapInArrow(partial(_stretches, length=length), schema), places)
+    find = partial(_stretches, length=length, size=anchor_size)
+    stretches = stored(spread(texts).mapInArrow(find, schema), places)
     place = f"shiftright(xxhash64(key), 1) + start DIV {PASSAGE_WINDOWS}"
     homes = (
         stretches.groupBy("anchor")
@@ -149,7 +166,7 @@ def _passages(texts: DataFrame, length: int) -> DataFrame:
     )
     cut_out = "struct(w.cut AS start, w.home, substring(bytes, w.cut + 1, w.size) AS bytes)"
     return texts.join(stored(wanted, places), "key").selectExpr(
-        "key", f"inline(transform(wanted, w -> {cut_out}))", "1L AS copies"
+        "key", f"inline(transform(wanted, w -> {cut_out}))", "copies"
     )
 
 
@@ -158,14 +175,19 @@ def _digest() -> Column:
 
 
 def _repeated_windows(
-    passages: DataFrame, length: int, sharding: Sharding, break_up: bool = True
+    texts: DataFrame, length: int, sharding: Sharding, anchor_sizes: Sequence[int]
 ) -> DataFrame:
-    """``(key, start, stop)``: the runs of positions at which a repeated window starts."""
+    """``(key, start, stop)``: where a repeated window starts in ``(key, bytes, copies)``."""
+    anchor_size, *longer = anchor_sizes
+    passages = stored(_passages(texts, length, anchor_size), "passages")
     distinct = passages.groupBy("home", "bytes").agg(F.sum("copies").alias("copies"))
     distinct = stored(distinct.select("*", _digest()), "distinct-passages")
     load = F.expr("length(bytes) * least(copies, 2)")
-    cores = passages.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(total(distinct, load) / sharding.shard_bytes), cores)
+    spark, whole_load = texts.sparkSession, total(distinct, load)
+    cores = spark.sparkContext.defaultParallelism
+    shards = max(math.ceil(whole_load / sharding.shard_bytes), cores)
+    share = whole_load // max(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    max_load = min(max(2 * share, SMALL_HOME_BYTES), sharding.max_home_bytes)
 
     def sorted_shards(rows: DataFrame) -> DataFrame:
         sort = partial(_sort_shard, length=length, memory=sharding.memory)
@@ -173,20 +195,14 @@ def _repeated_windows(
         return dealt.mapInArrow(sort, "passage binary, first int, after int")
 
     loads = distinct.groupBy("home").agg(F.sum(load).alias("load"))
-    crowded = loads.where(f"load > {sharding.max_home_bytes}").select("home")
-    if not break_up or (crowded := stored(crowded, "crowded-homes")).isEmpty():
+    crowded = loads.where(f"load > {max_load}").select("home")
+    if not longer or (crowded := stored(crowded, "crowded-homes")).isEmpty():
         found = sorted_shards(distinct)
     else:
-        # A stock phrase in ever new surroundings. Equal windows collapse, so none can be crowded.
-        window = f"substring(bytes, start + 1, {length})"
-        windows = (
-            even_join(distinct, crowded, ["home"], "left_semi")
-            .selectExpr("*", f"explode(sequence(0, length(bytes) - {length})) AS start")
-            .selectExpr("passage AS key", "start", f"{window} AS bytes", "copies")
-            .withColumn("home", F.xxhash64("bytes"))
-        )
-        one_by_one = _merged(_repeated_windows(windows, length, sharding, break_up=False))
-        found = sorted_shards(even_join(distinct, crowded, ["home"], "left_anti")).union(one_by_one)
+        crowd = even_join(distinct, crowded, ["home"], "left_semi")
+        crowd = crowd.selectExpr("passage AS key", "bytes", "least(copies, 2) AS copies")
+        rehomed = _merged(_repeated_windows(stored(crowd, "crowd"), length, sharding, longer))
+        found = sorted_shards(even_join(distinct, crowded, ["home"], "left_anti")).union(rehomed)
     copies = passages.select("key", "start", _digest())
     return even_join(copies, stored(found, "repeated-windows"), ["passage"]).selectExpr(
         "key", "start + first AS start", "start + after AS stop"
@@ -206,7 +222,8 @@ def remove_repeats(
     if length < 1:
         raise ValueError("a repeat is at least one byte long")
     texts = docs.select(row_key().alias("key"), text_bytes().alias("bytes"))
-    windows = _repeated_windows(stored(_passages(texts, length), "passages"), length, sharding)
+    texts = texts.withColumn("copies", F.lit(1))
+    windows = _repeated_windows(texts, length, sharding, _anchor_sizes(length))
     spans = _merged(windows.withColumn("stop", F.col("stop") + length - 1))
     removed = spans.groupBy("key").agg(
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed")

@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from mainstreet.llm import corpus
 from mainstreet.llm.queries import repeated_passages
 from mainstreet.llm.repeats import Sharding, remove_repeats
 from mainstreet.llm.spill import KEY, POSITION, DiskQueue, Memory
@@ -90,6 +91,22 @@ def test_a_crowded_home_is_broken_up(spark, hot_key_paths):
     assert_equals_brute_force(documents(spark, rows_of(texts)), 40, sharding)
 
 
+def test_a_longer_anchor_spreads_a_stock_phrase_without_a_row_per_window(spark, monkeypatch):
+    chance, stock, tables = random.Random(0), prose("stock", 100)[:120], []
+    texts = [f"{chance.randbytes(75).hex()}{stock}{chance.randbytes(75).hex()}" for _ in range(400)]
+
+    def stored(rows, place):
+        tables.append((place, corpus.stored(rows, place)))
+        return tables[-1][1]
+
+    monkeypatch.setattr("mainstreet.llm.repeats.stored", stored)
+    docs = documents(spark, rows_of([*texts, texts[0], texts[1][100:330]]))
+    assert_equals_brute_force(docs, 200, Sharding(shard_bytes=10_000, max_home_bytes=20_000))
+    first, second = (rows for place, rows in tables if place == "distinct-passages")
+    assert max(bag(first.select("home")).values()) > 100
+    assert second.count() < 50
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert_equals_brute_force(odd_docs, 200)
     assert remove_repeats(no_docs).isEmpty()

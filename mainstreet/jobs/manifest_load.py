@@ -80,7 +80,7 @@ def _complete_open_claim(store: Store, iso_times: bool) -> list[str]:
 
 
 def _copies(offered: DataFrame, loaded: DataFrame) -> set[str]:
-    """The names of the new files with the feed and content of a loaded one or of an earlier name."""
+    """The new files with the feed and content of a loaded one, or of one with an earlier name."""
     content = ["feed", "checksum"]
     filled = offered.where(F.col("checksum") != feed_files.EMPTY_CHECKSUM)
     firsts = filled.groupBy(*content).agg(F.min("file_name").alias("file_name"))
@@ -103,8 +103,8 @@ def load_stated(
     stores nothing and blocks no other. ``rows_added`` and ``lines_quarantined`` count what this run
     stored. Raises ``DeliveryError``, and stores nothing, if a stated file is absent.
 
-    With ``skip_copies``, a new file is a ``copy`` and stores nothing if its feed has loaded the same
-    lines from any file of any delivery. Of equal new files the first by name is loaded, and an
+    With ``skip_copies``, a new file is a ``copy`` and stores nothing if its feed has loaded the
+    same lines from any file of any delivery. Of equal new files the first by name is loaded, and an
     empty file is no copy.
     """
     spark, claims, record = store.spark, _claimed_files(store), loaded_files(store)

@@ -177,7 +177,7 @@ class CollectionFolder:
         return f"{self.path}/_revisions/{number:06d}"
 
     def _revision_count(self) -> int:
-        """Revisions are numbered without gaps, so bisection finds the last one without a listing."""
+        """Revisions are numbered without gaps, so bisection finds the last without a listing."""
 
         def has_at_most(count: int) -> bool:
             return not files.exists(self.spark, self._revision(count + 1))

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.frames import estimated_bytes
+from mainstreet.frames import task_count, unpacked_bytes
 from mainstreet.sources.files import write_once
 from mainstreet.sources.scratch import materialize
 
@@ -35,9 +35,10 @@ def write_clustered(
 ) -> DataFrame:
     """Write ``rows`` in the order of the columns ``by``, unless ``path`` exists; read them back.
 
-    Choosing the ranges reads ``rows`` once more, so they should be cheap to reread.
+    One task sorts each file, so files are sized by what their rows take up in memory. Measuring
+    that and choosing the ranges read ``rows`` twice more, so they should be cheap to reread.
     """
-    file_count = max(min_files, estimated_bytes(rows) // TARGET_FILE_BYTES)
+    file_count = max(min_files, task_count(rows.sparkSession, unpacked_bytes(rows)))
     # The tie-breaker lets one very common value, or one row's many copies, span several files.
     tied = rows.withColumn("_tie", F.xxhash64(F.spark_partition_id(), "*"))
     return _write_sorted(tied.repartitionByRange(file_count, *by, "_tie").drop("_tie"), path, by)

@@ -6,8 +6,9 @@ their own history. A user's score for a business is that probability, averaged o
 that they have reviewed.
 
 The best scores are found exactly from the heads of the popularity ranking and of the neighbour
-lists, which are read only as deep as they can still change a user's result. So the work grows with
-the reviews and not with users times businesses.
+lists, which are read only as deep as they can still change a user's result. Only the few candidates
+in reach of a user's best are looked up further down. So the work grows with the reviews and not
+with users times businesses.
 """
 
 from dataclasses import dataclass
@@ -15,12 +16,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainstreet.frames import union_all
+from mainstreet.frames import task_count, union_all
 from mainstreet.operators.ranking import numbered_copies, top_per_group, with_running_total
 from mainstreet.operators.skew import grid_join, rows_per_task, skew_join
 from mainstreet.sources.scratch import materialize
 
-FIRST_DEPTH = 256
+FIRST_DEPTH = 16
+# Spark cuts each user's candidates before a shuffle only for a limit of up to 1,000.
+MAX_RUNNERS_UP = 512
+# What a task spends on one offer of a business to a user, to sum and to rank it.
+OFFER_BYTES = 200
+# An upper bound is raised by this factor, so that rounding cannot take a score beyond it.
+ROUNDING_MARGIN = 1 + 1e-9
 
 
 def _exact_sum(name: str) -> Column:
@@ -44,12 +51,139 @@ def _close_pairs(history: DataFrame, reach: int) -> DataFrame:
         .withColumn("following", F.array_compact(F.array(*following)))
         .where(f"stretch = {own}")
         .selectExpr("business_id AS one", "explode(following) AS other")
-        .selectExpr("stack(2, one, other, other, one) AS (business_id, neighbour)")
-        .groupBy("business_id", "neighbour")
+        .groupBy(F.expr("least(one, other) AS low"), F.expr("greatest(one, other) AS high"))
         .count()
+        .selectExpr("stack(2, low, high, high, low) AS (business_id, neighbour)", "count")
     )
 
 
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with an integer ``name`` that rises in their order. It is stored, so it stays."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()), f"{name}-numbers")
+
+
+def _top(candidates: DataFrame, count: int, *within: str) -> DataFrame:
+    scored = candidates.withColumn("score", F.expr("base + double(pull) / reviewed"))
+    return top_per_group(scored, ["member", *within], [F.desc("score"), F.asc("business")], count)
+
+
+def _could_reach_bar(score: str) -> str:
+    return f"({score} + double(slack) / reviewed) * {ROUNDING_MARGIN}D >= bar"
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The search for each user's ``count`` best businesses, on integers in place of ids.
+
+    A user's number is ``member``. ``ranking`` has ``(rank, business, popularity)``. ``lists`` has
+    the neighbours of each ``source`` with their ``pull``, ``place`` and ``popularity``. A
+    candidate's ``base`` is the part of its score that popularity gives. A user's ``slack`` is the
+    most pull that the unread rest of their lists can add to any business; null if none is left.
+    """
+
+    ranking: DataFrame
+    lists: DataFrame
+    count: int
+
+    def _with_reach(self, users: DataFrame, unread: DataFrame, depth: int) -> DataFrame:
+        """``users`` with their ``slack``, and with how much is read for them at this depth."""
+        slack = unread.groupBy("member").agg(F.sum("pull").alias("slack"))
+        # This far down the ranking lie at least ``count`` businesses new to the user.
+        last_rank = f"reviewed + {self.count} + IF(slack IS NULL, 0, {depth})"
+        reaching = (
+            users.join(slack, "member", "left")
+            .selectExpr("*", f"{last_rank} AS last_rank")
+            .selectExpr("*", f"last_rank + reviewed * {depth + 1} AS most_offers")
+            .selectExpr("*", f"ceil(most_offers / {rows_per_task(users.sparkSession)}) AS shards")
+        )
+        return materialize(reaching, "users")
+
+    def _candidates(self, history: DataFrame, users: DataFrame, depth: int) -> DataFrame:
+        """The new businesses at the heads of the lists, with the ``pull`` that these show.
+
+        They are partitioned by user, or by ``shard`` for a user with too many for one task.
+        """
+        popular = skew_join(numbered_copies(users, "last_rank", "rank"), self.ranking, ["rank"])
+        visits = skew_join(history, users, ["member"])
+        nearby = skew_join(visits, self.lists.where(f"place <= {depth}"), ["source"], like=history)
+        own, base = ("member", "reviewed", "slack", "shards"), "elsewhere * popularity AS base"
+        offers = [
+            popular.selectExpr(*own, "business", base, "NULL AS pull"),
+            nearby.selectExpr(*own, "business", base, "pull"),
+            visits.selectExpr(*own, "source AS business", "NULL AS base", "NULL AS pull"),
+        ]
+        spark, most = users.sparkSession, users.agg(F.sum("most_offers")).first()[0] or 0
+        tasks = max(task_count(spark, OFFER_BYTES * most), spark.sparkContext.defaultParallelism)
+        return (
+            union_all(offers)
+            .withColumn("shard", F.expr("pmod(xxhash64(business), shards)"))
+            .repartition(tasks, "member", "shard")
+            .groupBy(*own, "shard", "business")
+            .agg(
+                F.expr("IF(count(base) = count(*), max(base), NULL) AS base"),
+                F.expr("zeroifnull(sum(pull)) AS pull"),
+            )
+            .where("base IS NOT NULL")
+        )
+
+    def _shortlist(self, candidates: DataFrame, length: int) -> DataFrame:
+        """Of each user's first ``length`` candidates, those that may yet be among the best."""
+
+        def in_reach(rows: DataFrame, *within: str) -> DataFrame:
+            last = F.expr(f"max(IF(position = {self.count}, score, NULL))")
+            bar = last.over(Window.partitionBy("member", *within))
+            leading = _top(rows, length, *within).withColumn("bar", bar)
+            return leading.where(f"position <= {self.count} OR {_could_reach_bar('score')}")
+
+        by_shard = materialize(in_reach(candidates, "shard").drop("bar"), "shortlist")
+        split = by_shard.where("shards > 1")
+        if split.isEmpty():
+            return by_shard
+        return by_shard.where("shards = 1").unionByName(in_reach(split).drop("bar"))
+
+    def _completed(self, shortlist: DataFrame, unread: DataFrame, depth: int) -> DataFrame:
+        """Add to each candidate the pulls that lie further down the user's ``unread`` lists."""
+        sought = shortlist.select("member", "business")
+        lookups = materialize(grid_join(sought, unread.drop("pull"), ["member"]), "lookups")
+        found = skew_join(lookups, self.lists.where(f"place > {depth}"), ["source", "business"])
+        both = shortlist.unionByName(found["member", "business", "pull"], allowMissingColumns=True)
+        unchanged = (F.max(name).alias(name) for name in ("base", "reviewed"))
+        return both.groupBy("member", "business").agg(F.sum("pull").alias("pull"), *unchanged)
+
+    def _unsure(self, users: DataFrame, best: DataFrame, last_listed: DataFrame) -> DataFrame:
+        """The users for whom a business off the shortlist could match the last of the ``best``."""
+        next_popular = self.ranking.selectExpr("rank - 1 AS last_rank", "popularity")
+        bars = best.where(f"position = {self.count}").select("member", F.col("score").alias("bar"))
+        return (
+            skew_join(users.where("slack IS NOT NULL"), next_popular, ["last_rank"], "left")
+            .join(bars, "member")
+            .join(last_listed.select("member", "score"), "member", "left")
+            .where(_could_reach_bar("greatest(elsewhere * popularity, score)"))
+            .select("member", "reviewed", "elsewhere")
+        )
+
+    def best(self, history: DataFrame, users: DataFrame, depth: int) -> DataFrame:
+        """``(member, position, business, score)``, reading deeper only for the unsure users."""
+        names, settled = ("member", "position", "business", "score"), []
+        while True:
+            next_pulls = self.lists.where(f"place = {depth + 1}").select("source", "pull")
+            unread = materialize(skew_join(history, next_pulls, ["source"]), "unread-lists")
+            users = self._with_reach(users, unread, depth)
+            length = self.count + min(depth, MAX_RUNNERS_UP)
+            shortlist = self._shortlist(self._candidates(history, users, depth), length)
+            settled.append(shortlist.where("slack IS NULL").select(*names))
+            if unread.isEmpty():
+                return union_all(settled)
+            completed = self._completed(shortlist.where("slack IS NOT NULL"), unread, depth)
+            best = materialize(_top(completed, self.count).select(*names), "best")
+            unsure = self._unsure(users, best, shortlist.where(f"position = {length}"))
+            users, depth = materialize(unsure, "users"), 4 * depth
+            settled.append(best.join(users, "member", "left_anti"))
+            if users.isEmpty():
+                return union_all(settled)
+            history = materialize(skew_join(history, users, ["member"], "left_semi"), "history")
+
+
 @dataclass(frozen=True)
 class Recommender:
     """Three tables of any size.
@@ -101,76 +235,35 @@ class Recommender:
         businesses = materialize(businesses, "businesses")
         return cls(history.drop("first_time"), businesses, materialize(placed, "neighbours"))
 
-    def _candidates(self, history: DataFrame, users: DataFrame, depth: int) -> DataFrame:
-        """The new businesses at the heads of the lists, with the ``pull`` that these show."""
-        ranks = numbered_copies(users.select("user_id", "last_rank"), "last_rank", "rank")
-        popular = skew_join(ranks, self.businesses.select("rank", "business_id"), ["rank"])
-        nearby = skew_join(history, self.neighbours.where(f"place <= {depth}"), ["business_id"])
-        offers = [
-            popular.selectExpr("user_id", "business_id", "0D AS pull", "false AS known"),
-            nearby.selectExpr("user_id", "neighbour AS business_id", "pull", "false AS known"),
-            history.selectExpr("user_id", "business_id", "0D AS pull", "true AS known"),
-        ]
-        found = union_all(offers).groupBy("user_id", "business_id")
-        found = found.agg(_exact_sum("pull"), F.bool_or("known").alias("known"))
-        return materialize(found.where("NOT known").drop("known"), "candidates")
-
-    def _completed(self, candidates: DataFrame, unread: DataFrame, depth: int) -> DataFrame:
-        """Add to each candidate the pulls that lie further down the user's ``unread`` lists."""
-        sought = candidates.selectExpr("user_id", "business_id AS neighbour")
-        lookups = materialize(grid_join(sought, unread.drop("pull"), ["user_id"]), "lookups")
-        deeper = self.neighbours.where(f"place > {depth}")
-        found = skew_join(lookups, deeper, ["business_id", "neighbour"])
-        both = candidates.union(found.select("user_id", "neighbour", "pull"))
-        summed = both.groupBy("user_id", "business_id").agg(_exact_sum("pull"))
-        return materialize(summed, "candidates")
-
-    def _best(self, candidates: DataFrame, users: DataFrame, count: int) -> DataFrame:
-        popularity = self.businesses.select("business_id", "popularity")
-        scored = skew_join(candidates, popularity, ["business_id"])
-        scored = skew_join(scored, users, ["user_id"], like=candidates)
-        scored = scored.withColumn("score", F.expr("elsewhere * popularity + pull / reviewed"))
-        best = top_per_group(scored, ["user_id"], [F.desc("score"), F.asc("business_id")], count)
-        return best.select("user_id", "position", "business_id", "score")
-
-    def _unsure(self, users: DataFrame, last: DataFrame, unread: DataFrame) -> DataFrame:
-        """The users for whom a business that no list has shown yet could match the ``last``."""
-        next_popular = self.businesses.selectExpr("rank - 1 AS last_rank", "popularity")
-        return (
-            skew_join(users, next_popular, ["last_rank"])
-            .join(unread.groupBy("user_id").agg(_exact_sum("pull")), "user_id")
-            .join(last.select("user_id", "score"), "user_id")
-            .where("elsewhere * popularity + pull / reviewed >= score")
-            .select(*users.columns)
-        )
+    def _search(self, businesses: DataFrame, count: int) -> _Search:
+        sources = businesses.selectExpr("business_id", "business AS source")
+        targets = businesses.selectExpr("business_id AS neighbour", "business", "popularity")
+        lists = skew_join(self.neighbours, sources, ["business_id"])
+        lists = skew_join(lists, targets, ["neighbour"], like=self.neighbours)
+        # Decimals add up to the same in any order, and at whatever depth they are read.
+        pull = "CAST(pull AS decimal(18, 18)) AS pull"
+        lists = lists.selectExpr("source", "business", "popularity", "place", pull)
+        ranking = businesses.select("rank", "business", "popularity")
+        return _Search(ranking, materialize(lists, "neighbour-lists"), count)
 
     def recommend(self, count: int = 10, depth: int = FIRST_DEPTH) -> DataFrame:
         """Each user's ``count`` best unreviewed businesses, with ``position`` and ``score``.
 
         Neighbour lists are read to ``depth`` at first, which changes the work and not the result.
         """
+        # Businesses are numbered in the order of their ids, which breaks ties.
+        businesses = _numbered(self.businesses.orderBy("business_id"), "business")
+        visits = skew_join(self.history, businesses, ["business_id"])
+        visits = materialize(visits.drop("business_id", "rank"), "visits")
         users = (
-            skew_join(self.history, self.businesses, ["business_id"])
-            .groupBy("user_id")
+            visits.groupBy("user_id")
             .agg(F.count("*").alias("reviewed"), _exact_sum("elsewhere"), _exact_sum("popularity"))
-            .selectExpr(
-                "user_id",
-                "reviewed",
-                "try_divide(elsewhere / reviewed, 1 - popularity) AS elsewhere",
-                # This far down the ranking lie at least ``count`` businesses new to the user.
-                f"reviewed + {count} AS last_rank",
-            )
+            .withColumn("elsewhere", F.expr("try_divide(elsewhere / reviewed, 1 - popularity)"))
         )
-        users, history, settled = materialize(users, "users"), self.history, []
-        while True:
-            candidates = self._candidates(history, users, depth)
-            next_pulls = self.neighbours.where(f"place = {depth + 1}").select("business_id", "pull")
-            unread = materialize(skew_join(history, next_pulls, ["business_id"]), "unread-lists")
-            if unread.isEmpty():
-                return union_all([*settled, self._best(candidates, users, count)])
-            best = self._best(self._completed(candidates, unread, depth), users, count)
-            best, depth = materialize(best, "best"), 4 * depth
-            unsure = self._unsure(users, best.where(f"position = {count}"), unread)
-            users = materialize(unsure.withColumn("last_rank", F.col("last_rank") + depth), "users")
-            settled.append(best.join(users, "user_id", "left_anti"))
-            history = materialize(skew_join(history, users, ["user_id"], "left_semi"), "history")
+        users = _numbered(users.drop("popularity"), "member")
+        user_ids, business_ids = users["member", "user_id"], businesses["business", "business_id"]
+        history = skew_join(visits, user_ids, ["user_id"])
+        history = materialize(history.selectExpr("member", "business AS source"), "history")
+        best = self._search(businesses, count).best(history, users.drop("user_id"), depth)
+        named = skew_join(materialize(best, "best"), business_ids, ["business"])
+        return named.join(user_ids, "member").select("user_id", "position", "business_id", "score")

@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from mainstreet.models import recommender
 from mainstreet.models.recommender import Recommender
 from mainstreet.operators.skew import ROWS_PER_TASK_SETTING
 from mainstreet.plans import predictions
@@ -105,6 +106,37 @@ def test_recommendations_ignore_task_sizes_partitions_and_reading_depth(spark):
     assert_same_rows(other.recommend(3, depth=2), model.recommend(3, depth=len(places)))
 
 
+def test_only_candidates_in_reach_are_looked_up_in_long_lists(spark, monkeypatch):
+    places, reviewed = [f"b{n:03d}" for n in range(300)], range(0, 300, 30)
+    pulls = {(s, (s + n) % 300): 0.1 / (n * n + s / 1_000) for s in reviewed for n in range(1, 60)}
+    model = Recommender(
+        frame(spark, "user_id string, business_id string", [("u", places[s]) for s in reviewed]),
+        frame(
+            spark,
+            "business_id string, popularity double, rank long, elsewhere double",
+            [(place, 1 / 300, rank, 0.5) for rank, place in enumerate(places, 1)],
+        ),
+        frame(
+            spark,
+            "business_id string, neighbour string, pull double, place long",
+            [(places[s], places[n], pull, (n - s) % 300) for (s, n), pull in pulls.items()],
+        ),
+    )
+    materialize, sizes = recommender.materialize, Counter()
+
+    def counting(rows, label):
+        stored = materialize(rows, label)
+        sizes[label] += stored.count()
+        return stored
+
+    monkeypatch.setattr(recommender, "materialize", counting)
+    found = model.recommend(3, depth=16)
+    scores = {n: 0.5 / 290 + sum(pulls.get((s, n), 0) for s in reviewed) / 10 for n in range(300)}
+    best = sorted(set(scores).difference(reviewed), key=scores.get, reverse=True)[:3]
+    assert_same_rows(found, [("u", k, places[n], scores[n]) for k, n in enumerate(best, 1)])
+    assert 0 < sizes["lookups"] <= 5 * len(reviewed)
+
+
 def test_later_visits_change_no_recommendation(spark, awkward_dir, tmp_path):
     reviews = awkward.tables()["review"]
     later = [(*one[:2], other[2], *one[3:8], at("2018-01-01")) for one, other in pairwise(reviews)]

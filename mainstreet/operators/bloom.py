@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.operators.skew import fits_broadcast, skew_join
+from mainstreet.sources.scratch import materialize
 
 # Bounds the broadcast, at 16 bytes a block.
 MAX_BLOCKS = 1 << 21
@@ -29,6 +30,15 @@ def _block_and_mask(keys: Sequence[str], blocks: int) -> tuple[Column, Column]:
     return F.shiftrightunsigned(digest, 6 * BITS_PER_KEY) % blocks, mask
 
 
+def _block_count(key_count: int) -> int:
+    return min(math.ceil((key_count + 1) / KEYS_PER_BLOCK), MAX_BLOCKS)
+
+
+def _blocks(wanted: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    block, mask = _block_and_mask(keys, count)
+    return wanted.groupBy(block.alias("_block")).agg(F.bit_or(mask).alias("_bits"))
+
+
 def _screened(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -38,12 +48,34 @@ def _screened(
     count = wanted.count()
     if count > MAX_BLOCKS * MAX_KEYS_PER_BLOCK:
         return rows, rows.limit(0)
-    block, mask = _block_and_mask(keys, min(math.ceil((count + 1) / KEYS_PER_BLOCK), MAX_BLOCKS))
-    blocks = F.broadcast(wanted.groupBy(block.alias("_block")).agg(F.bit_or(mask).alias("_bits")))
+    block, mask = _block_and_mask(keys, _block_count(count))
+    blocks = F.broadcast(_blocks(wanted, keys, _block_count(count)))
     passes = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(mask) == mask)
     return rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti")
 
 
+class Repeats:
+    """A stored filter of the values that occur more than once in the one column of ``digests``.
+
+    Values with different digests differ, so shuffling digests is enough to prove most values
+    unique. An overfull filter proves less, but never anything false.
+    """
+
+    def __init__(self, digests: DataFrame):
+        counted = digests.toDF("digest").groupBy("digest").count()
+        repeated = materialize(counted.where("count > 1").select("digest"), "repeated-digests")
+        self._count = _block_count(repeated.count())
+        self._blocks = materialize(_blocks(repeated, ["digest"], self._count), "repeat-filter")
+
+    def mark(self, rows: DataFrame, digest: Column, name: str) -> DataFrame:
+        """Add the flag ``name``. It is true only if the row's ``digest`` does not repeat."""
+        block, mask = _block_and_mask(["_digest"], self._count)
+        digested = rows.withColumn("_digest", digest)
+        matched = digested.join(F.broadcast(self._blocks), block == F.col("_block"), "left")
+        is_lone = F.zeroifnull("_bits").bitwiseAND(mask) != mask
+        return matched.withColumn(name, is_lone).drop("_digest", "_block", "_bits")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All ``rows`` whose ``keys`` occur in ``wanted``, and maybe others, without a shuffle.
 

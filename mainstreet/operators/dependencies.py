@@ -24,10 +24,10 @@ from dataclasses import dataclass
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.operators.skew import skew_join
+from mainstreet.operators import bloom
 from mainstreet.operators.text_codes import CodedTable
 from mainstreet.sources.scratch import materialize
 
@@ -43,6 +43,8 @@ SCREEN_GROUPS_ONE_IN = 32
 # Beyond this size the second screen, and setting lone rows aside, save more than they cost. Up to
 # it, be it a sample or what is left of a table, one task groups the rows faster than a shuffle.
 LARGE_TABLE_ROWS = 100_000
+# A column is searched for lone values if it has a distinct value for every so many rows.
+ROWS_PER_RARE_VALUE = 4
 # The most refutations that one pass collects per candidate. More of them save later passes.
 REFUTATIONS_PER_CANDIDATE = 16
 
@@ -71,30 +73,61 @@ def only(bits: str, width: int, prefix: str) -> list[str]:
     return [f"IF(getbit({bits}, {i}) = 1, c{i}, NULL) AS {prefix}{i}" for i in range(width)]
 
 
+class LoneValues:
+    """The values of a table's nearly unique columns that no other row has.
+
+    A row with such a value is alone in every grouping by that column, however many are tried.
+    """
+
+    def __init__(self, rows: DataFrame, row_count: int):
+        positional = by_position(rows)
+        names = positional.columns
+        counts = positional.agg(*(F.approx_count_distinct(self._digest(c)) for c in names)).first()
+        self._names = [c for c, n in zip(names, counts) if n * ROWS_PER_RARE_VALUE >= row_count]
+        digests = F.array(*map(self._digest, self._names)).cast("array<bigint>")
+        self._repeats = bloom.Repeats(positional.select(F.explode(digests)))
+
+    @staticmethod
+    def _digest(name: str) -> Column:
+        return F.xxhash64(F.lit(name), name)
+
+    def mark(self, positional: DataFrame) -> DataFrame:
+        """Add to rows c0, c1, ... of the table ``lone``: the bits of columns with such a value."""
+        marked, bits = positional, ["0L"]
+        for name in self._names:
+            marked = self._repeats.mark(marked, self._digest(name), f"lone_{name}")
+            bits.append(f"IF(lone_{name}, {bits_of([name], positional.columns)}L, 0L)")
+        return marked.selectExpr(*positional.columns, f"{' | '.join(bits)} AS lone")
+
+
 @dataclass(frozen=True)
 class ProbedRows:
     """A table whose rows each list the groupings that they take part in.
 
     ``rows`` has the columns c0, c1, ..., which stand for ``names``, and the array ``probes``. A
     probe groups by the columns ``lhs`` and watches the columns ``watched``, both given as bits.
+    A row skips the probes that group by one of its ``lone`` columns.
     """
 
     rows: DataFrame
     names: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, probes: Mapping[Columns, Columns]) -> "ProbedRows":
+    def of(
+        cls, rows: DataFrame, probes: Mapping[Columns, Columns], lone: LoneValues | None = None
+    ) -> "ProbedRows":
         """Every row with every probe."""
-        names = rows.columns
+        names, positional = rows.columns, by_position(rows)
         listed = ", ".join(
             f"struct({bits_of(lhs, names)}L AS lhs, {bits_of(watched, names)}L AS watched)"
             for lhs, watched in probes.items()
         )
-        return cls(by_position(rows).selectExpr("*", f"array({listed}) AS probes"), names)
+        marked = lone.mark(positional) if lone else positional.selectExpr("*", "0L AS lone")
+        return cls(marked.selectExpr("*", f"array({listed}) AS probes"), names)
 
     def table(self) -> DataFrame:
         """The rows under their own column names."""
-        return self.rows.drop("probes").toDF(*self.names)
+        return self.rows.drop("lone", "probes").toDF(*self.names)
 
     def _hashed(self) -> DataFrame:
         hashes = ", ".join(f"xxhash64(c{i}) AS h{i}" for i in range(len(self.names)))
@@ -105,7 +138,7 @@ class ProbedRows:
         """One row per row and probe. Rows of the same group are in the same ``bucket``."""
         places = range(len(self.names))
         key = ", ".join(f"IF(lhs & {1 << i} > 0, hashes.h{i}, NULL)" for i in places)
-        each_probe = self._hashed().selectExpr("*", "inline(probes)")
+        each_probe = self._hashed().selectExpr("*", "inline(probes)").where("lhs & lone = 0")
         return each_probe.selectExpr("*", f"xxhash64(lhs, {key}) AS bucket")
 
     def without_lone_rows(self) -> "ProbedRows":
@@ -116,10 +149,11 @@ class ProbedRows:
         """
         buckets = self._in_buckets().select("bucket", "row_hash", "lhs", "watched")
         shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
-        in_company = skew_join(buckets, materialize(shared, "buckets"), ["bucket"], "left_semi")
+        in_company = bloom.semi_join(buckets, materialize(shared, "buckets"), ["bucket"])
         probes = F.expr("collect_set(struct(lhs, watched)) AS probes")
         needed = materialize(in_company.groupBy("row_hash").agg(probes), "needed-probes")
-        kept = skew_join(self._hashed().drop("probes", "hashes"), needed, ["row_hash"])
+        hashed = self._hashed().drop("probes", "hashes").withColumn("lone", F.expr("0L"))
+        kept = bloom.sparse_join(hashed, needed, ["row_hash"], "inner")
         kept = kept.select(*self.rows.columns).distinct()
         return ProbedRows(materialize(kept, "stripped"), self.names)
 
@@ -247,18 +281,21 @@ class _Pass(NamedTuple):
     rows: DataFrame
     row_count: int
     one_in: int = 1
+    lone: LoneValues | None = None
 
 
 def _passes(rows: DataFrame, row_count: int) -> list[_Pass]:
-    passes = []
+    passes, lone = [], None
     if row_count > 2 * SCREEN_ROWS:
         sample = rows.sample(fraction=SCREEN_ROWS / row_count, seed=0)
         if row_count > LARGE_TABLE_ROWS:
             sample = materialize(sample.hint("rebalance"), "screen")
         passes.append(_Pass(sample, SCREEN_ROWS))
     if row_count > LARGE_TABLE_ROWS:
-        passes.append(_Pass(rows, row_count, SCREEN_GROUPS_ONE_IN))
-    return [*passes, _Pass(rows, row_count)]
+        # Two columns give too few groupings for this to pay.
+        lone = LoneValues(rows, row_count) if len(rows.columns) > 2 else None
+        passes.append(_Pass(rows, row_count, SCREEN_GROUPS_ONE_IN, lone))
+    return [*passes, _Pass(rows, row_count, lone=lone)]
 
 
 class DependencySearch:
@@ -279,16 +316,16 @@ class DependencySearch:
 
     def _refute(self, candidates: _Candidates, ignore_nulls: bool) -> None:
         texts = self._coded.texts
-        for rows, row_count, one_in in self._passes:
+        for rows, row_count, one_in, lone in self._passes:
             tested: set[tuple[Columns, Columns]] = set()
             while untested := candidates.pairs() - tested:
                 probes = candidates.probes(untested)
                 is_large = row_count > LARGE_TABLE_ROWS
-                probed = ProbedRows.of(rows if is_large else rows.coalesce(1), probes)
+                probed = ProbedRows.of(rows if is_large else rows.coalesce(1), probes, lone)
                 if one_in == 1 and is_large:
                     # Later candidates extend these, so a row that is alone now stays alone.
                     probed = probed.without_lone_rows()
-                    rows, row_count = probed.table(), probed.rows.count()
+                    rows, row_count, lone = probed.table(), probed.rows.count(), None
                 for refutation in _refutations(probed, probes, texts, one_in, ignore_nulls):
                     candidates.apply(refutation)
                 tested |= untested

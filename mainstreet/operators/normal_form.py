@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainstreet.functions.text import quoted
+from mainstreet.operators.bloom import Repeats
 from mainstreet.operators.comparing import difference_totals
 from mainstreet.operators.dependencies import Columns, Dependency
-from mainstreet.operators.skew import skew_join
+from mainstreet.operators.skew import fits_broadcast, skew_join
 
 # A keyed table cannot hold exact copies, so the main part counts them in this column.
 COPIES = "row_copies"
@@ -96,21 +97,36 @@ def decompose(columns: Columns, dependencies: Sequence[Dependency]) -> Part:
 
 
 def part_rows(rows: DataFrame, part: Part, count_copies: bool) -> DataFrame:
-    """The distinct rows of a part, in the table's column order."""
+    """The distinct rows of a part, in the table's column order.
+
+    Of a large table, only the rows whose hash may repeat are shuffled and compared. The others
+    have no copy.
+    """
     names = [quoted(name) for name in rows.columns if name in part.columns]
-    if count_copies:
-        return rows.groupBy(*names).agg(F.count("*").alias(COPIES))
-    return rows.select(*names).distinct()
+    chosen, digest = rows.select(*names), F.xxhash64(*names)
+
+    def counted(some: DataFrame) -> DataFrame:
+        return some.groupBy(*names).agg(F.count("*").alias(COPIES))
+
+    if fits_broadcast(chosen):
+        distinct = counted(chosen)
+    else:
+        marked = Repeats(chosen.select(digest)).mark(chosen, digest, "_is_lone")
+        lone = marked.where("_is_lone").select(*names, F.lit(1).alias(COPIES))
+        distinct = counted(marked.where("NOT _is_lone")).union(lone)
+    return distinct if count_copies else distinct.drop(COPIES)
 
 
 def join_back(part: Part, read: Callable[[Part], DataFrame]) -> DataFrame:
     """The table that a part and its lookups were split from; ``read`` gives a part's rows."""
-    rows = read(part)
+    rows = stored = read(part)
     for lookup in part.lookups:
         # A struct key matches nulls with nulls, as the dependencies do.
         key = F.struct(*map(quoted, sorted(lookup.key)))
         details = join_back(lookup, read).withColumn("_key", key).drop(*lookup.key)
-        rows = skew_join(rows.withColumn("_key", key), details, ["_key"]).drop("_key")
+        # Hot keys are sought in the stored part, if it has them, and not by joining once more.
+        like = stored.withColumn("_key", key) if lookup.key <= part.columns else None
+        rows = skew_join(rows.withColumn("_key", key), details, ["_key"], like=like).drop("_key")
     return rows
 
 

@@ -16,7 +16,7 @@ from mainstreet.operators.dependencies import Dependency, DependencySearch
 from mainstreet.plans.dependencies import normal_form_decomposition
 from mainstreet.schema import TABLES
 from mainstreet.sources.store import Store
-from tests.support import bag, frame
+from tests.support import bag, frame, metric_totals
 
 NAMES = "abcdef"
 
@@ -244,3 +244,20 @@ def test_the_parts_of_every_table_cover_its_columns(spark, request, tables):
     for part in normal_form_decomposition(spark, request.getfixturevalue(tables)).collect():
         covered[part.table_name].update(part.part_columns.split("|"))
     assert covered == {name: set(schema.names) for name, schema in TABLES.items()}
+
+
+def test_a_part_shuffles_only_the_rows_that_may_have_a_copy(spark, hot_key_paths):
+    values = [(n, f"text {n}") for n in [*range(5_000), 7, 7, 8]] + [(None, None)] * 2
+    part = normal_form.Part(frozenset("ab"), frozenset("a"))
+    found = normal_form.part_rows(frame(spark, "a int, b string", values), part, count_copies=True)
+    assert bag(found) == bag((*value, copies) for value, copies in bag(values).items())
+    assert metric_totals(found)["shuffled"] < 250
+
+
+def test_a_lone_value_keeps_its_row_out_of_every_grouping_by_its_column(spark):
+    values = [(n, n % 3, n % 5) for n in range(5_000)] + [(0, 0, 1), (None, 1, 1), (None, 2, 1)]
+    rows, a, b, c = frame(spark, "a int, b int, c int", values), *map(frozenset, "abc")
+    probes, lone = {a: b | c, a | b: c, a | c: b}, dependencies.LoneValues(rows, len(values))
+    found = dependencies.ProbedRows.of(rows, probes, lone).variation()
+    assert bag(found.select("lhs", "varying")) == bag([(1, 4), (1, 2), (3, 4), (5, 2)])
+    assert metric_totals(found)["shuffled"] < 250

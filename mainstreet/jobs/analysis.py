@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.frames import estimated_bytes, in_parallel, union_labelled
+from mainstreet.frames import in_parallel, union_labelled
 from mainstreet.operators import questions, word_index
 from mainstreet.operators.comparing import MismatchError, row_differences, verify_copy
 from mainstreet.operators.holidays import DAY_COLUMN
@@ -41,7 +41,7 @@ def lay_out_businesses(business: DataFrame, path: str) -> DataFrame:
 def build_word_index(review: DataFrame, path: str) -> DataFrame:
     """Write the word index, laid out by word, and return it."""
     lists = word_index.posting_lists(review)
-    return write_for_lookup(lists, path, ["word", "block"], estimated_bytes(review))
+    return write_for_lookup(lists, path, ["word", "block"], word_index.indexed_bytes(review))
 
 
 def build_word_list(index: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.frames import estimated_bytes
+from mainstreet.frames import estimated_bytes, unpacked_bytes
 from mainstreet.functions.text import contains_any, words
 from mainstreet.operators.questions import KEYWORDS
 from mainstreet.operators.skew import SHARD, HotKeys, fits_broadcast
@@ -27,6 +27,11 @@ _DIRECTORY_WORD = ""
 _IDS = ("review_id", "business_id")
 
 
+def indexed_bytes(review: DataFrame) -> int:
+    """The unpacked size of the ids and texts, by which the tasks of an index are sized."""
+    return unpacked_bytes(review.select(*_IDS, "review_text"))
+
+
 def _numbered(review: DataFrame) -> DataFrame:
     """The reviews with their ``block`` and ``number``, and their ``business`` as an integer.
 

@@ -50,11 +50,14 @@ def write_for_lookup(
     """Like ``write_clustered``, for single values of the first column. It computes ``rows`` once.
 
     Values are dealt to files by hash and sorted there, and a Bloom filter tells which files lack
-    one. A value may use one in ``MIN_FILES`` files, so that a very common one fills no single task.
+    one. The partitions of ``rows`` are grouped into slices, each with one task's share of the
+    unpacked ``expected_bytes`` and ``MIN_FILES`` files of its own. So a value uses one in
+    ``MIN_FILES`` files, and overfills no task even if it has all the rows.
     """
-    file_count = max(MIN_FILES, expected_bytes // TARGET_FILE_BYTES)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % (file_count // MIN_FILES))
-    dealt = salted.repartition(file_count, by[0], "_salt").drop("_salt")
+    slices = task_count(rows.sparkSession, expected_bytes)
+    file = F.spark_partition_id() % slices * MIN_FILES + F.pmod(F.hash(by[0]), F.lit(MIN_FILES))
+    dealt = rows.withColumn("_file", file).repartitionById(slices * MIN_FILES, "_file")
+    dealt = dealt.drop("_file")
     return _write_sorted(dealt, path, by, **{f"parquet.bloom.filter.enabled#{by[0]}": True})
 
 

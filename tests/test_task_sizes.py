@@ -5,8 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from mainstreet.jobs import keyed_load
+from mainstreet.jobs import analysis, keyed_load
 from mainstreet.jobs.key_index import KeyIndex
+from mainstreet.operators import word_index
 from mainstreet.sources.store import Store
 from tests.support import at, bag, lines, session_settings, write_tables
 
@@ -39,3 +40,16 @@ def test_a_keyed_load_sorts_the_stored_keys_in_shares(spark, visited):
     verdicts = keyed_load.append_keyed(lines(spark, "checkin", DELIVERED), visited, "april")
     assert bag(verdicts) == bag([("checkin", "checkin.json", 2, 0, 1, 0, False)])
     assert_keys_were_sorted_in_shares(visited)
+
+
+def reviews(spark, count):
+    return spark.range(count).selectExpr(
+        "string(id) AS review_id", "string(id DIV 2) AS business_id", "'we love it' AS review_text"
+    )
+
+
+def test_the_directory_of_a_word_index_is_sorted_in_shares(spark, tmp_path):
+    index = analysis.build_word_index(reviews(spark, 8_000), f"{tmp_path}/index")
+    assert max(bag(index.where("word = ''").select("_metadata.file_name")).values()) < 3_000
+    hits = word_index.search(index, word_index.known_words(index))
+    assert bag(hits) == bag(("love", str(n), str(n // 2)) for n in range(8_000))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.frames import estimated_bytes, unpacked_bytes
+from mainstreet.frames import task_count, unpacked_bytes
 from mainstreet.functions.text import contains_any, words
 from mainstreet.operators.questions import KEYWORDS
 from mainstreet.operators.skew import SHARD, HotKeys, fits_broadcast
@@ -20,8 +20,8 @@ from mainstreet.sources.layout import look_up
 
 # A number fits two bytes, and a list stays small.
 BLOCK_REVIEWS = 16_384
-# The stored bytes of the reviews that one task numbers.
-BUCKET_BYTES = 32 << 20
+# As one row for each of its words, a review takes up about so many times its own size.
+WORD_ROWS_GROWTH = 8
 
 _DIRECTORY_WORD = ""
 _IDS = ("review_id", "business_id")
@@ -40,7 +40,7 @@ def _numbered(review: DataFrame) -> DataFrame:
     """
     texts = review.select(*_IDS, "review_text")
     cores = review.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, estimated_bytes(review) // BUCKET_BYTES)
+    buckets = max(cores, task_count(review.sparkSession, WORD_ROWS_GROWTH * indexed_bytes(review)))
     if fits_broadcast(texts):
         dealt = texts.withColumns({SHARD: F.lit(0), "is_hot": F.lit(False)})
     else:

@@ -53,3 +53,11 @@ def test_the_directory_of_a_word_index_is_sorted_in_shares(spark, tmp_path):
     assert max(bag(index.where("word = ''").select("_metadata.file_name")).values()) < 3_000
     hits = word_index.search(index, word_index.known_words(index))
     assert bag(hits) == bag(("love", str(n), str(n // 2)) for n in range(8_000))
+
+
+@pytest.mark.parametrize("count", [2_000, 8_000])
+def test_a_task_lists_the_words_of_a_bounded_number_of_reviews(spark, count):
+    lists = word_index.posting_lists(reviews(spark, count))
+    per_task = bag(lists.where("word = ''").selectExpr("spark_partition_id()"))
+    assert per_task.total() == count
+    assert max(per_task.values()) < 400

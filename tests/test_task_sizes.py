@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from mainstreet.jobs import analysis, keyed_load
+from mainstreet.jobs import analysis, keyed_load, merge
 from mainstreet.jobs.key_index import KeyIndex
 from mainstreet.operators import word_index
 from mainstreet.sources.store import Store
@@ -61,3 +61,9 @@ def test_a_task_lists_the_words_of_a_bounded_number_of_reviews(spark, count):
     per_task = bag(lists.where("word = ''").selectExpr("spark_partition_id()"))
     assert per_task.total() == count
     assert max(per_task.values()) < 400
+
+
+def test_merging_checkins_sorts_the_stored_keys_in_shares(spark, visited):
+    added = merge.merge_checkins(lines(spark, "checkin", DELIVERED), visited, "april")
+    assert bag(added) == bag([("0", at("2019-04-01 12:00:00"))])
+    assert_keys_were_sorted_in_shares(visited)

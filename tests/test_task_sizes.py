@@ -67,3 +67,9 @@ def test_merging_checkins_sorts_the_stored_keys_in_shares(spark, visited):
     added = merge.merge_checkins(lines(spark, "checkin", DELIVERED), visited, "april")
     assert bag(added) == bag([("0", at("2019-04-01 12:00:00"))])
     assert_keys_were_sorted_in_shares(visited)
+
+
+def test_merging_a_delivery_sorts_the_stored_keys_in_shares(spark, visited):
+    merge.merge_delivery(lines(spark, "checkin", DELIVERED), visited, "april")
+    assert visited.read("checkin").count() == CHECKINS + 1
+    assert_keys_were_sorted_in_shares(visited)

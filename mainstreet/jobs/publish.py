@@ -85,12 +85,17 @@ TIP = Collection("Tip", "tip")
 COLLECTIONS = (BUSINESS, USERS, REVIEW, CHECKIN, TIP)
 
 
-def export(store: Store, folder: str, collections: Sequence[Collection] = COLLECTIONS) -> None:
+def export(
+    store: Store,
+    folder: str,
+    collections: Sequence[Collection] = COLLECTIONS,
+    compression: str = json_lines.PLAIN,
+) -> None:
     """Write each collection to ``folder/NAME``. Every document has every field, null or not."""
 
     def write(collection: Collection) -> None:
-        path = f"{folder}/{collection.name}"
-        json_lines.write_documents(collection.build(store), path, explicit_nulls=True)
+        documents, path = collection.build(store), f"{folder}/{collection.name}"
+        json_lines.write_documents(documents, path, explicit_nulls=True, compression=compression)
 
     in_parallel(store.spark, write, collections)
 
@@ -101,15 +106,17 @@ def publish(
     folder: str,
     documents_per_file: int = json_lines.DOCUMENTS_PER_FILE,
     collections: Sequence[Collection] = COLLECTIONS,
+    compression: str = json_lines.PLAIN,
 ) -> None:
     """Copy an export to ``folder`` without nulls or empty arrays, in files of bounded size.
 
     Businesses and users are partitioned by id, so that a later change rewrites only its partition.
+    A collection keeps its ``compression`` through all later changes.
     """
 
     def write(collection: Collection) -> None:
         documents = prune_columns(collection.read(spark, export_folder))
-        collection.folder(spark, folder, documents_per_file).publish(documents)
+        collection.folder(spark, folder, documents_per_file).publish(documents, compression)
 
     in_parallel(spark, write, collections)
 

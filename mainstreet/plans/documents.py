@@ -10,6 +10,7 @@ from mainstreet.operators import pruning
 from mainstreet.operators.comparing import difference_totals, row_differences
 from mainstreet.plans._workspace import DELIVERY, empty_store, feed_lines, working_copy
 from mainstreet.schema import INTEGER, RATING, TABLES, TEXT, TIME, columns
+from mainstreet.sources.json_lines import GZIP
 from mainstreet.sources.scratch import materialize, scratch_path
 from mainstreet.sources.store import Store
 
@@ -42,7 +43,9 @@ def _export(spark: SparkSession, data_dir: str, *collections: publish.Collection
 
 def _publication(spark: SparkSession, data_dir: str, *collections: publish.Collection) -> str:
     folder, collections = scratch_path(spark, "collections"), collections or publish.COLLECTIONS
-    publish.publish(spark, _export(spark, data_dir, *collections), folder, collections=collections)
+    exported = scratch_path(spark, "export")
+    publish.export(Store(spark, data_dir), exported, collections, GZIP)
+    publish.publish(spark, exported, folder, collections=collections, compression=GZIP)
     return folder
 
 

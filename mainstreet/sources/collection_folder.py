@@ -4,6 +4,7 @@
 
     Users/partition=0/part-*.json      documents with an id are partitioned by a hash of it
     Users/_partitions-8                the number of partitions
+    Users/_compression-gzip            only if it was published compressed; revisions follow it
     Tip/part-*.json                    other collections are parted into their files or folders
     Tip/march/part-*.json              a batch that was appended under a name
     Tip/_revisions/000001/old/...      the parts that a revision replaced; nothing is deleted
@@ -61,21 +62,30 @@ class CollectionFolder:
             count = int(markers[0].rpartition("-")[2])
         return F.pmod(F.xxhash64(self.key), F.lit(count))
 
-    def _writer(self, documents: DataFrame, count: int | None = None) -> DataFrameWriter:
+    def _compression(self) -> str:
+        markers = files.names_in(self.spark, self.path, "_compression-*")
+        return markers[0].rpartition("-")[2] if markers else json_lines.PLAIN
+
+    def _writer(
+        self, documents: DataFrame, count: int | None = None, compression: str | None = None
+    ) -> DataFrameWriter:
+        per_file, compression = self._documents_per_file, compression or self._compression()
         if not self.key:
-            return json_lines.document_writer(documents, False, self._documents_per_file)
+            return json_lines.document_writer(documents, False, per_file, compression)
         # Rebalancing gathers a partition in one task, or in several if one id floods it.
         dealt = documents.withColumn("partition", self._partition(count))
         dealt = dealt.hint("rebalance", "partition")
-        writer = json_lines.document_writer(dealt, False, self._documents_per_file)
+        writer = json_lines.document_writer(dealt, False, per_file, compression)
         return writer.partitionBy("partition")
 
-    def publish(self, documents: DataFrame) -> bool:
+    def publish(self, documents: DataFrame, compression: str = json_lines.PLAIN) -> bool:
         """Write the collection, unless it exists; return whether it wrote."""
         count = max(MIN_PARTITIONS, estimated_bytes(documents) // PARTITION_BYTES)
 
         def write(path: str) -> None:
-            self._writer(documents, count).json(path)
+            self._writer(documents, count, compression).json(path)
+            if compression != json_lines.PLAIN:
+                files.make_folder(self.spark, f"{path}/_compression-{compression}")
             if self.key:
                 files.make_folder(self.spark, f"{path}/_partitions-{count}")
 

@@ -8,10 +8,15 @@ from mainstreet.schema import TIME
 from mainstreet.sources.files import write_once
 
 DOCUMENTS_PER_FILE = 500_000
+# Readers tell a compressed file by its name. One task reads it whole, but its size is bounded.
+PLAIN, GZIP = "none", "gzip"
 
 
 def document_writer(
-    documents: DataFrame, explicit_nulls: bool, documents_per_file: int = DOCUMENTS_PER_FILE
+    documents: DataFrame,
+    explicit_nulls: bool,
+    documents_per_file: int = DOCUMENTS_PER_FILE,
+    compression: str = PLAIN,
 ) -> DataFrameWriter:
     """A writer of one object per row.
 
@@ -23,7 +28,9 @@ def document_writer(
         if field.dataType == TIME
     }
     return documents.withColumns(times).write.options(
-        ignoreNullFields=not explicit_nulls, maxRecordsPerFile=documents_per_file
+        ignoreNullFields=not explicit_nulls,
+        maxRecordsPerFile=documents_per_file,
+        compression=compression,
     )
 
 
@@ -32,9 +39,10 @@ def write_documents(
     path: str,
     explicit_nulls: bool,
     documents_per_file: int = DOCUMENTS_PER_FILE,
+    compression: str = PLAIN,
 ) -> bool:
     """Write the documents, unless ``path`` exists; return whether it wrote."""
-    writer = document_writer(documents, explicit_nulls, documents_per_file)
+    writer = document_writer(documents, explicit_nulls, documents_per_file, compression)
     return write_once(documents.sparkSession, path, writer.json)
 
 

@@ -1,5 +1,6 @@
 """Nesting, pruning and JSON Lines."""
 
+import gzip
 import json
 import math
 from decimal import Decimal
@@ -15,6 +16,7 @@ from mainstreet.jobs.publish import BUSINESS, USERS
 from mainstreet.operators import json_pruning, nesting
 from mainstreet.operators.nesting import nest
 from mainstreet.operators.pruning import prune_columns, prune_json
+from mainstreet.plans.documents import restore_from_collections
 from mainstreet.sources.json_lines import read_documents, write_documents
 from mainstreet.sources.store import Store
 from tests.support import at, bag, documents_in, frame, lines, plan_of, row, write_tables
@@ -180,3 +182,16 @@ def test_a_damaged_document_fails_the_read(spark, tmp_path):
     (tmp_path / "part-0.json").write_text('{"id": 1}\n{"id":\n')
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         read_documents(spark, str(tmp_path), spark.range(0).schema).collect()
+
+
+def test_a_restore_goes_through_compressed_documents(spark, tmp_path, monkeypatch):
+    visits = [(f"b{n % 50}", at(f"2018-01-{n % 28 + 1:02d}")) for n in range(3_000)]
+    data_dir = write_tables(tmp_path / "tables", checkin=visits, user_friend=[("unknown", "x")])
+    scratch = "mainstreet.plans.documents.scratch_path"
+    monkeypatch.setattr(scratch, lambda _spark, label: f"{tmp_path}/{label}")
+    losses = restore_from_collections(spark, data_dir).where("lost_rows + invented_rows > 0")
+    assert bag(losses) == bag([("user_friend", 1, 0)])
+    packed = b"".join(path.read_bytes() for path in tmp_path.glob("*/Checkin/part-*"))
+    text = gzip.decompress(packed)
+    assert text.count(b"\n") == 2 * len(visits)
+    assert len(packed) < len(text) / 3

@@ -10,6 +10,7 @@ from mainstreet.jobs import compaction, consolidation, erasure, load, publish, r
 from mainstreet.operators.comparing import row_totals
 from mainstreet.plans._workspace import DELIVERY, empty_store, feed_lines, working_copy
 from mainstreet.schema import BIGINT, FEED_NAMES, TABLES, TEXT, columns
+from mainstreet.sources.json_lines import GZIP
 from mainstreet.sources.scratch import scratch_path
 from mainstreet.sources.store import Store
 
@@ -58,8 +59,9 @@ def erase_inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the users last active before 2016; count what each table and collection loses."""
     store = working_copy(spark, data_dir)
     exported, published = scratch_path(spark, "export"), scratch_path(spark, "collections")
-    publish.export(store, exported, erasure.USER_COLLECTIONS)
-    publish.publish(spark, exported, published, collections=erasure.USER_COLLECTIONS)
+    collections = erasure.USER_COLLECTIONS
+    publish.export(store, exported, collections, GZIP)
+    publish.publish(spark, exported, published, collections=collections, compression=GZIP)
     return erasure.erase_users(erasure.inactive_users(store, INACTIVE_SINCE), store, published)
 
 

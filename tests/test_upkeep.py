@@ -7,6 +7,7 @@ from mainstreet.jobs.key_index import KeyIndex
 from mainstreet.operators import feeds
 from mainstreet.operators.comparing import MismatchError
 from mainstreet.operators.pruning import prune_columns
+from mainstreet.plans.upkeep import erase_inactive_users
 from mainstreet.sources import files
 from mainstreet.sources.collection_folder import UnfinishedRevisionError
 from mainstreet.sources.store import Store
@@ -157,3 +158,19 @@ def test_a_load_between_a_stopped_recovery_and_the_next_doubles_no_row(spark, st
         [("april", None), ("may", at("2019-04-01 10:00"))] * 2
     )
     assert load.quarantine(store).read().isEmpty()
+
+
+def test_erasing_inactive_users_keeps_all_documents_compressed(spark, tmp_path, monkeypatch):
+    since = {"gone": at("2012-01-01"), "active": at(NOON)}
+    data_dir = write_tables(
+        tmp_path / "tables",
+        user_table=[row("user_table", user_id=user, member_since=since[user]) for user in since],
+        review=[row("review", user_id=user) for user in since],
+    )
+    scratch = "mainstreet.plans.upkeep.scratch_path"
+    monkeypatch.setattr(scratch, lambda _spark, label: f"{tmp_path}/{label}")
+    erase_inactive_users(spark, data_dir)
+    for collection in (publish.USERS, publish.REVIEW):
+        left = collection.read(spark, f"{tmp_path}/collections")
+        assert bag(left.select("user_id")) == bag([("active",)])
+    assert {path.suffix for path in tmp_path.rglob("part-*.json*")} == {".gz"}

@@ -9,6 +9,7 @@ from mainstreet.jobs import analysis, keyed_load, merge
 from mainstreet.jobs.key_index import KeyIndex
 from mainstreet.operators import word_index
 from mainstreet.sources.store import Store
+from mainstreet.streaming import runner, tables
 from tests.support import at, bag, lines, session_settings, write_tables
 
 CHECKINS = 12_000
@@ -73,3 +74,9 @@ def test_merging_a_delivery_sorts_the_stored_keys_in_shares(spark, visited):
     merge.merge_delivery(lines(spark, "checkin", DELIVERED), visited, "april")
     assert visited.read("checkin").count() == CHECKINS + 1
     assert_keys_were_sorted_in_shares(visited)
+
+
+def test_a_stream_sorts_the_keys_of_a_large_batch_in_shares(visited, store):
+    runner.backfill(tables.append_unique_checkins, visited.read("checkin"), store, batches=2)
+    assert store.read("checkin").count() == CHECKINS
+    assert_keys_were_sorted_in_shares(store)

@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from mainstreet.frames import small_table, spread, union_all
+from mainstreet.frames import small_table, task_count, union_all, unpacked_bytes
 from mainstreet.functions.text import quoted
 from mainstreet.operators.dependencies import ProbedRows, bits_of, by_position, only
 from mainstreet.operators.text_codes import with_text_coded
@@ -80,32 +80,67 @@ def unary_verdicts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _value_counts(rows: DataFrame, column_sets: Sequence[int]) -> DataFrame:
+    """The ``count`` of each combination of values in each set of columns, given as ``bits``.
+
+    The values are in c0, c1, ..., null outside the set. Each task counts a bounded share of the
+    rows, and then of the combinations, so a common value is one row per task in between.
+    """
+    spark, positional = rows.sparkSession, by_position(rows)
+    needed = task_count(spark, len(column_sets) * unpacked_bytes(rows))
+    tasks, keys = max(needed, spark.sparkContext.defaultParallelism), ["bits", *positional.columns]
+
+    def dealt(some: DataFrame, *by: Column | str) -> DataFrame:
+        task = F.pmod(F.xxhash64(*by), F.lit(tasks)).cast("int")
+        return some.withColumn("task", task).repartitionById(tasks, "task")
+
+    # With the task among the keys, the rows are counted where they were dealt to.
+    per_task = (
+        dealt(positional, F.spark_partition_id(), "*")
+        .withColumn("bits", F.explode(F.lit(list(column_sets)).cast("array<bigint>")))
+        .selectExpr("task", "bits", *only("bits", len(rows.columns), "c"))
+        .groupBy("task", *keys)
+        .count()
+    )
+    totals = dealt(per_task, *keys).groupBy("task", *keys).agg(F.sum("count").alias("count"))
+    return totals.drop("task")
+
+
 def dependency_errors(rows: DataFrame) -> DataFrame:
     """For every two columns, the fewest ``rows_to_remove`` so that ``lhs`` determines ``rhs``.
 
     ``error_share`` is their share of the table: the measure g3 of Kivinen and Mannila (1995). The
-    value pairs of two columns are counted once and serve both directions.
+    value pairs of two columns are counted once and serve both directions. Each value of ``lhs``
+    keeps one row, and the repeats of its most common pair; so a pair that occurs once is let go.
     """
-    names = rows.columns
-    values = [f"c{place}" for place in range(len(names))]
-    pairs = F.lit([bits_of(pair, names) for pair in combinations(names, 2)]).cast("array<bigint>")
-    errors = (
-        by_position(spread(rows))
-        .select("*", F.explode(pairs).alias("pair"))
-        .selectExpr("pair", *only("pair", len(names), "c"))
-        .groupBy("pair", *values)
-        .count()
-        .selectExpr("*", "explode(array(pair & -pair, pair & (pair - 1))) AS lhs_bit")
-        .selectExpr("pair", "lhs_bit", "count", *only("lhs_bit", len(names), "c"))
-        .groupBy("pair", "lhs_bit", *values)
-        .agg(F.sum("count").alias("group_rows"), F.max("count").alias("most_common"))
-        .groupBy("lhs_bit", F.expr("pair - lhs_bit AS rhs_bit"))
+    names, values = rows.columns, by_position(rows).columns
+    column_sets = [bits_of(some, names) for size in (1, 2) for some in combinations(names, size)]
+    # A single column has an ``rhs_bit`` of 0, and all its values form one group.
+    grouped_by = only("IF(bits = lhs_bit, 0L, lhs_bit)", len(names), "c")
+    kept = (
+        _value_counts(rows, column_sets)
+        .where("count > 1 OR bit_count(bits) = 1")
+        .selectExpr("*", "explode(array(bits & -bits, bits & (bits - 1))) AS lhs_bit")
+        .where("lhs_bit != 0")
+        .selectExpr("lhs_bit", "bits - lhs_bit AS rhs_bit", "count", *grouped_by)
+        .groupBy("lhs_bit", "rhs_bit", *values)
+        .agg(
+            F.expr("IF(rhs_bit = 0, count(*), max(count) - 1) AS kept"),
+            F.expr("IF(rhs_bit = 0, sum(count), 0) AS total"),
+        )
+        .groupBy("lhs_bit", F.col("rhs_bit").alias("counted_bit"))
+        .agg(F.sum("kept").alias("kept"), F.sum("total").alias("total"))
+    )
+    return (
+        _ordered_pairs(rows)
+        .join(kept, "lhs_bit")
+        .where("counted_bit IN (0, rhs_bit)")
+        .groupBy("lhs", "rhs")
         .agg(
-            F.expr("sum(group_rows - most_common) AS rows_to_remove"),
-            F.expr("sum(group_rows - most_common) / sum(group_rows) AS error_share"),
+            F.expr("sum(total - kept) AS rows_to_remove"),
+            F.expr("sum(total - kept) / sum(total) AS error_share"),
         )
     )
-    return _ordered_pairs(rows).join(errors, ["lhs_bit", "rhs_bit"]).drop("lhs_bit", "rhs_bit")
 
 
 def copies_and_nulls(rows: DataFrame) -> tuple[int, set[str]]:

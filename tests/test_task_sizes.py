@@ -1,5 +1,6 @@
 """A task's share stays bounded as tables grow, however well they compress. All rows are made up."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,10 +8,10 @@ import pytest
 
 from mainstreet.jobs import analysis, keyed_load, merge
 from mainstreet.jobs.key_index import KeyIndex
-from mainstreet.operators import word_index
+from mainstreet.operators import profiling, word_index
 from mainstreet.sources.store import Store
 from mainstreet.streaming import runner, tables
-from tests.support import at, bag, lines, session_settings, write_tables
+from tests.support import at, bag, lines, plan_of, session_settings, write_tables
 
 CHECKINS = 12_000
 DELIVERED = {"business_id": "0", "date": "2010-01-01 00:00:00, 2019-04-01 12:00:00"}
@@ -80,3 +81,22 @@ def test_a_stream_sorts_the_keys_of_a_large_batch_in_shares(visited, store):
     runner.backfill(tables.append_unique_checkins, visited.read("checkin"), store, batches=2)
     assert store.read("checkin").count() == CHECKINS
     assert_keys_were_sorted_in_shares(store)
+
+
+def test_value_pairs_are_counted_by_more_tasks_as_the_table_grows(spark):
+    def tasks(count):
+        rows = spark.range(count).selectExpr("id", "id DIV 2 AS half", "0 AS same")
+        errors = profiling.dependency_errors(rows)
+        widths = re.findall(r"Exchange shufflepartitionidpassthrough.*?, (\d+)\)", plan_of(errors))
+        removed = {(lhs, rhs): n for lhs, rhs, n, _ in errors.collect() if n}
+        assert removed == {
+            ("half", "id"): count // 2,
+            ("same", "id"): count - 1,
+            ("same", "half"): count - 2,
+        }
+        return list(map(int, widths))
+
+    count = 500 * spark.sparkContext.defaultParallelism
+    smaller, larger = tasks(count), tasks(4 * count)
+    assert len(larger) == 2
+    assert min(larger) > 2 * max(smaller)

@@ -10,6 +10,8 @@ in shards, equal windows must meet, so a window's shard depends on its content a
    text travels in long passages, and each passage needs only one overlap.
 3. A stock phrase in ever new surroundings crowds its home. Such a home's passages go through these
    steps again with a longer anchor, which takes in the surroundings. The longest is the window.
+   That takes a row for each window, so each batch of passages is first sorted where it lies and
+   sends on only one of any equal windows. A phrase said over and over thus travels once.
 4. Homes are dealt into shards, and each shard's suffixes are sorted on disk by one task.
 
 Hashes only route. Every repeat is established by the suffix array, on the bytes themselves.
@@ -103,6 +105,48 @@ def _stretches(
             )
 
 
+def _runs(flags: np.ndarray) -> np.ndarray:
+    """The first place of each run of true ``flags`` and the place after it, as rows of two."""
+    padded = np.concatenate([[False], flags, [False]])
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
+
+
+def _sort_batches(
+    batches: Iterable[pa.RecordBatch], *, length: int, memory: Memory
+) -> Iterator[pa.RecordBatch]:
+    """Runs of windows in passages, by a suffix array of each batch alone.
+
+    The runs without ``bytes`` repeat within the batch. Those with ``bytes`` hold each of the
+    batch's distinct windows once, for the comparison with other batches.
+    """
+    for piece in pieces(batches, "bytes"):
+        texts = piece["bytes"].to_pylist()
+        offsets = offsets_of(texts) + np.arange(len(texts) + 1)
+        symbols = np.frombuffer(b" ".join([*texts, b" "]), np.uint8) + np.uint16(_FIRST_BYTE)
+        symbols[offsets[1:] - 1], symbols[-1] = _SEPARATOR, _END
+        order, common = sort_suffixes(symbols, length, memory)
+        repeated, earliest = np.zeros((2, len(order)), bool)
+        equal = np.flatnonzero(common >= length)
+        repeated[order[equal]] = repeated[order[equal - 1]] = True
+        earliest[np.minimum.reduceat(order, np.flatnonzero(common < length))] = True
+        found = []
+        for row, text in enumerate(texts):
+            windows = slice(offsets[row], offsets[row + 1] - length)
+            found += [(row, start, stop, None) for start, stop in _runs(repeated[windows])]
+            for start, stop in _runs(earliest[windows]):
+                found.append((row, start, stop, text[start : stop + length - 1]))
+        rows, starts, stops, parts = zip(*found)
+        yield pa.record_batch(
+            {
+                "key": piece["key"].take(pa.array(rows)),
+                "start": np.array(starts, np.int32),
+                "stop": np.array(stops, np.int32),
+                "bytes": pa.array(parts, pa.binary()),
+                "copies": piece["copies"].take(pa.array(rows)),
+            }
+        )
+
+
 def _sort_shard(
     batches: Iterable[pa.RecordBatch], *, length: int, memory: Memory
 ) -> Iterator[pa.RecordBatch]:
@@ -126,10 +170,9 @@ def _sort_shard(
     for block in memory.blocks(len(passages)):
         digests, edges = [], []
         for digest, start, size in passages[block].tolist():
-            flags = np.concatenate([[False], repeated[start : start + size - length + 1], [False]])
-            edges.append(np.flatnonzero(flags[1:] != flags[:-1]))
-            digests += [digest] * (len(edges[-1]) // 2)
-        starts, stops = np.concatenate(edges).astype(np.int32).reshape(-1, 2).T
+            edges.append(_runs(repeated[start : start + size - length + 1]))
+            digests += [digest] * len(edges[-1])
+        starts, stops = np.concatenate(edges).astype(np.int32).T
         yield pa.record_batch(
             {"passage": pa.array(digests, pa.binary()), "first": starts, "after": stops}
         )
@@ -201,7 +244,7 @@ def _repeated_windows(
     else:
         crowd = even_join(distinct, crowded, ["home"], "left_semi")
         crowd = crowd.selectExpr("passage AS key", "bytes", "least(copies, 2) AS copies")
-        rehomed = _merged(_repeated_windows(stored(crowd, "crowd"), length, sharding, longer))
+        rehomed = _merged(_repeated_in_crowd(crowd, length, sharding, longer))
         found = sorted_shards(even_join(distinct, crowded, ["home"], "left_anti")).union(rehomed)
     copies = passages.select("key", "start", _digest())
     return even_join(copies, stored(found, "repeated-windows"), ["passage"]).selectExpr(
@@ -209,6 +252,24 @@ def _repeated_windows(
     )
 
 
+def _repeated_in_crowd(
+    crowd: DataFrame, length: int, sharding: Sharding, anchor_sizes: Sequence[int]
+) -> DataFrame:
+    """``_repeated_windows`` for the passages of crowded homes. Its spans may overlap."""
+    if anchor_sizes[0] < length:
+        return _repeated_windows(stored(crowd, "crowd"), length, sharding, anchor_sizes)
+    sort = partial(_sort_batches, length=length, memory=sharding.memory)
+    schema = "key binary, start int, stop int, bytes binary, copies long"
+    runs = stored(crowd.mapInArrow(sort, schema), "crowd")
+    thinned = runs.where("bytes IS NOT NULL").selectExpr(
+        "struct(key AS passage, start AS first) AS key", "bytes", "copies"
+    )
+    across = _repeated_windows(thinned, length, sharding, anchor_sizes).selectExpr(
+        "key.passage AS key", "key.first + start AS start", "key.first + stop AS stop"
+    )
+    return across.union(runs.where("bytes IS NULL").select(*across.columns))
+
+
 def remove_repeats(
     docs: DataFrame, length: int = 200, sharding: Sharding = Sharding()
 ) -> DataFrame:

@@ -107,6 +107,21 @@ def test_a_longer_anchor_spreads_a_stock_phrase_without_a_row_per_window(spark,
     assert second.count() < 50
 
 
+def test_a_phrase_said_over_and_over_makes_no_row_per_window(spark, monkeypatch):
+    # Made-up junk: the same stutter, at many lengths and in ever new surroundings.
+    texts, passages = [f"{n}: {'So it is. ' * (60 + n)}({n % 7})" for n in range(60)], []
+
+    def stored(rows, place):
+        table = corpus.stored(rows, place)
+        passages.extend([table.count()] if place == "passages" else [])
+        return table
+
+    monkeypatch.setattr("mainstreet.llm.repeats.stored", stored)
+    assert_equals_brute_force(documents(spark, rows_of(texts)), 200, Sharding(max_home_bytes=5_000))
+    assert len(passages) == 3
+    assert sum(passages) < sum(map(len, texts)) / 50
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert_equals_brute_force(odd_docs, 200)
     assert remove_repeats(no_docs).isEmpty()

@@ -4,6 +4,7 @@ The index is a Parquet table of the keys in the order of their bucket. A key tha
 bucketed by its day, since deliveries are mostly about the last few days, however large they are.
 Any other key is bucketed by a hash of its first column. A look-up pushes the batch's buckets to the
 scan and matches what is left against a broadcast, so only stored keys that match are shuffled.
+A batch too large for a broadcast meets the keys that pass its Bloom filter in bounded tasks.
 
 The index follows its table by batch number. Any job may append to the table, replace it or compact
 it; the next look-up first takes in what has changed.
@@ -12,9 +13,11 @@ it; the next look-up first takes in what has changed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mainstreet.frames import union_labelled
 from mainstreet.jobs.compaction import limit_batches
 from mainstreet.operators import bloom
 from mainstreet.operators.constraints import missing_parents
+from mainstreet.operators.skew import fits_broadcast, reduce_in_shares
 from mainstreet.schema import INTEGER, PRIMARY_KEYS, TABLES, TIME, ForeignKey, columns
 from mainstreet.sources.layout import near_values, write_clustered
 from mainstreet.sources.scratch import materialize
@@ -55,20 +58,40 @@ class KeyIndex:
         self.entries.write_batch(mode, name, lambda path: _write_in_order(keys, path))
         limit_batches(self.entries, _write_in_order)
 
-    def existing(self, offered: DataFrame) -> DataFrame:
-        """The distinct keys of the stored rows ``offered`` that the table has; none with a null.
+    def _look_up(self, offered: DataFrame) -> DataFrame:
+        """The distinct keys without a null of the stored rows ``offered``, each with ``is_stored``.
 
         The batch's buckets are collected. There are at most ``HASH_BUCKETS``, or one for each day.
         """
         self.refresh()
-        buckets = offered.select(self._bucket()).dropna().distinct().toArrow()["bucket"]
-        nearby = near_values(self.entries.read_or_empty(), "bucket", buckets.to_numpy())
-        return bloom.semi_join(nearby.select(*self._key), offered, self._key).distinct()
+        offered = offered.select(*self._key).dropna()
+        buckets = offered.select(self._bucket()).distinct().toArrow()["bucket"]
+        entries = near_values(self.entries.read_or_empty(), "bucket", buckets.to_numpy())
+        nearby = entries.select(*self._key)
+
+        def with_offered(stored: DataFrame) -> DataFrame:
+            return union_labelled({"offered": offered, "stored": stored}, "side")
+
+        def compare(keys: DataFrame) -> DataFrame:
+            sides = keys.groupBy(*self._key).agg(
+                F.expr("any(side = 'offered') AS is_offered"),
+                F.expr("any(side = 'stored') AS is_stored"),
+            )
+            return sides.where("is_offered").drop("is_offered")
+
+        both = with_offered(bloom.prefilter(nearby, offered, self._key))
+        if fits_broadcast(offered):
+            return compare(both)
+        return reduce_in_shares(both, self._key, compare, like=with_offered(nearby))
+
+    def existing(self, offered: DataFrame) -> DataFrame:
+        """The distinct keys of the stored rows ``offered`` that the table has; none with a null."""
+        return self._look_up(offered).where("is_stored").select(*self._key)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct keys of ``rows`` that hold no null and that the table lacks."""
         offered = materialize(rows.select(*self._key).dropna().distinct(), "offered-keys")
-        return offered.join(self.existing(offered), self._key, "left_anti")
+        return self._look_up(offered).where("NOT is_stored").select(*self._key)
 
 
 def unknown_parents(rows: DataFrame, foreign_key: ForeignKey, store: Store) -> DataFrame:

@@ -13,7 +13,7 @@ from mainstreet.operators import feeds
 from mainstreet.operators.constraints import orphans_per_batch
 from mainstreet.operators.feeds import Feed
 from mainstreet.operators.ranking import greatest_per_key
-from mainstreet.operators.skew import skew_join
+from mainstreet.operators.skew import distinct_in_shares, skew_join
 from mainstreet.schema import PRIMARY_KEYS, TABLES, TEXT, ForeignKey, extended
 from mainstreet.sources.scratch import materialize, scratch_scope
 from mainstreet.sources.store import Store
@@ -89,7 +89,7 @@ def _merge_checkins(parsed: DataFrame, feed: Feed, store: Store, delivery: str)
     if not table.has(batch):
         batches = table.batches()
         if not batches or not all(name.startswith("merge.") for name in batches):
-            table.replace(store.read("checkin").dropna().distinct(), f"{batch}.keyed")
+            table.replace(distinct_in_shares(store.read("checkin").dropna()), f"{batch}.keyed")
         visits = feeds.table_rows(parsed, feed, "checkin")
         table.append(KeyIndex(store, "checkin").unseen(visits), batch)
     return table.read_batch(batch)

@@ -8,10 +8,10 @@ import pytest
 
 from mainstreet.jobs import analysis, keyed_load, merge
 from mainstreet.jobs.key_index import KeyIndex
-from mainstreet.operators import profiling, word_index
+from mainstreet.operators import profiling, skew, word_index
 from mainstreet.sources.store import Store
 from mainstreet.streaming import runner, tables
-from tests.support import at, bag, lines, plan_of, session_settings, write_tables
+from tests.support import at, bag, lines, metric_totals, plan_of, session_settings, write_tables
 
 CHECKINS = 12_000
 DELIVERED = {"business_id": "0", "date": "2010-01-01 00:00:00, 2019-04-01 12:00:00"}
@@ -71,6 +71,38 @@ def test_merging_checkins_sorts_the_stored_keys_in_shares(spark, visited):
     assert_keys_were_sorted_in_shares(visited)
 
 
+def assert_written_in_shares(batch, count, most=1_500):
+    """One task writes each file of a batch."""
+    sizes = [pq.read_metadata(path).num_rows for path in Path(batch.path).glob("part-*")]
+    assert sum(sizes) == count
+    assert max(sizes) < most
+
+
+def test_merging_checkins_drops_stored_repeats_in_shares(spark, visited):
+    stored = visited.read("checkin")
+    visited.copy_from_base("checkin").append(stored, "again")
+    merge.merge_checkins(lines(spark, "checkin"), visited, "april")
+    assert bag(visited.read("checkin")) == bag(stored)
+    assert_written_in_shares(visited.table("checkin").current()[0], CHECKINS)
+
+
+def test_a_large_delivery_meets_the_stored_checkins_in_shares(spark, visited, hot_key_paths):
+    delivered = [DELIVERED | {"business_id": str(n)} for n in range(4_000)]
+    added = merge.merge_checkins(lines(spark, "checkin", *delivered), visited, "april")
+    expected = [(str(n), at("2019-04-01 12:00:00")) for n in range(4_000)]
+    expected += [(str(n), at("2010-01-01")) for n in range(CHECKINS // 10, 4_000)]
+    assert bag(added) == bag(expected)
+    assert_written_in_shares(visited.table("checkin").current()[-1], len(expected))
+
+
+@pytest.mark.parametrize("common", ["7", "NULL"])
+def test_the_copies_of_a_common_row_are_dropped_before_the_shuffle(spark, common):
+    rows = spark.range(30_000).selectExpr(f"IF(id % 3 = 0, id DIV 6, {common}) AS key")
+    distinct = skew.distinct_in_shares(rows)
+    assert bag(distinct) == bag(rows.distinct())
+    assert metric_totals(distinct)["shuffled"] < 11_000
+
+
 def test_merging_a_delivery_sorts_the_stored_keys_in_shares(spark, visited):
     merge.merge_delivery(lines(spark, "checkin", DELIVERED), visited, "april")
     assert visited.read("checkin").count() == CHECKINS + 1

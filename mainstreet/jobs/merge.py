@@ -4,6 +4,8 @@ Applying a delivery again changes nothing. Under the same name it is skipped tab
 also completes an interrupted run; under another name it leads to the same rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from mainstreet.frames import in_parallel
@@ -13,7 +15,7 @@ from mainstreet.operators import feeds
 from mainstreet.operators.constraints import orphans_per_batch
 from mainstreet.operators.feeds import Feed
 from mainstreet.operators.ranking import greatest_per_key
-from mainstreet.operators.skew import distinct_in_shares, skew_join
+from mainstreet.operators.skew import distinct_in_shares, reduce_in_shares, skew_join
 from mainstreet.schema import PRIMARY_KEYS, TABLES, TEXT, ForeignKey, extended
 from mainstreet.sources.scratch import materialize, scratch_scope
 from mainstreet.sources.store import Store
@@ -37,16 +39,18 @@ def upsert(lines: DataFrame, feed: Feed, store: Store, delivery: str) -> DataFra
     The latest good line of an id replaces or inserts its whole row, and replaces all its rows in
     the child tables. Bad lines and lines without an id are ignored.
     """
-    return _upsert(feeds.parse_feed(lines, feed), feed, store, delivery)
+    with feeds.shared_parse(lines, feed) as parsed:
+        return _upsert(parsed, feed, store, delivery)
 
 
 def _upsert(parsed: DataFrame, feed: Feed, store: Store, delivery: str) -> DataFrame:
     (key,) = PRIMARY_KEYS[feed.tables[0]]
-    latest = materialize(feeds.latest_lines(parsed, key), "latest-lines")
+    pick_latest = partial(feeds.latest_lines, key=key)
+    latest = materialize(reduce_in_shares(parsed, [key], pick_latest), "latest-lines")
     delivered = latest.select(key)
 
     def merge(name: str) -> None:
-        untouched = skew_join(store.read(name), delivered, [key], "left_anti")
+        untouched = skew_join(store.read(name), delivered, [key], "left_anti", in_shares=True)
         merged = untouched.unionByName(feeds.table_rows(latest, feed, name))
         store.table(name).replace(merged, f"merge.{delivery}")
 
@@ -59,19 +63,21 @@ def merge_reviews(lines: DataFrame, store: Store, delivery: str) -> DataFrame:
 
     The latest delivered version wins over all stored ones. Rows without an id go.
     """
-    return _merge_reviews(feeds.parse_feed(lines, feeds.REVIEW), feeds.REVIEW, store, delivery)
+    with feeds.shared_parse(lines, feeds.REVIEW) as parsed:
+        return _merge_reviews(parsed, feeds.REVIEW, store, delivery)
 
 
 def _merge_reviews(parsed: DataFrame, feed: Feed, store: Store, delivery: str) -> DataFrame:
-    delivered = feeds.table_rows(parsed, feed, "review", keep=feeds.LINE_ORDER)
-    versions = store.read("review").unionByName(delivered, allowMissingColumns=True)
-    current = greatest_per_key(
-        versions.where("review_id IS NOT NULL"),
-        ["review_id"],
-        [*feeds.LINE_ORDER, *STORED_REVIEW_ORDER],
-    ).selectExpr("*", "IF(line_id IS NULL, 'stored', 'feed') AS origin")
     table = store.table("review", extended(TABLES["review"], origin=TEXT))
-    table.replace(current, f"merge.{delivery}")
+    batch = f"merge.{delivery}"
+    if not table.has(batch):
+        delivered = feeds.table_rows(parsed, feed, "review", keep=feeds.LINE_ORDER)
+        versions = store.read("review").unionByName(delivered, allowMissingColumns=True)
+        key, order = ["review_id"], [*feeds.LINE_ORDER, *STORED_REVIEW_ORDER]
+        pick_current = partial(greatest_per_key, keys=key, by=order)
+        current = reduce_in_shares(versions.where("review_id IS NOT NULL"), key, pick_current)
+        origin = "IF(line_id IS NULL, 'stored', 'feed') AS origin"
+        table.replace(current.selectExpr("*", origin), batch)
     return table.read()
 
 

@@ -11,7 +11,16 @@ from mainstreet.jobs.key_index import KeyIndex
 from mainstreet.operators import profiling, skew, word_index
 from mainstreet.sources.store import Store
 from mainstreet.streaming import runner, tables
-from tests.support import at, bag, lines, metric_totals, plan_of, session_settings, write_tables
+from tests.support import (
+    at,
+    bag,
+    lines,
+    metric_totals,
+    plan_of,
+    row,
+    session_settings,
+    write_tables,
+)
 
 CHECKINS = 12_000
 DELIVERED = {"business_id": "0", "date": "2010-01-01 00:00:00, 2019-04-01 12:00:00"}
@@ -109,6 +118,30 @@ def test_merging_a_delivery_sorts_the_stored_keys_in_shares(spark, visited):
     assert_keys_were_sorted_in_shares(visited)
 
 
+def test_merging_a_delivery_picks_the_current_reviews_in_shares(spark, tmp_path):
+    stored = [row("review", review_id=str(n), useful=0) for n in range(4_000)]
+    stored += [row("review", review_id="0", useful=n) for n in range(2_000)]
+    base = Store(spark, write_tables(tmp_path / "base", review=stored))
+    store = Store(spark, tmp_path / "store", base)
+    edits = [{"review_id": "1", "useful": 5}, {"review_id": "new", "useful": 6}]
+    merge.merge_delivery(lines(spark, "review", *edits), store, "april")
+    votes = {str(n): 0 for n in range(4_000)} | {"0": 1_999, "1": 5, "new": 6}
+    assert bag(store.read("review").select("review_id", "useful")) == bag(votes.items())
+    assert_written_in_shares(store.table("review").current()[0], len(votes))
+
+
+def test_merging_a_delivery_replaces_the_users_in_shares(spark, tmp_path):
+    stored = [row("user_table", user_id=str(n), name="old") for n in range(6_000)]
+    base = Store(spark, write_tables(tmp_path / "base", user_table=stored))
+    store = Store(spark, tmp_path / "store", base)
+    delivered = [{"user_id": str(n), "name": "new"} for n in range(4_000, 8_000)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge.merge_delivery(lines(spark, "user", *delivered), store, "april")
+    expected = [(str(n), "old" if n < 4_000 else "new") for n in range(8_000)]
+    assert bag(store.read("user_table").select("user_id", "name")) == bag(expected)
+    assert_written_in_shares(store.table("user_table").current()[0], len(expected))
+
+
 def test_a_stream_sorts_the_keys_of_a_large_batch_in_shares(visited, store):
     runner.backfill(tables.append_unique_checkins, visited.read("checkin"), store, batches=2)
     assert store.read("checkin").count() == CHECKINS

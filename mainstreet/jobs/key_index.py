@@ -17,7 +17,7 @@ from mainstreet.frames import union_labelled
 from mainstreet.jobs.compaction import limit_batches
 from mainstreet.operators import bloom
 from mainstreet.operators.constraints import missing_parents
-from mainstreet.operators.skew import fits_broadcast, reduce_in_shares
+from mainstreet.operators.skew import distinct_in_shares, fits_broadcast, reduce_in_shares
 from mainstreet.schema import INTEGER, PRIMARY_KEYS, TABLES, TIME, ForeignKey, columns
 from mainstreet.sources.layout import near_values, write_clustered
 from mainstreet.sources.scratch import materialize
@@ -89,8 +89,11 @@ class KeyIndex:
         return self._look_up(offered).where("is_stored").select(*self._key)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The distinct keys of ``rows`` that hold no null and that the table lacks."""
-        offered = materialize(rows.select(*self._key).dropna().distinct(), "offered-keys")
+        """The distinct keys of ``rows`` that hold no null and that the table lacks.
+
+        ``rows`` is measured first, so it should be cheap to reread.
+        """
+        offered = materialize(distinct_in_shares(rows.select(*self._key).dropna()), "offered-keys")
         return self._look_up(offered).where("NOT is_stored").select(*self._key)
 
 

@@ -87,7 +87,8 @@ def merge_checkins(lines: DataFrame, store: Store, delivery: str) -> DataFrame:
     A table that holds rows from anywhere else is first rewritten without repeats and nulls. From
     then on a delivery reads only the stored keys of its own days, and writes only its new rows.
     """
-    return _merge_checkins(feeds.parse_feed(lines, feeds.CHECKIN), feeds.CHECKIN, store, delivery)
+    with feeds.shared_parse(lines, feeds.CHECKIN) as parsed:
+        return _merge_checkins(parsed, feeds.CHECKIN, store, delivery)
 
 
 def _merge_checkins(parsed: DataFrame, feed: Feed, store: Store, delivery: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from mainstreet.jobs import analysis, keyed_load, merge
+from mainstreet.jobs import analysis, key_index, keyed_load, merge
 from mainstreet.jobs.key_index import KeyIndex
 from mainstreet.operators import profiling, skew, word_index
 from mainstreet.sources.store import Store
@@ -148,6 +148,23 @@ def test_a_stream_sorts_the_keys_of_a_large_batch_in_shares(visited, store):
     assert_keys_were_sorted_in_shares(store)
 
 
+def test_a_stream_drops_the_repeats_of_a_large_batch_in_shares(spark, visited, store, monkeypatch):
+    materialize, shares = key_index.materialize, []
+
+    def record_shares(keys, label):
+        written = materialize(keys, label)
+        shares.extend(bag(written.select("_metadata.file_name")).values())
+        return written
+
+    monkeypatch.setattr(key_index, "materialize", record_shares)
+    visits = visited.read("checkin")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        runner.backfill(tables.append_unique_checkins, visits.union(visits), store, batches=2)
+    assert bag(store.read("checkin")) == bag(visits)
+    assert sum(shares) >= CHECKINS
+    assert max(shares) < 1_500
+
+
 def test_value_pairs_are_counted_by_more_tasks_as_the_table_grows(spark):
     def tasks(count):
         rows = spark.range(count).selectExpr("id", "id DIV 2 AS half", "0 AS same")

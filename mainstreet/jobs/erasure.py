Read less in erase_inactive_users by sharing one id filter

Symptom: erase_inactive_users scanned every table and collection many times to remove one set of ids.
Evidence: Each join recounted the ids, rebuilt their Bloom filter and sampled its input for hot keys, and each row count was one more scan; the Users documents alone were parsed 19 times.
Fix: Build the filter once. One scan per target now tells the row count, whether an id occurs and whether a key is hot, and the joins and the final verification reuse that answer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1594 -> 1359 s, shuffle 2.79 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 14.88 -> 9.11 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 307 -> 307 MB; at 6 GB of input CPU 6226 -> 4945 s, shuffle 16.69 -> 13.47 GB, spill 0.00 -> 0.00 GB, read 90.09 -> 54.97 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 1580 -> 1323 s, shuffle 2.26 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 12.58 -> 8.45 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 374 -> 374 MB.

@@ -38,6 +38,9 @@ REPORT = columns(
     kind=TEXT, name=TEXT, removed_count=BIGINT, changed_count=BIGINT, remaining_count=BIGINT
 )
 
+# Every row and every document has exactly one such mention, even if it is null.
+_FIRST_MENTION = "place = 0"
+
 
 class _Counts(NamedTuple):
     removed: int
@@ -61,21 +64,28 @@ def inactive_users(store: Store, since: datetime) -> DataFrame:
 
 
 def _mentions(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    return rows.select(F.explode(F.array(*names)).alias("user_id"))
+    return rows.select(F.posexplode(F.array(*names)).alias("place", "user_id"))
+
+
+def _verified_count(mentions: DataFrame, erased: bloom.Screen, where: str) -> int:
+    """The rows or documents behind ``mentions``. The same scan proves that none is erased."""
+    census = erased.census(mentions, counted=_FIRST_MENTION)
+    verify_absent(mentions.select("user_id"), erased.wanted, where, census)
+    return census.row_count
 
 
-def _erase_from_table(ids: DataFrame, store: Store, name: str) -> _Counts:
-    table = store.copy_from_base(name)
+def _erase_from_table(erased: bloom.Screen, store: Store, name: str) -> _Counts:
+    table, names = store.copy_from_base(name), USER_COLUMNS[name]
     table = table.with_all_columns(table.current())
-    before = kept = table.read_or_empty()
-    if bloom.semi_join(_mentions(before, USER_COLUMNS[name]), ids, ["user_id"]).isEmpty():
-        return _Counts(0, 0, before.count())
-    for column in USER_COLUMNS[name]:
-        kept = bloom.anti_join(kept, ids.toDF(column), [column])
+    kept = table.read_or_empty()
+    before = erased.census(_mentions(kept, names), counted=_FIRST_MENTION)
+    if not before.has_match:
+        return _Counts(0, 0, before.row_count)
+    for column in names:
+        kept = bloom.anti_join(kept, erased.wanted.toDF(column), [column], before)
     table.replace(kept, table.next_name("erasure"))
-    verify_absent(_mentions(table.read(), USER_COLUMNS[name]), ids, f"the table {name}")
-    remaining = table.read().count()
-    return _Counts(before.count() - remaining, 0, remaining)
+    remaining = _verified_count(_mentions(table.read(), names), erased, f"the table {name}")
+    return _Counts(before.row_count - remaining, 0, remaining)
 
 
 def _named_users(documents: DataFrame, *others: str) -> DataFrame:
@@ -83,38 +93,47 @@ def _named_users(documents: DataFrame, *others: str) -> DataFrame:
     friends = "coalesce(friends, array())" if "friends" in documents.columns else "array()"
     listed = f"posexplode(concat(array(user_id), {friends})) AS (place, named)"
     return documents.selectExpr("user_id", listed, *others).selectExpr(
-        "named AS user_id", "IF(place > 0, user_id, NULL) AS friend_of", *others
+        "place", "named AS user_id", "IF(place > 0, user_id, NULL) AS friend_of", *others
     )
 
 
-def _without_friends(documents: DataFrame, holders: DataFrame, ids: DataFrame) -> DataFrame:
-    """User ``documents``, in which those of ``holders`` have lost the friends ``ids``."""
-    holding = bloom.semi_join(documents, holders, ["user_id"])
+def _without_friends(
+    documents: DataFrame, found: DataFrame, census: bloom.Census
+) -> tuple[DataFrame, int]:
+    """User ``documents`` without the erased users ``found`` in them, and how many lost a friend."""
+    owners = found.groupBy(F.coalesce("friend_of", "user_id").alias("user_id"))
+    affected = materialize(owners.agg(F.every(F.isnotnull("friend_of")).alias("stays")), "affected")
+    holding = bloom.semi_join(documents, affected.where("stays"), ["user_id"])
     # Documents are numbered, as an id that is loaded twice has two.
     numbered = materialize(holding.withColumn("_number", F.monotonically_increasing_id()), "users")
     friends = numbered.select("_number", F.explode("friends").alias("user_id"))
-    remaining = bloom.anti_join(friends, ids, ["user_id"])
+    remaining = bloom.anti_join(friends, census.screen.wanted, ["user_id"], census)
     changed = nest(numbered.drop("friends"), "_number", {"friends": remaining}).drop("_number")
-    return bloom.anti_join(documents, holders, ["user_id"]).unionByName(changed)
+    return bloom.anti_join(documents, affected, ["user_id"]).unionByName(changed), numbered.count()
 
 
-def _erase_from_collection(ids: DataFrame, published: str, collection: Collection) -> _Counts:
+def _erase_from_collection(erased: bloom.Screen, published: str, collection: Collection) -> _Counts:
+    ids = erased.wanted
     folder = collection.folder(ids.sparkSession, published)
     folder.finish()
-    named = _named_users(folder.read().select("*", folder.part()), "part")
-    found = materialize(bloom.semi_join(named, ids, ["user_id"]), "erased-mentions")
-    parts = sorted(part for (part,) in found.select("part").distinct().collect())
-    removed, changed = found.where("friend_of IS NULL").count(), 0
-    if parts:
-        kept = bloom.anti_join(folder.read(parts), ids, ["user_id"])
-        if "friends" in kept.columns:
-            holders = materialize(found.selectExpr("friend_of AS user_id").distinct(), "holders")
-            changed = bloom.semi_join(kept, holders, ["user_id"]).count()
-            kept = _without_friends(kept, holders, ids)
-        folder.revise(parts, kept)
-        left = _named_users(folder.read()).select("user_id")
-        verify_absent(left, ids, f"the collection {collection.name}")
-    return _Counts(removed, changed, folder.read().count())
+    named = _named_users(folder.read().select("*", folder.part()), "part").drop("place")
+    # Documents are costly to parse, so the mentions that pass the filter are stored.
+    suspects = materialize(erased.split(named, ["user_id"])[0], "suspects")
+    census = erased.census(suspects)
+    if not census.has_match:
+        return _Counts(0, 0, folder.read().count())
+    found = materialize(bloom.semi_join(suspects, ids, ["user_id"], census), "erased-mentions")
+    removed = dict(found.groupBy("part").agg(F.count_if(F.isnull("friend_of"))).collect())
+    parts = sorted(removed)
+    documents = folder.read(parts)
+    if "friends" in documents.columns:
+        kept, changed = _without_friends(documents, found, census)
+    else:
+        kept, changed = bloom.anti_join(documents, ids, ["user_id"], census), 0
+    folder.revise(parts, kept)
+    left = _named_users(folder.read())
+    remaining = _verified_count(left, erased, f"the collection {collection.name}")
+    return _Counts(sum(removed.values()), changed, remaining)
 
 
 def _key_indexes(store: Store) -> list[KeyIndex]:
@@ -136,7 +155,8 @@ def erase_users(ids: DataFrame, store: Store, published: str) -> DataFrame:
         return "table", target, *_erase_from_table(erased, store, target)
 
     with scratch_scope():
-        erased = materialize(ids.select("user_id").dropna().distinct(), "erased-users")
+        distinct = materialize(ids.select("user_id").dropna().distinct(), "erased-users")
+        erased = bloom.shared_screen(distinct)
         report = in_parallel(spark, erase, [*USER_COLUMNS, *USER_COLLECTIONS])
         in_parallel(spark, KeyIndex.refresh, _key_indexes(store))
     return small_table(spark, report.values(), REPORT)

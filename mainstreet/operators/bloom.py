@@ -7,11 +7,13 @@ a table of 64-bit blocks, so Spark builds it by aggregation and applies it by a
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mainstreet.operators.skew import fits_broadcast, skew_join
+from mainstreet.functions.aggregates import sum_or_zero
+from mainstreet.operators.skew import fits_broadcast, rows_per_task, skew_join
 from mainstreet.sources.scratch import materialize
 
 # Bounds the broadcast, at 16 bytes a block.
@@ -39,19 +41,99 @@ def _blocks(wanted: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return wanted.groupBy(block.alias("_block")).agg(F.bit_or(mask).alias("_bits"))
 
 
+class Census(NamedTuple):
+    """What one scan through ``screen`` found. It spares later joins of the same rows their own."""
+
+    screen: "Screen"
+    row_count: int
+    has_match: bool
+    # No key that passes, wanted or not, has more rows.
+    largest_group: int
+
+
+class Screen:
+    """A filter of the stored keys ``wanted``. A ``shared`` one is built once for all its uses."""
+
+    def __init__(self, wanted: DataFrame, shared: bool = False):
+        self.wanted = wanted
+        count = wanted.count()
+        self._count, self._blocks = _block_count(count), None
+        if count <= MAX_BLOCKS * MAX_KEYS_PER_BLOCK:
+            blocks = _blocks(wanted, wanted.columns, self._count)
+            self._blocks = F.broadcast(materialize(blocks, "key-filter") if shared else blocks)
+
+    def _passes(self, rows: DataFrame, keys: Sequence[str]) -> Column:
+        """The condition on which to join ``rows`` to the blocks."""
+        if self.wanted.toDF(*keys).dtypes != rows.select(*keys).dtypes:
+            raise TypeError(f"keys of other types hash differently: {self.wanted.dtypes}")
+        block, mask = _block_and_mask(keys, self._count)
+        return (block == F.col("_block")) & (F.col("_bits").bitwiseAND(mask) == mask)
+
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` whose ``keys`` pass the filter, and those that it rules out."""
+        blocks, passes = self._blocks, self._passes(rows, keys)
+        if blocks is None:
+            return rows, rows.limit(0)
+        return rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti")
+
+    def census(self, rows: DataFrame, counted: str = "true") -> Census:
+        """Look for the wanted keys in ``rows``, and count the rows that are ``counted``.
+
+        Each task shuffles one row for each key that passes and one for all the others, so no key is
+        hot. Nulls never match.
+        """
+        keys = self.wanted.columns
+        key, passes = F.struct(*keys), self._passes(rows, keys)
+        if self._blocks is not None:
+            rows, key = rows.join(self._blocks, passes, "left"), F.when(F.isnotnull("_bits"), key)
+        met = rows.select(key.alias("key"), F.expr(counted).alias("is_counted"))
+        wanted = self.wanted.where(" AND ".join(f"{name} IS NOT NULL" for name in keys))
+        sought = wanted.select(F.struct(*keys).alias("key"), F.lit(True).alias("is_wanted"))
+        groups = (
+            met.unionByName(sought, allowMissingColumns=True)
+            .groupBy("key")
+            .agg(
+                F.count_if("is_counted").alias("counted"),
+                F.count_if(F.isnull("is_wanted")).alias("size"),
+                F.bool_or("is_wanted").alias("is_wanted"),
+            )
+        )
+        totals = groups.agg(
+            sum_or_zero("counted"),
+            F.expr("count_if(is_wanted AND size > 0) > 0"),
+            F.expr("zeroifnull(max(size) FILTER (WHERE key IS NOT NULL))"),
+        )
+        return Census(self, *totals.first())
+
+
+class _ExactScreen(Screen):
+    """Distinct keys that fit a broadcast need no filter: exactly their rows pass."""
+
+    def __init__(self, wanted: DataFrame):
+        self.wanted = wanted
+
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        wanted = self.wanted.toDF(*keys)
+        return semi_join(rows, wanted, keys), anti_join(rows, wanted, keys)
+
+    def census(self, rows: DataFrame, counted: str = "true") -> Census:
+        sought = F.broadcast(self.wanted.withColumn("_wanted", F.lit(True)))
+        marked = rows.join(sought, self.wanted.columns, "left")
+        row_count, matches = marked.selectExpr(f"count_if({counted})", "count(_wanted)").first()
+        return Census(self, row_count, matches > 0, matches)
+
+
+def shared_screen(wanted: DataFrame) -> Screen:
+    """One screen for many scans and joins, of the stored and distinct keys ``wanted``."""
+    return _ExactScreen(wanted) if fits_broadcast(wanted) else Screen(wanted, shared=True)
+
+
 def _screened(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], census: Census | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` that pass a filter of the keys of ``wanted``, and those that it rules out."""
-    if wanted.select(*keys).dtypes != rows.select(*keys).dtypes:
-        raise TypeError(f"keys of other types hash differently: {wanted.select(*keys).dtypes}")
-    count = wanted.count()
-    if count > MAX_BLOCKS * MAX_KEYS_PER_BLOCK:
-        return rows, rows.limit(0)
-    block, mask = _block_and_mask(keys, _block_count(count))
-    blocks = F.broadcast(_blocks(wanted, keys, _block_count(count)))
-    passes = (block == F.col("_block")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti")
+    screen = census.screen if census else Screen(wanted.select(*keys))
+    return screen.split(rows, keys)
 
 
 class Repeats:
@@ -86,25 +168,38 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return _screened(rows, wanted, keys)[0]
 
 
-def sparse_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, census: Census | None = None
+) -> DataFrame:
     """``skew_join`` with a stored ``lookup``, which shuffles only the rows that pass its filter.
 
-    A left or anti join reads ``rows`` a second time for the others.
+    A left or anti join reads ``rows`` a second time for the others. Given a ``census`` that covers
+    ``rows`` and sought the keys of ``lookup``, the join builds no filter, and samples ``rows`` for
+    hot keys only if there are some.
     """
     if fits_broadcast(lookup):
         return skew_join(rows, lookup, keys, how)
-    passed, ruled_out = _screened(rows, lookup, keys)
-    joined = skew_join(passed, lookup, keys, how)
+    passed, ruled_out = _screened(rows, lookup, keys, census)
+    if census and census.largest_group <= rows_per_task(rows.sparkSession):
+        joined = passed.join(lookup, list(keys), how)
+    else:
+        joined = skew_join(passed, lookup, keys, how)
     if how in ("inner", "left_semi"):
         return joined
     return joined.unionByName(ruled_out, allowMissingColumns=True)
 
 
-def semi_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def semi_join(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], census: Census | None = None
+) -> DataFrame:
     """Exactly the ``rows`` whose ``keys`` occur in the stored ``wanted``. Nulls never match."""
-    return sparse_join(rows, wanted.select(*keys), keys, "left_semi")
+    if census and not census.has_match:
+        return rows.limit(0)
+    return sparse_join(rows, wanted.select(*keys), keys, "left_semi", census)
 
 
-def anti_join(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def anti_join(
+    rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], census: Census | None = None
+) -> DataFrame:
     """Exactly the ``rows`` that ``semi_join`` leaves out."""
-    return sparse_join(rows, unwanted.select(*keys), keys, "left_anti")
+    return sparse_join(rows, unwanted.select(*keys), keys, "left_anti", census)

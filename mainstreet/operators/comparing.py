@@ -79,8 +79,13 @@ def verify_copy(original: DataFrame, copy: DataFrame) -> None:
         raise MismatchError(f"the copy differs from its original; (rows, checksum): {found}")
 
 
-def verify_absent(rows: DataFrame, banned: DataFrame, where: str) -> None:
-    """Raise ``MismatchError``, saying ``where``, if any of ``rows`` is in the stored ``banned``."""
-    found = bloom.semi_join(rows, banned, banned.columns).first()
+def verify_absent(
+    rows: DataFrame, banned: DataFrame, where: str, census: bloom.Census | None = None
+) -> None:
+    """Raise ``MismatchError``, saying ``where``, if any of ``rows`` is in the stored ``banned``.
+
+    With a ``census`` that sought ``banned`` in ``rows``, they are read again only to name a match.
+    """
+    found = bloom.semi_join(rows, banned, banned.columns, census).first()
     if found:
         raise MismatchError(f"{where} still names {found}")

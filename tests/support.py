@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import json
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -128,6 +129,21 @@ def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def rows_read_by(spark, work):
+    """Run ``work()``; return its result and the rows that all its jobs read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return result, sum(status.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

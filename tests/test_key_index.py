@@ -7,11 +7,11 @@ import pytest
 
 from mainstreet.jobs import compaction
 from mainstreet.jobs.key_index import KeyIndex, unknown_parents
-from mainstreet.operators import bloom
+from mainstreet.operators import bloom, skew
 from mainstreet.schema import ForeignKey
 from mainstreet.sources import layout
 from mainstreet.sources.scratch import materialize
-from tests.support import at, bag, frame, metric_totals, row, session_settings
+from tests.support import at, bag, frame, metric_totals, plan_of, row, session_settings
 
 STORED = 200_000
 # Made-up rows: 100 check-ins a day, and 10 friends a user.
@@ -116,6 +116,22 @@ def test_a_sparse_join_shuffles_little_more_than_its_matches(spark, how):
     assert bag(joined) == bag(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("max_blocks, copies", [(bloom.MAX_BLOCKS, 1), (50, 200), (1, 200)])
+def test_a_join_after_a_census_is_exact_and_splits_a_hot_key(
+    spark, hot_key_paths, monkeypatch, max_blocks, copies
+):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
+    rows = spark.range(1_000).selectExpr(f"nullif(IF(id < {copies}, 0, id), 999) AS key", "id")
+    wanted = frame(spark, "key long", [(None,), (0,), *((n,) for n in range(0, 2_000, 10))])
+    screen = bloom.Screen(wanted, shared=True)
+    census = screen.census(rows, counted="id % 2 = 0")
+    assert census == (screen, 500, True, copies)
+    assert not screen.census(rows.where("key IS NULL OR key % 10 > 0")).has_match
+    kept = bloom.anti_join(rows, wanted, ["key"], census)
+    assert bag(kept) == bag(rows.join(wanted, "key", "left_anti"))
+    assert (skew.SHARD in plan_of(kept)) == (copies > 1)
+
+
 def test_a_foreign_key_is_checked_through_the_index_of_a_changing_parent(spark, store):
     key, users = ForeignKey("user_friend", "friend", "user_table", "user_id"), "user_table"
     friends = frame(spark, "user_friend", [("u", name) for name in ("a", "b", "b", "c", None)])

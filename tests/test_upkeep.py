@@ -4,14 +4,25 @@ import pytest
 
 from mainstreet.jobs import consolidation, erasure, load, publish, recovery, refresh
 from mainstreet.jobs.key_index import KeyIndex
-from mainstreet.operators import feeds
+from mainstreet.operators import bloom, feeds
 from mainstreet.operators.comparing import MismatchError
 from mainstreet.operators.pruning import prune_columns
 from mainstreet.plans.upkeep import erase_inactive_users
 from mainstreet.sources import files
 from mainstreet.sources.collection_folder import UnfinishedRevisionError
 from mainstreet.sources.store import Store
-from tests.support import at, bag, documents_in, files_in, frame, lines, row, write_tables
+from tests.support import (
+    at,
+    bag,
+    documents_in,
+    files_in,
+    frame,
+    lines,
+    row,
+    rows_read_by,
+    session_settings,
+    write_tables,
+)
 
 NOON = "2019-03-01 12:00:00"
 
@@ -116,6 +127,62 @@ def test_a_stopped_erasure_ends_with_the_collections_of_the_remaining_rows(
     assert files_in(tmp_path) == written
 
 
+def erasure_of(spark, folder, ids, **tables):
+    """The arguments with which to erase ``ids`` from a published store of ``tables``."""
+    store = Store(spark, f"{folder}/store", Store(spark, write_tables(folder / "base", **tables)))
+    for name in erasure.USER_COLUMNS:
+        store.copy_from_base(name)
+    published = published_from(store, folder, erasure.USER_COLLECTIONS)
+    return frame(spark, "user_id string", [(user,) for user in ids]), store, published
+
+
+def test_an_erasure_reads_a_table_and_its_collection_four_times_each(spark, tmp_path):
+    reviews = [row("review", user_id=str(n)) for n in range(2_000)]
+    arguments = erasure_of(spark, tmp_path, ["7"], review=reviews)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report, rows_read = rows_read_by(spark, lambda: erasure.erase_users(*arguments))
+    assert [count[2:] for count in report.collect() if count.removed_count] == [(1, 0, 1_999)] * 2
+    assert rows_read < 9 * len(reviews)
+
+
+@pytest.mark.parametrize("plans", ["spark", "hot_key_paths"])
+def test_an_erasure_counts_repeats_and_keeps_nulls(spark, tmp_path, request, plans):
+    users = ["gone", "gone", "twice", "twice", "lone", None]
+    staying = [("twice", "lone"), ("twice", "lone"), ("twice", None), (None, None)]
+    leaving = [("gone", "gone"), (None, "gone"), ("gone", None), *[("twice", "gone")] * 40]
+    ids, store, published = erasure_of(
+        spark,
+        tmp_path,
+        ["gone", "gone", None, "unknown"],
+        user_table=[row("user_table", user_id=user) for user in users],
+        user_friend=staying + leaving,
+        review=[row("review", user_id=user) for user in ["gone", None] * 40],
+        tip=[row("tip")] * 2,
+    )
+    request.getfixturevalue(plans)
+    report = erasure.erase_users(ids, store, published).collect()
+    assert {count.name: count[2:] for count in report} == {
+        "user_table": (2, 0, 4),
+        "user_elite": (0, 0, 0),
+        "user_friend": (43, 0, 4),
+        "review": (40, 0, 40),
+        "tip": (0, 0, 2),
+        "Users": (2, 2, 4),
+        "Review": (40, 0, 40),
+        "Tip": (0, 0, 2),
+    }
+    assert bag(store.read("user_friend")) == bag(staying)
+    left = publish.USERS.read(spark, published).select("user_id", "friends")
+    assert bag(left) == bag([*[("twice", ["lone", "lone"])] * 2, ("lone", None), (None, None)])
+
+
+def test_an_erased_id_that_is_left_is_noticed(spark, tmp_path, monkeypatch):
+    arguments = erasure_of(spark, tmp_path, ["gone"], user_friend=[("other", "gone")])
+    monkeypatch.setattr(bloom, "anti_join", lambda rows, *_: rows)
+    with pytest.raises(MismatchError, match="user_friend still names.*gone"):
+        erasure.erase_users(*arguments)
+
+
 def test_recovery_clears_values_drops_tokens_and_guesses_nothing(spark, store):
     documents = [
         {"user_id": "u", "fans": "1,204", "cool": 3, "elite": "2017, x,,x", "friends": "v"},

@@ -38,7 +38,9 @@ REPORT = columns(
 Writer = Callable[[DataFrame, str], object]
 
 
-class _Shape(NamedTuple):
+class Shape(NamedTuple):
+    """The data files of one batch."""
+
     files: int
     rows: int = 0
     largest_file_rows: int = 0
@@ -61,17 +63,30 @@ def file_count(table: Table, batches: Sequence[Batch] | None = None) -> int:
     return sum(len(files.names_in(table.spark, batch.path, "[!_.]*")) for batch in batches)
 
 
-def _shapes(table: Table, batches: Sequence[Batch]) -> list[_Shape]:
+def _shapes(table: Table, batches: Sequence[Batch]) -> list[Shape]:
     scan = table.spark.read.schema("_any int").parquet(*(batch.path for batch in batches))
     by_folder = rows_per_data_file(scan).groupBy(F.expr("split_part(path, '/', -2)"))
     counted = by_folder.agg(F.sum("row_count"), F.max("row_count")).collect()
     rows = {folder: counts for folder, *counts in counted}
     return [
-        _Shape(file_count(table, [batch]), *rows.get(batch.path.rpartition("/")[2], ()))
+        Shape(file_count(table, [batch]), *rows.get(batch.path.rpartition("/")[2], ()))
         for batch in batches
     ]
 
 
+class BatchShapes:
+    """Measures batches for the steps of one job. A batch never changes, so it is scanned once."""
+
+    def __init__(self):
+        self._known: dict[Batch, Shape] = {}
+
+    def of(self, table: Table, batches: Sequence[Batch]) -> list[Shape]:
+        """The shape of each of the table's ``batches``."""
+        if new := [batch for batch in batches if batch not in self._known]:
+            self._known.update(zip(new, _shapes(table, new), strict=True))
+        return [self._known[batch] for batch in batches]
+
+
 def _rewrite_from(table: Table, start: Batch, write: Writer) -> None:
     batches = [batch for batch in table.current() if batch.number >= start.number]
     rows = table.with_all_columns(batches).read_or_empty(batches)
@@ -86,14 +101,17 @@ def _rewrite_from(table: Table, start: Batch, write: Writer) -> None:
     table.compact(batches, write_and_verify)
 
 
-def compact_table(table: Table, rows_per_file: int = ROWS_PER_FILE) -> bool:
+def compact_table(
+    table: Table, rows_per_file: int = ROWS_PER_FILE, measured: BatchShapes | None = None
+) -> bool:
     """Leave files of at most ``rows_per_file`` rows, all but one at least half full on average.
 
     The oldest batches stay as long as they meet this already, so a table that is compacted
     regularly pays only for what was appended since. Returns whether anything was rewritten.
+    Batches that the caller has ``measured`` already are not scanned again to plan this.
     """
     batches = table.current()
-    shapes = _shapes(table, batches) if batches else []
+    shapes = (measured or BatchShapes()).of(table, batches)
     while shapes and shapes[0].is_compact(rows_per_file, spare_files=int(len(shapes) == 1)):
         batches, shapes = batches[1:], shapes[1:]
     if len(batches) < 2 and not any(shape.files for shape in shapes):
@@ -109,14 +127,17 @@ def compact_table(table: Table, rows_per_file: int = ROWS_PER_FILE) -> bool:
 
 
 def compact_store(
-    store: Store, rows_per_file: int = ROWS_PER_FILE, tables: Iterable[str] = LOADED_TABLES
+    store: Store,
+    rows_per_file: int = ROWS_PER_FILE,
+    tables: Iterable[str] = LOADED_TABLES,
+    measured: BatchShapes | None = None,
 ) -> DataFrame:
     """Compact the store's own ``tables`` side by side; return a row of ``REPORT`` for each."""
 
     def compact(name: str) -> tuple:
         table = store.table(name)
         before = file_count(table)
-        return name, compact_table(table, rows_per_file), before, file_count(table)
+        return name, compact_table(table, rows_per_file, measured), before, file_count(table)
 
     return small_table(store.spark, in_parallel(store.spark, compact, tables).values(), REPORT)
 

@@ -22,11 +22,19 @@ def rows_per_key(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     return stacked.groupBy(key).agg(*counts)
 
 
-def row_totals(rows: DataFrame) -> DataFrame:
-    """One row with the table's ``row_count`` and its ``distinct_row_count``."""
-    copies = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
-    distinct = F.count("*").alias("distinct_row_count")
-    return copies.agg(sum_or_zero("_copies").alias("row_count"), distinct)
+def row_totals(rows: DataFrame, added: DataFrame | None = None) -> DataFrame:
+    """One row with the table's ``row_count`` and its ``distinct_row_count``.
+
+    With ``added`` rows, the same pass counts the distinct rows of both as ``distinct_with_added``.
+    """
+    stacked = rows.withColumn("_own", F.lit(True))
+    totals = [sum_or_zero("_copies").alias("row_count")]
+    totals.append(F.count_if(F.col("_copies") > 0).alias("distinct_row_count"))
+    if added is not None:
+        stacked = stacked.unionByName(added, allowMissingColumns=True)
+        totals.append(F.count("*").alias("distinct_with_added"))
+    copies = stacked.groupBy(*map(quoted, rows.columns)).agg(F.count("_own").alias("_copies"))
+    return copies.agg(*totals)
 
 
 def row_differences(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Queries that run the jobs which keep a store in order, each on a working copy."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from mainstreet.plans._workspace import DELIVERY, empty_store, feed_lines, worki
 from mainstreet.schema import BIGINT, FEED_NAMES, TABLES, TEXT, columns
 from mainstreet.sources.json_lines import GZIP
 from mainstreet.sources.scratch import scratch_path
-from mainstreet.sources.store import Store
+from mainstreet.sources.store import Batch, Store
 
 INACTIVE_SINCE = datetime(2016, 1, 1)
 
@@ -26,16 +27,41 @@ _TABLE_FIGURES = columns(
 )
 
 
-def _table_figures(store: Store, stage: str) -> list[tuple]:
+def _file_figures(shapes: Sequence[compaction.Shape]) -> tuple[int, int]:
+    largest = max((shape.largest_file_rows for shape in shapes), default=0)
+    return sum(shape.files for shape in shapes), largest
+
+
+def _table_figures(store: Store, stage: str, measured: compaction.BatchShapes) -> list[tuple]:
     def figures(name: str) -> tuple:
         table = store.table(name)
-        per_file = compaction.rows_per_data_file(table.read())
-        (largest,) = per_file.selectExpr("zeroifnull(max(row_count))").first()
-        return stage, name, *row_totals(table.read()).first(), compaction.file_count(table), largest
+        files = _file_figures(measured.of(table, table.current()))
+        return stage, name, *row_totals(table.read()).first(), *files
 
     return list(in_parallel(store.spark, figures, TABLES).values())
 
 
+def _figures_around_replay(
+    store: Store, compacted: Mapping[str, Sequence[Batch]], measured: compaction.BatchShapes
+) -> list[tuple]:
+    """A replay only adds to the ``compacted`` batches, so one read serves both stages."""
+
+    def figures(name: str) -> tuple[tuple, tuple]:
+        table, before = store.table(name), compacted[name]
+        after = table.current()
+        added = table.read_or_empty([batch for batch in after if batch not in before])
+        rows, distinct, distinct_after = row_totals(table.read_or_empty(before), added).first()
+        shapes = measured.of(table, after)
+        rows_after = sum(shape.rows for shape in shapes)
+        return (
+            ("compacted", name, rows, distinct, *_file_figures(measured.of(table, before))),
+            ("replayed", name, rows_after, distinct_after, *_file_figures(shapes)),
+        )
+
+    earlier, later = zip(*in_parallel(store.spark, figures, TABLES).values(), strict=True)
+    return [*earlier, *later]
+
+
 def compact_appended_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each day but the last, compact, and offer every day; measure the tables each time."""
     lines = feed_lines(spark, data_dir).where(F.col("feed").isin(*FEED_NAMES))
@@ -43,11 +69,13 @@ def compact_appended_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     in_parallel(spark, store.copy_from_base, TABLES)
     (last_day,) = lines.selectExpr("string(date(max(received_at)))").first()
     load.load_backlog(lines.where(day != last_day), store, day)
-    figures = _table_figures(store, "appended")
-    compaction.compact_store(store)
-    figures += _table_figures(store, "compacted")
+    measured = compaction.BatchShapes()
+    figures = _table_figures(store, "appended", measured)
+    compaction.compact_store(store, measured=measured)
+    compacted = {name: store.table(name).current() for name in TABLES}
     load.load_backlog(lines, store, day)
-    return small_table(spark, figures + _table_figures(store, "replayed"), _TABLE_FIGURES)
+    figures += _figures_around_replay(store, compacted, measured)
+    return small_table(spark, figures, _TABLE_FIGURES)
 
 
 def consolidate_listings(spark: SparkSession, data_dir: str) -> DataFrame:

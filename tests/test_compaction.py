@@ -14,7 +14,17 @@ from mainstreet.schema import FEED_LINES
 from mainstreet.sources import files
 from mainstreet.sources.store import GRACE_BATCHES
 from mainstreet.streaming import runner, tables
-from tests.support import bag, files_in, line_rows, lines, sql_rows, write_parquet
+from tests.support import (
+    bag,
+    files_in,
+    line_rows,
+    lines,
+    row,
+    rows_read_by,
+    sql_rows,
+    write_parquet,
+    write_tables,
+)
 
 
 def append_years(table, batch, *years):
@@ -120,3 +130,19 @@ def test_the_query_keeps_every_row_through_all_stages(spark, request, given):
     assert bag(row[:4] for row in found) == bag(expected)
     compacted = [row for row in found if row.stage == "compacted"]
     assert all(row.file_count <= 1 and row.largest_file_rows == row.row_count for row in compacted)
+
+
+def test_the_query_reads_a_batch_once_for_all_stages_that_have_it(spark, tmp_path):
+    # Made-up tips, with repeats and nulls. The last day resends a stored one and an empty one.
+    stored = [*(row("tip", tip_text=str(n)) for n in range(1_998)), *[row("tip")] * 2]
+    first = line_rows("tip", {"text": "0"}, {"text": "early"}, "{", received="2019-04-01")
+    last = line_rows("tip", {"text": "1"}, {}, *[{"text": "late"}] * 2, "{", received="2019-04-02")
+    data_dir = write_tables(tmp_path, tip=stored, feed_lines=first + last)
+    found, rows_read = rows_read_by(spark, lambda: upkeep.compact_appended_tables(spark, data_dir))
+    assert [(figures[0], *figures[2:]) for figures in found.collect() if figures.row_count] == [
+        ("appended", 2_002, 2_000, 2, 2_000),
+        ("compacted", 2_002, 2_000, 1, 2_002),
+        ("replayed", 2_006, 2_001, 2, 2_002),
+    ]
+    # Once to copy, twice for each of two layouts, once to rewrite and twice to verify.
+    assert rows_read < 9 * len(stored)
